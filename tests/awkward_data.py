@@ -141,7 +141,7 @@ def _labels(rng: random.Random) -> list[dict]:
 def _places(rng: random.Random, rows: list[dict]) -> list[dict]:
     centres = [(row["latitude"], row["longitude"]) for row in rng.sample(rows, 50)]
     centres += [*centres[:5], (90.0, 0.0), (None, 0.0), (math.nan, 0.0), (30.0, 470.0)]
-    radii = [20.0, 60.0, 60.0, 250.0, 500.0, 5000.0, 3e6, 1e300, 0.0, -5.0, None, math.nan, math.inf]
+    radii = [20, 60, 60, 250, 500, 5000, 3e6, 1e300, 0, -5, None, math.nan, math.inf]
     return [
         {
             "place_id": 100 - number,

@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators.points import local_points
+from wayfold.sources.stored import StoredTable
 from wayfold.sources.tables import SCHEMAS, table_path
 
 DEGREE_KM = 6371 * math.pi / 180
@@ -83,8 +86,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
-def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:.6f}" if isinstance(value, float) else repr(value) for value in row]
+def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
+    """Exact values first, so that floating-point error does not reorder rows that have a key."""
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0.0:.12e}" if isinstance(value, float) else "" for value in row]
 
 
 def _same(one, other) -> bool:
@@ -123,3 +128,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_write(number: int) -> Iterator[None]:
+    """Let the nth write to any stored table fail after its files exist but before they count."""
+    publish, writes = StoredTable._publish, itertools.count(1)
+
+    def publish_or_stop(table: StoredTable, manifest) -> None:
+        if next(writes) == number:
+            raise Stopped
+        publish(table, manifest)
+
+    with mock.patch.object(StoredTable, "_publish", publish_or_stop):
+        yield

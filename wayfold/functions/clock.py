@@ -1,7 +1,8 @@
 """The two clocks of a GPS logger: date and time text, and a fractional serial day.
 
-Timestamps are zone-free (``timestamp_ntz``) and only casts and interval arithmetic touch them, so
-no result depends on the session time zone or on daylight-saving rules.
+Times are worked on as whole seconds since 1970, which is several times cheaper than timestamp
+arithmetic, and delivered as zone-free timestamps (``timestamp_ntz``). No result depends on the
+session time zone or on daylight-saving rules.
 """
 
 from pyspark.sql import Column
@@ -27,9 +28,12 @@ def _unix_epoch() -> Column:
 
 
 def parse_date(text: ColumnOrName) -> Column:
-    """The date in the first ten characters, or null unless they are a real ``yyyy-MM-dd``."""
-    day = F.substring(text, 1, 10)
-    return F.when(day.rlike(rf"\A{_DATE_PATTERN}\z"), day.try_cast("date"))
+    """The date in the first ten characters, or null unless they are a real ``yyyy-MM-dd``.
+
+    Whatever follows is ignored: some loggers append ``00:00:00``.
+    """
+    on_pattern = as_column(text).rlike(rf"\A{_DATE_PATTERN}")
+    return F.when(on_pattern, F.substring(text, 1, 10).try_cast("date"))
 
 
 def is_time_of_day(text: ColumnOrName) -> Column:
@@ -37,19 +41,11 @@ def is_time_of_day(text: ColumnOrName) -> Column:
     return as_column(text).rlike(rf"\A{_TIME_PATTERN}\z")
 
 
-def parse_timestamp(date_text: ColumnOrName, time_text: ColumnOrName) -> Column:
-    """Date and time text as one timestamp, or null unless both are valid.
-
-    Whatever follows the ten characters of the date is ignored: some loggers append ``00:00:00``.
-    """
-    text = F.concat(F.substring(date_text, 1, 10), F.lit(" "), as_column(time_text))
-    valid = text.rlike(rf"\A{_DATE_PATTERN} {_TIME_PATTERN}\z")
-    return F.when(valid, text.try_cast("timestamp_ntz"))
-
-
-def plus_seconds(timestamp: ColumnOrName, seconds: Column | int) -> Column:
-    """The timestamp moved by an exact number of seconds."""
-    return as_column(timestamp) + F.expr("INTERVAL 1 SECOND") * seconds
+def parse_seconds(date_text: ColumnOrName, time_text: ColumnOrName) -> Column:
+    """Date and time text as seconds since 1970, or null unless both are valid."""
+    hours, minutes, seconds = (F.substring(time_text, at, 2).try_cast("int") for at in (1, 4, 7))
+    time_of_day = F.when(is_time_of_day(time_text), hours * HOUR_S + minutes * 60 + seconds)
+    return F.unix_date(parse_date(date_text)).cast("bigint") * DAY_S + time_of_day
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -57,26 +53,31 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20, 6)")
 
 
-def exact_epoch_seconds(timestamp: ColumnOrName) -> Column:
-    """Seconds since 1970 as a decimal, for timestamps that may fall between two seconds."""
-    return seconds_between(_unix_epoch(), timestamp)
-
-
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
-    """Seconds since 1970 of a timestamp in whole seconds."""
-    return (as_column(timestamp) - _unix_epoch()).cast("bigint")
+    """Seconds since 1970, as a decimal that keeps every microsecond."""
+    return seconds_between(_unix_epoch(), timestamp)
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """The inverse of :func:`epoch_seconds`."""
-    return plus_seconds(_unix_epoch(), as_column(seconds))
+    """The timestamp of a number of seconds since 1970."""
+    return _unix_epoch() + F.expr("INTERVAL 1 SECOND") * as_column(seconds)
 
 
 def day_number(seconds: ColumnOrName) -> Column:
-    """Whole days since 1970 of a time in seconds since 1970."""
+    """The whole days in a number of seconds since 1970."""
     return F.floor(as_column(seconds) / DAY_S).cast("int")
 
 
+def date_of(seconds: ColumnOrName) -> Column:
+    """The date of a number of seconds since 1970."""
+    return F.date_from_unix_date(day_number(seconds))
+
+
+def hour_of(seconds: ColumnOrName) -> Column:
+    """The hour of the day, 0 to 23, of a number of seconds since 1970."""
+    return F.floor(F.pmod(seconds, DAY_S) / HOUR_S).cast("int")
+
+
 def week_index(serial_day: ColumnOrName) -> Column:
     """Monday-to-Sunday weeks since 1900-01-01. Unlike ISO weeks they run on across New Year."""
     return ((as_column(serial_day) - SERIAL_OF_FIRST_MONDAY) / 7).try_cast("bigint")

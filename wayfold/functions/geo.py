@@ -59,7 +59,7 @@ def wrap_degrees(angle: Column) -> Column:
 def position_between(
     share: Column, start: Position = PREVIOUS, end: Position = HERE
 ) -> tuple[Column, Column]:
-    """The position a share of the way from start to end, linear in degrees, the shorter way round."""
+    """The position a share of the shorter way from start to end, linear in degrees."""
     lat1, lon1, lat2, lon2 = map(as_column, (*start, *end))
     return lat1 + (lat2 - lat1) * share, wrap_degrees(lon1 + wrap_degrees(lon2 - lon1) * share)
 

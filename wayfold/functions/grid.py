@@ -48,10 +48,15 @@ def space_point(at: Position = HERE) -> Column:
     return F.struct(*((vector[axis] * EARTH_RADIUS_M).alias(axis) for axis in AXES))
 
 
+def straight_m(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The length of the straight line between two space points."""
+    x, y, z = (as_column(one)[axis] - as_column(other)[axis] for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z)
+
+
 def in_reach(one: ColumnOrName, other: ColumnOrName, reach_m: Column | float) -> Column:
     """A cheap test on two space points that every pair within ``reach_m`` on Earth passes."""
-    x, y, z = (as_column(one)[axis] - as_column(other)[axis] for axis in AXES)
-    return F.sqrt(x * x + y * y + z * z) <= reach_m + SLACK_M
+    return straight_m(one, other) <= reach_m + SLACK_M
 
 
 def cube(point: ColumnOrName, side_m: Column | float) -> Column:
@@ -59,6 +64,17 @@ def cube(point: ColumnOrName, side_m: Column | float) -> Column:
     return F.struct(*(F.floor(as_column(point)[axis] / side_m).alias(axis) for axis in AXES))
 
 
+def cube_middle(indexes: ColumnOrName, side_m: float) -> Column:
+    """The space point in the middle of a cube."""
+    return F.struct(*(((as_column(indexes)[axis] + 0.5) * side_m).alias(axis) for axis in AXES))
+
+
+def height_m(point: ColumnOrName) -> Column:
+    """How far a space point lies above the surface of the Earth."""
+    x, y, z = (as_column(point)[axis] for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z) - EARTH_RADIUS_M
+
+
 def explode_cubes_in_reach(
     rows: DataFrame, point: ColumnOrName, side_m: Column | float, reach_m: Column | float
 ) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import parse_timestamp
 from wayfold.functions.geo import in_range
+from wayfold.operators.points import normalize_points
 from wayfold.scale.scratch import cached
 from wayfold.scale.skew import broadcast_if_small
 from wayfold.sources import logger_csv
 from wayfold.sources.stored import StoredTable
-from wayfold.sources.tables import POINT_FIELDS
+from wayfold.sources.tables import NUMERIC_FIELDS
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the point fields, their timestamp ``ts`` and the first ``outcome`` that applies."""
+    """Add the normalised point that each line holds, and the first ``outcome`` that applies."""
     refused = logger_csv.refused_files(lines).withColumn("refused", F.lit(True))
     outcome = (
         F.when(F.col("refused"), "bad_header")
@@ -21,15 +21,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~logger_csv.is_well_formed(), "malformed")
         .when(F.col("user_id").isNull(), "bad_user")
         .when(~in_range().eqNullSafe(True), "bad_position")
-        .when(F.col("serial_day").isNull() | F.col("ts").isNull(), "bad_time")
+        .when(F.col("serial_day").isNull() | F.col("utc_s").isNull(), "bad_time")
         .otherwise("loaded")
     )
-    return (
-        logger_csv.with_point_fields(lines.join(broadcast_if_small(refused), "file_id", "left"))
-        .withColumn("ts", parse_timestamp("utc_date", "utc_time"))
-        .withColumn("outcome", outcome)
-        .drop("refused")
-    )
+    marked = lines.join(broadcast_if_small(refused), "file_id", "left")
+    fields = logger_csv.with_point_fields(marked)
+    return normalize_points(fields).withColumn("outcome", outcome).drop("refused")
 
 
 class CsvLoad:
@@ -56,7 +53,7 @@ class CsvLoad:
         outcome = F.col("outcome")
         with cached(classify_lines(lines)) as classified:
             loaded = classified.where(outcome == "loaded")
-            self.points.append(loaded.select("file_id", "line_no", *POINT_FIELDS, "ts"), load_no)
+            self.points.append(loaded.select("file_id", "line_no", *NUMERIC_FIELDS, "ts"), load_no)
             bad = classified.where(~outcome.isin("loaded", "skipped"))
             self.quarantine.append(bad.select("file_id", "line_no", "raw_line", outcome), load_no)
             counts = classified.groupBy("file_id", outcome).agg(F.count("*").alias("n_lines"))

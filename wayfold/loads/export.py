@@ -14,7 +14,7 @@ def export_local_points(raw: DataFrame, root: str, offset_s: int = LOCAL_OFFSET_
     Rows without a valid time go under the null month. The report is read from the stored rows.
     """
     table = StoredTable(raw.sparkSession, root, dated=True)
-    table.replace(shift_timezone(normalize_points(raw), offset_s).drop("ts"))
+    table.replace(shift_timezone(normalize_points(raw), offset_s).drop("ts", "utc_s", "local_s"))
     return (
         table.read()
         .groupBy(month_text("local_date").alias("local_month"))

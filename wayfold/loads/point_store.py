@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import LOCAL_OFFSET_S, parse_timestamp, plus_seconds
+from wayfold.functions.clock import LOCAL_OFFSET_S, date_of, from_epoch_seconds, parse_seconds
 from wayfold.operators.points import USER_DAY, blank_non_finite, shift_timezone
 from wayfold.operators.summaries import user_day_summary
 from wayfold.scale.scratch import cached
 from wayfold.sources.stored import StoredTable
 
-_IDENTITY = ["utc_ts", "user_id"]
+_IDENTITY = ["utc_s", "user_id"]
 _VALUES = ["latitude", "longitude", "all_zero", "altitude_ft", "serial_day"]
 # Of several archive rows for one second, the lowest in these columns stays.
 _ARCHIVE_ORDER = ["latitude", "longitude", "altitude_ft", "serial_day", "all_zero"]
@@ -18,7 +18,7 @@ _ARRIVAL = ["received_at", "upload_id"]
 
 
 def _has_identity() -> Column:
-    return F.col("user_id").isNotNull() & parse_timestamp("utc_date", "utc_time").isNotNull()
+    return F.col("user_id").isNotNull() & parse_seconds("utc_date", "utc_time").isNotNull()
 
 
 def _first_per_identity(rows: DataFrame, *order: Column) -> DataFrame:
@@ -64,20 +64,21 @@ class PointStore:
 
     def read(self) -> DataFrame:
         """The points in UTC, each with its ``origin``: kept, inserted or replaced."""
-        return self._points.read().select("user_id", "utc_ts", *_VALUES, "origin")
+        utc_ts = from_epoch_seconds("utc_s").alias("utc_ts")
+        return self._points.read().select("user_id", utc_ts, *_VALUES, "origin")
 
     def local_points(self, days: DataFrame | None = None) -> DataFrame:
         """All points, or those of some user-days, in the form that the operators take."""
         stored = self._points.read() if days is None else self._points.read_days(days)
-        normalized = stored.select("user_id", *_VALUES, F.col("utc_ts").alias("ts"))
+        normalized = stored.select(*_IDENTITY, *_VALUES)
         return shift_timezone(blank_non_finite(normalized), self._offset_s)
 
     def identified(self, raw: DataFrame) -> DataFrame:
-        """The logger rows that can be stored, with their ``utc_ts`` and ``local_date``."""
+        """The logger rows that can be stored, with their ``utc_s`` and ``local_date``."""
         return (
             raw.where(_has_identity())
-            .withColumn("utc_ts", parse_timestamp("utc_date", "utc_time"))
-            .withColumn("local_date", plus_seconds("utc_ts", self._offset_s).cast("date"))
+            .withColumn("utc_s", parse_seconds("utc_date", "utc_time"))
+            .withColumn("local_date", date_of(F.col("utc_s") + self._offset_s))
             .drop("utc_date", "utc_time")
         )
 
@@ -108,8 +109,11 @@ class DailySummaryStore:
         stopped between the two steps is completed by repeating it.
         """
         self.points.merge(uploads)
-        with cached(self.points.identified(uploads).select(USER_DAY).distinct()) as touched:
-            self._summary.upsert(self._summarize(self.points.local_points(touched), refreshed=True))
+        with (
+            cached(self.points.identified(uploads).select(USER_DAY).distinct()) as touched,
+            cached(self.points.local_points(touched)) as points,
+        ):
+            self._summary.upsert(self._summarize(points, refreshed=True))
 
     def read(self) -> DataFrame:
         """The summary; ``refreshed`` marks the days that hold an uploaded point."""

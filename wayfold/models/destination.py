@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import grid
-from wayfold.functions.clock import LOCAL_OFFSET_S, plus_seconds
+from wayfold.functions.clock import LOCAL_OFFSET_S, epoch_seconds, hour_of
 from wayfold.functions.columns import stable_sum
 from wayfold.operators.trips import TRIP_END, TRIP_START
 from wayfold.scale.scratch import materialize
 
-# What trips of one user have to share in each context, and the weight of its vote.
+# What is known of a trip at its start; then, per context, what trips share and the vote's weight.
+_KNOWN = ("origin", "day_part")
 _CONTEXTS = (
     (("origin", "day_part"), 1.0),
     (("origin",), 1.0),
@@ -32,7 +33,7 @@ def split_trip_history(
         *_TRIP,
         (F.col("trip_no") > n_trips - F.floor(n_trips / 5)).alias("held_out"),
         grid.cell_number(cells_per_degree, TRIP_START).alias("origin"),
-        F.floor(F.hour(plus_seconds("start_utc", offset_s)) / 6).alias("day_part"),
+        F.floor(hour_of(epoch_seconds("start_utc") + offset_s) / 6).alias("day_part"),
         F.struct(*grid.cell(cells_per_degree, TRIP_END, prefix="")).alias("destination"),
     )
     return materialize(history, "trip-history")
@@ -40,7 +41,7 @@ def split_trip_history(
 
 def _in_contexts(trips: DataFrame) -> DataFrame:
     def context(shared: tuple[str, ...], weight: float) -> Column:
-        values = (F.when(F.lit(name in shared), F.col(name)).alias(name) for name in _CONTEXTS[0][0])
+        values = (F.when(F.lit(name in shared), F.col(name)).alias(name) for name in _KNOWN)
         return F.struct(*values, F.lit(weight).alias("weight"))
 
     return trips.withColumn("context", F.explode(F.array(*(context(*each) for each in _CONTEXTS))))

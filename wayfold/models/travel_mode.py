@@ -58,7 +58,8 @@ def classify_spans(
 def span_accuracy(classified: DataFrame) -> DataFrame:
     """One row: the held-out ``accuracy``, beside that of always guessing the commonest mode."""
     known = classified.where(F.col("true_mode").isNotNull())
-    commonest = commonest_modes(known.where(~F.col("held_out")).select(F.col("true_mode").alias("mode")))
+    training = known.where(~F.col("held_out")).withColumnRenamed("true_mode", "mode")
+    commonest = commonest_modes(training)
 
     def share_right(guess: Column) -> Column:
         return F.avg((F.col("true_mode") == guess).cast("int"))
@@ -98,7 +99,7 @@ def split_trips_by_mode(
     hold_out_from: str = HOLD_OUT_FROM,
     offset_s: int = LOCAL_OFFSET_S,
 ) -> DataFrame:
-    """Every trip fix with its ``predicted_mode`` and ``leg_no``, which rises where the mode changes.
+    """Every trip fix with its ``predicted_mode`` and a ``leg_no`` that rises where that changes.
 
     The model learns from the minutes covered by labels that start before ``hold_out_from``.
     """
@@ -128,11 +129,12 @@ def split_trips_by_mode(
 def _trip_minutes(points: DataFrame) -> DataFrame:
     """One row per minute of a trip, starting at ``utc_s``. ``seconds`` has a bit for each fix."""
     second = F.pmod("local_s", 60).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), second)
     minutes = (
         trip_fixes(points)
         .groupBy(*USER_DAY, (F.col("utc_s") - second).alias("utc_s"))
         .agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), second)).alias("seconds"),
+            F.bit_or(bit).alias("seconds"),
             F.max(opens_trip()).alias("opens"),
             *_summed_tallies(),
         )
@@ -158,7 +160,7 @@ def _trip_minutes(points: DataFrame) -> DataFrame:
 
 
 def _labelled(minutes: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Training examples: the minutes whose middle a label covers, the latest label if several do."""
+    """Training examples: the minutes whose middle is covered, each with its latest label."""
     # A label that was left open for days weighs no more in all than one of an hour.
     hours = seconds_between("start_utc", "end_utc").cast("double") / HOUR_S
     weight = (1 / F.greatest(hours, F.lit(1.0))).alias("weight")

@@ -1,16 +1,16 @@
 """Predicting a trip's seconds in motion from its user, its end points and its start time.
 
-The model is additive in the logarithm of the time. It starts from the overall median and adds one
-effect per stage, from the general to the personal: the median of what the earlier stages left
-unexplained in a group of similar trips, shrunk where the group is small. Medians suit absolute
-error and ignore the odd trip that ends on a position spike. The effects are tables, so the model
-grows with the number of users without ever having to fit one machine.
+The model is additive in the logarithm of the time. It starts from the overall median plus the time
+to fly the distance, and adds one effect per stage, from the general to the personal: the median of
+what the earlier stages left unexplained among similar trips, shrunk where those are few. Medians
+suit absolute error. The effects are tables, so the model never has to fit one machine.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions import grid
+from wayfold.functions.clock import HOUR_S
 from wayfold.functions.geo import haversine_km
 from wayfold.models.holdout import HOLD_OUT_FROM, is_held_out
 from wayfold.operators.trips import TRIP_END, TRIP_START
@@ -24,32 +24,53 @@ _STAGES = (
 )
 # Added before taking logarithms, so that trips without any motion do not dominate.
 _FLOOR_S = 60
-_ROUTE_CELLS_PER_DEGREE = 100
+_FLIGHT_KMH = 800
+_LOCAL_KM = 100
 
 
 def _training_median(value: Column) -> Column:
     return F.percentile_approx(F.when(~F.col("held_out"), value), 0.5)
 
 
-def predict_travel_times(trips: DataFrame, hold_out_from: str = HOLD_OUT_FROM) -> DataFrame:
-    """Every trip's ``moving_s`` and ``predicted_s``, learned from those before ``hold_out_from``."""
-    length = F.log1p(5 * haversine_km(TRIP_START, TRIP_END))
-    ends = [grid.cell_number(_ROUTE_CELLS_PER_DEGREE, end) for end in (TRIP_START, TRIP_END)]
+def _features(trips: DataFrame, hold_out_from: str) -> DataFrame:
+    """What the model may see of each trip. ``km`` is null where the end points are doubtful.
+
+    A logger that has not found the satellites reports a stale position or (0, 0), which makes a
+    stroll look like a flight. A long way counts only if it begins where local trips have been seen.
+    """
+    ends = [grid.cell_number(100, end) for end in (TRIP_START, TRIP_END)]
+    ends_nowhere = (F.col("end_latitude") == 0) & (F.col("end_longitude") == 0)
     rows = trips.select(
         "user_id",
         "start_utc",
         "moving_s",
         is_held_out(hold_out_from).alias("held_out"),
-        F.floor(3 * length).alias("length_band"),
-        F.floor(length).alias("length_class"),
+        F.when(~ends_nowhere, haversine_km(TRIP_START, TRIP_END)).alias("km"),
+        grid.cell_number(1, TRIP_START).alias("region"),
         F.xxhash64(F.least(*ends), F.greatest(*ends)).alias("route"),
         F.floor(F.hour("start_utc") / 8).alias("day_part"),
     )
     rows = materialize(rows, "trip-features")
 
+    is_local = F.col("km") <= _LOCAL_KM
+    inhabited = rows.where(~F.col("held_out") & is_local).groupBy("region").count()
+    length = F.coalesce(F.log1p(5 * F.col("km")), F.lit(-1))
+    return (
+        # The globe has about 65,000 regions of one degree.
+        rows.join(F.broadcast(inhabited), "region", "left")
+        .withColumn("km", F.when(is_local | F.col("count").isNotNull(), F.col("km")))
+        .withColumns({"length_band": F.floor(3 * length), "length_class": F.floor(length)})
+    )
+
+
+def predict_travel_times(trips: DataFrame, hold_out_from: str = HOLD_OUT_FROM) -> DataFrame:
+    """Every trip's ``moving_s`` and ``predicted_s``, learned from trips before a date."""
+    rows = _features(trips, hold_out_from)
+    usual_s = F.lit(rows.agg(_training_median(F.col("moving_s"))).first()[0])
+    flying_s = F.zeroifnull("km") * HOUR_S / _FLIGHT_KMH
+    rows = rows.withColumn("estimate", F.log(usual_s + flying_s + _FLOOR_S))
+
     target, estimate = F.log(F.col("moving_s") + _FLOOR_S), F.col("estimate")
-    overall = rows.agg(_training_median(target)).first()[0]
-    rows = rows.withColumn("estimate", F.lit(overall).cast("double"))
     for keys, half_weight in _STAGES:
         effect = _training_median(target - estimate) * F.count("*") / (F.count("*") + half_weight)
         effects = rows.where(~F.col("held_out")).groupBy(keys).agg(effect.alias("effect"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import week_index
+from wayfold.functions.clock import hour_of, week_index
 from wayfold.operators.points import USER_DAY
 
 ACTIVE_DAY_POINTS = 5
@@ -69,7 +69,7 @@ def weekday_hour_activity(points: DataFrame) -> DataFrame:
     """Points, users and user-days for each of the 168 hours of the local week, zeros included."""
     hour_of_week = F.weekday("local_date") * 24 + F.col("hour")
     counts = (
-        points.groupBy(*USER_DAY, F.hour("local_ts").alias("hour"))
+        points.groupBy(*USER_DAY, hour_of("local_s").alias("hour"))
         .agg(F.count("*").alias("n_points"))
         .groupBy("user_id", hour_of_week.alias("hour_of_week"))
         .agg(F.sum("n_points").alias("n_points"), F.count("*").alias("n_user_days"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions import grid
 from wayfold.functions.geo import HERE, position_between
-from wayfold.operators.fixes import MAX_GAP_S, fix_steps
+from wayfold.operators.fixes import MAX_GAP_S, along_track, fix_steps
 from wayfold.operators.points import USER_DAY
 from wayfold.operators.quality import MAX_PLAUSIBLE_KMH
 from wayfold.operators.runs import with_opening_fix
@@ -44,11 +44,13 @@ def common_route_corridors(
     ``min_cells`` cells and whose cells overlap those of the drawn trip by about ``min_overlap``.
     The path leaves out position spikes and is thinned to ``tolerance_m``.
     """
-    steps = with_opening_fix(fix_steps(points, max_gap_s), opens_trip(), *HERE)
-    steps = steps.where(F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH)
-    steps = steps.withColumn("start_s", F.col("opening.utc_s"))
+    fixes = with_opening_fix(fix_steps(points, max_gap_s), opens_trip(), *HERE)
+    # A spike is both reached and left impossibly fast.
+    slower_kmh = F.least("speed_kmh", F.lead("speed_kmh").over(along_track()))
+    fixes = fixes.withColumns({"slower_kmh": slower_kmh, "start_s": F.col("opening.utc_s")})
+    fixes = fixes.where(F.col("slower_kmh") <= MAX_PLAUSIBLE_KMH)
 
-    signatures = materialize(_signatures(steps, cells_per_degree, min_cells), "trip-signatures")
+    signatures = materialize(_signatures(fixes, cells_per_degree, min_cells), "trip-signatures")
     corridors = (
         _follow_leaders(signatures, min_overlap)
         .groupBy("leader.user_id", "leader.start_s")
@@ -57,20 +59,20 @@ def common_route_corridors(
         .withColumn("rank", -F.col("n_trips"))
     )
     corridors = materialize(number_rows(corridors, ["rank", *_TRIP], "corridor_no"), "corridors")
-    paths = simplify_runs(steps.join(corridors, _TRIP, "semi"), tolerance_m).join(corridors, _TRIP)
+    paths = simplify_runs(fixes.join(corridors, _TRIP, "semi"), tolerance_m).join(corridors, _TRIP)
     numbered = number_rows(paths, ["utc_s"], "point_no", keys=["corridor_no"])
     return numbered.select("corridor_no", "n_trips", "n_users", "point_no", *HERE)
 
 
-def _signatures(steps: DataFrame, cells_per_degree: int, min_cells: int) -> DataFrame:
-    """The ``signature`` of every ``trip``. Steps are filled in, so the logging rate hardly matters."""
+def _signatures(fixes: DataFrame, cells_per_degree: int, min_cells: int) -> DataFrame:
+    """Each ``trip`` and its ``signature``. Steps are filled in to even out logging rates."""
     distance = F.col("distance_km")
     half_cell_km = METRES_PER_DEGREE / cells_per_degree / 2000
     n_parts = F.when(distance <= _MAX_FILLED_KM, F.floor(distance / half_cell_km) + 1).otherwise(1)
     passed = grid.cell_number(cells_per_degree, position_between(F.col("part") / n_parts))
     lowest = (F.min(F.xxhash64("cell", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND))
     return (
-        steps.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+        fixes.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
         .select(*USER_DAY, "start_s", passed.alias("cell"))
         .distinct()
         .groupBy(_TRIP)
@@ -86,7 +88,8 @@ def _follow_leaders(signatures: DataFrame, min_overlap: float) -> DataFrame:
     def band(number: int) -> Column:
         return F.xxhash64(F.slice("signature", number * _HASHES_PER_BAND + 1, _HASHES_PER_BAND))
 
-    buckets = signatures.select("trip", F.explode(F.array(*map(band, range(_BANDS)))).alias("bucket"))
+    bands = F.array(*map(band, range(_BANDS)))
+    buckets = signatures.select("trip", F.explode(bands).alias("bucket"))
     popularity = (
         buckets.join(buckets.groupBy("bucket").count(), "bucket")
         .groupBy("trip")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions import grid
-from wayfold.functions.clock import epoch_seconds, from_epoch_seconds
+from wayfold.functions.clock import from_epoch_seconds
 from wayfold.functions.geo import HERE, haversine_m, position
 from wayfold.operators.fixes import day_tracks, is_located
 from wayfold.operators.points import USER_DAY
@@ -31,19 +31,16 @@ def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> D
     def slot(seconds: Column) -> Column:
         return F.floor(seconds / slot_s)
 
-    def home(seconds: Column) -> Column:
-        return F.xxhash64(grid.cube(grid.space_point(), side_m), slot(seconds)).alias("bucket")
-
     now, user, other_user = F.col("utc_s"), F.col("user_id"), F.col("other_user_id")
+    home = F.xxhash64(grid.cube(grid.space_point(), side_m), slot(now)).alias("bucket")
     fixes = day_tracks(points).withColumn("point", grid.space_point())
-    hosts = fixes.select(home(now), *(F.col(name).alias(f"other_{name}") for name in _FIX))
+    hosts = fixes.select(home, *(F.col(name).alias(f"other_{name}") for name in _FIX))
     visitors = (
         grid.explode_cubes_in_reach(fixes, "point", side_m, within_m)
         .withColumn("slot", F.explode(F.sequence(slot(now), slot(now + within_s))))
         .select(F.xxhash64("cube", "slot").alias("bucket"), *_FIX)
     )
-    timed = points.where(is_located()).select(F.when(F.isnotnull("ts"), home(epoch_seconds("ts"))))
-    crowded = crowded_keys(timed.toDF("bucket"), ["bucket"])
+    crowded = crowded_keys(points.where(is_located()).select(home), ["bucket"])
 
     # Fixes of the same second visit each other, so only the lower user's visit counts.
     visitor_is_a = user < other_user
@@ -55,7 +52,7 @@ def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> D
         return F.when(visitor_is_a, F.col(name)).otherwise(F.col(f"other_{name}")).alias(name)
 
     return (
-        tiled_join(visitors, hosts.hint("merge"), ["bucket"], crowded)
+        tiled_join(visitors, hosts, ["bucket"], crowded)
         .where((user != other_user) & in_time & (distance <= within_m))
         .select(
             F.least(user, other_user).alias("user_a"),
@@ -78,7 +75,7 @@ def user_encounters(contact_rows: DataFrame) -> DataFrame:
 
 
 def encounter_groups(points: DataFrame, contact_rows: DataFrame) -> DataFrame:
-    """Every user with a fix, in the group that chains of contacts link, named by its lowest user."""
+    """Every user with a fix, grouped by chains of contacts. The lowest user names the group."""
     partners = materialize(contact_rows.select("user_a", "user_b").distinct(), "partners")
     linked = connected_components(partners.toDF("src", "dst")).toDF("user_id", "root")
     groups = linked.groupBy("root").agg(
@@ -90,7 +87,7 @@ def encounter_groups(points: DataFrame, contact_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_partners"))
     )
     members = linked.join(groups, "root").join(partner_counts, "user_id")
-    users = points.where(is_located()).groupBy("user_id").agg(F.count("ts").alias("n_timed"))
+    users = points.where(is_located()).groupBy("user_id").agg(F.count("utc_s").alias("n_timed"))
     return (
         users.where(F.col("n_timed") > 0)
         .join(members, "user_id", "left")

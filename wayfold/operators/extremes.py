@@ -61,7 +61,7 @@ def top_altitude_span_users(days: DataFrame, k: int = 5) -> DataFrame:
 
 
 def user_compass_extremes(points: DataFrame) -> DataFrame:
-    """Four rows per user: the furthest valid ``coordinate`` per ``direction`` and its first date."""
+    """Per user and ``direction``: the furthest valid ``coordinate`` and its ``first_date``."""
     located = points.where(F.col("user_id").isNotNull() & in_range())
     daily = located.groupBy(USER_DAY).agg(
         *(F.min(F.col(name) * sign).alias(way) for way, (name, sign) in _DIRECTIONS.items())
@@ -79,14 +79,15 @@ def user_compass_extremes(points: DataFrame) -> DataFrame:
 
 
 def daily_climb(points: DataFrame) -> DataFrame:
-    """Metres climbed and descended per user-day with at least two altitudes. Nothing is smoothed."""
-    altitudes = points.select(*USER_DAY, "serial_day", "altitude_ft").dropna()
+    """Metres climbed and descended, unsmoothed, per user-day with at least two altitudes."""
+    order = ["serial_day", "altitude_ft"]
+    altitudes = points.select(*USER_DAY, *order).dropna(subset=["user_id", *order])
     pairs = pair_consecutive(
         altitudes,
         keys=USER_DAY,
-        order=["serial_day", "altitude_ft"],
+        order=order,
         carry=["altitude_ft"],
-        keep=F.col("prev_altitude_ft").isNotNull(),
+        keep=F.col("prev_altitude_ft").isNotNull() & F.col("local_date").isNotNull(),
     )
     rise = F.col("altitude_ft") - F.col("prev_altitude_ft")
 

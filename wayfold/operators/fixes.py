@@ -9,7 +9,7 @@ however much one user records. Analyses that run across midnight stay partitione
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import HOUR_S, day_number, epoch_seconds
+from wayfold.functions.clock import HOUR_S, day_number, from_epoch_seconds
 from wayfold.functions.geo import HERE, PREVIOUS, haversine_km, in_range
 from wayfold.operators.points import USER_DAY
 from wayfold.scale.skew import split_oversized
@@ -17,6 +17,10 @@ from wayfold.scale.skew import split_oversized
 # A longer silence ends a trip or a visit.
 MAX_GAP_S = 1200
 
+_MOMENT = ["utc_s", "local_s", *USER_DAY]
+# All that fixes need of a point.
+FIX_COLUMNS = [*_MOMENT, *HERE]
+
 
 def is_located() -> Column:
     """Whether a point has a user and a position on the globe."""
@@ -32,25 +36,28 @@ def clean_fixes(points: DataFrame) -> DataFrame:
     """The fixes as a table of their own, with altitudes and each second's ``n_readings``."""
     reading = F.struct("latitude", "longitude", F.isnull("altitude_ft"), "altitude_ft")
     return (
-        points.where(is_located() & F.col("ts").isNotNull())
-        .groupBy(F.col("ts").alias("utc_ts"), "user_id")
+        points.where(is_located() & F.col("utc_s").isNotNull())
+        .groupBy("utc_s", "user_id")
         .agg(F.min(reading).alias("fix"), F.count("*").alias("n_readings"))
         .select(
-            "user_id", "utc_ts", "fix.latitude", "fix.longitude", "fix.altitude_ft", "n_readings"
+            "user_id",
+            from_epoch_seconds("utc_s").alias("utc_ts"),
+            "fix.latitude",
+            "fix.longitude",
+            "fix.altitude_ft",
+            "n_readings",
         )
     )
 
 
 def _readings(points: DataFrame) -> DataFrame:
     """Located points. Those of oversized days are reduced to one per second before any shuffle."""
-    moment = ["ts", "local_ts", *USER_DAY]
-    ordinary, oversized = split_oversized(
-        points.where(is_located()).select(*moment, *HERE), USER_DAY
-    )
+    ordinary, oversized = split_oversized(points.select(*FIX_COLUMNS), USER_DAY)
     if oversized is None:
-        return ordinary
-    reduced = oversized.groupBy(moment).agg(F.min(F.struct(*HERE)).alias("fix"))
-    return ordinary.unionByName(reduced.select(*moment, "fix.*"))
+        return ordinary.where(is_located())
+    lowest = F.min(F.struct(*HERE)).alias("fix")
+    reduced = oversized.where(is_located()).groupBy(_MOMENT).agg(lowest)
+    return ordinary.where(is_located()).unionByName(reduced.select(*_MOMENT, "fix.*"))
 
 
 def day_tracks(points: DataFrame, lookback_s: int = 0, lookahead_s: int = 0) -> DataFrame:
@@ -63,7 +70,6 @@ def day_tracks(points: DataFrame, lookback_s: int = 0, lookahead_s: int = 0) ->
     served_days = F.sequence(day_number(local_s - lookahead_s), day_number(local_s + lookback_s))
     readings = (
         _readings(points)
-        .withColumns({"utc_s": epoch_seconds("ts"), "local_s": epoch_seconds("local_ts")})
         .withColumn("day", F.explode(served_days))
         .select(
             "user_id",

@@ -7,7 +7,7 @@ the label is cut into one *piece* per day, and equal pieces of different labels
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import DAY_S, LOCAL_OFFSET_S, day_number, exact_epoch_seconds
+from wayfold.functions.clock import DAY_S, LOCAL_OFFSET_S, day_number, epoch_seconds
 from wayfold.operators.fixes import MAX_GAP_S, fix_steps
 from wayfold.operators.points import USER_DAY
 from wayfold.scale.skew import crowded_keys, tiled_join
@@ -34,8 +34,8 @@ def label_pieces(
     first_day, last_day = (day_number(F.col(end) + offset_s) for end in ("from_s", "to_s"))
     spans = labels.withColumns(
         {
-            "from_s": F.ceil(exact_epoch_seconds("start_utc")).cast("bigint"),
-            "to_s": F.floor(exact_epoch_seconds("end_utc")).cast("bigint"),
+            "from_s": F.ceil(epoch_seconds("start_utc")).cast("bigint"),
+            "to_s": F.floor(epoch_seconds("end_utc")).cast("bigint"),
         }
     ).where(F.col("user_id").isNotNull() & (F.col("from_s") <= F.col("to_s")))
 

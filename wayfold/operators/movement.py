@@ -66,7 +66,7 @@ def segment_speeds(distances: DataFrame, first_segment: FirstSegment = "zero") -
 
 
 def movement_totals() -> list[Column]:
-    """Aggregates: ``n_segments``, ``distance_km`` and ``max_speed_kmh`` of the rows with a length."""
+    """Aggregates over rows with a length: ``n_segments``, ``distance_km``, ``max_speed_kmh``."""
     measured = F.col("distance_km").isNotNull()
     return [
         F.count("distance_km").alias("n_segments"),
@@ -89,7 +89,7 @@ def daily_distance(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> Dat
 
 
 def furthest_day(days: DataFrame) -> DataFrame:
-    """The ``local_date`` of each user's largest ``distance_km``, earliest on ties, in user order."""
+    """The date of each user's largest ``distance_km``, earliest on ties, in user order."""
     return (
         days.where(F.col("distance_km").isNotNull())
         .groupBy("user_id")

@@ -1,5 +1,7 @@
 """Matching positions against named places: equi-joins on cubes, then exact distances."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wayfold.functions.geo import EARTH_RADIUS_M, HERE, PREVIOUS, haversine_m, i
 from wayfold.operators.fixes import MAX_GAP_S, along_track, day_tracks, fix_steps
 from wayfold.operators.points import USER_DAY
 from wayfold.operators.runs import join_pieces, run_pieces
+from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import broadcast_if_small
 
 _CENTRE = position("centre_")
@@ -24,12 +27,32 @@ def _centres(places: DataFrame) -> DataFrame:
     return located.withColumnsRenamed(dict(zip(HERE, _CENTRE)))
 
 
-def nearest_place(points: DataFrame, places: DataFrame, within_m: float = 1000.0) -> DataFrame:
-    """Every fix with the place whose centre is nearest, the lowest id on ties, if one is in reach."""
+def _contenders(places: DataFrame, side_m: float, within_m: float) -> DataFrame:
+    """For each ``cube`` on the surface, the places that can be the nearest to a position in it.
+
+    No position is further than half a diagonal from the middle of its cube. A place that trails
+    the nearest one by more than a whole diagonal there is therefore beaten throughout the cube.
+    """
+    half_diagonal_m = side_m * math.sqrt(3) / 2 + grid.SLACK_M
     centres = _centres(places).groupBy(*_CENTRE, "centre").agg(F.min("place_id").alias("place_id"))
-    index = broadcast_if_small(grid.explode_cubes_in_reach(centres, "centre", within_m, within_m))
+    middle, distance = grid.cube_middle("cube", side_m), F.col("from_middle_m")
+    in_reach = (
+        grid.explode_cubes_in_reach(centres, "centre", side_m, within_m)
+        .where(F.abs(grid.height_m(middle)) <= half_diagonal_m)
+        .withColumn("from_middle_m", grid.straight_m(middle, "centre"))
+    )
+    best = in_reach.groupBy("cube").agg(F.min(distance).alias("best_m"))
+    limit = F.least(F.col("best_m") + half_diagonal_m, F.lit(within_m)) + half_diagonal_m
+    contenders = in_reach.join(best, "cube").where(distance <= limit)
+    return materialize(contenders.select("cube", *centres.columns), "place-index")
+
+
+def nearest_place(points: DataFrame, places: DataFrame, within_m: float = 1000.0) -> DataFrame:
+    """Every fix with the nearest place centre in reach, if any; ties go to the lowest id."""
+    side_m = within_m / 3
+    index = broadcast_if_small(_contenders(places, side_m, within_m))
     fixes = day_tracks(points).withColumn("point", grid.space_point())
-    fixes = fixes.withColumn("own_cube", grid.cube("point", within_m))
+    fixes = fixes.withColumn("own_cube", grid.cube("point", side_m))
     nearby = (F.col("own_cube") == F.col("cube")) & grid.in_reach("point", "centre", within_m)
     match = F.when(F.col("distance_m") <= within_m, F.struct("distance_m", "place_id"))
     return (

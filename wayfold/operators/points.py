@@ -3,30 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import DAY_S, LOCAL_OFFSET_S, parse_timestamp, plus_seconds
+from wayfold.functions.clock import (
+    DAY_S,
+    LOCAL_OFFSET_S,
+    date_of,
+    from_epoch_seconds,
+    parse_seconds,
+)
 from wayfold.functions.columns import finite
+from wayfold.sources.tables import MEASUREMENTS
 
 USER_DAY = ["user_id", "local_date"]
-MEASUREMENTS = ["latitude", "longitude", "altitude_ft", "serial_day"]
 
 
 def normalize_points(raw: DataFrame) -> DataFrame:
-    """Replace ``utc_date`` and ``utc_time`` by the UTC timestamp ``ts``, null if either is bad."""
-    return raw.withColumn("ts", parse_timestamp("utc_date", "utc_time")).drop("utc_date", "utc_time")
+    """Replace ``utc_date`` and ``utc_time`` by one UTC time, which is null if either is invalid.
+
+    It is given both as the timestamp ``ts`` and as ``utc_s``, seconds since 1970.
+    """
+    timed = raw.withColumn("utc_s", parse_seconds("utc_date", "utc_time"))
+    return timed.withColumn("ts", from_epoch_seconds("utc_s")).drop("utc_date", "utc_time")
 
 
 def shift_timezone(normalized: DataFrame, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
-    """Add ``local_ts`` and ``local_date`` at a fixed offset from UTC, and move ``serial_day`` too.
+    """Move ``serial_day`` by a fixed offset, and add ``local_s``, ``local_ts`` and ``local_date``.
 
-    The clocks move independently: a missing one is never repaired from the other.
+    The two clocks move independently: a missing one is never repaired from the other.
     """
     shifted = normalized.withColumns(
-        {
-            "serial_day": F.col("serial_day") + offset_s / DAY_S,
-            "local_ts": plus_seconds("ts", offset_s),
-        }
+        {"serial_day": F.col("serial_day") + offset_s / DAY_S, "local_s": F.col("utc_s") + offset_s}
+    )
+    return shifted.withColumns(
+        {"local_ts": from_epoch_seconds("local_s"), "local_date": date_of("local_s")}
     )
-    return shifted.withColumn("local_date", F.col("local_ts").cast("date"))
 
 
 def blank_non_finite(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import (
     DAY_S,
+    LOCAL_OFFSET_S,
     SERIAL_OF_UNIX_EPOCH,
-    epoch_seconds,
     from_epoch_seconds,
-    parse_timestamp,
+    parse_seconds,
 )
+from wayfold.functions.columns import finite
 from wayfold.functions.geo import HERE, PREVIOUS, haversine_km, in_range, position
 from wayfold.operators.fixes import (
+    FIX_COLUMNS,
     MAX_GAP_S,
     along_track,
     day_tracks,
@@ -20,7 +22,8 @@ from wayfold.operators.fixes import (
     with_steps,
 )
 from wayfold.operators.movement import travel_records
-from wayfold.operators.points import USER_DAY, blank_non_finite
+from wayfold.operators.points import USER_DAY, blank_non_finite, local_points
+from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import split_oversized
 from wayfold.sources.tables import POINT_FIELDS
 
@@ -33,7 +36,7 @@ def point_quality_audit(raw: DataFrame) -> DataFrame:
     copies = F.col("count")
     no_position = F.col("latitude").isNull() | F.col("longitude").isNull()
     faults = {
-        "n_bad_time": parse_timestamp("utc_date", "utc_time").isNull(),
+        "n_bad_time": parse_seconds("utc_date", "utc_time").isNull(),
         "n_no_serial": F.col("serial_day").isNull(),
         "n_no_altitude": F.col("altitude_ft").isNull(),
         "n_no_position": no_position,
@@ -47,12 +50,14 @@ def point_quality_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def clock_mismatches(points: DataFrame) -> DataFrame:
+def clock_mismatches(raw: DataFrame, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """User-days on which the serial day is off the date and time text, and by how many seconds."""
-    serial_s = (F.col("serial_day") - SERIAL_OF_UNIX_EPOCH) * DAY_S
+    # Compared in UTC: adding a third of a day is inexact and could tip an offset of half a second.
+    serial_s = (finite("serial_day") - SERIAL_OF_UNIX_EPOCH) * DAY_S
     mismatch = F.when(F.abs("offset") >= 0.5, F.col("offset"))
     return (
-        points.withColumn("offset", serial_s - epoch_seconds("local_ts"))
+        local_points(raw.withColumn("serial_s", serial_s), offset_s)
+        .withColumn("offset", F.col("serial_s") - F.col("utc_s"))
         .groupBy(USER_DAY)
         .agg(
             F.count("offset").alias("n_checked"),
@@ -65,9 +70,9 @@ def clock_mismatches(points: DataFrame) -> DataFrame:
 
 
 def sampling_intervals(points: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """Per user: exact quantiles of the seconds between a day's distinct times, and the long gaps."""
-    times = points.select(*USER_DAY, epoch_seconds("ts").alias("utc_s"))
-    times, oversized = split_oversized(times.where(F.col("user_id").isNotNull()), USER_DAY)
+    """Per user: exact quantiles of the seconds between a day's distinct times, and long gaps."""
+    times = points.select(*USER_DAY, "utc_s").where(F.col("user_id").isNotNull())
+    times, oversized = split_oversized(times, USER_DAY)
     if oversized is not None:
         times = times.unionByName(oversized.distinct())
 
@@ -116,7 +121,7 @@ def position_spikes(points: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> Da
 
 
 def plausible_user_records(points: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
-    """Each user's distance, furthest day and top speed from the steps no faster than ``max_kmh``."""
+    """Each user's distance, furthest day and top speed from the steps up to ``max_kmh``."""
     kept = F.col("speed_kmh") <= max_kmh
     days = (
         with_steps(day_tracks(points))
@@ -136,11 +141,12 @@ def plausible_user_records(points: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH
 
 def midnight_crossings(points: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """The steps across local midnight, which daily distances leave out, shared out by time."""
-    near_midnight = F.pmod(epoch_seconds("local_ts") + max_gap_s, DAY_S) <= 2 * max_gap_s
+    near_midnight = F.pmod(F.col("local_s") + max_gap_s, DAY_S) <= 2 * max_gap_s
+    few = materialize(points.where(near_midnight).select(FIX_COLUMNS), "midnight-points")
     elapsed, distance = F.col("elapsed_s"), F.col("distance_km")
     after_s = F.pmod("local_s", DAY_S)
     return (
-        fix_steps(points.where(near_midnight), max_gap_s)
+        fix_steps(few, max_gap_s)
         .where(after_s < elapsed)
         .select(
             *USER_DAY,

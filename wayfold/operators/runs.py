@@ -36,7 +36,7 @@ def run_pieces(
 
 
 def join_pieces(pieces: DataFrame, *aggregates: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per run, with ``start_s``, ``end_s``, ``n_fixes`` and ``aggregates`` of its pieces."""
+    """One row per run: ``start_s``, ``end_s``, ``n_fixes`` and ``aggregates`` of its pieces."""
     in_order = Window.partitionBy("user_id", *keys).orderBy("start_s")
     return (
         pieces.withColumn("opened_s", F.max("opened_s").over(so_far(in_order)))
@@ -47,7 +47,7 @@ def join_pieces(pieces: DataFrame, *aggregates: Column, keys: Sequence[str] = ()
 
 
 def with_opening_fix(fixes: DataFrame, opens: Column, *columns: str) -> DataFrame:
-    """Add ``opening``, a struct of ``utc_s`` and ``columns`` of the fix that began each fix's run."""
+    """Add ``opening``, a struct of ``utc_s`` and ``columns`` of the first fix of the run."""
     opening = F.when(opens, F.struct("utc_s", *columns))
     calendar = Window.partitionBy("user_id").orderBy("local_date")
     carried = (

@@ -75,7 +75,7 @@ def _candidates(footprints: DataFrame, min_jaccard: float) -> DataFrame:
     is_smaller = (other_size < size) | ((other_size == size) & (other_day < day))
     can_match = F.least(remaining, "other_remaining") >= _needed(size, other_size, min_jaccard)
     return (
-        tiled_join(larger, smaller.hint("merge"), ["cell"], crowded_keys(larger, ["cell"]))
+        tiled_join(larger, smaller, ["cell"], crowded_keys(larger, ["cell"]))
         .where(can_match & is_smaller)
         .select(F.least(day, other_day).alias("a"), F.greatest(day, other_day).alias("b"))
         .select("a.*", "b.*")

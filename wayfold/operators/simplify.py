@@ -32,7 +32,7 @@ _KEPT_SCHEMA = "user_id bigint, start_s bigint, utc_s bigint, latitude double, l
 def simplify_tracks(
     points: DataFrame, tolerance_m: float = 25.0, max_gap_s: int = MAX_GAP_S
 ) -> DataFrame:
-    """The fixes that keep each trip's shape within ``tolerance_m``, with the trip's ``start_utc``."""
+    """The fixes that keep each trip's shape within ``tolerance_m``, with its ``start_utc``."""
     fixes = with_opening_fix(fix_steps(points, max_gap_s), opens_trip(), *HERE)
     return simplify_runs(fixes, tolerance_m).select(
         "user_id",
@@ -81,7 +81,8 @@ def _split_spans(fixes: DataFrame, tolerance_m: float) -> DataFrame:
     fix = F.struct("utc_s", "x", "y")
     x, y = (F.col(axis) - F.col("first")[axis] for axis in "xy")
     dx, dy = (F.col("last")[axis] - F.col("first")[axis] for axis in "xy")
-    along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    projection = F.try_divide(x * dx + y * dy, dx * dx + dy * dy)
+    along = F.least(F.greatest(projection, F.lit(0)), F.lit(1))
 
     rows = with_span_values(fixes, F.min(fix).alias("first"), F.max(fix).alias("last"))
     rows = rows.withColumn("offset", F.hypot(x - along * dx, y - along * dy))
@@ -118,10 +119,12 @@ def _finish_spans(
         yield spans
 
 
-def _corners(plane: np.ndarray, left: np.ndarray, right: np.ndarray, tolerance: float) -> np.ndarray:
+def _corners(
+    plane: np.ndarray, left: np.ndarray, right: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Mask of the inner points to keep. All spans of a batch are split together, level by level.
 
-    ``plane`` holds the points as complex numbers; ``left`` and ``right`` index each one's span ends.
+    ``plane`` holds the points as complex numbers; ``left`` and ``right`` index their spans' ends.
     """
     kept = np.zeros(len(plane), dtype=bool)
     index = np.arange(len(plane))

@@ -126,6 +126,6 @@ def frequent_locations(stays: DataFrame, k: int = 3, cells_per_degree: int = 100
 
 
 def stay_clusters(stays: DataFrame, radius_m: float = 100.0, min_neighbours: int = 4) -> DataFrame:
-    """Popular spots: every stay with its ``core`` flag and ``cluster_no``, null if it is isolated."""
+    """Popular spots: every stay with its ``core`` flag and ``cluster_no``, null if isolated."""
     identity = ["user_id", "arrival_utc"]
     return density_clusters(stays, identity, radius_m, min_neighbours)

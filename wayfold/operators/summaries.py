@@ -59,7 +59,7 @@ def user_profile(days: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def distance_rollup(days: DataFrame) -> DataFrame:
-    """``n_segments`` and ``distance_km`` by user, year and month, with subtotals named by ``grain``."""
+    """``n_segments`` and ``distance_km`` by user, year and month, subtotalled by ``grain``."""
     months = (
         days.where(F.col("n_segments") > 0)
         .groupBy(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import activity
-from wayfold.plans.inputs import POINTS, archive_points
+from wayfold.plans.common_sql import POINTS
+from wayfold.plans.inputs import archive_points
 
 
 def daily_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def active_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVE_DAY_STREAKS_SQL = f"""
 WITH active AS (
     SELECT user_id, local_date,
-           local_date - (row_number() OVER (PARTITION BY user_id ORDER BY local_date))::INT AS streak
+           local_date - (rank() OVER (PARTITION BY user_id ORDER BY local_date))::INT AS streak
     FROM ({DAILY_POINT_COUNTS_SQL})
     WHERE n_points >= 5 AND user_id IS NOT NULL AND local_date IS NOT NULL
 )
@@ -82,7 +83,9 @@ def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_HOUR_ACTIVITY_SQL = f"""
 WITH {POINTS},
-hours AS (SELECT (range // 24 + 1)::INT AS iso_weekday, (range % 24)::INT AS local_hour FROM range(168))
+hours AS (
+    SELECT (range // 24 + 1)::INT AS iso_weekday, (range % 24)::INT AS local_hour FROM range(168)
+)
 SELECT iso_weekday, local_hour, count(user_id) AS n_points, count(DISTINCT user_id) AS n_users,
        count(DISTINCT (user_id, local_date)) FILTER (user_id IS NOT NULL) AS n_user_days
 FROM hours LEFT JOIN points ON isodow(local_ts) = iso_weekday AND hour(local_ts) = local_hour

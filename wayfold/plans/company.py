@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import encounters, similarity
-from wayfold.plans.inputs import FIXES, archive_points, km
+from wayfold.plans.common_sql import FIXES, km
+from wayfold.plans.inputs import archive_points
 
 
 def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ GROUP BY ALL
 
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user with the group of all those linked to them through encounters, however indirectly."""
+    """Every user with the group of all those whom encounters link to them, however indirectly."""
     points = archive_points(spark, data_dir)
     return encounters.encounter_groups(points, encounters.contacts(points))
 

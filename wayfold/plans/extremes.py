@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import extremes
-from wayfold.plans.inputs import IN_RANGE, POINTS, archive_points
+from wayfold.plans.common_sql import IN_RANGE, POINTS
+from wayfold.plans.inputs import archive_points
 
 
 def daily_min_latitude(spark: SparkSession, data_dir: str) -> DataFrame:

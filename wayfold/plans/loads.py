@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.loads import export
 from wayfold.loads.csv_load import CsvLoad
 from wayfold.loads.point_store import DailySummaryStore, PointStore
-from wayfold.plans.inputs import IN_RANGE, POINTS, UTC_TS, segments_of
+from wayfold.plans.common_sql import IN_RANGE, POINTS, UTC_TS, segments_of
 from wayfold.scale.scratch import scratch_folder
 from wayfold.sources.tables import read_table
 
@@ -31,9 +31,10 @@ split AS (
            [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                AND isfinite(TRY_CAST(t AS DOUBLE)), t::DOUBLE, NULL) FOR t IN texts] AS reals,
            len(fields) = 8
-               AND list_bool_and([regexp_full_match(f, ' *"[^"]*" *|[^"]*') FOR f IN fields]) AS tidy,
+               AND list_bool_and([f SIMILAR TO ' *"[^"]*" *|[^"]*' FOR f IN fields]) AS tidy,
            tidy AND lower(texts::VARCHAR)
-               = '[userid, latitude, longitude, allzero, altitude, timestamp, date, time]' AS is_header
+               = '[userid, latitude, longitude, allzero, altitude, timestamp, date, time]'
+               AS is_header
     FROM gps_csv_lines
 ),
 parsed AS (

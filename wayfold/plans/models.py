@@ -48,5 +48,5 @@ def next_destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_mobility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five types of user, by their number of travel days, typical distance and typical top speed."""
+    """Five types of user, by number of travel days, typical distance and typical top speed."""
     return mobility_types.user_mobility_clusters(daily_movement(archive_points(spark, data_dir)))

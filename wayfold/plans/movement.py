@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.functions.geo import HERE, PREVIOUS
 from wayfold.operators import movement
-from wayfold.plans.inputs import SEGMENTS, archive_points, segments_of
+from wayfold.plans.common_sql import SEGMENTS, segments_of
+from wayfold.plans.inputs import archive_points
 
 # The other Earth radius in common use. Distances and speeds scale with it; dates do not change.
 LARGER_RADIUS_KM = 6373

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import places, stays
-from wayfold.plans.inputs import FIXES, IN_RANGE, archive_points, km
+from wayfold.plans.common_sql import FIXES, IN_RANGE, km
+from wayfold.plans.inputs import archive_points
 from wayfold.sources.tables import read_table
 
 
@@ -57,7 +58,8 @@ WITH {FIXES},
 inside AS (
     SELECT user_id, place_id, ts, run,
            fix_no - row_number() OVER (PARTITION BY user_id, place_id ORDER BY ts) AS n_outside
-    FROM (SELECT *, count_if(NOT joined) OVER (PARTITION BY user_id ORDER BY ts) AS run FROM fixes) f
+    FROM (SELECT *, count_if(NOT joined) OVER (PARTITION BY user_id ORDER BY ts) AS run
+          FROM fixes) f
     {JOIN_CIRCLES}
 )
 SELECT user_id, place_id, min(ts) AS enter_utc, max(ts) AS exit_utc, count(*) AS n_fixes

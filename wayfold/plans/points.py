@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import time_text
 from wayfold.operators import points
-from wayfold.plans.inputs import UTC_DATE, UTC_TIME, UTC_TS
+from wayfold.plans.common_sql import UTC_DATE, UTC_TIME, UTC_TS
 from wayfold.scale.scratch import scratch_folder
 from wayfold.sources import inferred_csv
-from wayfold.sources.tables import read_table
+from wayfold.sources.tables import NUMERIC_FIELDS, read_table
 
 
 def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its date and time text as one UTC timestamp, null where the text is bad."""
-    return points.normalize_points(read_table(spark, data_dir, "gps_points"))
+    return points.normalize_points(read_table(spark, data_dir, "gps_points")).drop("utc_s")
 
 
 NORMALIZE_POINTS_SQL = f"SELECT * EXCLUDE (utc_date, utc_time), {UTC_TS} AS ts FROM gps_points"
@@ -21,9 +21,13 @@ NORMALIZE_POINTS_SQL = f"SELECT * EXCLUDE (utc_date, utc_time), {UTC_TS} AS ts F
 
 def shift_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point at UTC+8, in the logger's layout: a serial day, and date and time as text."""
-    shifted = points.shift_timezone(normalize_points(spark, data_dir))
-    texts = {"local_date": F.col("local_date").cast("string"), "local_time": time_text("local_ts")}
-    return shifted.withColumns(texts).drop("ts", "local_ts")
+    raw = read_table(spark, data_dir, "gps_points")
+    shifted = points.shift_timezone(points.normalize_points(raw))
+    return shifted.select(
+        *NUMERIC_FIELDS,
+        F.col("local_date").cast("string"),
+        time_text("local_ts").alias("local_time"),
+    )
 
 
 SHIFT_TIMEZONE_SQL = f"""
@@ -35,7 +39,7 @@ FROM gps_points
 
 
 def read_points_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive written as CSV and loaded with inferred types, keeping only valid dates and times."""
+    """The archive written as CSV and read with inferred types; bad dates and times become null."""
     folder = scratch_folder(spark, "points-csv")
     inferred_csv.write_points_csv(read_table(spark, data_dir, "gps_points"), folder)
     return inferred_csv.read_points_csv_inferred(spark, folder, multi_line=True)

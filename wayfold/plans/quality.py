@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import fixes, quality
-from wayfold.plans.inputs import FIXES, IN_RANGE, POINTS, archive_points, km
+from wayfold.plans.common_sql import FIXES, IN_RANGE, POINTS, km
+from wayfold.plans.inputs import archive_points
 from wayfold.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ FROM points GROUP BY user_id
 
 def clock_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-days on which a logger's two clocks contradict each other."""
-    return quality.clock_mismatches(archive_points(spark, data_dir))
+    return quality.clock_mismatches(read_table(spark, data_dir, "gps_points"))
 
 
 CLOCK_MISMATCHES_SQL = f"""

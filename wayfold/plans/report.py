@@ -1,5 +1,6 @@
 """The trajectory report: from a folder of logger CSV files to the seven standard answers."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,12 +60,13 @@ def _section(
     def column(source: str | None, data_type: str) -> Column:
         return (F.col(source) if source in rows.columns else F.lit(None)).cast(data_type)
 
+    rank = column(measure, "double") * sign if sign else F.lit(0.0)
     return rows.select(
         F.lit(name).alias("section"),
         column("user_id", "bigint").alias("user_id"),
         column(date, "date").alias("local_date"),
         column(measure, "double").alias("measure"),
-        F.coalesce(column(measure if sign else None, "double") * sign, F.lit(float("inf"))).alias("rank"),
+        F.coalesce(rank, F.lit(math.inf)).alias("rank"),
     )
 
 

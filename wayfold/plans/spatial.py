@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import spatial
 from wayfold.operators.trips import trips
-from wayfold.plans.inputs import FIXES, archive_points, km
+from wayfold.plans.common_sql import FIXES, km
+from wayfold.plans.inputs import archive_points
 
 
 def grid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

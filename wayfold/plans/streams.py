@@ -6,7 +6,7 @@ arrived since; without one, each run starts afresh in the shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.plans.inputs import IN_RANGE, UTC_TS, fixes_of, points_of, segments_of
+from wayfold.plans.common_sql import IN_RANGE, UTC_TS, fixes_of, points_of, segments_of
 from wayfold.plans.places import JOIN_CIRCLES
 from wayfold.scale.scratch import scratch_folder
 from wayfold.sources.tables import read_table, table_path

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import activity, movement, summaries
-from wayfold.plans.inputs import SEGMENTS, archive_points
+from wayfold.plans.common_sql import SEGMENTS
+from wayfold.plans.inputs import archive_points
 
 
 def _travel_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ weeks AS (
     FROM travel_days GROUP BY ALL
 )
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start ORDER BY distance_km DESC, user_id))::INT AS rank_no,
+       (rank() OVER (PARTITION BY week_start ORDER BY distance_km DESC, user_id))::INT AS rank_no,
        user_id, distance_km, n_days
 FROM weeks QUALIFY rank_no <= 5
 """

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import corridors, labels, reshaping, simplify
 from wayfold.operators import trips as trip_operators
-from wayfold.plans.inputs import FIXES, archive_points
+from wayfold.plans.common_sql import FIXES
+from wayfold.plans.inputs import archive_points
 from wayfold.sources.tables import read_table
 
 
@@ -26,7 +27,8 @@ WITH {FIXES},
 steps AS (
     SELECT *, step_kmh < 2 AS stopped, radians(prev_latitude) AS a, radians(latitude) AS b,
            radians(longitude - prev_longitude) AS east,
-           degrees(atan2(sin(east) * cos(b), cos(a) * sin(b) - sin(a) * cos(b) * cos(east))) AS bearing
+           cos(a) * sin(b) - sin(a) * cos(b) * cos(east) AS north,
+           degrees(atan2(sin(east) * cos(b), north)) AS bearing
     FROM trip_fixes WHERE joined
 )
 SELECT s.user_id, min(s.prev_ts) AS start_utc,
@@ -53,7 +55,8 @@ windows AS (
     FROM trip_fixes WINDOW trip AS (PARTITION BY user_id, run)
 )
 SELECT own.user_id, own.ts AS utc_ts,
-       quantile_disc(near.latitude, 0.5) AS latitude, quantile_disc(near.longitude, 0.5) AS longitude,
+       quantile_disc(near.latitude, 0.5) AS latitude,
+       quantile_disc(near.longitude, 0.5) AS longitude,
        quantile_disc(near.latitude, 0.5) <> own.latitude
            OR quantile_disc(near.longitude, 0.5) <> own.longitude AS changed
 FROM (SELECT *, unnest(range(fix_no - k, fix_no + k + 1)) AS near_no FROM windows) own
@@ -70,7 +73,7 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 RESAMPLE_TRACKS_SQL = f"""
 WITH {FIXES},
 minutes AS (
-    SELECT *, unnest(range(date_trunc('minute', prev_ts) + INTERVAL 1 MINUTE, ts, INTERVAL 1 MINUTE))
+    SELECT *, unnest(range(date_trunc('minute', prev_ts) + to_minutes(1), ts, to_minutes(1)))
            AS minute_utc
     FROM fixes WHERE joined
 ),
@@ -113,7 +116,8 @@ steps AS (
     LEFT JOIN mode_labels l ON l.user_id = f.user_id AND start_utc <= prev_ts AND ts <= end_utc
                            AND trim(travel_mode, ' ') <> ''
     WHERE joined
-    QUALIFY row_number() OVER (PARTITION BY f.user_id, ts ORDER BY start_utc DESC, label_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY f.user_id, ts
+                               ORDER BY start_utc DESC, label_id DESC) = 1
 )
 SELECT user_id, travel_mode, count(*) AS n_steps, sum(step_s)::BIGINT AS duration_s,
        sum(step_km) AS distance_km

@@ -14,23 +14,25 @@ from wayfold.scale.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.wayfold.maxGroupRows"
 
-# More than twice what a logger writes in a day at one point per second.
-DEFAULT_MAX_GROUP_ROWS = 200_000
+# Clearly more than a logger writes in a day at one point per second.
+DEFAULT_MAX_GROUP_ROWS = 120_000
 MAX_LISTED_GROUPS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
-# Sampled rows expected of a group at the limit, which gives its size to within about 15 percent.
-_SAMPLED_AT_LIMIT = 50
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is spread over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def _groups_above(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame:
-    """The keys with more than about ``limit`` rows, and their ``load`` as a multiple of that."""
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+def _groups_above(
+    rows: DataFrame, keys: Sequence[Column | str], limit: int, error: float
+) -> DataFrame:
+    """The keys with more than ``limit`` rows, and their ``load`` as a multiple of that.
+
+    ``error`` is the relative standard error of the estimate for a group at the limit.
+    """
+    fraction = min(1.0, 1 / (limit * error**2))
     load = F.count("*") / (fraction * limit)
     return rows.sample(fraction, seed=0).groupBy(*keys).agg(load.alias("load")).where("load > 1")
 
@@ -42,7 +44,7 @@ def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     as oversized.
     """
     key = F.xxhash64(*keys)
-    heavy = _groups_above(rows, [key.alias("key")], max_group_rows(rows.sparkSession))
+    heavy = _groups_above(rows, [key.alias("key")], max_group_rows(rows.sparkSession), error=0.05)
     listed = [row.key for row in heavy.take(MAX_LISTED_GROUPS + 1)]
     if not listed:
         return rows, None
@@ -62,7 +64,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hundredth of the usual one.
     """
     stripe_rows = max(2, max_group_rows(rows.sparkSession) // 100)
-    crowded = _groups_above(rows, keys, stripe_rows).dropna()
+    crowded = _groups_above(rows, keys, stripe_rows, error=0.25).dropna()
     crowded = crowded.select(*keys, F.ceil("load").alias("_stripes"))
     return None if crowded.isEmpty() else broadcast_if_small(materialize(crowded, "crowded-keys"))
 
@@ -74,14 +76,14 @@ def tiled_join(
     crowded: DataFrame | None,
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Join on ``keys``, cutting the pairs of every crowded key into a square of tiles.
+    """Shuffle join on ``keys``, cutting the pairs of every crowded key into a square of tiles.
 
     Each side of such a key is hashed into stripes and every stripe meets each stripe of the other
     side once, in a tile of its own. A left join can therefore repeat a row without a match, once
     per empty stripe; follow it with an aggregate that ignores nulls.
     """
     if crowded is None:
-        return left.join(right, list(keys), how)
+        return left.join(right.hint("merge"), list(keys), how)
 
     def striped(side: DataFrame, own: str, other: str) -> DataFrame:
         stripes = F.coalesce("_stripes", F.lit(1))
@@ -93,4 +95,4 @@ def tiled_join(
         )
 
     left, right = striped(left, "_left", "_right"), striped(right, "_right", "_left")
-    return left.join(right, [*keys, "_left", "_right"], how).drop("_left", "_right")
+    return left.join(right.hint("merge"), [*keys, "_left", "_right"], how).drop("_left", "_right")

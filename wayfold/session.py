@@ -1,11 +1,12 @@
 """A Spark session for the command line. Library users bring their own; no job depends on this."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.app.name": "wayfold",
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state is never expired, so it has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,6 +16,6 @@ DEFAULTS = {
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session or a new one, with ``settings`` on top of the defaults."""
-    conf = SparkConf().setAll(list((DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The running session, or else a new one with ``settings`` on top of the defaults."""
+    builder = SparkSession.builder.config(map=DEFAULTS | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

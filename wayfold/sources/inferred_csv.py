@@ -22,7 +22,9 @@ def write_points_csv(raw: DataFrame, folder: str) -> None:
     raw.select(*POINT_FIELDS).toDF(*HEADER).write.csv(folder, **_DIALECT)
 
 
-def read_points_csv_inferred(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+def read_points_csv_inferred(
+    spark: SparkSession, folder: str, multi_line: bool = False
+) -> DataFrame:
     """Read points with names from the header, in any order, and types from the data.
 
     A date or time that is not valid becomes null, and a date loses any time of day. Set

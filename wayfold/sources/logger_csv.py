@@ -1,6 +1,6 @@
 """Logger CSV files, read with a declared schema and a header check per file.
 
-Files are scanned as lines and the fields are taken apart with column expressions. Spark's CSV reader
+Files are scanned as lines, and column expressions take the fields apart. Spark's own CSV reader
 fails the whole scan on one wrong header and cannot tell a short line from empty fields; this way
 a bad file is refused on its own, and a damaged line never affects another. Large files are split
 over tasks as usual.
@@ -16,7 +16,7 @@ from wayfold.functions.columns import finite
 from wayfold.scale.ordering import all_before
 from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import broadcast_if_small
-from wayfold.sources.tables import POINT_FIELDS
+from wayfold.sources.tables import MEASUREMENTS, POINT_FIELDS
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,8 @@ _TIDY_FIELD = r'(?: *+"[^"]*+" *+|[^,"]*+)'
 _TIDY_LINE = r"\A" + ",".join([_TIDY_FIELD] * len(HEADER)) + r"\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _REAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Most lines hold only these characters. They need no unquoting, and casts are strict enough there.
+_PLAIN_LINE = r"\A[-+.,:0-9]*+\z"
 
 _LOGGED_FILES = 10
 
@@ -61,30 +63,37 @@ def is_well_formed() -> Column:
 
 
 def _typed(text: Column, data_type: str) -> Column:
+    present = text != ""
     if data_type == "string":
-        return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(_REAL if data_type == "double" else _INTEGER), text.try_cast(data_type))
+        return F.when(present, text)
+    readable = F.col("_plain") | text.rlike(_REAL if data_type == "double" else _INTEGER)
+    return F.when(present & readable, text.try_cast(data_type))
 
 
 def with_point_fields(lines: DataFrame) -> DataFrame:
     """Add the point fields of each ``raw_line``; missing, empty and unreadable ones are null."""
     line = F.col("raw_line")
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", len(HEADER) + 1))
-    texts = {name: F.btrim(F.get("_fields", at), F.lit(' "')) for at, name in enumerate(POINT_FIELDS)}
+    unquoted = F.transform(quoted, lambda field: F.btrim(field, F.lit(' "')))
+    fields = F.when(F.col("_plain"), F.split(line, ",", len(HEADER) + 1)).otherwise(unquoted)
+    typed = {
+        name: _typed(F.get("_fields", index), data_type)
+        for index, (name, data_type) in enumerate(POINT_FIELDS.items())
+    }
     return (
-        lines.withColumn("_fields", fields)
-        .withColumns(texts)
-        .withColumns({name: _typed(F.col(name), kind) for name, kind in POINT_FIELDS.items()})
-        .withColumns({name: finite(name) for name, kind in POINT_FIELDS.items() if kind == "double"})
-        .drop("_fields")
+        lines.withColumn("_plain", line.rlike(_PLAIN_LINE))
+        .withColumn("_fields", fields)
+        .withColumns(typed)
+        .withColumns({name: finite(name) for name in MEASUREMENTS})
+        .drop("_plain", "_fields")
     )
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
     """Find, and log, the ``file_id`` of each file whose lowest ``line_no`` is not the header."""
     first_header = F.min(F.when(is_header(), F.col("line_no")))
-    files = lines.groupBy("file_id").agg(first_header.eqNullSafe(F.min("line_no")).alias("accepted"))
+    accepted = first_header.eqNullSafe(F.min("line_no"))
+    files = lines.groupBy("file_id").agg(accepted.alias("accepted"))
     refused = materialize(files.where(~F.col("accepted")).select("file_id"), "refused-files")
     examples = [row.file_id for row in refused.take(_LOGGED_FILES)]
     if examples:
@@ -102,7 +111,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files under a folder as ``file_id`` (the path), ``line_no`` from 1 and ``raw_line``."""
+    """The files under a folder as ``file_id`` (the path), ``line_no`` from 1 and ``raw_line``."""
     lines = _scan(spark, folder).withColumn("read_no", F.monotonically_increasing_id())
     earlier = F.sum("n_lines").over(all_before(Window.partitionBy("file_id").orderBy("split")))
     splits = (

@@ -68,8 +68,10 @@ class StoredTable:
         """The current rows. Later writes do not change the returned DataFrame."""
         return self._read("true")
 
-    def read_days(self, days: DataFrame) -> DataFrame:
-        """The rows of the user-days in ``days``, without scanning other months or dates."""
+    def read_days(
+        self, days: DataFrame, keys: Sequence[str] = ("user_id", "local_date")
+    ) -> DataFrame:
+        """The rows whose ``keys`` occur in ``days``, scanning only the dates that occur there."""
         dates = days.select(F.col("local_date").cast("string"), month_text("local_date"))
         # One row per calendar date, however many users there are.
         dates = dates.distinct().collect()
@@ -78,17 +80,17 @@ class StoredTable:
         wanted = f"{_MONTH} IN ({months}) AND local_date IN ({listed})"
         if (None, None) in dates:
             wanted += f" OR {_MONTH} IS NULL AND local_date IS NULL"
-        return matching(self._read(wanted), days, ["user_id", "local_date"], "semi")
+        return matching(self._read(wanted), days.select(*keys).distinct(), keys, "semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, self._manifest(), [], None)
+        self._commit(rows, self._manifest().version + 1, [], None)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows. Repeating the latest batch replaces what it added before."""
         manifest = self._manifest()
         if manifest.batch_id == batch_id:
-            self._write(rows, manifest, manifest.layers[:-1], batch_id)
+            self._commit(rows, manifest.version + 1, manifest.layers[:-1], batch_id)
         else:
             self._add_layer(rows, batch_id)
 
@@ -132,25 +134,27 @@ class StoredTable:
 
     def _add_layer(self, rows: DataFrame, batch_id: int | None) -> None:
         manifest = self._manifest()
-        if len(manifest.layers) >= MAX_LAYERS:
-            self.replace(self.read())
-            manifest = self._manifest()
-        self._write(rows, manifest, manifest.layers, batch_id)
+        version, layers = manifest.version + 1, manifest.layers
+        if len(layers) >= MAX_LAYERS:
+            layers = [self._write_layer(self.read(), version)]
+        self._commit(rows, version, layers, batch_id)
 
-    def _write(
-        self, rows: DataFrame, current: _Manifest, kept_layers: list[str], batch_id: int | None
+    def _commit(
+        self, rows: DataFrame, version: int, kept_layers: list[str], batch_id: int | None
     ) -> None:
-        version = current.version + 1
+        layers = [*kept_layers, self._write_layer(rows, version)]
+        self._publish(_Manifest(version, rows.drop(_REMOVED).schema.jsonValue(), layers, batch_id))
+
+    def _write_layer(self, rows: DataFrame, version: int) -> str:
         layer = f"{_LAYER}={version:010d}-{uuid.uuid4().hex}"
-        schema = rows.drop(_REMOVED).schema.jsonValue()
+        writer = rows.write
         if self._dated:
             # Rebalancing gives few files per month and still spreads a busy month over many tasks.
-            rows = rows.withColumn(_MONTH, month_text("local_date")).hint("rebalance", _MONTH)
-            rows = rows.sortWithinPartitions(_MONTH, "local_date", "user_id")
-        rows.write.parquet(
-            f"{self._root}/layers/{layer}", partitionBy=_MONTH if self._dated else None
-        )
-        self._publish(_Manifest(version, schema, [*kept_layers, layer], batch_id))
+            filed = rows.withColumn(_MONTH, month_text("local_date")).hint("rebalance", _MONTH)
+            in_order = filed.sortWithinPartitions(_MONTH, "local_date", "user_id")
+            writer = in_order.write.partitionBy(_MONTH)
+        writer.parquet(f"{self._root}/layers/{layer}")
+        return layer
 
     def _list(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path(f"{self._root}/{pattern}")) or []

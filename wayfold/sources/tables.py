@@ -13,6 +13,8 @@ POINT_FIELDS = {
     "utc_date": "string",
     "utc_time": "string",
 }
+NUMERIC_FIELDS = [name for name, data_type in POINT_FIELDS.items() if data_type != "string"]
+MEASUREMENTS = [name for name, data_type in POINT_FIELDS.items() if data_type == "double"]
 POINT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in POINT_FIELDS.items())
 
 SCHEMAS = {

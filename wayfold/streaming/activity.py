@@ -10,11 +10,14 @@ from wayfold.operators.extremes import altitude_span, min_latitude
 from wayfold.operators.points import USER_DAY, local_points
 from wayfold.scale.scratch import cached
 from wayfold.sources.stored import StoredTable, matching
-from wayfold.streaming.feed import FeedJob
+from wayfold.streaming.feed import BatchwiseJob, FeedJob
 
 
 class DailyActivity(FeedJob):
-    """Keeps the point count, southernmost latitude and altitude span of every user-day."""
+    """Keeps the point count, southernmost latitude and altitude span of every user-day.
+
+    The streaming state holds four numbers per user-day for good; use the RocksDB state store.
+    """
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
@@ -40,10 +43,10 @@ class DailyActivity(FeedJob):
         return self._days.read()
 
 
-class UserActivity(FeedJob):
+class UserActivity(BatchwiseJob):
     """Keeps every user's number of points, active days and busy weeks.
 
-    Each batch's counts per *period*, a day or a week, are appended to a table. A user gains a day or
+    A batch's counts per *period*, a day or a week, are appended to a table. A user gains a day or
     a week in the one batch that lifts its count to the threshold, so only touched periods are read.
     """
 
@@ -55,9 +58,6 @@ class UserActivity(FeedJob):
         self._counts = StoredTable(spark, f"{root}/period_counts", dated=True)
         self._users = StoredTable(spark, f"{root}/users", ["user_id"])
 
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        return uploads.writeStream.foreachBatch(self.apply_batch)
-
     def result(self) -> DataFrame:
         return self._users.read()
 

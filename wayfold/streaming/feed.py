@@ -16,7 +16,9 @@ def read_upload_stream(spark: SparkSession, path: str, max_files: int | None = N
 
     A batch takes at most ``max_files`` files if that is given, and about 64 GiB otherwise.
     """
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    if max_files is not None:
+        limit = {"maxFilesPerTrigger": max_files}
     # By default Spark would skip files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS["gps_uploads"]).options(maxFileAge="36500d", **limit)
     return reader.parquet(path)
@@ -47,3 +49,14 @@ class FeedJob(ABC):
         """Process what has arrived since the last run, stop, and return the result."""
         self.start(uploads, availableNow=True).awaitTermination()
         return self.result()
+
+
+class BatchwiseJob(FeedJob):
+    """A job that remembers the past in stored tables, which can outgrow any streaming state."""
+
+    @abstractmethod
+    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date. After a stop, the latest batch may be applied again."""
+
+    def writer(self, uploads: DataFrame) -> DataStreamWriter:
+        return uploads.writeStream.foreachBatch(self.apply_batch)

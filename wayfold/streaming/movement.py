@@ -1,25 +1,23 @@
 """Jobs whose results depend on the order of points, which any late arrival can change.
 
-They keep the points in a stored table rather than in streaming state, and run the batch operators
-again on just the user-days that a batch touches.
+They store the points and run the batch operators again on just the user-days that a batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wayfold.functions.clock import LOCAL_OFFSET_S, plus_seconds
+from wayfold.functions.clock import LOCAL_OFFSET_S, date_of
 from wayfold.functions.geo import HERE
-from wayfold.operators.fixes import MAX_GAP_S, is_located
+from wayfold.operators.fixes import FIX_COLUMNS, MAX_GAP_S, is_located
 from wayfold.operators.movement import daily_movement
 from wayfold.operators.points import USER_DAY, local_points
 from wayfold.operators.trips import trip_pieces, trips_from_pieces
 from wayfold.scale.scratch import cached
 from wayfold.sources.stored import StoredTable, matching
-from wayfold.streaming.feed import FeedJob
+from wayfold.streaming.feed import BatchwiseJob
 
 
-class DailyMovement(FeedJob):
+class DailyMovement(BatchwiseJob):
     """Keeps the segment count, distance and top speed of every user-day with a segment."""
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
@@ -27,9 +25,6 @@ class DailyMovement(FeedJob):
         self._points = StoredTable(spark, f"{root}/points", dated=True)
         self._days = StoredTable(spark, f"{root}/days", USER_DAY)
 
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        return uploads.writeStream.foreachBatch(self.apply_batch)
-
     def result(self) -> DataFrame:
         return self._days.read()
 
@@ -45,7 +40,7 @@ class DailyMovement(FeedJob):
             self._days.upsert(days, removed=matching(touched, days, USER_DAY, "anti"))
 
 
-class Trips(FeedJob):
+class Trips(BatchwiseJob):
     """Keeps the trips, extending and merging them as late points close gaps.
 
     Touched days are cut into trip pieces again, and the pieces of their users are joined anew. The
@@ -60,22 +55,16 @@ class Trips(FeedJob):
         self._pieces = StoredTable(spark, f"{root}/pieces", USER_DAY)
         self._trips = StoredTable(spark, f"{root}/trips", self._KEYS)
 
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        return uploads.writeStream.foreachBatch(self.apply_batch)
-
     def result(self) -> DataFrame:
         return self._trips.read()
 
     def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
         """Store one batch and repair the trips that it touches. Repeating it changes nothing."""
-        points = (
-            local_points(uploads, self.offset_s)
-            .where(is_located() & F.col("ts").isNotNull())
-            .select(*USER_DAY, "ts", "local_ts", *HERE)
-        )
+        points = local_points(uploads, self.offset_s).select(FIX_COLUMNS)
+        points = points.where(is_located() & F.col("utc_s").isNotNull())
         self._points.append(points, batch_id)
         # A point shortly before midnight also changes how the next day begins.
-        dates = F.array("local_date", plus_seconds("local_ts", MAX_GAP_S).cast("date"))
+        dates = F.array("local_date", date_of(F.col("local_s") + MAX_GAP_S))
         touched = points.select("user_id", F.explode(dates).alias("local_date")).distinct()
         with cached(touched):
             self._cut_days(touched)

@@ -1,53 +1,50 @@
-"""Jobs that append points. Spark's file sink logs each batch, so a repeated one is not doubled."""
+"""Jobs that append arriving points to a stored table."""
 
-import math
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wayfold.functions.clock import seconds_between
-from wayfold.operators.points import MEASUREMENTS, normalize_points, shift_timezone
-from wayfold.sources.tables import POINT_FIELDS
-from wayfold.streaming.feed import FeedJob
+from wayfold.functions.clock import LOCAL_OFFSET_S, date_of, epoch_seconds, parse_seconds
+from wayfold.operators.points import normalize_points, shift_timezone
+from wayfold.scale.scratch import cached
+from wayfold.sources.stored import StoredTable, matching
+from wayfold.sources.tables import NUMERIC_FIELDS, POINT_FIELDS
+from wayfold.streaming.feed import BatchwiseJob, FeedJob
 
 
-class _AppendingJob(FeedJob):
-    @abstractmethod
-    def new_rows(self, uploads: DataFrame) -> DataFrame:
-        """The rows to append."""
+class LocalPoints(FeedJob):
+    """Stores every upload in local time, with ``delay_s`` from its recording to its arrival."""
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        return self.new_rows(uploads).writeStream.format("parquet").option("path", self._folder())
+        delay = F.floor(epoch_seconds("received_at") - F.col("utc_s")).cast("bigint")
+        shifted = shift_timezone(normalize_points(uploads), self.offset_s)
+        points = shifted.select("upload_id", *NUMERIC_FIELDS, "local_ts", delay.alias("delay_s"))
+        # Spark's file sink logs each batch, so a repeated one is not stored twice.
+        return points.writeStream.format("parquet").option("path", f"{self.root}/points")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._folder())
+        return self.spark.read.parquet(f"{self.root}/points")
 
-    def _folder(self) -> str:
-        return f"{self.root}/points"
-
-
-class LocalPoints(_AppendingJob):
-    """Stores every upload in local time, with ``delay_s`` from its recording to its arrival."""
 
-    def new_rows(self, uploads: DataFrame) -> DataFrame:
-        delay = F.floor(seconds_between("ts", "received_at")).cast("bigint")
-        shifted = shift_timezone(normalize_points(uploads), self.offset_s)
-        return shifted.withColumn("delay_s", delay).drop("received_at", "ts", "local_date")
-
-
-class DistinctPoints(_AppendingJob):
+class DistinctPoints(BatchwiseJob):
     """Stores each distinct point once, however long after the first its copies arrive.
 
-    The state has a key per point for good; run it with the RocksDB state store.
+    A copy has the user and day of its original, so only those user-days are searched for it.
     """
 
-    def new_rows(self, uploads: DataFrame) -> DataFrame:
-        # State keys are compared bit by bit, so all NaNs and both zeros need one form each.
-        keys = {
-            f"{name}_key": F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in MEASUREMENTS
-        }
-        exact = [name for name in POINT_FIELDS if name not in MEASUREMENTS]
-        points = uploads.select(*POINT_FIELDS).withColumns(keys)
-        return points.dropDuplicates([*exact, *keys]).drop(*keys)
+    def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
+        super().__init__(spark, root, offset_s)
+        self._points = StoredTable(spark, f"{root}/points", dated=True)
+
+    def result(self) -> DataFrame:
+        return self._points.read().drop("local_date")
+
+    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+        if self._points.last_batch_id() == batch_id:
+            return
+        local_date = date_of(parse_seconds("utc_date", "utc_time") + self.offset_s)
+        distinct = uploads.select(*POINT_FIELDS).distinct().withColumn("local_date", local_date)
+        with cached(distinct) as new:
+            if self._points.exists():
+                new = matching(new, self._points.read_days(new), list(POINT_FIELDS), "anti")
+            self._points.append(new, batch_id)

@@ -2,23 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wayfold.functions.clock import HOUR_S, epoch_seconds, from_epoch_seconds, plus_seconds
+from wayfold.functions.clock import HOUR_S, date_of, from_epoch_seconds
 from wayfold.operators.fixes import is_located
 from wayfold.operators.places import inside_places
 from wayfold.operators.points import normalize_points
+from wayfold.scale.scratch import cached
 from wayfold.sources.stored import StoredTable
-from wayfold.streaming.feed import FeedJob
+from wayfold.streaming.feed import BatchwiseJob
 
 _PLACE_HOUR = ["place_id", "hour_utc"]
 
 
-class PlacePresence(FeedJob):
+class PlacePresence(BatchwiseJob):
     """Keeps ``n_points`` and the exact ``n_users`` per place and UTC hour.
 
     An upload counts if it was received at most ``max_delay_s`` after its own time. That is a
-    property of the row, so unlike a watermark it does not depend on the order of processing.
+    property of the row, so unlike a watermark it does not depend on the order of processing. Each
+    batch's counts per user are stored, and the place-hours that it touches are added up again.
     """
 
     def __init__(
@@ -27,28 +28,31 @@ class PlacePresence(FeedJob):
         super().__init__(spark, root)
         self._places = places
         self._max_delay_s = max_delay_s
+        self._sightings = StoredTable(spark, f"{root}/sightings", dated=True)
         self._hours = StoredTable(spark, f"{root}/place_hours", _PLACE_HOUR)
 
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        in_time = F.col("received_at") <= plus_seconds("ts", self._max_delay_s)
-        hour = from_epoch_seconds(F.floor(epoch_seconds("ts") / HOUR_S) * HOUR_S)
-        points = normalize_points(uploads).where(is_located() & in_time)
-        sightings = inside_places(points, self._places).select(
-            "place_id", hour.alias("hour_utc"), "user_id"
-        )
-        # Users are counted through one small state row each, not through a set per crowded hour.
-        first_sightings = sightings.dropDuplicates().withColumn("is_user", F.lit(True))
-        hours = (
-            sightings.withColumn("is_user", F.lit(False))
-            .union(first_sightings)
-            .groupBy(_PLACE_HOUR)
-            .agg(
-                F.count_if(~F.col("is_user")).alias("n_points"),
-                F.count_if("is_user").alias("n_users"),
-            )
-        )
-        changed = hours.writeStream.outputMode("update")
-        return changed.foreachBatch(lambda rows, _: self._hours.upsert(rows))
-
     def result(self) -> DataFrame:
         return self._hours.read()
+
+    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+        with cached(self._count_sightings(uploads)) as added:
+            self._sightings.append(added, batch_id)
+            hours = (
+                self._sightings.read_days(added, _PLACE_HOUR)
+                .groupBy(_PLACE_HOUR)
+                .agg(F.sum("count").alias("n_points"), F.count_distinct("user_id").alias("n_users"))
+            )
+            self._hours.upsert(hours)
+
+    def _count_sightings(self, uploads: DataFrame) -> DataFrame:
+        in_time = F.col("received_at") <= from_epoch_seconds(F.col("utc_s") + self._max_delay_s)
+        hour_s = F.floor(F.col("utc_s") / HOUR_S) * HOUR_S
+        points = normalize_points(uploads).where(is_located() & in_time)
+        return (
+            inside_places(points, self._places)
+            .groupBy("place_id", "user_id", hour_s.alias("hour_s"))
+            .count()
+            .withColumn("hour_utc", from_epoch_seconds("hour_s"))
+            .withColumn("local_date", date_of(F.col("hour_s") + self.offset_s))
+            .drop("hour_s")
+        )
