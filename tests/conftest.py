@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
-from tests.support import setting
+from tests.support import setting, write_tables
 from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 from wayfold.session import get_session
 
@@ -18,7 +18,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Thousands of tiny queries finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight-saving time, to expose any dependence on it.
@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

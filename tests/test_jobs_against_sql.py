@@ -1,12 +1,16 @@
 """Every job that has a plain SQL statement gives the same result as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 from wayfold.plans import catalog
 
 JOBS = catalog.jobs()
 STATED = [name for name, job in JOBS.items() if catalog.statement(job)]
+STREAMS = list(catalog.jobs("streams"))
+FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
 ORDERED = {
     "top_active_users",
@@ -39,9 +43,28 @@ def check(spark, name, data_dir):
     assert_matches_sql(job(spark, data_dir), data_dir, catalog.statement(job), name in ORDERED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def finished_checks(request, spark):
+    """The selected batch checks, run side by side: a small job mostly plans, on one thread."""
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["folder"]))
+        for item in request.session.items
+        if item.originalname == "test_batch_job_matches_its_sql"
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(check, spark, *case) for case in selected}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMS])
+def test_batch_job_matches_its_sql(request, finished_checks, name, folder):
+    finished_checks[name, request.getfixturevalue(folder)].result()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", STREAMS)
+def test_streaming_job_matches_its_sql(request, spark, name, folder):
+    check(spark, name, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("name", WITH_SPLIT_GROUPS)
@@ -55,10 +78,6 @@ def test_sides_too_large_to_broadcast_change_nothing(spark, name, awkward_dir, m
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, name, tmp_path):
-    data_dir = write_tables(tmp_path)
-    if name in STATED:
-        check(spark, name, data_dir)
-    else:
-        assert JOBS[name](spark, data_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_job_without_sql_accepts_empty_tables(spark, name, empty_dir):
+    assert JOBS[name](spark, empty_dir).collect() == []

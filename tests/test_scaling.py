@@ -94,6 +94,19 @@ def test_a_tiled_join_spreads_a_crowded_key_and_keeps_every_pair(spark, tiny_tas
     assert tasks.count() == 8
 
 
+def test_the_hot_key_of_a_lookup_is_split(spark):
+    rows = spark.range(90_000).withColumn("key", F.greatest("id", F.lit(30_000)))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.shuffle.partitions", "40"),
+    ):
+        joined = skew.lookup_join(rows.repartition(8), rows.groupBy("key").count(), ["key"])
+        tasks = joined.select("*", F.spark_partition_id().alias("task")).where("count > 1")
+        assert len({row.task for row in tasks.collect()}) > 1
+
+
 def test_rows_are_numbered_across_pieces(spark, tiny_tasks):
     rows = spark.range(500).select(-F.col("id"), F.nullif(F.col("id") % 2, F.lit(0)))
     numbered = number_rows(rows.toDF("rank", "key"), ["rank"], "row_no", keys=["key"])

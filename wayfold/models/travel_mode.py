@@ -19,10 +19,10 @@ from wayfold.operators.runs import with_opening_fix
 from wayfold.operators.trips import opens_trip, trip_fixes
 from wayfold.scale.ordering import pair_consecutive
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import crowded_keys, tiled_join
+from wayfold.scale.skew import crowded_keys, lookup_join, tiled_join
 
 # A minute is judged by the motion this many seconds around it. Trips lie further apart than that.
-_CONTEXTS_S = (120, 420)
+_CONTEXTS_S = (60, 240)
 
 
 def classify_spans(
@@ -83,7 +83,7 @@ def _span_motion(points: DataFrame, labels: DataFrame, offset_s: int) -> DataFra
         .agg(F.count("*").alias("n_fixes"), *_summed_tallies())
     )
     return (
-        pieces.join(tallies, PIECE)
+        lookup_join(pieces, tallies, PIECE)
         .groupBy("label_id")
         .agg(F.sum("n_fixes").alias("n_fixes"), motion_features(F.sum).alias("features"))
     )

@@ -20,6 +20,7 @@ from wayfold.operators.simplify import METRES_PER_DEGREE, simplify_runs
 from wayfold.operators.trips import opens_trip
 from wayfold.scale.ordering import number_rows
 from wayfold.scale.scratch import materialize
+from wayfold.scale.skew import lookup_join
 
 _BANDS = 16
 _HASHES_PER_BAND = 3
@@ -91,7 +92,7 @@ def _follow_leaders(signatures: DataFrame, min_overlap: float) -> DataFrame:
     bands = F.array(*map(band, range(_BANDS)))
     buckets = signatures.select("trip", F.explode(bands).alias("bucket"))
     popularity = (
-        buckets.join(buckets.groupBy("bucket").count(), "bucket")
+        lookup_join(buckets, buckets.groupBy("bucket").count(), ["bucket"])
         .groupBy("trip")
         .agg(F.sum("count").alias("popularity"), F.collect_list("bucket").alias("buckets"))
     )
@@ -103,7 +104,7 @@ def _follow_leaders(signatures: DataFrame, min_overlap: float) -> DataFrame:
     agreeing = F.zip_with("signature", "leader_signature", lambda one, other: one == other)
     overlap = F.size(F.array_remove(agreeing, False)) / F.size("signature")
     offers = (
-        buckets.join(heads, "bucket")
+        lookup_join(buckets, heads, ["bucket"])
         .select("trip", "head.*")
         .distinct()
         .join(signatures, "trip")

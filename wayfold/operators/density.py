@@ -21,7 +21,7 @@ from wayfold.functions.geo import EARTH_RADIUS_M, HERE, haversine_m, position
 from wayfold.scale.graphs import connected_components
 from wayfold.scale.ordering import number_rows
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import max_group_rows
+from wayfold.scale.skew import lookup_join, max_group_rows
 
 # With a smaller radius, the cubes of the globe could not be numbered in 64 bits.
 MIN_RADIUS_M = 12.0
@@ -67,7 +67,7 @@ def density_clusters(
         .groupBy("at")
         .agg(F.max("core").alias("core"), F.min("cluster_no").alias("cluster_no"))
     )
-    return rows.join(assigned, "at", "left").select(
+    return lookup_join(rows, assigned, ["at"], "left").select(
         *identity, F.coalesce("core", F.lit(False)).alias("core"), "cluster_no"
     )
 

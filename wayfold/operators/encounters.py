@@ -10,7 +10,7 @@ from wayfold.operators.fixes import day_tracks, is_located
 from wayfold.operators.points import USER_DAY
 from wayfold.scale.graphs import connected_components
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import crowded_keys, tiled_join
+from wayfold.scale.skew import crowded_keys, lookup_join, tiled_join
 
 # Buckets are this many reaches wide. Wider ones copy fewer fixes but hold more distant pairs.
 _BUCKET_REACHES_IN_SPACE = 6
@@ -86,7 +86,7 @@ def encounter_groups(points: DataFrame, contact_rows: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("n_partners"))
     )
-    members = linked.join(groups, "root").join(partner_counts, "user_id")
+    members = lookup_join(linked, groups, ["root"]).join(partner_counts, "user_id")
     users = points.where(is_located()).groupBy("user_id").agg(F.count("utc_s").alias("n_timed"))
     return (
         users.where(F.col("n_timed") > 0)

@@ -20,6 +20,8 @@ from wayfold.scale.scratch import materialize
 FirstSegment = Literal["zero", "measured"]
 
 TIE_BREAKERS = ("latitude", "longitude")
+# All that segments need of a point. Other columns pass through.
+TRACK_COLUMNS = [*USER_DAY, "serial_day", *HERE]
 
 
 def pair_points(points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS) -> DataFrame:
@@ -79,8 +81,8 @@ def daily_movement(
     points: DataFrame, radius_km: float = EARTH_RADIUS_KM, first_segment: FirstSegment = "zero"
 ) -> DataFrame:
     """``n_segments``, ``distance_km`` and ``max_speed_kmh`` per user-day with a segment."""
-    speeds = segment_speeds(segment_distances(segments(points), radius_km), first_segment)
-    return speeds.groupBy(USER_DAY).agg(*movement_totals())
+    distances = segment_distances(segments(points.select(TRACK_COLUMNS)), radius_km)
+    return segment_speeds(distances, first_segment).groupBy(USER_DAY).agg(*movement_totals())
 
 
 def daily_distance(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:

@@ -13,7 +13,7 @@ from wayfold.functions import grid
 from wayfold.operators.fixes import day_tracks
 from wayfold.operators.points import USER_DAY
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import crowded_keys, tiled_join
+from wayfold.scale.skew import crowded_keys, lookup_join, tiled_join
 
 # Keeps floating-point error from raising a bound that is exactly a whole number of cells.
 _SLACK = 1e-9
@@ -57,7 +57,7 @@ def _candidates(footprints: DataFrame, min_jaccard: float) -> DataFrame:
     commonest_first = Window.partitionBy(USER_DAY).orderBy(F.desc("count"), "cell")
     # "remaining" counts a cell and all commoner ones: the most that can be shared from there on.
     larger = (
-        cells.join(cells.groupBy("cell").count(), "cell")
+        lookup_join(cells, cells.groupBy("cell").count(), ["cell"])
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(remaining >= size * min_jaccard - _SLACK)
         .select("cell", *USER_DAY, "size", "remaining")

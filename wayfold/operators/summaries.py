@@ -29,7 +29,7 @@ def user_day_summary(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> D
 
     One shuffle of the points yields every column that the per-user questions need.
     """
-    pairs = movement.pair_points(points)
+    pairs = movement.pair_points(points.select(*movement.TRACK_COLUMNS, "altitude_ft"))
     speeds = movement.segment_speeds(movement.segment_distances(pairs, radius_km))
     return speeds.groupBy(USER_DAY).agg(
         F.count("*").alias("n_points"),
@@ -43,13 +43,14 @@ def user_profile(days: DataFrame, weeks: DataFrame) -> DataFrame:
     """Every per-user answer in one row, from :func:`user_day_summary` and weekly point counts."""
     latitude = F.when(F.col("user_id").isNotNull(), F.col("min_latitude"))
     active = (F.col("n_points") >= activity.ACTIVE_DAY_POINTS) & F.col("local_date").isNotNull()
+    busy = weeks.where(F.col("n_points") > activity.BUSY_WEEK_POINTS).drop("n_points")
     return (
-        days.unionByName(activity.busy_weeks(weeks), allowMissingColumns=True)
+        days.unionByName(busy, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(
             F.sum("n_points").alias("n_points"),
             F.count_if(active).alias("n_active_days"),
-            F.zeroifnull(F.max("n_weeks")).alias("n_busy_weeks"),
+            F.count("week_index").alias("n_busy_weeks"),
             F.min(latitude).alias("min_latitude"),
             first_date_of_lowest(latitude).alias("southernmost_date"),
             (F.max("span_ft") * METRES_PER_FOOT).alias("max_span_m"),
@@ -122,7 +123,7 @@ def rolling_distance(days: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataF
 def unusual_days(days: DataFrame, min_days: int = 7, deviations: float = 5.0) -> DataFrame:
     """Days whose ``distance_km`` is many median absolute deviations from the user's median.
 
-    Users with fewer than ``min_days`` days, or whose deviation is 0, have no norm to judge by.
+    Users with fewer than ``min_days`` days, or whose deviation is 0, have no norm to compare with.
     """
     user = Window.partitionBy("user_id")
     deviation = F.abs(F.col("distance_km") - F.col("median_km"))

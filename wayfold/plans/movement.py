@@ -15,7 +15,7 @@ _SEGMENT = ["user_id", "local_date", "segment_no"]
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of consecutive points of a user's local day, numbered along the track."""
-    pairs = movement.segments(archive_points(spark, data_dir))
+    pairs = movement.segments(archive_points(spark, data_dir).select(movement.TRACK_COLUMNS))
     return pairs.select(*_SEGMENT, *HERE, "serial_day", *PREVIOUS, "prev_serial_day")
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the data and correct for its faults."""
+"""Jobs that audit the data and correct for its faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -57,6 +57,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def lookup_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary that was grouped by the same ``keys``, one of which may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Left as it
+    is, the summary would be joined in the task that computes it, along with all rows of its key.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The join keys that :func:`tiled_join` has to split, or None if there are none.
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ MAX_LAYERS = 64
 
 _LAYER = "layer"
 _MONTH = "local_month"
+_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _REMOVED = "_removed"
 
 
@@ -66,21 +67,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._read("true")
+        return self._read(folders="", wanted=F.lit(True))
 
     def read_days(
         self, days: DataFrame, keys: Sequence[str] = ("user_id", "local_date")
     ) -> DataFrame:
         """The rows whose ``keys`` occur in ``days``, scanning only the dates that occur there."""
-        dates = days.select(F.col("local_date").cast("string"), month_text("local_date"))
-        # One row per calendar date, however many users there are.
-        dates = dates.distinct().collect()
-        months = ", ".join({f"'{month}'" for _, month in dates if month}) or "null"
-        listed = ", ".join(f"DATE '{date}'" for date, _ in dates if date) or "null"
-        wanted = f"{_MONTH} IN ({months}) AND local_date IN ({listed})"
-        if (None, None) in dates:
-            wanted += f" OR {_MONTH} IS NULL AND local_date IS NULL"
-        return matching(self._read(wanted), days.select(*keys).distinct(), keys, "semi")
+        month = F.coalesce(month_text("local_date"), F.lit(_NULL_MONTH))
+        literal = F.concat(F.lit("DATE '"), F.col("local_date").cast("string"), F.lit("'"))
+        # The calendar bounds these sets, however many users there are.
+        months, dates = days.agg(F.collect_set(month), F.collect_set(literal)).first()
+        wanted = F.expr(f"local_date IS NULL OR local_date IN ({', '.join(dates) or 'NULL'})")
+        rows = self._read(f"/{_MONTH}={_any_of(months)}", wanted)
+        return matching(rows, days.select(*keys).distinct(), keys, "semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -109,7 +108,7 @@ class StoredTable:
         folders = (status.getPath() for status in self._list("layers/*"))
         return [folder.toString() for folder in folders if folder.getName() not in live]
 
-    def _read(self, condition: str) -> DataFrame:
+    def _read(self, folders: str, wanted: Column) -> DataFrame:
         manifest = self._manifest()
         if not manifest.layers:
             raise FileNotFoundError(f"Nothing has been stored under {self._root}")
@@ -119,8 +118,10 @@ class StoredTable:
 
         def scan(layers: list[str]) -> DataFrame:
             reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/layers")
-            paths = (f"{self._root}/layers/{layer}" for layer in layers)
-            return reader.parquet(*paths).where(condition)
+            pattern = f"layers/{_any_of(layers)}{folders}"
+            if not self._list(pattern):
+                return self._spark.createDataFrame([], schema)
+            return reader.parquet(f"{self._root}/{pattern}").where(wanted)
 
         if self._keys and len(manifest.layers) > 1:
             # The first layer is usually by far the largest, and is only filtered, never sorted.
@@ -147,7 +148,7 @@ class StoredTable:
 
     def _write_layer(self, rows: DataFrame, version: int) -> str:
         layer = f"{_LAYER}={version:010d}-{uuid.uuid4().hex}"
-        writer = rows.write
+        writer = rows.hint("rebalance").write
         if self._dated:
             # Rebalancing gives few files per month and still spreads a busy month over many tasks.
             filed = rows.withColumn(_MONTH, month_text("local_date")).hint("rebalance", _MONTH)
@@ -175,6 +176,10 @@ class StoredTable:
             raise RuntimeError(f"Another writer changed {self._root} during this write")
 
 
+def _any_of(names: Sequence[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join on columns of the same names, in which nulls are equal."""
     others = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import LOCAL_OFFSET_S, date_of
-from wayfold.functions.geo import HERE
 from wayfold.operators.fixes import FIX_COLUMNS, MAX_GAP_S, is_located
-from wayfold.operators.movement import daily_movement
+from wayfold.operators.movement import TRACK_COLUMNS, daily_movement
 from wayfold.operators.points import USER_DAY, local_points
 from wayfold.operators.trips import trip_pieces, trips_from_pieces
 from wayfold.scale.scratch import cached
@@ -30,7 +29,7 @@ class DailyMovement(BatchwiseJob):
 
     def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
         """Store one batch and repair the days that it touches. Repeating it changes nothing."""
-        points = local_points(uploads, self.offset_s).select(*USER_DAY, "serial_day", *HERE)
+        points = local_points(uploads, self.offset_s).select(TRACK_COLUMNS)
         self._points.append(points, batch_id)
         with (
             cached(points.select(USER_DAY).distinct()) as touched,
