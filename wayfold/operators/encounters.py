@@ -40,7 +40,7 @@ def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> D
         .withColumn("slot", F.explode(F.sequence(slot(now), slot(now + within_s))))
         .select(F.xxhash64("cube", "slot").alias("bucket"), *_FIX)
     )
-    crowded = crowded_keys(points.where(is_located()).select(home), ["bucket"])
+    crowded = crowded_keys(points.where(is_located()), [home])
 
     # Fixes of the same second visit each other, so only the lower user's visit counts.
     visitor_is_a = user < other_user

@@ -1,9 +1,10 @@
 """Daily tracks that cover mostly the same ground: an exact Jaccard similarity join.
 
-A day's *footprint* is its set of map cells. With cells ordered from rare to common, two similar
-footprints have to share one of their rarer cells, early enough for the overlap to be completed
-(Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those cells are
-joined, which keeps busy junctions out of the join, and every candidate is then checked in full.
+A day's *footprint* is its set of map cells, and days with the same footprint share one *shape*, so
+copies are compared only once. With cells ordered from rare to common, two similar shapes have to
+share one of their rarer cells, early enough for the overlap to be completed (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those cells are joined, which
+keeps busy junctions out of the join, and every candidate is then checked on all of its cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,59 +27,71 @@ def similar_day_tracks(
     footprints = (
         day_tracks(points)
         .groupBy(USER_DAY)
-        .agg(F.collect_set(grid.cell_number(cells_per_degree)).alias("cells"))
+        .agg(F.sort_array(F.collect_set(grid.cell_number(cells_per_degree))).alias("cells"))
         .where(F.size("cells") >= min_cells)
     )
     footprints = materialize(footprints, "footprints")
+    shapes = footprints.select("cells").distinct()
+    shapes = materialize(shapes.withColumn("shape", F.monotonically_increasing_id()), "shapes")
+    days = footprints.join(shapes, "cells").select("shape", F.struct(*USER_DAY).alias("day"))
+    other_days = days.toDF("other_shape", "other_day")
 
-    n_shared, n_union = F.col("n_shared"), F.col("n_union")
+    matches = _similar_shapes(shapes, min_jaccard).join(days, "shape")
+    lower, higher = F.least("day", "other_day"), F.greatest("day", "other_day")
     return (
-        _candidates(footprints, min_jaccard)
-        .join(footprints.toDF("user_a", "date_a", "cells_a"), ["user_a", "date_a"])
-        .join(footprints.toDF("user_b", "date_b", "cells_b"), ["user_b", "date_b"])
-        .withColumn("n_shared", F.size(F.array_intersect("cells_a", "cells_b")).cast("bigint"))
-        .withColumn("n_union", F.size("cells_a") + F.size("cells_b") - n_shared)
-        .where(n_shared >= _needed(F.size("cells_a"), F.size("cells_b"), min_jaccard))
-        .select("user_a", "date_a", "user_b", "date_b", n_shared, n_union)
-        .withColumn("jaccard", n_shared / n_union)
+        tiled_join(matches, other_days, ["other_shape"], crowded_keys(other_days, ["other_shape"]))
+        .where((F.col("shape") != F.col("other_shape")) | (F.col("day") < F.col("other_day")))
+        .select(
+            lower["user_id"].alias("user_a"),
+            lower["local_date"].alias("date_a"),
+            higher["user_id"].alias("user_b"),
+            higher["local_date"].alias("date_b"),
+            "n_shared",
+            "n_union",
+            (F.col("n_shared") / F.col("n_union")).alias("jaccard"),
+        )
     )
 
 
 def _needed(size: Column, other_size: Column, min_jaccard: float) -> Column:
-    """The number of cells that footprints of these sizes have to share."""
+    """The number of cells that shapes of these sizes have to share."""
     return (size + other_size) * (min_jaccard / (1 + min_jaccard)) - _SLACK
 
 
-def _candidates(footprints: DataFrame, min_jaccard: float) -> DataFrame:
-    size, remaining = F.col("size"), F.col("remaining")
-    cells = footprints.select(
-        *USER_DAY, F.size("cells").alias("size"), F.explode("cells").alias("cell")
+def _similar_shapes(shapes: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each similar pair of shapes once, and each shape paired with itself."""
+    size, other_size, n_shared = F.size("cells"), F.size("other_cells"), F.col("n_shared")
+    different = (
+        _candidates(shapes, min_jaccard)
+        .join(shapes, "shape")
+        .join(shapes.toDF("other_cells", "other_shape"), "other_shape")
+        .withColumn("n_shared", F.size(F.array_intersect("cells", "other_cells")).cast("bigint"))
+        .where(n_shared >= _needed(size, other_size, min_jaccard))
+        .select("shape", "other_shape", n_shared, (size + other_size - n_shared).alias("n_union"))
     )
-    commonest_first = Window.partitionBy(USER_DAY).orderBy(F.desc("count"), "cell")
+    return different.union(shapes.select("shape", "shape", size, size))
+
+
+def _candidates(shapes: DataFrame, min_jaccard: float) -> DataFrame:
+    size, other_size, remaining = F.col("size"), F.col("other_size"), F.col("remaining")
+    cells = shapes.select("shape", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
+    commonest_first = Window.partitionBy("shape").orderBy(F.desc("count"), "cell")
     # "remaining" counts a cell and all commoner ones: the most that can be shared from there on.
     larger = (
         lookup_join(cells, cells.groupBy("cell").count(), ["cell"])
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(remaining >= size * min_jaccard - _SLACK)
-        .select("cell", *USER_DAY, "size", "remaining")
+        .select("cell", "shape", "size", "remaining")
     )
     larger = materialize(larger, "rare-cells")
-    smaller = larger.where(remaining >= _needed(size, size, min_jaccard)).toDF(
-        "cell", "other_user", "other_date", "other_size", "other_remaining"
-    )
+    smaller = larger.where(remaining >= _needed(size, size, min_jaccard))
+    smaller = smaller.toDF("cell", "other_shape", "other_size", "other_remaining")
 
-    other_size = F.col("other_size")
-    day = F.struct("user_id", "local_date")
-    other_day = F.struct(
-        F.col("other_user").alias("user_id"), F.col("other_date").alias("local_date")
-    )
-    is_smaller = (other_size < size) | ((other_size == size) & (other_day < day))
+    same_size_and_earlier = (other_size == size) & (F.col("other_shape") < F.col("shape"))
     can_match = F.least(remaining, "other_remaining") >= _needed(size, other_size, min_jaccard)
     return (
         tiled_join(larger, smaller, ["cell"], crowded_keys(larger, ["cell"]))
-        .where(can_match & is_smaller)
-        .select(F.least(day, other_day).alias("a"), F.greatest(day, other_day).alias("b"))
-        .select("a.*", "b.*")
-        .toDF("user_a", "date_a", "user_b", "date_b")
+        .where(((other_size < size) | same_size_and_earlier) & can_match)
+        .select("shape", "other_shape")
         .distinct()
     )

@@ -68,7 +68,7 @@ def lookup_join(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame | None:
     """The join keys that :func:`tiled_join` has to split, or None if there are none.
 
     The work of a many-to-many join grows with the square of a key's rows, so the limit is a
@@ -76,7 +76,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     stripe_rows = max(2, max_group_rows(rows.sparkSession) // 100)
     crowded = _groups_above(rows, keys, stripe_rows, error=0.25).dropna()
-    crowded = crowded.select(*keys, F.ceil("load").alias("_stripes"))
+    crowded = crowded.withColumn("_stripes", F.ceil("load")).drop("load")
     return None if crowded.isEmpty() else broadcast_if_small(materialize(crowded, "crowded-keys"))
 
 
