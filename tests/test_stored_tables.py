@@ -18,7 +18,7 @@ def test_upserts_and_removals_with_null_keys_and_folding(spark, tmp_path, monkey
     def rows(*values):
         return spark.createDataFrame(values, "key int, value string")
 
-    monkeypatch.setattr("wayfold.sources.stored.MAX_LAYERS", 3)
+    monkeypatch.setattr("wayfold.sources.stored.FOLD_EVERY", 3)
     table = StoredTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -38,7 +38,7 @@ def test_upserts_and_removals_with_null_keys_and_folding(spark, tmp_path, monkey
 def test_a_repeated_batch_replaces_itself_and_a_stopped_one_leaves_nothing(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("wayfold.sources.stored.MAX_LAYERS", 3)
+    monkeypatch.setattr("wayfold.sources.stored.FOLD_EVERY", 3)
     table = StoredTable(spark, str(tmp_path))
     for batch_id, value in [(0, 0), (1, 10), (1, 11), (2, 20), (3, 30), (3, 31)]:
         table.append(spark.range(value, value + 1), batch_id)
@@ -48,6 +48,25 @@ def test_a_repeated_batch_replaces_itself_and_a_stopped_one_leaves_nothing(
     assert table.last_batch_id() == 3
 
 
+def test_folding_keeps_layers_few_and_leaves_the_first_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayfold.sources.stored.FOLD_EVERY", 2)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    for write in range(13):
+        table.upsert(spark.range(write, write + 2).withColumn("write", F.lit(write)))
+    assert_rows(table.read(), [(key, min(key, 12)) for key in range(14)])
+    versions = {int(file.split("layer=")[1][:10]) for file in table.read().inputFiles()}
+    assert versions == {1, 8, 12, 13}
+
+
+def test_a_removal_from_a_dated_table_shows_when_its_day_is_read(spark, tmp_path):
+    schema = "user_id bigint, local_date date"
+    rows = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 1, 5))], schema)
+    table = StoredTable(spark, str(tmp_path), ["user_id"], dated=True)
+    table.replace(rows)
+    table.upsert(rows.limit(0), removed=rows.where("user_id = 1"))
+    assert_rows(table.read_days(rows), [(2, date(2024, 1, 5))])
+
+
 def test_reading_days_opens_only_their_months(spark, tmp_path):
     schema = "user_id bigint, local_date date"
     wanted = [(1, date(2024, 1, 5)), (None, date(2024, 1, 6)), (2, None)]

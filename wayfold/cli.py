@@ -21,7 +21,7 @@ def _deliver(title: str, result: DataFrame, output: str | None) -> None:
         result.write.parquet(f"{output}/{title}")
     else:
         print(title)
-        result.show()
+        result.show(truncate=200)
 
 
 def _list(_: argparse.Namespace) -> None:

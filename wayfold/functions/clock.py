@@ -1,6 +1,6 @@
 """The two clocks of a GPS logger: date and time text, and a fractional serial day.
 
-Times are worked on as whole seconds since 1970, which is several times cheaper than timestamp
+Times are worked on as whole seconds since 1970, which is much cheaper than timestamp
 arithmetic, and delivered as zone-free timestamps (``timestamp_ntz``). No result depends on the
 session time zone or on daylight-saving rules.
 """

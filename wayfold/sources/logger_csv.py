@@ -106,7 +106,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+        F.expr(r"trim(TRAILING '\r' FROM value)").alias("raw_line"),
     )
 
 

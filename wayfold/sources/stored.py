@@ -16,14 +16,15 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayfold.functions.clock import month_text
 
-# A table with this many layers is folded into one before the next change.
-MAX_LAYERS = 64
+# The layers of every 16 writes are folded into one, those of every 256 again, and so on. Both the
+# number of layers and the number of times that a row is rewritten grow only logarithmically.
+FOLD_EVERY = 16
 
 _LAYER = "layer"
 _MONTH = "local_month"
@@ -67,7 +68,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._read(folders="", wanted=F.lit(True))
+        return self._read()
 
     def read_days(
         self, days: DataFrame, keys: Sequence[str] = ("user_id", "local_date")
@@ -77,7 +78,7 @@ class StoredTable:
         literal = F.concat(F.lit("DATE '"), F.col("local_date").cast("string"), F.lit("'"))
         # The calendar bounds these sets, however many users there are.
         months, dates = days.agg(F.collect_set(month), F.collect_set(literal)).first()
-        wanted = F.expr(f"local_date IS NULL OR local_date IN ({', '.join(dates) or 'NULL'})")
+        wanted = f"local_date IS NULL OR local_date IN ({', '.join(dates) or 'NULL'})"
         rows = self._read(f"/{_MONTH}={_any_of(months)}", wanted)
         return matching(rows, days.select(*keys).distinct(), keys, "semi")
 
@@ -98,7 +99,8 @@ class StoredTable:
     ) -> None:
         """Insert or replace ``rows`` and drop the keys in ``removed``. No key may occur twice."""
         if removed is not None:
-            markers = removed.select(*self._keys, F.lit(True).alias(_REMOVED))
+            located_by = dict.fromkeys([*self._keys, "local_date"] if self._dated else self._keys)
+            markers = removed.select(*located_by, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._add_layer(rows, batch_id)
 
@@ -108,37 +110,51 @@ class StoredTable:
         folders = (status.getPath() for status in self._list("layers/*"))
         return [folder.toString() for folder in folders if folder.getName() not in live]
 
-    def _read(self, folders: str, wanted: Column) -> DataFrame:
+    def _read(self, subfolders: str = "", wanted: str = "true") -> DataFrame:
         manifest = self._manifest()
         if not manifest.layers:
             raise FileNotFoundError(f"Nothing has been stored under {self._root}")
-        schema = StructType.fromJson(manifest.schema)
+        rows = self._merge(manifest, manifest.layers, subfolders, wanted)
+        return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def _merge(
+        self, manifest: _Manifest, layers: list[str], subfolders: str = "", wanted: str = "true"
+    ) -> DataFrame:
+        """The rows of some layers, removal markers included; per key, only the newest."""
+        schema = StructType.fromJson(manifest.schema).add(_REMOVED, "boolean")
         columns = schema.fieldNames()
-        schema.add(_REMOVED, "boolean").add(_LAYER, "string").add(_MONTH, "string")
+        schema.add(_LAYER, "string").add(_MONTH, "string")
 
-        def scan(layers: list[str]) -> DataFrame:
-            reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/layers")
-            pattern = f"layers/{_any_of(layers)}{folders}"
+        def scan(names: list[str]) -> DataFrame:
+            pattern = f"layers/{_any_of(names)}{subfolders}"
             if not self._list(pattern):
                 return self._spark.createDataFrame([], schema)
+            reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/layers")
             return reader.parquet(f"{self._root}/{pattern}").where(wanted)
 
-        if self._keys and len(manifest.layers) > 1:
-            # The first layer is usually by far the largest, and is only filtered, never sorted.
-            first, later = scan(manifest.layers[:1]), scan(manifest.layers[1:])
-            age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc(_LAYER)))
-            newest = later.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = matching(first, later, self._keys, "anti").unionByName(newest)
-        else:
-            rows = scan(manifest.layers)
-        return rows.where(F.col(_REMOVED).isNull()).select(columns)
+        if not self._keys or len(layers) == 1:
+            return scan(layers).select(columns)
+        # The first layer is usually by far the largest, and is only filtered, never ranked.
+        first, later = scan(layers[:1]), scan(layers[1:])
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc(_LAYER)))
+        newest = later.withColumn("_age", age).where("_age = 1").select(columns)
+        return matching(first, later, self._keys, "anti").select(columns).union(newest)
 
     def _add_layer(self, rows: DataFrame, batch_id: int | None) -> None:
         manifest = self._manifest()
-        version, layers = manifest.version + 1, manifest.layers
-        if len(layers) >= MAX_LAYERS:
-            layers = [self._write_layer(self.read(), version)]
-        self._commit(rows, version, layers, batch_id)
+        self._commit(rows, manifest.version + 1, self._fold(manifest), batch_id)
+
+    def _fold(self, manifest: _Manifest) -> list[str]:
+        """The layers, with those that are due rewritten as one. The first is never rewritten."""
+        n_writes = 1
+        while manifest.version and manifest.version % (n_writes * FOLD_EVERY) == 0:
+            n_writes *= FOLD_EVERY
+        oldest = _layer_prefix(manifest.version - n_writes + 1)
+        due = [layer for layer in manifest.layers[1:] if layer >= oldest]
+        if len(due) < 2:
+            return manifest.layers
+        folded = self._write_layer(self._merge(manifest, due), manifest.version)
+        return [*manifest.layers[: -len(due)], folded]
 
     def _commit(
         self, rows: DataFrame, version: int, kept_layers: list[str], batch_id: int | None
@@ -147,7 +163,7 @@ class StoredTable:
         self._publish(_Manifest(version, rows.drop(_REMOVED).schema.jsonValue(), layers, batch_id))
 
     def _write_layer(self, rows: DataFrame, version: int) -> str:
-        layer = f"{_LAYER}={version:010d}-{uuid.uuid4().hex}"
+        layer = _layer_prefix(version) + uuid.uuid4().hex
         writer = rows.hint("rebalance").write
         if self._dated:
             # Rebalancing gives few files per month and still spreads a busy month over many tasks.
@@ -176,6 +192,11 @@ class StoredTable:
             raise RuntimeError(f"Another writer changed {self._root} during this write")
 
 
+def _layer_prefix(version: int) -> str:
+    """The start of a layer's name, which sorts in the order of writing."""
+    return f"{_LAYER}={version:010d}-"
+
+
 def _any_of(names: Sequence[str]) -> str:
     return "{" + ",".join(names) + "}"
 
