@@ -6,12 +6,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DEGREE_KM, NOON, after, assert_rows, point, rows_of, setting
+from tests.support import (
+    DEGREE_KM,
+    NOON,
+    after,
+    assert_matches_sql,
+    assert_rows,
+    point,
+    rows_of,
+    setting,
+)
 from wayfold import cli
 from wayfold.loads.csv_load import CsvLoad
+from wayfold.operators.points import normalize_points
+from wayfold.plans.points import NORMALIZE_POINTS_SQL
 from wayfold.plans.report import trajectory_report
-from wayfold.sources.inferred_csv import read_points_csv_inferred
+from wayfold.sources.inferred_csv import read_points_csv_inferred, write_points_csv
 from wayfold.sources.logger_csv import HEADER, read_lines, read_points_csv
+from wayfold.sources.tables import read_table
 
 TITLES = ",".join(HEADER)
 DAY = date(2022, 6, 1)
@@ -43,7 +55,7 @@ def test_damaged_lines_become_rows_with_nulls(spark, tmp_path):
         "  ",
         TITLES.upper(),
     ]
-    folder = write_files(tmp_path, a=[f"﻿{TITLES}\r", *(f"{text}\r" for text in lines)])
+    folder = write_files(tmp_path, a=[f"\ufeff{TITLES}\r", *(f"{text}\r" for text in lines)])
     assert_rows(
         read_points_csv(spark, folder).points.drop("file_id"),
         [
@@ -93,6 +105,12 @@ def test_inference_leaves_dates_and_times_alone(spark, tmp_path, other_time):
     )
 
 
+def test_points_survive_writing_and_inference(spark, awkward_dir, tmp_path):
+    write_points_csv(read_table(spark, awkward_dir, "gps_points"), f"{tmp_path}/csv")
+    read = read_points_csv_inferred(spark, f"{tmp_path}/csv", multi_line=True)
+    assert_matches_sql(normalize_points(read).drop("utc_s"), awkward_dir, NORMALIZE_POINTS_SQL)
+
+
 @pytest.fixture
 def logger_folder(tmp_path):
     walker = [point(7, after(NOON, 3600 * n), 0, n * n, altitude_ft=250 * n) for n in range(5)]

@@ -7,15 +7,16 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, setting
 from wayfold.plans.spatial import cell_flow_rank
 from wayfold.scale.graphs import connected_components, page_rank
+from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 
 
-@pytest.fixture(params=["one block", "many blocks"])
-def blocks(request):
-    if request.param == "many blocks":
-        request.getfixturevalue("tiny_tasks")
+@pytest.fixture(params=["100000", "4"], ids=["one block", "blocks of forty edges"])
+def blocks(request, spark):
+    with setting(spark, MAX_GROUP_ROWS_SETTING, request.param):
+        yield
 
 
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, blocks):

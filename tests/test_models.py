@@ -63,6 +63,14 @@ def test_with_one_mode_or_none_there_is_nothing_to_learn(spark, mode):
     assert_rows(legs, [(1, after(NOON, 40 * n), 1, mode) for n in range(6)])
 
 
+def test_modes_that_look_alike_still_get_a_known_prediction(spark):
+    points = points_frame(spark, [point(1, after(NOON, 60 * n)) for n in range(6)])
+    span = {"user_id": 1, "start_utc": NOON, "end_utc": after(NOON, 300)}
+    rows = [span | {"label_id": n, "travel_mode": mode} for n, mode in enumerate(["bus", "car"])]
+    classified = travel_mode.classify_spans(points, frame(spark, "mode_labels", rows)).collect()
+    assert [row.predicted_mode for row in classified] in (["bus"] * 2, ["car"] * 2)
+
+
 def checked_legs(spark, data_dir):
     """The mode of every trip fix, after checking that legs change exactly where it does."""
     rows = rows_of(models.split_trips_by_mode(spark, data_dir))

@@ -18,6 +18,11 @@ from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import max_group_rows
 
 
+def _block_size(edges: DataFrame) -> int:
+    """Edges per block. An edge is only a few numbers, so a task takes more of them than of rows."""
+    return 10 * max_group_rows(edges.sparkSession)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that ``src`` and ``dst`` link to another, the ``root`` of its component.
 
@@ -25,11 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reaches inside a block. Ranks are hashed afresh, so the graph shrinks by a constant factor per
     pass even along a chain.
     """
-    block_edges = max_group_rows(edges.sparkSession)
     merges = []
     while True:
         edges = materialize(_undirected(edges), "edges")
-        n_blocks = max(1, math.ceil(edges.count() / block_edges))
+        n_blocks = max(1, math.ceil(edges.count() / _block_size(edges)))
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
         roots = (
             edges.repartitionByRange(n_blocks, "src", "dst")
@@ -131,7 +135,7 @@ def _blocked_nodes(links: DataFrame) -> DataFrame:
             (F.count("n_out") + 1).alias("load"),
         )
     )
-    block = F.floor(F.col("load_so_far") / max_group_rows(links.sparkSession))
+    block = F.floor(F.col("load_so_far") / _block_size(links))
     loaded = running_total(nodes, ["node"], F.col("load"), "load_so_far")
     return loaded.select("node", "n_in", "n_out", block.alias("block"))
 

@@ -164,7 +164,7 @@ class StoredTable:
 
     def _write_layer(self, rows: DataFrame, version: int) -> str:
         layer = _layer_prefix(version) + uuid.uuid4().hex
-        writer = rows.hint("rebalance").write
+        writer = rows.hint("rebalance", *self._keys).write
         if self._dated:
             # Rebalancing gives few files per month and still spreads a busy month over many tasks.
             filed = rows.withColumn(_MONTH, month_text("local_date")).hint("rebalance", _MONTH)
