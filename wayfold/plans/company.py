@@ -16,8 +16,9 @@ USER_ENCOUNTERS_SQL = f"""
 WITH {FIXES}
 SELECT a.user_id AS user_a, b.user_id AS user_b, a.local_date, count(*) AS n_contacts,
        min(a.ts) AS first_utc, max(a.ts) AS last_utc, min(1000 * {km("a.", "b.")}) AS min_distance_m
-FROM fixes a JOIN fixes b ON b.ts BETWEEN a.ts - INTERVAL 60 SECOND AND a.ts + INTERVAL 60 SECOND
-WHERE sign(b.user_id::HUGEINT - a.user_id) = 1 AND 1000 * {km("a.", "b.")} <= 50
+FROM (SELECT *, floor(epoch(ts) / 60) + unnest([-1, 0, 1]) AS near_minute FROM fixes) a
+JOIN fixes b ON floor(epoch(b.ts) / 60) = near_minute AND a.user_id < b.user_id
+WHERE abs(date_diff('second', a.ts, b.ts)) <= 60 AND 1000 * {km("a.", "b.")} <= 50
 GROUP BY ALL
 """
 
