@@ -5,13 +5,14 @@ pieces instead, each piece gets its own window, and a table of one row per piece
 row and the running total over the cuts.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import split_oversized
+from wayfold.scale.skew import max_group_rows, split_oversized
 
 _PIECE = ["_group", "_piece"]
 
@@ -26,13 +27,27 @@ def all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_into_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Rows with their ``_group`` and ``_piece``, and the number of ranges they were cut into."""
     # Range bounds differ from run to run, so the pieces are stored before anything reads them.
     # Structs with null fields are equal in a join, which lets null keys form groups.
     group = F.struct(*keys) if keys else F.lit(0)
-    ranged = rows.repartitionByRange(*keys, *order)
+    n_ranges = max(1, math.ceil(rows.count() / max_group_rows(rows.sparkSession)))
+    ranged = rows.repartitionByRange(n_ranges, *keys, *order)
     pieces = ranged.withColumns({"_group": group, "_piece": F.spark_partition_id()})
-    return materialize(pieces, "pieces")
+    return materialize(pieces, "pieces"), n_ranges
+
+
+def _join_by_piece(pieces: DataFrame, per_piece: DataFrame, n_ranges: int) -> DataFrame:
+    """Add one row per piece to the rows of that piece, keeping every range in a task of its own.
+
+    The strategy is pinned. If the rows were broadcast, the join and the window after it would run
+    where ``per_piece`` was computed, which is one task per group.
+    """
+    joined = pieces.join(per_piece.hint("merge"), _PIECE)
+    return joined.repartitionById(n_ranges, "_piece")
 
 
 def _across_pieces() -> WindowSpec:
@@ -40,13 +55,13 @@ def _across_pieces() -> WindowSpec:
 
 
 def _total_over_pieces(
-    pieces: DataFrame, order: Sequence[str], value: Column, name: str
+    pieces: DataFrame, n_ranges: int, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     totals = pieces.groupBy(_PIECE).agg(F.sum(value).alias("_total"))
     earlier = F.coalesce(F.sum("_total").over(all_before(_across_pieces())), F.lit(0))
     within = F.sum(value).over(so_far(Window.partitionBy(_PIECE).orderBy(*order)))
     return (
-        pieces.join(totals.select(*_PIECE, earlier.alias("_earlier")), _PIECE)
+        _join_by_piece(pieces, totals.select(*_PIECE, earlier.alias("_earlier")), n_ranges)
         .withColumn(name, F.col("_earlier") + within)
         .drop("_earlier", *_PIECE)
     )
@@ -56,7 +71,7 @@ def running_total(
     rows: DataFrame, order: Sequence[str], value: Column, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add the running sum of ``value`` within ``keys``, or over all rows, in a tie-free order."""
-    return _total_over_pieces(_cut_into_pieces(rows, keys, order), order, value, name)
+    return _total_over_pieces(*_cut_into_pieces(rows, keys, order), order, value, name)
 
 
 def number_rows(
@@ -93,17 +108,17 @@ def _pair_in_pieces(
     # A row id lets cuts fall between identical rows. Once stored, it is the same on every retry.
     rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "oversized")
     order = [*order, "_row"]
-    pieces = _cut_into_pieces(rows, keys, order)
+    pieces, n_ranges = _cut_into_pieces(rows, keys, order)
 
     carried = F.struct(*carry)
     ends = pieces.groupBy(_PIECE).agg(F.max_by(carried, F.struct(*order)).alias("_last"))
     handover = ends.select(*_PIECE, F.lag("_last").over(_across_pieces()).alias("_previous"))
     within = Window.partitionBy(_PIECE).orderBy(*order)
     pairs = (
-        pieces.join(handover, _PIECE)
+        _join_by_piece(pieces, handover, n_ranges)
         .withColumn("_previous", F.coalesce(F.lag(carried).over(within), "_previous"))
         .withColumns({f"prev_{name}": F.col("_previous")[name] for name in carry})
         .withColumn("paired", keep)
     )
-    numbered = _total_over_pieces(pairs, order, F.col("paired").cast("int"), "pair_no")
+    numbered = _total_over_pieces(pairs, n_ranges, order, F.col("paired").cast("int"), "pair_no")
     return numbered.drop("_previous", "_row")
