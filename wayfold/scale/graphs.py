@@ -35,9 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_undirected(edges), "edges")
         n_blocks = max(1, math.ceil(edges.count() / _block_size(edges)))
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
+        if n_blocks == 1:
+            blocks = edges.coalesce(1)
+        else:
+            blocks = edges.repartitionByRange(n_blocks, "src", "dst")
         roots = (
-            edges.repartitionByRange(n_blocks, "src", "dst")
-            .withColumns(ranks)
+            blocks.withColumns(ranks)
             .mapInArrow(_block_roots, "node bigint, root bigint, rank bigint")
             .groupBy("node")
             .agg(F.min_by("root", "rank").alias("root"))
