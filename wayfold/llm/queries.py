@@ -1,12 +1,53 @@
 """Each operator applied to the whole tables of a data folder, reported as one row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.llm.corpus import read_table, spaced_words
+from wayfold.llm.corpus import plain_words, read_table, spaced_words
+from wayfold.llm.decontamination import find_contamination
+from wayfold.llm.html_extraction import extract_main_text
+from wayfold.llm.licenses import scan_licenses
+from wayfold.llm.mixing import mix_sources
 from wayfold.llm.near_dedup import near_duplicate_classes
+from wayfold.llm.quality import apply_quality_rules, fit_quality_rules
 from wayfold.llm.substring_dedup import remove_repeated_passages
 from wayfold.llm.suffix_array_dedup import remove_repeated_bytes
+from wayfold.llm.token_counts import PrefixCounter, count_tokens
+from wayfold.llm.toxicity import fit_toxicity, score_toxicity
+from wayfold.scale.ordering import number_rows
+
+SOURCE_WEIGHTS = [3, 1, 2]
+MIX_SCALE = 1.5
+REPEAT_WORDS = 35
+TOKENIZER_FILE = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
+
+# Wordings whose every place is reported, with their labels.
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
+
+
+def held_out() -> Column:
+    """True for the quarter of the documents whose toxicity labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents with a model of the ``toxic`` labels that are not held out."""
+    training = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return score_toxicity(docs, fit_toxicity(docs, training))
+
+
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """Mix to 150% of the words, with the sources in order, null last, weighing 3, 1, 2, 3, ..."""
+    sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
+    turn = ((F.col("number") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+    weights = number_rows(sources, ["unnamed", "source"], "number")
+    weights = weights.withColumn("weight", F.get(F.lit(SOURCE_WEIGHTS), turn))
+    return mix_sources(docs, weights, MIX_SCALE, max_copies=2)
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,13 +55,86 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document."""
+    mix = standard_mix(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document that lie in ten consecutive words of a benchmark item."""
+    found = find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and the verdict of rules learned from the quality labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = apply_quality_rules(docs, fit_quality_rules(docs, labels))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it holds one of the fixed wordings."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_PHRASES)
+    pinned = F.filter("detections", lambda detection: detection["pinned"])
+    return scanned.select(
+        "doc_id",
+        F.size(plain_words("text")).cast("bigint").alias("n_words"),
+        F.size(pinned).cast("bigint").alias("n_base"),
+        F.array_min(pinned["start"]).alias("first_word"),
+        F.array_max(pinned["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(pinned["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=35)
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
     digest = F.sha2(F.array_join(spaced_words("text"), " "), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The bytes and tokens of each document, and whether it overflows a context of 4096."""
+    counter = PrefixCounter.load(TOKENIZER_FILE, tokenizer_dir)
+    return count_tokens(read_table(spark, data_dir, "documents"), counter).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, with the held-out ones marked."""
+    scored = with_toxicity(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice."""
     cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200)
