@@ -6,8 +6,8 @@ insults share with harmless words drown the signal.
 
 One zstandard dictionary is trained per class. It holds the words that are typical of the class,
 after the words common to both, which cancel out. Every window of a text is compressed with each.
-The saving that ordinary windows reach by chance, and the curve from the savings beyond it to a
-probability, are calibrated on texts that the dictionaries in question have not seen.
+How often ordinary windows reach each saving by chance, and the curve from the savings beyond that
+to a probability, are calibrated on texts that the dictionaries in question have not seen.
 """
 
 import math
@@ -26,11 +26,12 @@ from wayfold.scale.scratch import materialize
 _FOLDS = 4
 # Savings are tallied in bytes up to this one, which several toxic words in a window reach.
 _TOP_SAVING = 63
-# Zstandard stores a block raw if it gains little, and never matches its last bytes. This prevents both.
+# Without this after a window, zstandard would skip its last word and store it raw for a small gain.
 _PADDING = bytes(32)
 # How many times likelier a word must be in one class to be typical of it.
 _TYPICAL_RATIO = 4
-_ORDINARY_WINDOW_SHARE = 0.95
+# A count of windows is put down to chance up to this many standard deviations above its mean.
+_CHANCE_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,15 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the saving that counts as chance, and logistic weights for what exceeds it."""
+    """Dictionaries, the share of ordinary windows with each saving, and logistic weights."""
 
     dictionaries: Dictionaries
-    chance_saving: int
+    chance_shares: tuple[float, ...]
     weights: tuple[float, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        evidence = _evidence(self.dictionaries.savings(texts), self.chance_saving)
-        return _logistic(evidence @ self.weights)
+        evidence = _evidence(self.dictionaries.savings(texts), np.array(self.chance_shares))
+        return _logistic((evidence * self.weights).sum(axis=1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -134,9 +135,10 @@ def fit_toxicity(
     tally = measured["tally"].combine_chunks().flatten().to_numpy().reshape(-1, _TOP_SAVING + 1)
     toxic, weight = measured["label"].to_numpy(), measured["weight"].to_numpy()
 
-    ordinary = np.cumsum(weight[~toxic] @ tally[~toxic])
-    chance = int(np.searchsorted(ordinary, _ORDINARY_WINDOW_SHARE * ordinary[-1]))
-    return ToxicityModel(complete, chance, _fit_logistic(_evidence(tally, chance), toxic, weight))
+    ordinary = weight[~toxic] @ tally[~toxic]
+    chance = (ordinary / max(1.0, ordinary.sum())).round(12)
+    fitted = _fit_logistic(_evidence(tally, chance), toxic, weight)
+    return ToxicityModel(complete, tuple(chance.tolist()), fitted)
 
 
 def _families(texts: pa.Array) -> list[list[int]]:
@@ -211,12 +213,21 @@ def _role_and_strength() -> tuple[Column, Column]:
     return role, F.when(role == "common", seen).otherwise(surprise)
 
 
-def _evidence(tally: np.ndarray, chance_saving: int) -> np.ndarray:
-    """A constant, and the savings beyond chance: of the worst window, in all, and per window."""
-    excess = (np.arange(_TOP_SAVING + 1) - chance_saving).clip(0)
-    total, peak = tally @ excess, ((tally > 0) * excess).max(axis=1)
-    measures = np.log1p([peak, total, total / tally.sum(axis=1).clip(1)])
-    return np.column_stack([np.ones(len(tally)), *measures])
+def _evidence(tally: np.ndarray, chance_shares: np.ndarray) -> np.ndarray:
+    """A constant, and the savings beyond chance: of the worst window, in all, and per window.
+
+    The threshold for each saving is the number of windows that reach it in ordinary text of the
+    same length, so that stray savings do not add up in a long text.
+    """
+
+    def reaching(counts: np.ndarray) -> np.ndarray:
+        return np.cumsum(counts[..., :0:-1], axis=-1)
+
+    n_windows = tally.sum(axis=1).clip(1)
+    expected = np.outer(n_windows, reaching(chance_shares))
+    surplus = (reaching(tally) - expected - _CHANCE_DEVIATIONS * np.sqrt(expected)).clip(0)
+    peak, total = surplus.clip(max=1).sum(axis=1), surplus.sum(axis=1)
+    return np.column_stack([np.ones(len(tally)), *np.log1p([peak, total, total / n_windows])])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
