@@ -122,9 +122,10 @@ class _Cutter:
                     }
                 )
 
-    def cut(self, texts: DataFrame) -> DataFrame:
-        schema = "doc_id bigint, start bigint, anchor bigint, text binary"
-        return settle(texts.mapInArrow(self.pieces, schema), "pieces")
+
+def _cut(texts: DataFrame, cutter: _Cutter) -> DataFrame:
+    schema = "doc_id bigint, start bigint, anchor bigint, text binary"
+    return settle(texts.mapInArrow(cutter.pieces, schema), "pieces")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -195,7 +196,7 @@ def find_candidates(
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("wanted"))
     )
-    pieces = cutter.cut(texts.join(wanted, "doc_id").withColumn("start", F.lit(0)))
+    pieces = _cut(texts.join(wanted, "doc_id").withColumn("start", F.lit(0)), cutter)
 
     parts, distinct_bytes = [], 0
     while True:
@@ -211,7 +212,7 @@ def find_candidates(
         crowded = broadcast_if_small(loads.where(is_crowded).select("anchor"))
         parts.append(pieces.join(crowded, "anchor", "left_anti"))
         cutter = replace(cutter, slack=cutter.slack // 4)
-        pieces = cutter.cut(pieces.join(crowded, "anchor", "left_semi"))
+        pieces = _cut(pieces.join(crowded, "anchor", "left_semi"), cutter)
 
 
 def _anchor_loads(pieces: DataFrame) -> DataFrame:
