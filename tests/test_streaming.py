@@ -17,7 +17,7 @@ from tests.support import (
 )
 from wayfold.plans import catalog, streams
 from wayfold.sources.tables import table_path
-from wayfold.streaming.activity import UserActivity
+from wayfold.streaming.activity import DailyActivity, UserActivity
 from wayfold.streaming.feed import read_upload_stream
 from wayfold.streaming.movement import DailyMovement, Trips
 
@@ -86,6 +86,36 @@ def test_a_late_point_merges_two_trips_across_midnight(spark, tmp_path):
     assert_rows(job.result(), [merged])
 
 
+def test_a_late_point_extends_a_trip_of_days_and_spares_its_neighbours(spark, tmp_path):
+    def uploads(*seconds):
+        return frame(spark, "gps_uploads", [point(1, after(MIDNIGHT, s)) for s in seconds])
+
+    job = Trips(spark, str(tmp_path))
+    job.apply_batch(uploads(-300, 300, *range(5000, 300_001, 1000), 345_000, 346_000), 0)
+    job.apply_batch(uploads(300_500), 1)
+    spans = [(-300, 300, 2), (5000, 300_500, 297), (345_000, 346_000, 2)]
+    expected = [(1, after(MIDNIGHT, a), after(MIDNIGHT, b), n, 0.0) for a, b, n in spans]
+    assert_rows(job.result(), expected)
+
+
+@pytest.mark.parametrize("job_type", [DailyActivity, DailyMovement, Trips])
+def test_a_late_point_opens_no_other_month(spark, tmp_path, job_type):
+    june, august = after(NOON, 10 * 86_400), after(NOON, 70 * 86_400)
+    job = job_type(spark, str(tmp_path))
+    rows = [point(1, after(day, second)) for day in (june, august) for second in (0, 60)]
+    job.apply_batch(frame(spark, "gps_uploads", rows), 0)
+    before = sorted(job.result().collect())
+
+    saved = {file: file.read_bytes() for file in tmp_path.glob("**/local_month=2022-08/*.parquet")}
+    for file in saved:
+        # Deliberately corrupted for the test: opening this file would fail the batch.
+        file.write_bytes(b"not parquet")
+    job.apply_batch(frame(spark, "gps_uploads", [point(1, after(june, 30))]), 1)
+    for file, content in saved.items():
+        file.write_bytes(content)
+    assert saved and [row in before for row in sorted(job.result().collect())] == [False, True]
+
+
 def test_a_late_point_without_a_position_removes_a_day(spark, tmp_path):
     job = DailyMovement(spark, str(tmp_path))
     job.apply_batch(frame(spark, "gps_uploads", [point(1, NOON), point(1, after(NOON, 2))]), 0)

@@ -36,9 +36,11 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         self._offset_s = offset_s
-        self._points = StoredTable(spark, f"{root}/points", _IDENTITY, dated=True)
+        self._points = StoredTable(spark, f"{root}/points", _IDENTITY, filed_by="local_date")
         self.archive_quarantine = StoredTable(spark, f"{root}/archive_quarantine")
-        self.upload_quarantine = StoredTable(spark, f"{root}/upload_quarantine", ["upload_id"])
+        self.upload_quarantine = StoredTable(
+            spark, f"{root}/upload_quarantine", ["upload_id"], filed_by="received_at"
+        )
 
     def build(self, archive: DataFrame) -> None:
         """Store the archive, unless an earlier run has completed that."""
@@ -50,7 +52,7 @@ class PointStore:
         self._points.replace(self._stored(kept, F.lit("kept"), no_arrival))
 
     def merge(self, uploads: DataFrame) -> None:
-        """Merge uploads, reading only the days that they touch and writing only what changes."""
+        """Merge uploads, comparing with the days they touch and rewriting the months they change."""
         self.upload_quarantine.upsert(uploads.where(~_has_identity()))
         latest = _first_per_identity(self.identified(uploads), *map(F.desc, _ARRIVAL))
         with cached(latest):
@@ -94,7 +96,7 @@ class DailySummaryStore:
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         self.points = PointStore(spark, root, offset_s)
-        self._summary = StoredTable(spark, f"{root}/summary", USER_DAY)
+        self._summary = StoredTable(spark, f"{root}/summary", USER_DAY, filed_by="local_date")
 
     def build(self, archive: DataFrame) -> None:
         """Store the archive and its summary, unless an earlier run has completed that."""

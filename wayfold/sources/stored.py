@@ -1,8 +1,8 @@
 """Parquet tables that jobs can change safely although they may be stopped at any moment.
 
 Every write goes to a new *layer* folder and takes effect when a small manifest that lists the live
-layers is renamed into place. Readers see all of a write or none of it, a change costs only the rows
-that change, and nothing is ever overwritten or deleted. A table has one writer at a time.
+months of each layer is renamed into place. Readers see all of a write or none of it, every read is
+a plain scan, and nothing is ever overwritten or deleted. A table has one writer at a time.
 
 ::
 
@@ -12,51 +12,53 @@ that change, and nothing is ever overwritten or deleted. A table has one writer
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayfold.functions.clock import month_text
+from wayfold.scale.scratch import cached
 
-# The layers of every 16 writes are folded into one, those of every 256 again, and so on. Both the
+# The layers of every 16 appends are folded into one, those of every 256 again, and so on. Both the
 # number of layers and the number of times that a row is rewritten grow only logarithmically.
 FOLD_EVERY = 16
 
-_LAYER = "layer"
 _MONTH = "local_month"
-_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
-_REMOVED = "_removed"
+_NO_MONTH = "none"
+
+# The names of layers, oldest first, each with its months.
+_Layers = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     schema: dict = field(default_factory=dict)
-    layers: list[str] = field(default_factory=list)
+    layers: _Layers = field(default_factory=dict)
     batch_id: int | None = None
 
 
 class StoredTable:
-    """A table under ``root``.
+    """A table under ``root``, in one folder per month of the date column ``filed_by``, if given.
 
-    With ``keys`` it holds one row per key (nulls are equal) and takes :meth:`upsert`; without, it
-    takes :meth:`append`. A ``dated`` table has ``user_id`` and ``local_date`` columns, which its
-    keys determine. It is filed in one folder per month and offers :meth:`read_days`.
+    With ``keys`` it holds one row per key (nulls are equal) and takes :meth:`upsert`; the keys must
+    determine the date. Without keys it takes :meth:`append`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str] = (), dated: bool = False
+        self, spark: SparkSession, root: str, keys: Sequence[str] = (), filed_by: str | None = None
     ) -> None:
         self._spark = spark
         self._root = root
         self._keys = list(keys)
-        self._dated = dated
+        self._filed_by = filed_by
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._version = len(self._list("manifests/*.json"))
 
     def exists(self) -> bool:
         """Whether a write has completed."""
@@ -68,124 +70,105 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._read()
+        return self._scan(self._manifest().layers)
 
     def read_days(
         self, days: DataFrame, keys: Sequence[str] = ("user_id", "local_date")
     ) -> DataFrame:
         """The rows whose ``keys`` occur in ``days``, scanning only the dates that occur there."""
-        month = F.coalesce(month_text("local_date"), F.lit(_NULL_MONTH))
-        literal = F.concat(F.lit("DATE '"), F.col("local_date").cast("string"), F.lit("'"))
+        date = self._filed_by
+        literal = F.concat(F.lit("DATE '"), F.col(date).cast("string"), F.lit("'"))
         # The calendar bounds these sets, however many users there are.
-        months, dates = days.agg(F.collect_set(month), F.collect_set(literal)).first()
-        wanted = f"local_date IS NULL OR local_date IN ({', '.join(dates) or 'NULL'})"
-        rows = self._read(f"/{_MONTH}={_any_of(months)}", wanted)
+        months, dates = days.agg(F.collect_set(self._month()), F.collect_set(literal)).first()
+        wanted = f"{date} IS NULL OR {date} IN ({', '.join(dates) or 'NULL'})"
+        rows = self._scan(_split(self._manifest().layers, months)[0]).where(wanted)
         return matching(rows, days.select(*keys).distinct(), keys, "semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(rows, self._manifest().version + 1, [], None)
+        self._commit(rows, {}, None)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows. Repeating the latest batch replaces what it added before."""
         manifest = self._manifest()
         if manifest.batch_id == batch_id:
-            self._commit(rows, manifest.version + 1, manifest.layers[:-1], batch_id)
+            self._commit(rows, dict(list(manifest.layers.items())[:-1]), batch_id)
         else:
-            self._add_layer(rows, batch_id)
+            self._commit(rows, self._fold(manifest), batch_id)
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``removed``. No key may occur twice."""
-        if removed is not None:
-            located_by = dict.fromkeys([*self._keys, "local_date"] if self._dated else self._keys)
-            markers = removed.select(*located_by, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._add_layer(rows, batch_id)
+        """Drop the keys in ``removed``, then insert or replace ``rows``, rewriting their months."""
+        if not self.exists():
+            return self._commit(rows, {}, batch_id)
+        with cached(rows):
+            changed = rows if removed is None else rows.unionByName(removed, True)
+            months = changed.agg(F.collect_set(self._month())).first()[0]
+            touched, untouched = _split(self._manifest().layers, months)
+            unchanged = matching(self._scan(touched), changed, self._keys, "anti")
+            self._commit(unchanged.unionByName(rows), untouched, batch_id)
 
     def retired_folders(self) -> list[str]:
-        """Layers that are no longer live, for a retention job to remove between writes."""
-        live = set(self._manifest().layers)
-        folders = (status.getPath() for status in self._list("layers/*"))
-        return [folder.toString() for folder in folders if folder.getName() not in live]
+        """Month folders that are no longer live, for a retention job to remove between writes."""
+        live = tuple(_folders(self._manifest().layers))
+        folders = (status.getPath().toString() for status in self._list(f"layers/*/{_MONTH}=*"))
+        return [folder for folder in folders if not folder.endswith(live)]
 
-    def _read(self, subfolders: str = "", wanted: str = "true") -> DataFrame:
-        manifest = self._manifest()
-        if not manifest.layers:
-            raise FileNotFoundError(f"Nothing has been stored under {self._root}")
-        rows = self._merge(manifest, manifest.layers, subfolders, wanted)
-        return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+    def _month(self) -> Column:
+        month = month_text(self._filed_by or F.lit(None))
+        return F.coalesce(month, F.lit(_NO_MONTH))
 
-    def _merge(
-        self, manifest: _Manifest, layers: list[str], subfolders: str = "", wanted: str = "true"
-    ) -> DataFrame:
-        """The rows of some layers, removal markers included; per key, only the newest."""
-        schema = StructType.fromJson(manifest.schema).add(_REMOVED, "boolean")
-        columns = schema.fieldNames()
-        schema.add(_LAYER, "string").add(_MONTH, "string")
-
-        def scan(names: list[str]) -> DataFrame:
-            pattern = f"layers/{_any_of(names)}{subfolders}"
-            if not self._list(pattern):
-                return self._spark.createDataFrame([], schema)
-            reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/layers")
-            return reader.parquet(f"{self._root}/{pattern}").where(wanted)
-
-        if not self._keys or len(layers) == 1:
-            return scan(layers).select(columns)
-        # The first layer is usually by far the largest, and is only filtered, never ranked.
-        first, later = scan(layers[:1]), scan(layers[1:])
-        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc(_LAYER)))
-        newest = later.withColumn("_age", age).where("_age = 1").select(columns)
-        return matching(first, later, self._keys, "anti").select(columns).union(newest)
-
-    def _add_layer(self, rows: DataFrame, batch_id: int | None) -> None:
-        manifest = self._manifest()
-        self._commit(rows, manifest.version + 1, self._fold(manifest), batch_id)
+    def _scan(self, layers: _Layers) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored under {self._root}")
+        reader = self._spark.read.schema(StructType.fromJson(self._manifest().schema))
+        return reader.parquet(*(f"{self._root}/layers/{folder}" for folder in _folders(layers)))
 
-    def _fold(self, manifest: _Manifest) -> list[str]:
+    def _fold(self, manifest: _Manifest) -> _Layers:
         """The layers, with those that are due rewritten as one. The first is never rewritten."""
         n_writes = 1
         while manifest.version and manifest.version % (n_writes * FOLD_EVERY) == 0:
             n_writes *= FOLD_EVERY
         oldest = _layer_prefix(manifest.version - n_writes + 1)
-        due = [layer for layer in manifest.layers[1:] if layer >= oldest]
+        due = {name: months for name, months in list(manifest.layers.items())[1:] if name >= oldest}
         if len(due) < 2:
             return manifest.layers
-        folded = self._write_layer(self._merge(manifest, due), manifest.version)
-        return [*manifest.layers[: -len(due)], folded]
+        kept = {name: months for name, months in manifest.layers.items() if name not in due}
+        return kept | self._write_layer(self._scan(due), manifest.version)
 
-    def _commit(
-        self, rows: DataFrame, version: int, kept_layers: list[str], batch_id: int | None
-    ) -> None:
-        layers = [*kept_layers, self._write_layer(rows, version)]
-        self._publish(_Manifest(version, rows.drop(_REMOVED).schema.jsonValue(), layers, batch_id))
+    def _commit(self, rows: DataFrame, kept: _Layers, batch_id: int | None) -> None:
+        version = self._manifest().version + 1
+        layers = kept | self._write_layer(rows, version)
+        self._publish(_Manifest(version, rows.schema.jsonValue(), layers, batch_id))
 
-    def _write_layer(self, rows: DataFrame, version: int) -> str:
+    def _write_layer(self, rows: DataFrame, version: int) -> _Layers:
         layer = _layer_prefix(version) + uuid.uuid4().hex
-        writer = rows.hint("rebalance", *self._keys).write
-        if self._dated:
-            # Rebalancing gives few files per month and still spreads a busy month over many tasks.
-            filed = rows.withColumn(_MONTH, month_text("local_date")).hint("rebalance", _MONTH)
-            in_order = filed.sortWithinPartitions(_MONTH, "local_date", "user_id")
-            writer = in_order.write.partitionBy(_MONTH)
-        writer.parquet(f"{self._root}/layers/{layer}")
-        return layer
+        # Rebalancing gives few files per month and still spreads a busy month over many tasks.
+        spread_by = [_MONTH] if self._filed_by else self._keys
+        filed = rows.withColumn(_MONTH, self._month()).hint("rebalance", *spread_by)
+        in_order = filed.sortWithinPartitions(_MONTH, self._filed_by or _MONTH)
+        in_order.write.partitionBy(_MONTH).parquet(f"{self._root}/layers/{layer}")
+        written = self._list(f"layers/{layer}/{_MONTH}=*")
+        return {layer: [status.getPath().getName().partition("=")[2] for status in written]}
 
     def _list(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path(f"{self._root}/{pattern}")) or []
 
+    def _manifest_path(self, version: int):
+        return self._path(f"{self._root}/manifests/{version:010d}.json")
+
     def _manifest(self) -> _Manifest:
-        in_name_order = self._list("manifests/*.json")
-        if not in_name_order:
+        while self._files.exists(self._manifest_path(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return _Manifest()
-        with closing(self._files.open(in_name_order[-1].getPath())) as stream:
+        with closing(self._files.open(self._manifest_path(self._version))) as stream:
             return _Manifest(**json.loads(stream.readAllBytes()))
 
     def _publish(self, manifest: _Manifest) -> None:
         draft = self._path(f"{self._root}/manifests/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self._root}/manifests/{manifest.version:010d}.json")
+        final = self._manifest_path(manifest.version)
         with closing(self._files.create(draft)) as stream:
             stream.write(json.dumps(asdict(manifest)).encode())
         if self._files.exists(final) or not self._files.rename(draft, final):
@@ -194,11 +177,20 @@ class StoredTable:
 
 def _layer_prefix(version: int) -> str:
     """The start of a layer's name, which sorts in the order of writing."""
-    return f"{_LAYER}={version:010d}-"
+    return f"layer={version:010d}-"
+
+
+def _folders(layers: _Layers) -> list[str]:
+    return [f"{name}/{_MONTH}={month}" for name, months in layers.items() for month in months]
 
 
-def _any_of(names: Sequence[str]) -> str:
-    return "{" + ",".join(names) + "}"
+def _split(layers: _Layers, months: Collection[str]) -> tuple[_Layers, _Layers]:
+    """The parts of the layers that hold these months, and the other parts."""
+    inside, outside = {}, {}
+    for name, own in layers.items():
+        for month in own:
+            (inside if month in months else outside).setdefault(name, []).append(month)
+    return inside, outside
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

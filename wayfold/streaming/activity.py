@@ -2,45 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wayfold.functions.clock import LOCAL_OFFSET_S, monday_of_week, week_index
 from wayfold.operators.activity import ACTIVE_DAY_POINTS, BUSY_WEEK_POINTS
-from wayfold.operators.extremes import altitude_span, min_latitude
 from wayfold.operators.points import USER_DAY, local_points
 from wayfold.scale.scratch import cached
 from wayfold.sources.stored import StoredTable, matching
-from wayfold.streaming.feed import BatchwiseJob, FeedJob
+from wayfold.streaming.feed import BatchwiseJob
 
 
-class DailyActivity(FeedJob):
+class DailyActivity(BatchwiseJob):
     """Keeps the point count, southernmost latitude and altitude span of every user-day.
 
-    The streaming state holds four numbers per user-day for good; use the RocksDB state store.
+    A batch's counts and extremes are merged into the stored days that it touches.
     """
 
+    _MERGES = {"n_points": F.sum, "min_latitude": F.min, "min_ft": F.min, "max_ft": F.max}
+
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
-        self._days = StoredTable(spark, f"{root}/days", USER_DAY)
-
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        active = (F.count("*") >= ACTIVE_DAY_POINTS) & F.col("local_date").isNotNull()
-        days = (
-            local_points(uploads, self.offset_s)
-            .groupBy(USER_DAY)
-            .agg(
-                F.count("*").alias("n_points"),
-                active.alias("active"),
-                min_latitude(),
-                altitude_span(),
-            )
-        )
-        # The state yields whole new values, so storing a batch twice does no harm.
-        changed = days.writeStream.outputMode("update")
-        return changed.foreachBatch(lambda rows, _: self._days.upsert(rows))
+        self._days = StoredTable(spark, f"{root}/days", USER_DAY, filed_by="local_date")
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        active = (F.col("n_points") >= ACTIVE_DAY_POINTS) & F.col("local_date").isNotNull()
+        span = F.col("max_ft") - F.col("min_ft")
+        return self._days.read().select(
+            *USER_DAY, "n_points", active.alias("active"), "min_latitude", span.alias("span_ft")
+        )
+
+    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+        """Add one batch to its days, unless it is the one that they already include."""
+        if self._days.last_batch_id() == batch_id:
+            return
+        each = F.lit(1), "latitude", "altitude_ft", "altitude_ft"
+        points = local_points(uploads, self.offset_s).select(*USER_DAY, *each)
+        added = self._merged(points.toDF(*USER_DAY, *self._MERGES))
+        if not self._days.exists():
+            self._days.upsert(added, batch_id=batch_id)
+            return
+        with cached(added):
+            days = self._merged(added.unionByName(self._days.read_days(added)))
+            self._days.upsert(days, batch_id=batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merges = (merge(name).alias(name) for name, merge in self._MERGES.items())
+        return rows.groupBy(USER_DAY).agg(*merges)
 
 
 class UserActivity(BatchwiseJob):
@@ -55,7 +61,7 @@ class UserActivity(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
-        self._counts = StoredTable(spark, f"{root}/period_counts", dated=True)
+        self._counts = StoredTable(spark, f"{root}/period_counts", filed_by="local_date")
         self._users = StoredTable(spark, f"{root}/users", ["user_id"])
 
     def result(self) -> DataFrame:

@@ -3,10 +3,10 @@
 They store the points and run the batch operators again on just the user-days that a batch touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import LOCAL_OFFSET_S, date_of
+from wayfold.functions.clock import LOCAL_OFFSET_S, date_of, epoch_seconds
 from wayfold.operators.fixes import FIX_COLUMNS, MAX_GAP_S, is_located
 from wayfold.operators.movement import TRACK_COLUMNS, daily_movement
 from wayfold.operators.points import USER_DAY, local_points
@@ -21,8 +21,8 @@ class DailyMovement(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
-        self._points = StoredTable(spark, f"{root}/points", dated=True)
-        self._days = StoredTable(spark, f"{root}/days", USER_DAY)
+        self._points = StoredTable(spark, f"{root}/points", filed_by="local_date")
+        self._days = StoredTable(spark, f"{root}/days", USER_DAY, filed_by="local_date")
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -42,32 +42,37 @@ class DailyMovement(BatchwiseJob):
 class Trips(BatchwiseJob):
     """Keeps the trips, extending and merging them as late points close gaps.
 
-    Touched days are cut into trip pieces again, and the pieces of their users are joined anew. The
-    fixes of other days are not read, even if a trip runs through them.
+    Touched days are cut into trip pieces again, and only the trips that reach into them are joined
+    anew. A trip is filed under every date that it runs through, so that those days find it.
     """
 
-    _KEYS = ["user_id", "start_utc"]
+    _KEYS = [*USER_DAY, "start_utc"]
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
-        self._points = StoredTable(spark, f"{root}/points", dated=True)
-        self._pieces = StoredTable(spark, f"{root}/pieces", USER_DAY)
-        self._trips = StoredTable(spark, f"{root}/trips", self._KEYS)
+        self._points = StoredTable(spark, f"{root}/points", filed_by="local_date")
+        self._pieces = StoredTable(spark, f"{root}/pieces", USER_DAY, filed_by="local_date")
+        self._trips = StoredTable(spark, f"{root}/trips", self._KEYS, filed_by="local_date")
 
     def result(self) -> DataFrame:
-        return self._trips.read()
+        on_first_day = F.col("local_date") == self._date("start_utc")
+        return self._trips.read().where(on_first_day).drop("local_date")
 
     def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
         """Store one batch and repair the trips that it touches. Repeating it changes nothing."""
         points = local_points(uploads, self.offset_s).select(FIX_COLUMNS)
         points = points.where(is_located() & F.col("utc_s").isNotNull())
         self._points.append(points, batch_id)
+
+        def days_within(before_s: int, after_s: int) -> DataFrame:
+            ends = (date_of(F.col("local_s") + shift) for shift in (-before_s, after_s))
+            return points.select("user_id", F.explode(F.array(*ends)).alias("local_date")).distinct()
+
         # A point shortly before midnight also changes how the next day begins.
-        dates = F.array("local_date", date_of(F.col("local_s") + MAX_GAP_S))
-        touched = points.select("user_id", F.explode(dates).alias("local_date")).distinct()
-        with cached(touched):
+        with cached(days_within(0, MAX_GAP_S)) as touched:
             self._cut_days(touched)
-            self._join_pieces(touched)
+        with cached(days_within(MAX_GAP_S, MAX_GAP_S)) as near:
+            self._join_pieces(near)
 
     def _cut_days(self, touched: DataFrame) -> None:
         and_eves = F.explode(F.array("local_date", F.date_sub("local_date", 1)))
@@ -77,13 +82,29 @@ class Trips(BatchwiseJob):
         piece = F.struct(*(name for name in pieces.columns if name not in USER_DAY))
         self._pieces.upsert(pieces.groupBy(USER_DAY).agg(F.collect_list(piece).alias("pieces")))
 
-    def _join_pieces(self, touched: DataFrame) -> None:
-        days = self._pieces.read().join(touched, "user_id", "semi")
-        trips = trips_from_pieces(days.select("user_id", F.inline("pieces")))
-        trips = trips.select(*self._KEYS, "end_utc", "n_fixes", "distance_km")
+    def _join_pieces(self, near: DataFrame) -> None:
         if not self._trips.exists():
-            self._trips.replace(trips)
+            self._trips.replace(self._filed_trips(self._pieces_on(near)))
             return
-        with cached(trips), cached(self.result().join(touched, "user_id", "semi")) as stored:
-            superseded = stored.join(trips, self._KEYS, "anti")
-            self._trips.upsert(trips.subtract(stored), removed=superseded)
+        with cached(self._filed(self._trips.read_days(near).drop("local_date").distinct())) as old:
+            # Further days count only with the pieces of these trips: others there may be cut off.
+            further = old.join(near, USER_DAY, "anti").select(*USER_DAY, "start_utc", "end_utc")
+            in_trip = F.col("start_s").between(epoch_seconds("start_utc"), epoch_seconds("end_utc"))
+            pieces = self._pieces_on(near)
+            reached = self._pieces_on(further).join(further, USER_DAY).where(in_trip)
+            trips = self._filed_trips(pieces.union(reached.select(pieces.columns)))
+            self._trips.upsert(trips, removed=old)
+
+    def _pieces_on(self, days: DataFrame) -> DataFrame:
+        return self._pieces.read_days(days).select(*USER_DAY, F.inline("pieces"))
+
+    def _filed_trips(self, pieces: DataFrame) -> DataFrame:
+        trips = trips_from_pieces(pieces)
+        return self._filed(trips.select("user_id", "start_utc", "end_utc", "n_fixes", "distance_km"))
+
+    def _filed(self, trips: DataFrame) -> DataFrame:
+        dates = F.sequence(self._date("start_utc"), self._date("end_utc"))
+        return trips.withColumn("local_date", F.explode(dates))
+
+    def _date(self, timestamp: str) -> Column:
+        return date_of(epoch_seconds(timestamp) + self.offset_s)

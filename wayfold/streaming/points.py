@@ -34,7 +34,7 @@ class DistinctPoints(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         super().__init__(spark, root, offset_s)
-        self._points = StoredTable(spark, f"{root}/points", dated=True)
+        self._points = StoredTable(spark, f"{root}/points", filed_by="local_date")
 
     def result(self) -> DataFrame:
         return self._points.read().drop("local_date")

@@ -28,8 +28,8 @@ class PlacePresence(BatchwiseJob):
         super().__init__(spark, root)
         self._places = places
         self._max_delay_s = max_delay_s
-        self._sightings = StoredTable(spark, f"{root}/sightings", dated=True)
-        self._hours = StoredTable(spark, f"{root}/place_hours", _PLACE_HOUR)
+        self._sightings = StoredTable(spark, f"{root}/sightings", filed_by="local_date")
+        self._hours = StoredTable(spark, f"{root}/place_hours", _PLACE_HOUR, filed_by="hour_utc")
 
     def result(self) -> DataFrame:
         return self._hours.read()
