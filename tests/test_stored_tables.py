@@ -5,7 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, assert_rows, run_sql, stopping_at_write
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    run_sql,
+    setting,
+    stopping_at_write,
+)
 from wayfold.loads.csv_load import CsvLoad
 from wayfold.loads.point_store import DailySummaryStore, PointStore
 from wayfold.plans import loads
@@ -14,24 +21,23 @@ from wayfold.sources.stored import StoredTable
 from wayfold.sources.tables import read_table
 
 
-def test_upserts_and_removals_with_null_keys_and_folding(spark, tmp_path, monkeypatch):
+def test_upserts_and_removals_with_null_keys(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key int, value string")
 
-    monkeypatch.setattr("wayfold.sources.stored.FOLD_EVERY", 3)
     table = StoredTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows((1, "a"), (2, "a"), (None, "a")))
     snapshot = table.read()
+    assert table.retired_folders() == []
     table.upsert(rows((None, "b"), (3, "b")), removed=rows((1, None)))
     table.upsert(rows((3, None)), removed=rows((2, None), (9, None)))
     assert_rows(table.read(), [(None, "b"), (3, None)])
-    assert table.retired_folders() == []
 
     table.upsert(rows((1, "d")))
     assert_rows(table.read(), [(None, "b"), (3, None), (1, "d")])
-    assert table.retired_folders()
+    assert len(table.retired_folders()) == 3
     assert_rows(snapshot, [(1, "a"), (2, "a"), (None, "a")])
 
 
@@ -50,18 +56,35 @@ def test_a_repeated_batch_replaces_itself_and_a_stopped_one_leaves_nothing(
 
 def test_folding_keeps_layers_few_and_leaves_the_first_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wayfold.sources.stored.FOLD_EVERY", 2)
-    table = StoredTable(spark, str(tmp_path), ["id"])
+    table = StoredTable(spark, str(tmp_path))
     for write in range(13):
-        table.upsert(spark.range(write, write + 2).withColumn("write", F.lit(write)))
-    assert_rows(table.read(), [(key, min(key, 12)) for key in range(14)])
+        table.append(spark.range(write, write + 1), write)
+    assert_rows(table.read(), [(write,) for write in range(13)])
     versions = {int(file.split("layer=")[1][:10]) for file in table.read().inputFiles()}
     assert versions == {1, 8, 12, 13}
 
 
+def test_an_upsert_rewrites_only_its_months_and_a_read_is_a_plain_scan(spark, tmp_path, capsys):
+    def rows(value, *months):
+        dated = [(date(2024, month, day), value) for month in months for day in range(value, 3)]
+        return spark.createDataFrame(dated, "day date, value int")
+
+    table = StoredTable(spark, str(tmp_path), ["day"], filed_by="day")
+    table.replace(rows(1, 1, 2))
+    before = set(table.read().inputFiles())
+    table.upsert(rows(2, 2, 3))
+    assert [row.value for row in table.read().orderBy("day").collect()] == [1, 1, 1, 2, 2]
+    assert ["2024-01" in file for file in before & set(table.read().inputFiles())] == [True]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
 def test_a_removal_from_a_dated_table_shows_when_its_day_is_read(spark, tmp_path):
     schema = "user_id bigint, local_date date"
     rows = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 1, 5))], schema)
-    table = StoredTable(spark, str(tmp_path), ["user_id"], dated=True)
+    table = StoredTable(spark, str(tmp_path), ["user_id"], filed_by="local_date")
     table.replace(rows)
     table.upsert(rows.limit(0), removed=rows.where("user_id = 1"))
     assert_rows(table.read_days(rows), [(2, date(2024, 1, 5))])
@@ -71,7 +94,7 @@ def test_reading_days_opens_only_their_months(spark, tmp_path):
     schema = "user_id bigint, local_date date"
     wanted = [(1, date(2024, 1, 5)), (None, date(2024, 1, 6)), (2, None)]
     others = [(2, date(2024, 1, 5)), (1, date(2024, 2, 5)), (1, None)]
-    table = StoredTable(spark, str(tmp_path), dated=True)
+    table = StoredTable(spark, str(tmp_path), filed_by="local_date")
     table.replace(spark.createDataFrame(wanted + others, schema))
     [february] = tmp_path.glob("layers/*/local_month=2024-02/*.parquet")
     # Deliberately corrupted for the test: opening this file would fail the read.
@@ -99,12 +122,13 @@ def test_a_second_export_replaces_the_first(spark, awkward_dir, sample_dir, tmp_
     loads.export_local_points(spark, sample_dir, str(tmp_path))
     report = loads.export_local_points(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(report, awkward_dir, loads.EXPORT_LOCAL_POINTS_SQL)
-    assert len(list(max(tmp_path.glob("layers/*")).glob("local_month=*"))) == report.count()
+    assert len(list(tmp_path.glob("local_month=*"))) == report.count()
+    assert list(tmp_path.glob("_replaced/*/local_month=*/*.parquet"))
     every_row = f"""
         SELECT * EXCLUDE (utc_date, utc_time) REPLACE (serial_day + 8 / 24 AS serial_day),
                {UTC_TS} + INTERVAL 8 HOUR AS local_ts, local_ts::DATE AS local_date
         FROM gps_points"""
-    assert_matches_sql(StoredTable(spark, str(tmp_path)).read(), awkward_dir, every_row)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("local_month"), awkward_dir, every_row)
 
 
 def test_uploads_merge_in_any_batches_and_any_number_of_times(spark, awkward_dir, tmp_path):
@@ -123,7 +147,7 @@ def test_uploads_merge_in_any_batches_and_any_number_of_times(spark, awkward_dir
         assert_rows(quarantine.read(), rejected)
 
 
-def test_a_refresh_stopped_after_the_merge_rewrites_only_touched_days(spark, awkward_dir, tmp_path):
+def test_a_refresh_stopped_after_the_merge_redoes_only_touched_days(spark, awkward_dir, tmp_path):
     summary = DailySummaryStore(spark, str(tmp_path))
     summary.build(read_table(spark, awkward_dir, "gps_points"))
     with stopping_at_write(3), pytest.raises(Stopped):
@@ -133,4 +157,5 @@ def test_a_refresh_stopped_after_the_merge_rewrites_only_touched_days(spark, awk
     result = loads.refresh_user_day_summary(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, awkward_dir, loads.REFRESH_USER_DAY_SUMMARY_SQL)
     written = spark.read.parquet(str(max(tmp_path.glob("summary/layers/*"))))
-    assert written.count() == result.where("refreshed").count() < result.count()
+    assert written.where("refreshed").count() == result.where("refreshed").count() < result.count()
+    assert all(month[1] for month in written.groupBy("local_month").agg(F.max("refreshed")).collect())

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import LOCAL_OFFSET_S, month_text
 from wayfold.operators.points import normalize_points, shift_timezone
-from wayfold.sources.stored import StoredTable
+from wayfold.sources.published import publishing
 
 
 def export_local_points(raw: DataFrame, root: str, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """Store every logger row in local time, replacing any earlier export, and report each month.
 
-    Rows without a valid time go under the null month. The report is read from the stored rows.
+    ``root`` is a plain Parquet folder, partitioned by ``local_month``. Rows without a valid time go
+    under the null month. The report is read from the stored rows.
     """
-    table = StoredTable(raw.sparkSession, root, dated=True)
-    table.replace(shift_timezone(normalize_points(raw), offset_s).drop("ts", "utc_s", "local_s"))
+    spark = raw.sparkSession
+    points = shift_timezone(normalize_points(raw), offset_s).drop("ts", "utc_s", "local_s")
+    points = points.withColumn("local_month", month_text("local_date"))
+    with publishing(spark, root) as staged:
+        # Rebalancing gives few files per month and still spreads a busy month over many tasks.
+        points.hint("rebalance", "local_month").write.partitionBy("local_month").parquet(staged)
     return (
-        table.read()
-        .groupBy(month_text("local_date").alias("local_month"))
+        spark.read.schema(points.schema)
+        .parquet(root)
+        .groupBy("local_month")
         .agg(
             F.count("*").alias("n_points"),
             F.count_distinct("user_id").alias("n_users"),
