@@ -14,6 +14,7 @@ from tests.support import NOON, after, assert_rows, frame, point, points_frame,
 from wayfold.models import destination, travel_mode, travel_time
 from wayfold.models.holdout import HOLD_OUT_FROM, is_held_out
 from wayfold.models.mobility_types import user_mobility_clusters
+from wayfold.models.motion import ModeClassifier
 from wayfold.operators.movement import daily_movement
 from wayfold.operators.trips import trips
 from wayfold.plans import models
@@ -152,6 +153,26 @@ def test_destinations_are_predicted_for_the_latest_fifth_from_the_rest(spark, da
     assert mean(row[2:4] == row[4:] for row in found) >= baseline - 0.05
 
 
+def test_with_a_thousand_held_out_trips_destinations_beat_the_baseline(spark, test_data):
+    history = destination.split_trip_history(trips(archive_points(spark, str(test_data / "sf0.1"))))
+    score = destination.destination_hit_rate(history, destination.predict_destinations(history))
+    n_held_out, hit_rate, baseline = score.first()
+    assert n_held_out >= 1000 and hit_rate > baseline
+
+
+def test_forty_modes_and_a_rare_one_are_all_learned_from_a_bounded_sample(spark):
+    kind = F.when(F.col("id") < 15, 40).otherwise(F.col("id") % 40)
+    examples = spark.range(4000).select(
+        F.col("id").alias("example"),
+        F.array(kind.cast("double")).alias("features"),
+        kind.cast("string").alias("mode"),
+        F.lit(1.0).alias("weight"),
+    )
+    model = ModeClassifier.fit(examples, max_rows=50)
+    assert len(model.modes) == 41
+    assert model.predict(examples).where("predicted_mode != mode").isEmpty()
+
+
 def test_a_commuter_is_predicted_from_the_origin(spark):
     rows = [point(1, after(NOON, 86_400 * n + s), (n + s) % 2) for n in range(20) for s in (0, 1)]
     history = destination.split_trip_history(trips(points_frame(spark, rows)))

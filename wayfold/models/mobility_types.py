@@ -1,5 +1,7 @@
 """Sorting users into types by how often, how far and how fast they travel, with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from wayfold.operators.points import USER_DAY
 from wayfold.scale.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _TRAITS = ["n_days", "median_km", "median_top_kmh"]
 _MAX_STARTS = 5
 
@@ -61,4 +65,7 @@ def _fit(vectors: DataFrame, k: int, total_cost: float) -> KMeansModel:
         if model.summary.trainingCost <= total_cost / 2 and all(model.summary.clusterSizes):
             return model
         models.append(model)
+    logger.warning(
+        "The users do not fall into %d clear types; using the best of %d attempts", k, _MAX_STARTS
+    )
     return min(models, key=lambda fitted: fitted.summary.trainingCost)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import HOUR_S, LOCAL_OFFSET_S, from_epoch_seconds, seconds_between
 from wayfold.models.holdout import HOLD_OUT_FROM, is_held_out
 from wayfold.models.motion import (
+    MAX_TRAINING_ROWS,
     TALLIES,
     ModeClassifier,
-    commonest_modes,
+    commonest_mode,
     motion_features,
     step_tallies,
 )
@@ -31,10 +32,12 @@ def classify_spans(
     hold_out_from: str = HOLD_OUT_FROM,
     min_fixes: int = 5,
     offset_s: int = LOCAL_OFFSET_S,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """The ``true_mode`` and ``predicted_mode`` of every label whose span holds ``min_fixes`` fixes.
 
     The model learns from the labels that start before ``hold_out_from`` and sees only the fixes.
+    Of more than ``max_training_rows`` such labels it takes a sample that holds every mode.
     """
     spans = (
         _span_motion(points, labels, offset_s)
@@ -52,14 +55,13 @@ def classify_spans(
     examples = spans.where(~F.col("held_out") & F.col("true_mode").isNotNull()).withColumns(
         {"example": F.col("label_id"), "mode": F.col("true_mode"), "weight": F.lit(1.0)}
     )
-    return ModeClassifier.fit(examples).predict(spans).drop("features")
+    return ModeClassifier.fit(examples, max_training_rows).predict(spans).drop("features")
 
 
 def span_accuracy(classified: DataFrame) -> DataFrame:
     """One row: the held-out ``accuracy``, beside that of always guessing the commonest mode."""
     known = classified.where(F.col("true_mode").isNotNull())
     training = known.where(~F.col("held_out")).withColumnRenamed("true_mode", "mode")
-    commonest = commonest_modes(training)
 
     def share_right(guess: Column) -> Column:
         return F.avg((F.col("true_mode") == guess).cast("int"))
@@ -67,7 +69,7 @@ def span_accuracy(classified: DataFrame) -> DataFrame:
     return known.where("held_out").agg(
         F.count("*").alias("n_held_out"),
         share_right(F.col("predicted_mode")).alias("accuracy"),
-        share_right(F.lit(next(iter(commonest), None))).alias("baseline_accuracy"),
+        share_right(F.lit(commonest_mode(training))).alias("baseline_accuracy"),
     )
 
 
@@ -98,17 +100,20 @@ def split_trips_by_mode(
     labels: DataFrame,
     hold_out_from: str = HOLD_OUT_FROM,
     offset_s: int = LOCAL_OFFSET_S,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Every trip fix with its ``predicted_mode`` and a ``leg_no`` that rises where that changes.
 
-    The model learns from the minutes covered by labels that start before ``hold_out_from``.
+    The model learns from the minutes covered by labels that start before ``hold_out_from``. Of
+    more than ``max_training_rows`` such minutes it takes a sample that holds every mode.
     """
     minutes = materialize(_trip_minutes(points), "trip-minutes")
     training = labels.withColumn("mode", label_mode()).dropna(subset="mode")
     training = training.where(~is_held_out(hold_out_from))
-    model = ModeClassifier.fit(_labelled(minutes, label_pieces(training, points, offset_s)))
-    if not model.modes:
-        model = ModeClassifier(list(commonest_modes(training)))
+    examples = _labelled(minutes, label_pieces(training, points, offset_s))
+    model = ModeClassifier.fit(examples, max_training_rows)
+    if not model.modes and (fallback := commonest_mode(training)):
+        model = ModeClassifier([fallback])
 
     legs = pair_consecutive(
         _without_flicker(model.predict(minutes).drop("features")),

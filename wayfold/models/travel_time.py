@@ -15,6 +15,7 @@ from wayfold.functions.geo import haversine_km
 from wayfold.models.holdout import HOLD_OUT_FROM, is_held_out
 from wayfold.operators.trips import TRIP_END, TRIP_START
 from wayfold.scale.scratch import materialize
+from wayfold.scale.skew import broadcast_if_small
 
 # Per stage: the columns that make trips similar, and the group size at which an effect is halved.
 _STAGES = (
@@ -56,8 +57,7 @@ def _features(trips: DataFrame, hold_out_from: str) -> DataFrame:
     inhabited = rows.where(~F.col("held_out") & is_local).groupBy("region").count()
     length = F.coalesce(F.log1p(5 * F.col("km")), F.lit(-1))
     return (
-        # The globe has about 65,000 regions of one degree.
-        rows.join(F.broadcast(inhabited), "region", "left")
+        rows.join(broadcast_if_small(inhabited), "region", "left")
         .withColumn("km", F.when(is_local | F.col("count").isNotNull(), F.col("km")))
         .withColumns({"length_band": F.floor(3 * length), "length_class": F.floor(length)})
     )

@@ -15,7 +15,9 @@ logger = logging.getLogger(__name__)
 
 
 def _log_score(model: str, score: DataFrame) -> None:
-    logger.info("Held-out score of the %s model: %s", model, score.first().asDict())
+    """Log at a level that shows even where nobody has set up logging."""
+    level = logging.INFO if logger.isEnabledFor(logging.INFO) else logging.WARNING
+    logger.log(level, "Held-out score of the %s model: %s", model, score.first().asDict())
 
 
 def travel_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
