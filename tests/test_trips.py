@@ -105,6 +105,28 @@ def test_corridors_tell_two_routes_between_the_same_ends_apart(spark):
         assert max(map(brute_force.metres, sorted(drawn, key=sum), corners)) < 60
 
 
+def test_one_route_logged_densely_and_sparsely_is_one_corridor(spark):
+    rows = [
+        point(day, after(NOON, day * 86_400 + metres / 50), 30.001 + metres / DEGREE_M, 110.001)
+        for day, step_m in enumerate([500, 4000] * 3)
+        for metres in range(0, 40_001, step_m)
+    ]
+    found = common_route_corridors(points_frame(spark, rows))
+    assert_rows(found.select("corridor_no", "n_trips").distinct(), [(1, 6)])
+
+
+def test_a_corridor_takes_six_cells_with_that_of_the_first_fix(spark):
+    # Each ride starts at the very edge of a cell, which is a four-hundredth of a degree wide.
+    rows = [
+        point(n_cells, after(NOON, day * 86_400 + 60 * cell), (cell + 0.99) / 400, n_cells + 0.001)
+        for n_cells in (5, 6)
+        for day in range(5)
+        for cell in range(n_cells)
+    ]
+    found = common_route_corridors(points_frame(spark, rows))
+    assert_rows(found.select("n_trips", "longitude").distinct(), [(5, 6.001)])
+
+
 def test_corridors_of_the_sample_are_drawn_from_real_fixes(spark, sample_dir):
     found = trip_jobs.common_route_corridors(spark, sample_dir).collect()
     fixes = set(map(brute_force.at, brute_force.table(sample_dir, "FROM trip_fixes")))

@@ -24,8 +24,6 @@ from wayfold.scale.skew import lookup_join
 
 _BANDS = 16
 _HASHES_PER_BAND = 3
-# Nothing is known about the way between fixes that lie further apart, so it is not filled in.
-_MAX_FILLED_KM = 3.0
 
 _TRIP = ["user_id", "start_s"]
 
@@ -50,6 +48,7 @@ def common_route_corridors(
     slower_kmh = F.least("speed_kmh", F.lead("speed_kmh").over(along_track()))
     fixes = fixes.withColumns({"slower_kmh": slower_kmh, "start_s": F.col("opening.utc_s")})
     fixes = fixes.where(F.col("slower_kmh") <= MAX_PLAUSIBLE_KMH)
+    fixes = materialize(fixes.drop("slower_kmh"), "route-fixes")
 
     signatures = materialize(_signatures(fixes, cells_per_degree, min_cells), "trip-signatures")
     corridors = (
@@ -66,11 +65,16 @@ def common_route_corridors(
 
 
 def _signatures(fixes: DataFrame, cells_per_degree: int, min_cells: int) -> DataFrame:
-    """Each ``trip`` and its ``signature``. Steps are filled in to even out logging rates."""
-    distance = F.col("distance_km")
+    """Each ``trip`` and its ``signature``.
+
+    Every step of plausible speed is filled in, to even out logging rates. A fix that no such step
+    leads to adds its own cell.
+    """
+    travelled = F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH
     half_cell_km = METRES_PER_DEGREE / cells_per_degree / 2000
-    n_parts = F.when(distance <= _MAX_FILLED_KM, F.floor(distance / half_cell_km) + 1).otherwise(1)
-    passed = grid.cell_number(cells_per_degree, position_between(F.col("part") / n_parts))
+    n_parts = F.when(travelled, F.floor(F.col("distance_km") / half_cell_km) + 1).otherwise(1)
+    on_the_way = grid.cell_number(cells_per_degree, position_between(F.col("part") / n_parts))
+    passed = F.when(travelled, on_the_way).otherwise(grid.cell_number(cells_per_degree))
     lowest = (F.min(F.xxhash64("cell", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND))
     return (
         fixes.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
@@ -103,17 +107,12 @@ def _follow_leaders(signatures: DataFrame, min_overlap: float) -> DataFrame:
     )
     agreeing = F.zip_with("signature", "leader_signature", lambda one, other: one == other)
     overlap = F.size(F.array_remove(agreeing, False)) / F.size("signature")
-    offers = (
-        lookup_join(buckets, heads, ["bucket"])
-        .select("trip", "head.*")
-        .distinct()
-        .join(signatures, "trip")
-        .join(signatures.toDF("leader", "leader_signature"), "leader")
-        .where(overlap >= min_overlap)
-        .select("trip", "leader", "popularity")
-    )
+    pairs = lookup_join(buckets, heads, ["bucket"]).select("trip", "head.*").distinct()
+    led = signatures.toDF("leader", "leader_signature")
+    offers = lookup_join(pairs.join(signatures, "trip"), led, ["leader"])
+    offers = offers.where(overlap >= min_overlap).select("trip", "leader", "popularity")
     offers = materialize(offers, "route-offers")
 
     best = F.max_by("leader", F.struct("popularity", "leader")).alias("leader")
     leaders = offers.groupBy("trip").agg(best).where(F.col("trip") == F.col("leader"))
-    return offers.join(leaders, "leader", "semi").groupBy("trip").agg(best)
+    return lookup_join(offers, leaders.select("leader"), ["leader"]).groupBy("trip").agg(best)
