@@ -40,7 +40,17 @@ def test_page_rank_with_cycles_and_dead_ends(spark, blocks):
         [(*link, weight) for link, weight in links.items()], "src bigint, dst bigint, weight bigint"
     )
     expected = brute_force.page_rank(links, damping=0.5)
-    assert_rows(page_rank(table, damping=0.5), [(node, *row) for node, row in expected.items()])
+    ranked = page_rank(table, region_size=64, damping=0.5)
+    assert_rows(ranked, [(node, *row) for node, row in expected.items()])
+
+
+def test_walkers_that_circle_between_blocks_take_few_passes(spark, caplog):
+    links = Counter([(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 3), (6, 1)])
+    table = spark.createDataFrame([(*link, 1) for link in links], "src long, dst long, weight long")
+    with caplog.at_level("INFO", "wayfold.scale.graphs"):
+        ranked = page_rank(table, region_size=1)
+    assert_rows(ranked, [(node, *row) for node, row in brute_force.page_rank(links).items()])
+    assert caplog.records[-1].args[0] <= 16
 
 
 def test_cell_flow_rank(spark, data_dir):

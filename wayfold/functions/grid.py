@@ -42,6 +42,27 @@ def numbered_cell(cells_per_degree: int, number: Column) -> list[Column]:
     ]
 
 
+def compact_cell_number(cells_per_degree: int, at: Position = HERE) -> Column:
+    """One number per map cell, along a Z-order curve: close numbers lie in one square tile."""
+    row, col = cell(cells_per_degree, at)
+    north, east = row + 90 * cells_per_degree, col + 180 * cells_per_degree
+    # Binary digits that are read in base 4 land on every second bit.
+    north, east = (F.conv(F.bin(index), 4, 10).cast("bigint") for index in (north, east))
+    return 2 * north + east
+
+
+def compact_cell(cells_per_degree: int, number: Column) -> list[Column]:
+    """The ``cell_row`` and ``cell_col`` of a :func:`compact_cell_number`."""
+    digits = F.conv(number, 10, 4)
+    north, east = (
+        F.conv(F.translate(digits, "0123", bits), 2, 10).cast("bigint") for bits in ("0011", "0101")
+    )
+    return [
+        (north - 90 * cells_per_degree).alias("cell_row"),
+        (east - 180 * cells_per_degree).alias("cell_col"),
+    ]
+
+
 def space_point(at: Position = HERE) -> Column:
     """The position as a struct of ``x``, ``y`` and ``z`` in metres from the centre of the Earth."""
     vector = unit_vector(at)

@@ -12,6 +12,9 @@ from wayfold.operators.points import USER_DAY
 from wayfold.operators.trips import TRIP_END, TRIP_START
 from wayfold.scale.graphs import page_rank
 
+# Cells are ranked in square tiles with this many on a side, which hold whole towns.
+_TILE_SIDE = 256
+
 
 def grid_heatmap(points: DataFrame, levels: Sequence[int] = (1, 10, 100, 1000)) -> DataFrame:
     """Exact ``n_fixes``, ``n_users`` and ``n_user_days`` per map cell, at several zoom levels.
@@ -54,15 +57,15 @@ def cell_flow_rank(
     """The PageRank ``score`` of map cells, with trips between different cells as weighted links."""
     links = (
         trips.select(
-            grid.cell_number(cells_per_degree, TRIP_START).alias("src"),
-            grid.cell_number(cells_per_degree, TRIP_END).alias("dst"),
+            grid.compact_cell_number(cells_per_degree, TRIP_START).alias("src"),
+            grid.compact_cell_number(cells_per_degree, TRIP_END).alias("dst"),
         )
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))
     )
-    cell = grid.numbered_cell(cells_per_degree, F.col("node"))
-    return page_rank(links, damping).select(*cell, "n_in", "n_out", "score")
+    cell = grid.compact_cell(cells_per_degree, F.col("node"))
+    return page_rank(links, _TILE_SIDE**2, damping).select(*cell, "n_in", "n_out", "score")
 
 
 def radius_of_gyration(points: DataFrame) -> DataFrame:

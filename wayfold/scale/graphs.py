@@ -5,18 +5,25 @@ use Spark to pass the results between blocks. Movement is local, so most edges s
 and far fewer shuffles are needed than with one hop per shuffle.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.scale.ordering import running_total
 from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import max_group_rows
 
+logger = logging.getLogger(__name__)
+
+# PageRank takes this many passes between blocks in one Spark job, and then extrapolates from them.
+_PASSES_PER_ROUND = 8
+_WALK_SCHEMA = "block bigint, node bigint, age int, walkers double, visits double"
+
 
 def _block_size(edges: DataFrame) -> int:
     """Edges per block. An edge is only a few numbers, so a task takes more of them than of rows."""
@@ -88,67 +95,106 @@ def _block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(
+    links: DataFrame, region_size: int, damping: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
     """Weighted PageRank of ``src``, ``dst`` and ``weight``: ``node, n_in, n_out, score``.
 
-    A walker without a link to follow jumps anywhere. That gives the same shares as solving
-    ``visits = 1 + damping * inflow`` and scaling to a sum of 1, which needs no global term per
-    pass. Blocks are solved with the flow from other blocks held fixed (block Jacobi), until that
-    flow changes by at most ``tolerance`` of all visits.
+    One walker starts at every node and stops when it would jump; the shares of their ``visits`` are
+    the scores. In a pass, each block follows its ``walkers`` until they stop or leave it. Every
+    ``region_size`` consecutive node numbers are a block, or several if they have too many links.
+
+    A few walkers circle between blocks for long. So after each round of passes, its states are
+    combined such that their walkers cancel out (reduced rank extrapolation). The rounds end when
+    those left are at most ``tolerance`` of all visits.
     """
     links = materialize(links, "links")
-    nodes = materialize(_blocked_nodes(links), "nodes")
+    nodes = materialize(_blocked_nodes(links, region_size), "nodes")
     sources = nodes.select(F.col("node").alias("src"), "n_out", "block")
     targets = nodes.select(F.col("node").alias("dst"), F.col("block").alias("dst_block"))
     share = (damping * F.col("weight") / F.col("n_out")).alias("share")
-    crosses = (F.col("block") != F.col("dst_block")).alias("crosses")
     links = links.join(sources, "src").join(targets, "dst")
-    links = materialize(links.select("src", "dst", "block", share, crosses), "links")
-    inner = links.where(~F.col("crosses")).groupBy("block")
+    links = materialize(links.select("src", "dst", "block", "dst_block", share), "links")
+    n_tasks = math.ceil(links.count() / _block_size(links))
+    n_tasks = max(n_tasks, links.sparkSession.sparkContext.defaultParallelism)
+    by_block = links.repartition(n_tasks, "block").groupBy("block")
 
-    supplied = nodes.withColumn("supply", F.lit(1.0))
-    schema = supplied.withColumn("visits", F.col("supply")).schema.toNullable()
+    state, n_passes = nodes.withColumns({"walkers": F.lit(1.0), "visits": F.lit(0.0)}), 0
     while True:
-        solved = supplied.groupBy("block").cogroup(inner).applyInArrow(_solve_block, schema)
-        solved = materialize(solved, "visits")
-        inflow = (
-            links.where("crosses")
-            .join(solved.select(F.col("node").alias("src"), "visits"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("visits")).alias("inflow"))
-        )
-        updated = solved.join(inflow, "node", "left")
-        supply = 1 + F.zeroifnull("inflow")
-        change, total = updated.agg(F.sum(F.abs(supply - F.col("supply"))), F.sum("visits")).first()
-        if not change or change <= tolerance * total:
-            return solved.select("node", "n_in", "n_out", (F.col("visits") / total).alias("score"))
-        supplied = updated.select(*nodes.columns, supply.alias("supply"))
-
-
-def _blocked_nodes(links: DataFrame) -> DataFrame:
+        walk = state.select("block", "node", F.lit(0).alias("age"), "walkers", "visits")
+        for _ in range(_PASSES_PER_ROUND):
+            blocks = walk.repartition(n_tasks, "block").groupBy("block")
+            walk = blocks.cogroup(by_block).applyInArrow(_walk_block, _WALK_SCHEMA)
+        state, n_walkers, n_visits = _best_state(walk)
+        n_passes += _PASSES_PER_ROUND
+        if n_walkers <= tolerance * n_visits:
+            logger.info("PageRank converged after %d passes", n_passes)
+            scores = state.select("node", (F.col("visits") / n_visits).alias("score"))
+            return nodes.drop("block").join(scores, "node")
+
+
+def _blocked_nodes(links: DataFrame, region_size: int) -> DataFrame:
     """Nodes with their weights in and out, cut in id order into blocks of a bounded load."""
     leaving = links.select(F.col("src").alias("node"), F.col("weight").alias("n_out"))
     arriving = links.select(F.col("dst").alias("node"), F.col("weight").alias("n_in"))
     nodes = (
         leaving.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("node")
+        .groupBy("node", F.expr(f"node DIV {region_size}").alias("region"))
         .agg(
             F.zeroifnull(F.sum("n_in")).alias("n_in"),
             F.zeroifnull(F.sum("n_out")).alias("n_out"),
             (F.count("n_out") + 1).alias("load"),
         )
     )
-    block = F.floor(F.col("load_so_far") / _block_size(links))
-    loaded = running_total(nodes, ["node"], F.col("load"), "load_so_far")
+    block = F.xxhash64("region", F.floor(F.col("load_so_far") / _block_size(links)))
+    loaded = running_total(nodes, ["node"], F.col("load"), "load_so_far", keys=["region"])
     return loaded.select("node", "n_in", "n_out", block.alias("block"))
 
 
-def _solve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
-    nodes = nodes.sort_by("node")
-    src, dst = (np.searchsorted(nodes["node"], links[end]) for end in ("src", "dst"))
-    share, supply = links["share"].to_numpy(), nodes["supply"].to_numpy()
-    visits, walkers = supply.copy(), supply
-    while walkers.sum() > np.finfo(float).eps * visits.sum():
-        walkers = np.bincount(dst, share * walkers[src], minlength=len(supply))
-        visits += walkers
-    return nodes.append_column("visits", pa.array(visits))
+def _walk_block(rows: pa.Table, links: pa.Table) -> pa.Table:
+    """Follow the newest walkers through a block. Its ``rows`` stay, each one pass older."""
+    age, own_block = rows["age"].to_numpy(), rows["block"][0].as_py()
+    newest = rows.filter(age == 0)
+    nodes = np.unique(np.concatenate([newest["node"], links["src"], links["dst"]]))
+    at, src, dst = (np.searchsorted(nodes, ids) for ids in (newest["node"], *links.columns[:2]))
+    block, share = np.full(len(nodes), own_block), links["share"].to_numpy()
+    block[dst] = links["dst_block"]
+    inside = block == own_block
+
+    reached, moving = np.zeros(len(nodes)), np.bincount(at, newest["walkers"], len(nodes))
+    negligible = np.finfo(float).eps * np.abs(moving).sum()
+    while np.abs(moving).sum() > negligible:
+        reached += moving
+        moving = np.bincount(dst, share * moving[src], len(nodes))
+    added = [block, nodes, np.zeros(len(nodes), age.dtype), reached * ~inside, reached * inside]
+    older = [age + 1 if name == "age" else rows[name] for name in rows.column_names]
+    return pa.concat_tables(pa.table(part, names=rows.column_names) for part in (older, added))
+
+
+def _best_state(walk: DataFrame) -> tuple[DataFrame, float, float]:
+    """The latest or the extrapolated state, whichever has fewer walkers, and its two totals."""
+    ages, age = range(_PASSES_PER_ROUND + 1), F.col("age")
+
+    def total(name: str, among: Column) -> Column:
+        return F.sum(F.when(among, F.col(name)).otherwise(0.0))
+
+    history = walk.groupBy("block", "node").agg(
+        F.array(*(total("walkers", age == own) for own in ages)).alias("walkers"),
+        F.array(*(total("visits", age >= own) for own in ages)).alias("visits"),
+    )
+    history = materialize(history, "walks")
+    products = (f"coalesce(sum(walkers[{i}] * walkers[{j}]), 0)" for i in ages for j in ages)
+    gram = np.reshape(history.selectExpr(*products).first(), (len(ages), len(ages)))
+    # The weights that sum to 1 and leave the fewest walkers, in the sense of least squares.
+    scale = 1 / np.sqrt(gram.diagonal().clip(1e-100))
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(ages)), scale)
+
+    def weighted(by: np.ndarray) -> dict[str, Column]:
+        terms = list(enumerate(by.tolist()))
+        return {name: sum(F.col(name)[i] * w for i, w in terms) for name in ("walkers", "visits")}
+
+    states = weighted(np.eye(len(ages))[0]), weighted(weights / weights.sum())
+    totals = (F.array(F.sum(F.abs(own["walkers"])), F.sum(own["visits"])) for own in states)
+    totals = np.nan_to_num(np.array(history.agg(*totals).first(), float))
+    best = totals[:, 0].argmin()
+    return history.withColumns(states[best]), *totals[best].tolist()
