@@ -33,8 +33,6 @@ _REAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # Most lines hold only these characters. They need no unquoting, and casts are strict enough there.
 _PLAIN_LINE = r"\A[-+.,:0-9]*+\z"
 
-_LOGGED_FILES = 10
-
 
 @dataclass(frozen=True)
 class CsvPoints:
@@ -95,9 +93,13 @@ def refused_files(lines: DataFrame) -> DataFrame:
     accepted = first_header.eqNullSafe(F.min("line_no"))
     files = lines.groupBy("file_id").agg(accepted.alias("accepted"))
     refused = materialize(files.where(~F.col("accepted")).select("file_id"), "refused-files")
-    examples = [row.file_id for row in refused.take(_LOGGED_FILES)]
-    if examples:
-        logger.warning("Refused CSV files that do not begin with the header, such as %s", examples)
+    if n_refused := refused.count():
+        listing = refused.inputFiles()[0].rpartition("/")[0]
+        logger.warning(
+            "Refused %d CSV files that do not begin with the header; all are listed in %s",
+            n_refused,
+            listing,
+        )
     return refused
 
 
