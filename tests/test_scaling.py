@@ -1,5 +1,6 @@
 """Properties of the physical plans, and the helpers that keep large groups out of single tasks."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -10,7 +11,12 @@ from tests.support import assert_rows, setting
 from wayfold.plans import catalog
 from wayfold.scale import skew
 from wayfold.scale.ordering import number_rows, pair_consecutive
-from wayfold.scale.scratch import CHECKPOINT_SETTING, scratch_folder
+from wayfold.scale.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    releasing_scratch,
+    scratch_folder,
+)
 
 # Shuffles per job. Only the first one of each carries as many rows as there are points.
 SHUFFLES = {
@@ -42,7 +48,7 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize(("name", "n_shuffles"), SHUFFLES.items())
-def test_points_are_read_once_and_stay_in_the_jvm(plan_of, name, n_shuffles):
+def test_the_main_plan_reads_the_points_once_and_stays_in_the_jvm(plan_of, name, n_shuffles):
     plan = plan_of(name)
     assert plan.count("- Exchange ") == n_shuffles and plan.count("FileScan") == 1
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
@@ -78,6 +84,32 @@ def test_a_group_of_copies_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     assert sum(task.n for task in tasks) == 400_000 and max(task.n for task in tasks) < 220_000
 
 
+def test_pieces_keep_to_the_row_limit_and_are_never_broadcast(spark, capsys):
+    rows = spark.range(400_000).select(F.lit(1).alias("key"), F.lit(7).alias("value"))
+    pairs = pair_consecutive(rows, ["key"], ["value"], ["value"], F.isnotnull("prev_value"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1g"):
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("pair_no").alias("n"))
+        assert max(task.n for task in tasks.collect()) < 1.25 * skew.DEFAULT_MAX_GROUP_ROWS
+        tasks.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["user_day_summary", "trips", "stay_points"])
+def test_building_a_plan_scans_the_keys_just_once(spark, sample_dir, monkeypatch, name):
+    scans, scan = [], skew._groups_above
+    monkeypatch.setattr(skew, "_groups_above", lambda *a, **k: scans.append(a) or scan(*a, **k))
+    catalog.jobs()[name](spark, sample_dir)
+    assert len(scans) == 1
+
+
+def test_only_the_tables_written_inside_a_block_are_released(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with releasing_scratch(spark):
+        inside = materialize(earlier, "inside").inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(inside)
+    assert not os.path.exists(inside) and earlier.count() == 3
+
+
 def test_all_rows_count_as_oversized_when_such_groups_are_too_many(spark, tiny_tasks, monkeypatch):
     rows = spark.range(130).select(F.floor(F.col("id") / 50).alias("key"))
     assert [part.count() for part in skew.split_oversized(rows, ["key"])] == [30, 100]
@@ -126,6 +158,7 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     configured = session_with("yarn", **{CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert scratch_folder(configured, "x").startswith("hdfs:///shared/wayfold-app/x-")
     local = session_with("local[2]")
-    assert scratch_folder(local, "x").startswith(local.sparkContext.getCheckpointDir())
+    assert os.path.isdir(scratch_folder(local, "x").partition("/wayfold-app/")[0])
+    assert local.sparkContext.getCheckpointDir() is None
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(session_with("yarn"), "x")

@@ -12,6 +12,7 @@ from wayfold.functions.geo import EARTH_RADIUS_KM
 from wayfold.loads.csv_load import CsvLoad
 from wayfold.plans import catalog
 from wayfold.plans.report import trajectory_report
+from wayfold.scale.scratch import releasing_scratch
 from wayfold.session import get_session
 from wayfold.sources.logger_csv import read_lines
 
@@ -36,7 +37,9 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.store and "store" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} keeps no stored tables, so it takes no --store")
     options = {"store": arguments.store} if arguments.store else {}
-    _deliver(arguments.job, job(get_session(), arguments.data_dir, **options), arguments.output)
+    spark = get_session()
+    with releasing_scratch(spark):
+        _deliver(arguments.job, job(spark, arguments.data_dir, **options), arguments.output)
 
 
 def _report(arguments: argparse.Namespace) -> None:

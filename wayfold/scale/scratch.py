@@ -4,22 +4,28 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("to_release")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="wayfold-")
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wayfold-"))
-    return context.getCheckpointDir()
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,9 +43,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    _TO_RELEASE.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block, once the block ends.
+
+    Results may still read those tables, so they have to be written or collected inside it.
+    """
+    written: list[str] = []
+    token = _TO_RELEASE.set(written)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Lost partitions are recomputed as usual."""
