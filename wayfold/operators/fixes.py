@@ -6,6 +6,8 @@ however much one user records. Analyses that run across midnight stay partitione
 *borrow* the few fixes they need from the neighbouring days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,26 +52,30 @@ def clean_fixes(points: DataFrame) -> DataFrame:
     )
 
 
-def _readings(points: DataFrame) -> DataFrame:
+def readings(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Located points. Those of oversized days are reduced to one per second before any shuffle."""
-    ordinary, oversized = split_oversized(points.select(*FIX_COLUMNS), USER_DAY)
+    ordinary, oversized = split_oversized(points.select(*FIX_COLUMNS, *carry), USER_DAY)
     if oversized is None:
         return ordinary.where(is_located())
-    lowest = F.min(F.struct(*HERE)).alias("fix")
-    reduced = oversized.where(is_located()).groupBy(_MOMENT).agg(lowest)
-    return ordinary.where(is_located()).unionByName(reduced.select(*_MOMENT, "fix.*"))
+    nulls_last = (part for name in carry for part in (F.isnull(name), name))
+    lowest = F.min(F.struct(*HERE, *nulls_last)).alias("fix")
+    reduced = oversized.where(is_located()).groupBy(_MOMENT).agg(lowest).select(*_MOMENT, "fix.*")
+    return ordinary.where(is_located()).unionByName(reduced.select(ordinary.columns))
 
 
-def day_tracks(points: DataFrame, lookback_s: int = 0, lookahead_s: int = 0) -> DataFrame:
+def day_tracks(
+    points: DataFrame, lookback_s: int = 0, lookahead_s: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
     """The fixes, partitioned by user-day and in time order; ``utc_s`` and ``local_s`` are seconds.
 
     Windows, groups and joins on the user-day need no further shuffle. Each day also receives the
-    fixes up to ``lookback_s`` before it and ``lookahead_s`` after it, marked as ``borrowed``.
+    fixes up to ``lookback_s`` before it and ``lookahead_s`` after it, marked as ``borrowed``. The
+    ``carry`` columns are kept, and decide between readings of one position: lowest first, null last.
     """
     local_s = F.col("local_s")
     served_days = F.sequence(day_number(local_s - lookahead_s), day_number(local_s + lookback_s))
-    readings = (
-        _readings(points)
+    served = (
+        readings(points, carry)
         .withColumn("day", F.explode(served_days))
         .select(
             "user_id",
@@ -77,12 +83,13 @@ def day_tracks(points: DataFrame, lookback_s: int = 0, lookahead_s: int = 0) ->
             "utc_s",
             "local_s",
             *HERE,
+            *carry,
             (F.col("day") != day_number(local_s)).alias("borrowed"),
         )
     )
-    previous_s = F.lag("utc_s").over(Window.partitionBy(USER_DAY).orderBy("utc_s", *HERE))
+    in_order = Window.partitionBy(USER_DAY).orderBy("utc_s", *HERE, *map(F.asc_nulls_last, carry))
     return (
-        readings.withColumn("surplus", previous_s.eqNullSafe(F.col("utc_s")))
+        served.withColumn("surplus", F.lag("utc_s").over(in_order).eqNullSafe(F.col("utc_s")))
         .where(~F.col("surplus"))
         .drop("surplus")
     )
@@ -115,6 +122,8 @@ def speed_kmh(distance_km: Column, seconds: Column) -> Column:
     return F.try_divide(distance_km * HOUR_S, seconds)
 
 
-def fix_steps(points: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+def fix_steps(
+    points: DataFrame, max_gap_s: int = MAX_GAP_S, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every fix once, with the step that leads to it, across midnight too."""
-    return own_fixes(with_steps(day_tracks(points, lookback_s=max_gap_s), max_gap_s))
+    return own_fixes(with_steps(day_tracks(points, lookback_s=max_gap_s, carry=carry), max_gap_s))

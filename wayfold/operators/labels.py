@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import DAY_S, LOCAL_OFFSET_S, day_number, epoch_seconds
 from wayfold.operators.fixes import MAX_GAP_S, fix_steps
 from wayfold.operators.points import USER_DAY
+from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import crowded_keys, tiled_join
 
 PIECE = [*USER_DAY, "from_s", "to_s"]
@@ -43,7 +44,14 @@ def label_pieces(
     days = spans.where(~left_open).withColumn("day", F.explode(F.sequence(first_day, last_day)))
     if not spans.where(left_open).isEmpty():
         recorded = points.select("user_id", F.unix_date("local_date").alias("day")).distinct()
-        matched = spans.where(left_open).join(recorded, "user_id")
+        recorded = materialize(recorded.withColumn("period", _period(F.col("day"))), "days")
+        earliest, latest = recorded.agg(F.min("period"), F.max("period")).first()
+        periods = F.sequence(
+            F.greatest(_period(first_day), F.lit(earliest)),
+            F.least(_period(last_day), F.greatest(_period(first_day), F.lit(latest))),
+        )
+        matched = spans.where(left_open).withColumn("period", F.explode(periods))
+        matched = matched.join(recorded, ["user_id", "period"]).drop("period")
         days = days.unionByName(matched.where(F.col("day").between(first_day, last_day)))
 
     midnight = F.col("day").cast("bigint") * DAY_S - offset_s
@@ -56,6 +64,11 @@ def label_pieces(
     ).drop("day")
 
 
+def _period(day: Column) -> Column:
+    """About a month of day numbers, which spreads one user's open labels over many tasks."""
+    return F.floor(day / 30)
+
+
 def covers_step() -> Column:
     """Whether a label's piece holds both ends of a step."""
     begins = F.col("utc_s") - F.col("elapsed_s")

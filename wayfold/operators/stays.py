@@ -12,7 +12,7 @@ from wayfold.functions import grid
 from wayfold.functions.clock import DAY_S, from_epoch_seconds, seconds_between
 from wayfold.functions.geo import EARTH_RADIUS_M, HERE
 from wayfold.operators.density import density_clusters
-from wayfold.operators.fixes import day_tracks
+from wayfold.operators.fixes import readings
 from wayfold.operators.points import USER_DAY
 
 _STAY_SCHEMA = (
@@ -27,14 +27,15 @@ def stay_points(points: DataFrame, radius_m: float = 200.0, min_stay_s: int = 12
     Each user-day is scanned in time order. The current fix and those after it, up to the first
     that is more than ``radius_m`` away, are a stay if they span ``min_stay_s``; the scan then
     continues behind them. Otherwise it advances by one fix. Every decision depends on the one
-    before, so the scan itself runs in NumPy, on days of at most 86,400 fixes.
+    before, so the scan itself runs in NumPy, on whole days, whose size is bounded.
     """
     scan = partial(_scan_days, radius_m=radius_m, min_stay_s=min_stay_s)
+    timed = F.when(F.isnotnull("utc_s"), F.struct("utc_s", *HERE))
     return (
-        day_tracks(points)
+        readings(points)
         .groupBy(USER_DAY)
-        .agg(F.sort_array(F.collect_list(F.struct("utc_s", *HERE))).alias("fixes"))
-        .select("user_id", "fixes")
+        .agg(F.collect_list(timed).alias("readings"))
+        .select("user_id", "readings")
         .mapInArrow(scan, _STAY_SCHEMA)
         .select(
             "user_id",
@@ -46,18 +47,27 @@ def stay_points(points: DataFrame, radius_m: float = 200.0, min_stay_s: int = 12
     )
 
 
+def _fixes_in_order(days: pa.ListArray) -> list[np.ndarray]:
+    """Day number, second, latitude and longitude of the lowest reading of each day and second."""
+    day = np.repeat(np.arange(len(days)), days.value_lengths())
+    columns = [day, *(field.to_numpy() for field in days.flatten().flatten())]
+    order = np.lexsort(columns[::-1])
+    moments = np.column_stack(columns[:2])[order]
+    first = order[np.diff(moments, axis=0, prepend=-1).any(axis=1)]
+    return [column[first] for column in columns]
+
+
 def _scan_days(
     batches: Iterator[pa.RecordBatch], radius_m: float, min_stay_s: int
 ) -> Iterator[pa.RecordBatch]:
     chord = 2 * np.sin(radius_m / EARTH_RADIUS_M / 2)
     for batch in batches:
-        sizes = batch["fixes"].value_lengths().to_numpy()
-        seconds, latitude, longitude = (f.to_numpy() for f in batch["fixes"].flatten().flatten())
+        day, seconds, latitude, longitude = _fixes_in_order(batch["readings"])
+        sizes = np.bincount(day)
         north, east = np.radians(latitude), np.radians(longitude)
         vectors = np.column_stack(
             [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
         )
-        day = np.repeat(np.arange(len(sizes)), sizes)
         day_end = np.cumsum(sizes)[day]
         # Laid end to end, the days of the batch form one rising clock that a single search covers.
         clock = day * DAY_S + seconds - seconds[day_end - sizes[day]]

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import LOCAL_OFFSET_S
+from wayfold.functions.clock import LOCAL_OFFSET_S, from_epoch_seconds
 from wayfold.functions.geo import EARTH_RADIUS_KM
 from wayfold.operators import activity, extremes, movement
-from wayfold.operators.points import local_points
+from wayfold.operators.points import blank_non_finite, normalize_points, shift_timezone
 from wayfold.operators.summaries import user_day_summary
 from wayfold.scale.ordering import number_rows
 from wayfold.scale.scratch import materialize
@@ -82,7 +82,9 @@ def trajectory_report(
     the seven answers.
     """
     files = read_points_csv(spark, csv_folder)
-    points = materialize(local_points(files.points.drop("file_id"), offset_s), "report-points")
+    parsed = normalize_points(blank_non_finite(files.points)).drop("file_id", "ts")
+    parsed = materialize(parsed, "report-points").withColumn("ts", from_epoch_seconds("utc_s"))
+    points = shift_timezone(parsed, offset_s)
     days = materialize(user_day_summary(points, radius_km), "report-days")
     answers = {
         "top_active_users": activity.top_active_users(days),

@@ -71,7 +71,11 @@ def running_total(
     rows: DataFrame, order: Sequence[str], value: Column, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add the running sum of ``value`` within ``keys``, or over all rows, in a tie-free order."""
-    return _total_over_pieces(*_cut_into_pieces(rows, keys, order), order, value, name)
+    rows = materialize(rows, "unordered")
+    if rows.count() > max_group_rows(rows.sparkSession):
+        return _total_over_pieces(*_cut_into_pieces(rows, keys, order), order, value, name)
+    whole = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    return rows.withColumn(name, F.sum(value).over(so_far(whole)))
 
 
 def number_rows(

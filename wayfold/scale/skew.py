@@ -76,8 +76,8 @@ def crowded_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame | N
     """
     stripe_rows = max(2, max_group_rows(rows.sparkSession) // 100)
     crowded = _groups_above(rows, keys, stripe_rows, error=0.25).dropna()
-    crowded = crowded.withColumn("_stripes", F.ceil("load")).drop("load")
-    return None if crowded.isEmpty() else broadcast_if_small(materialize(crowded, "crowded-keys"))
+    crowded = materialize(crowded.withColumn("_stripes", F.ceil("load")).drop("load"), "crowded")
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
 def tiled_join(
