@@ -9,7 +9,7 @@ import random
 from datetime import datetime
 from pathlib import Path
 
-from tests.support import DEGREE_M, after, point, write_tables
+from tests.support import DEGREE_M, MIDNIGHT, after, point, write_tables
 from wayfold.sources.logger_csv import HEADER
 
 SITES = [(30.0, 110.0), (0.0, 0.0), (-16.3, 179.9995), (89.9993, 20.0)]
@@ -176,8 +176,20 @@ def _csv_lines(rng: random.Random, rows: list[dict]) -> list[dict]:
     return lines
 
 
+def _imports(archive: list[dict]) -> list[dict]:
+    """Some users' rows again, under their own and other ids, and two recordings that open falsely."""
+    again = [row for row in archive if row["user_id"] in (1, 2, 10)]
+    copies = [row | {"user_id": row["user_id"] + shift} for row in again for shift in (0, -50, 50)]
+    false_starts = [
+        point(user_id, after(MIDNIGHT, second), 0.0 if second < found_at else 30.0, second / 1e5)
+        for user_id, found_at in ((70, -20), (71, 10))
+        for second in range(-40, 200, 10)
+    ]
+    return copies[:-1] + false_starts
+
+
 def write(folder: Path, seed: int = 0) -> str:
-    """Write all five tables into a folder."""
+    """Write all tables into a folder."""
     rng = random.Random(seed)
     tracks = _tracks(rng)
     archive = _damaged(rng, tracks)
@@ -190,4 +202,5 @@ def write(folder: Path, seed: int = 0) -> str:
         gps_csv_lines=_csv_lines(rng, archive),
         mode_labels=_labels(rng),
         places=_places(rng, tracks),
+        gps_imports=_imports(archive),
     )

@@ -16,6 +16,7 @@ TOPICS = (
     "movement",
     "summaries",
     "quality",
+    "curation",
     "trips",
     "places",
     "spatial",

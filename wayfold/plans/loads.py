@@ -6,10 +6,11 @@ input; without one, each run starts afresh in the shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.loads import export
+from wayfold.loads import export, geojson
 from wayfold.loads.csv_load import CsvLoad
 from wayfold.loads.point_store import DailySummaryStore, PointStore
 from wayfold.plans.common_sql import IN_RANGE, POINTS, UTC_TS, segments_of
+from wayfold.plans.inputs import archive_points
 from wayfold.scale.scratch import scratch_folder
 from wayfold.sources.tables import read_table
 
@@ -75,6 +76,12 @@ FROM points GROUP BY ALL
 """
 
 
+def export_trips_geojson(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish every trip as one line of GeoJSON, and describe each written feature."""
+    root = store or scratch_folder(spark, "trip-features")
+    return geojson.export_trips_geojson(archive_points(spark, data_dir), root)
+
+
 def upsert_uploaded_points(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.operators import places, stays
+from wayfold.operators import commutes, places, stays, trips
 from wayfold.plans.common_sql import FIXES, IN_RANGE, km
 from wayfold.plans.inputs import archive_points
 from wayfold.sources.tables import read_table
@@ -18,6 +18,12 @@ def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.frequent_locations(stay_points(spark, data_dir))
 
 
+def home_work_commutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells in which each user lives and works, and the commute between the two."""
+    points = archive_points(spark, data_dir)
+    return commutes.home_work_commutes(trips.trips(points), stays.stay_points(points))
+
+
 def stay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular spots, found by clustering everyone's stays by density."""
     return stays.stay_clusters(stay_points(spark, data_dir))

@@ -19,6 +19,7 @@ POINT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in POINT_FIEL
 
 SCHEMAS = {
     "gps_points": POINT_SCHEMA,
+    "gps_imports": POINT_SCHEMA,
     "gps_uploads": f"upload_id bigint, received_at timestamp_ntz, {POINT_SCHEMA}",
     "gps_csv_lines": "file_id bigint, line_no bigint, raw_line string",
     "mode_labels": (
