@@ -1,6 +1,10 @@
+from collections.abc import Iterator
+
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import setting
+
 
 @pytest.fixture(scope="session")
 def small_dir(test_data) -> str:
@@ -11,3 +15,10 @@ def small_dir(test_data) -> str:
 def small_texts(small_dir) -> list[str]:
     """The texts of the smallest sample corpus, in the order of their ids."""
     return pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+
+
+@pytest.fixture(scope="package", autouse=True)
+def few_partitions(spark) -> Iterator[None]:
+    """The operators run many short steps, whose cost on a few rows is that of starting tasks."""
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        yield

@@ -49,7 +49,7 @@ def test_matching_statistics_are_the_longest_passages_held_twice(passages, text)
     def held(part):
         return sum(n * own.startswith(part, at) for own, n in passages for at in range(len(own)))
 
-    automaton = SuffixAutomaton([own for own, _ in passages], [n for _, n in passages])
+    automaton = SuffixAutomaton.of([own for own, _ in passages], [n for _, n in passages])
     assert list(automaton.matching_statistics(text)) == [
         max((end - begin for begin in range(end) if held(text[begin:end]) > 1), default=0)
         for end in range(1, len(text) + 1)

@@ -12,20 +12,40 @@ so the automata stay where they are built and each is sent only the pieces that
 
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfold.llm import repeats, textarrays
+from wayfold.llm import textarrays
 from wayfold.llm.corpus import one_row_per_id
-from wayfold.llm.repeats import Span
-
+from wayfold.llm.repeats import (
+    DEFAULT_SHARD_BYTES,
+    Candidates,
+    Span,
+    find_candidates,
+    maximal_spans,
+    with_spans,
+    without,
+)
+
+
+class SuffixAutomaton(NamedTuple):
+    """The smallest automaton that accepts every stretch of words of some passages.
+
+    Each state has its ``moves`` by word, a ``link`` to the state of its next shorter endings, and
+    the length of its ``longest`` stretch. ``twice`` holds the states whose stretches recur.
+    """
 
-class SuffixAutomaton:
-    """The smallest automaton that accepts every stretch of words of some passages."""
+    moves: list[dict]
+    link: list[int]
+    longest: list[int]
+    twice: set[int]
 
-    def __init__(self, passages: Iterable[Sequence[bytes]], copies: Iterable[int]) -> None:
+    @classmethod
+    def of(cls, passages: Iterable[Sequence[bytes]], copies: Iterable[int]) -> "SuffixAutomaton":
+        """Build the automaton word by word. Each passage stands for that many ``copies``."""
         moves: list[dict] = [{}]
         link, longest, copied, last = [-1], [0], [], 0
         for words, n_copies in zip(passages, copies):
@@ -52,13 +72,12 @@ class SuffixAutomaton:
                     while state >= 0 and moves[state][word] == target:
                         moves[state][word] = clone
                         state = link[state]
-        self._moves, self._link, self._longest = moves, link, longest
-        # A state's passages end in several places exactly if another state links to it.
-        self._twice = {*link, *copied}
+        # A state's stretches end in several places exactly if another state links to it.
+        return cls(moves, link, longest, twice={*link, *copied})
 
     def matching_statistics(self, words: Iterable[bytes]) -> Iterator[int]:
         """For each word, the length of the longest passage up to it that is held twice or more."""
-        moves, link, longest, twice = self._moves, self._link, self._longest, self._twice
+        moves, link, longest, twice = self
         state = matched = 0
         for word in words:
             while state and word not in moves[state]:
@@ -71,7 +90,7 @@ class SuffixAutomaton:
     def repeated_spans(self, words: Iterable[bytes], min_words: int) -> list[Span]:
         """The maximal spans of ``words`` that repeated passages of at least ``min_words`` cover."""
         statistics = enumerate(self.matching_statistics(words), start=1)
-        return repeats.maximal_spans(
+        return maximal_spans(
             (end - length, end) for end, length in statistics if length >= min_words
         )
 
@@ -79,7 +98,7 @@ class SuffixAutomaton:
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
-    shard_bytes: int = repeats.DEFAULT_SHARD_BYTES,
+    shard_bytes: int = DEFAULT_SHARD_BYTES,
     max_broadcast_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Remove every word inside ``min_words`` consecutive words that also start anywhere else.
@@ -95,12 +114,12 @@ def remove_repeated_passages(
     with nothing. Input columns named like the results are replaced. No rows give no rows.
     """
     docs = one_row_per_id(docs)
-    reference = repeats.find_candidates(docs, "word", min_words, shard_bytes)
+    reference = find_candidates(docs, "word", min_words, shard_bytes)
     if reference.distinct_bytes <= max_broadcast_bytes:
         matched = _stream_documents(docs, reference, min_words)
     else:
         spans = reference.repeated_spans(lambda shard: _stream_pieces(shard, min_words))
-        matched = repeats.with_spans(docs, spans)
+        matched = with_spans(docs, spans)
     fields = "text string, n_words bigint, n_removed bigint, spans array<array<bigint>>"
     return textarrays.with_fields(matched, _cut_words, fields, "text", "spans")
 
@@ -109,10 +128,10 @@ def _passages(shard: pa.Table) -> list[list[bytes]]:
     return [text.split() for text in shard["text"].to_pylist()]
 
 
-def _stream_documents(docs: DataFrame, reference: repeats.Candidates, min_words: int) -> DataFrame:
+def _stream_documents(docs: DataFrame, reference: Candidates, min_words: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton(_passages(shard), shard["copies"].to_pylist())
-        return pa.table({"tables": [pickle.dumps(vars(automaton))]})
+        automaton = SuffixAutomaton.of(_passages(shard), shard["copies"].to_pylist())
+        return pa.table({"tables": [pickle.dumps(tuple(automaton))]})
 
     built = reference.shards().groupBy("shard").applyInArrow(build, "tables binary")
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -120,10 +139,9 @@ def _stream_documents(docs: DataFrame, reference: repeats.Candidates, min_words:
     )
 
     def match(texts: pa.Array, ids: pa.Array) -> list[list[list[Span]]]:
-        automaton, found = SuffixAutomaton([], []), [[] for _ in texts]
+        found: list[list[Span]] = [[] for _ in texts]
         words = [text.split() for text in textarrays.as_bytes(texts)]
-        for tables in shared.value:
-            vars(automaton).update(tables)
+        for automaton in map(SuffixAutomaton._make, shared.value):
             for row in np.flatnonzero(ids.is_valid()):
                 found[row] += automaton.repeated_spans(words[row], min_words)
         return [list(map(sorted, found))]
@@ -133,7 +151,7 @@ def _stream_documents(docs: DataFrame, reference: repeats.Candidates, min_words:
 
 def _stream_pieces(shard: pa.Table, min_words: int) -> np.ndarray:
     passages = _passages(shard)
-    automaton = SuffixAutomaton(passages, shard["copies"].to_pylist())
+    automaton = SuffixAutomaton.of(passages, shard["copies"].to_pylist())
     return np.array(
         [
             (piece, *span)
@@ -147,10 +165,10 @@ def _cut_words(texts: pa.Array, found: pa.Array) -> tuple:
     data, bounds = textarrays.text_bytes(texts)
     begins, _, word_bounds = textarrays.word_spans(data, bounds)
     kept = texts.cast(pa.large_binary()).to_pylist()
-    spans = list(map(repeats.maximal_spans, found.to_pylist()))
+    spans = list(map(maximal_spans, found.to_pylist()))
     for row, removed in enumerate(spans):
         if removed:
             starts = np.append(begins[word_bounds[row] : word_bounds[row + 1]], bounds[row + 1])
-            kept[row] = repeats.without(kept[row], starts[np.array(removed)] - bounds[row])
+            kept[row] = without(kept[row], starts[np.array(removed)] - bounds[row])
     n_removed = [sum(end - begin for begin, end in removed) for removed in spans]
     return kept, np.diff(word_bounds), n_removed, spans

@@ -13,12 +13,19 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from wayfold.llm import repeats, textarrays
+from wayfold.llm import textarrays
 from wayfold.llm.corpus import one_row_per_id
+from wayfold.llm.repeats import (
+    DEFAULT_SHARD_BYTES,
+    find_candidates,
+    maximal_spans,
+    with_spans,
+    without,
+)
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = repeats.DEFAULT_SHARD_BYTES
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = DEFAULT_SHARD_BYTES
 ) -> DataFrame:
     """Remove every byte inside ``min_bytes`` consecutive UTF-8 bytes that also start elsewhere.
 
@@ -32,12 +39,10 @@ def remove_repeated_bytes(
     Input columns named like the results are replaced. No rows give no rows.
     """
     docs = one_row_per_id(docs)
-    candidates = repeats.find_candidates(docs, "byte", min_bytes, shard_bytes)
+    candidates = find_candidates(docs, "byte", min_bytes, shard_bytes)
     spans = candidates.repeated_spans(lambda shard: _search_shard(shard, min_bytes))
     fields = "n_bytes bigint, n_removed bigint, spans array<array<bigint>>, kept_bytes binary"
-    return textarrays.with_fields(
-        repeats.with_spans(docs, spans), _cut_bytes, fields, "text", "spans"
-    )
+    return textarrays.with_fields(with_spans(docs, spans), _cut_bytes, fields, "text", "spans")
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -112,7 +117,7 @@ def _search_shard(shard: pa.Table, width: int) -> np.ndarray:
 
 
 def _cut_bytes(texts: pa.Array, found: pa.Array) -> tuple:
-    whole, spans = textarrays.as_bytes(texts), list(map(repeats.maximal_spans, found.to_pylist()))
-    kept = list(map(repeats.without, whole, spans))
+    whole, spans = textarrays.as_bytes(texts), list(map(maximal_spans, found.to_pylist()))
+    kept = list(map(without, whole, spans))
     n_bytes = np.array([len(text) for text in whole])
     return n_bytes, n_bytes - [len(text) for text in kept], spans, kept
