@@ -187,10 +187,11 @@ def find_candidates(
     cutter = _Cutter(unit, window, slack=window // 2)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     sharing = F.count("*").over(Window.partitionBy("anchor", "salt"))
+    schema = "doc_id bigint, start bigint, anchor bigint, salt bigint, known boolean"
     wanted = (
-        texts.mapInArrow(
-            cutter.anchors, "doc_id bigint, start bigint, anchor bigint, salt bigint, known boolean"
-        )
+        # Salts depend on the order of the texts, and a task that is run again must repeat them.
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(cutter.anchors, schema)
         .withColumn("repeats", F.col("known") | (sharing > 1))
         .where("repeats")
         .groupBy("doc_id")
