@@ -1,4 +1,4 @@
-"""Finding benchmark text in a corpus through a positional inverted index. All of it is Spark SQL."""
+"""Finding benchmark text in a corpus through a positional inverted index, all in Spark SQL."""
 
 from dataclasses import dataclass
 

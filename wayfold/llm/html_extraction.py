@@ -98,7 +98,8 @@ def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> list[list[str]]:
     stored = wrappers.to_pylist()
     loaded = {own: Term.loads(own) for own in set(stored) if own}
-    return [[main_text(html or "", loaded.get(own)) for html, own in zip(htmls.to_pylist(), stored)]]
+    pages = zip(htmls.to_pylist(), stored)
+    return [[main_text(html or "", loaded.get(own)) for html, own in pages]]
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:

@@ -1,4 +1,4 @@
-"""Quality filtering with a learned decision list. Statistics and rules are Spark SQL expressions."""
+"""Quality filtering with a learned decision list. Statistics and rules are Spark SQL."""
 
 from collections.abc import Callable, Sequence
 
@@ -75,7 +75,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words, so that equal ones are neighbours, and count what they cover."""
+    """Sort the runs of three words to make equal ones neighbours, and count what those cover."""
 
     def run_at(_: Column, start: Column) -> Column:
         run = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))

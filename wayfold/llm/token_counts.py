@@ -48,7 +48,8 @@ class PrefixCounter:
         paths = sorted({piece[:end] for piece in ids for end in range(len(piece) + 1)})
         nodes = {path: node for node, path in enumerate(paths)}
         self._child = np.zeros(256 * len(paths), np.int32)
-        self._child[[256 * nodes[path[:-1]] + path[-1] for path in paths[1:]]] = range(1, len(paths))
+        edges = [256 * nodes[path[:-1]] + path[-1] for path in paths[1:]]
+        self._child[edges] = range(1, len(paths))
         self._token_at = np.array([ids.get(path, _BYTE) for path in paths])
         self._judged = np.full(_PAIR_SLOTS, -1)
 
