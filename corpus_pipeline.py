@@ -28,7 +28,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def _restored(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("others").withField("text", F.col("text"))
+    return docs.select(row.alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
