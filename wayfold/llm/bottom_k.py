@@ -17,6 +17,17 @@ MISS_PROBABILITY = 1e-7
 _NO_VALUE = np.iinfo(np.int64).max
 
 
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's sorted, distinct shingle hashes. A text of too few words is one shingle."""
+    words, bounds = textarrays.lowered_word_codes(texts, textarrays.NOT_SPACE)
+    widths = np.minimum(np.diff(bounds), shingle_words)
+    counts = np.where(widths > 0, np.diff(bounds) - widths + 1, 0)
+    begins = textarrays.ranges(bounds[:-1], counts)
+    hashes = textarrays.span_hashes(words, begins, begins + np.repeat(widths, counts))
+    each = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
+    return [np.append(values[:1], values[1:][values[1:] != values[:-1]]) for values in each]
+
+
 @dataclass(frozen=True)
 class BottomK:
     """Sketches that retain the ``size`` least values of one hash function over a set."""
@@ -31,19 +42,9 @@ class BottomK:
         if self.least_shared_entries() < 1:
             raise ValueError(f"Sketches of {self.size} values would miss similar pairs")
 
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's sorted, distinct shingle hashes. A text of too few words is one shingle."""
-        words, bounds = textarrays.lowered_word_codes(texts, textarrays.NOT_SPACE)
-        widths = np.minimum(np.diff(bounds), self.shingle_words)
-        counts = np.where(widths > 0, np.diff(bounds) - widths + 1, 0)
-        begins = textarrays.ranges(bounds[:-1], counts)
-        hashes = textarrays.span_hashes(words, begins, begins + np.repeat(widths, counts))
-        each = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
-        return [np.append(values[:1], values[1:][values[1:] != values[:-1]]) for values in each]
-
     def describe(self, texts: pa.Array) -> tuple[list[int], list[bytes], list[np.ndarray]]:
         """The size, a digest and the sketch of each text's set."""
-        sets = self.shingle_sets(texts)
+        sets = shingle_sets(texts, self.shingle_words)
         digests = [xxhash.xxh3_128_digest(values.tobytes()) for values in sets]
         return list(map(len, sets)), digests, [values[: self.size] for values in sets]
 
@@ -72,7 +73,7 @@ class BottomK:
         # The largest component comes first, as nothing within it needs comparing.
         order = np.argsort(label != members.argmax(), kind="stable")
         label, doc_id = label[order], tile["doc_id"].to_numpy()[order]
-        sets = self.shingle_sets(tile["text"].take(order))
+        sets = shingle_sets(tile["text"].take(order), self.shingle_words)
         sketches, exact = _SketchIndex(sets, self.size), _ExactSets(sets, self.threshold)
 
         links = []

@@ -20,14 +20,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.llm import textarrays
+from wayfold.llm.bottom_k import shingle_sets
 from wayfold.llm.corpus import labelled_sample
 from wayfold.scale.scratch import materialize
 
 _FOLDS = 4
+_SKETCH_SIZE = 15
 # Savings are tallied in bytes up to this one, which several toxic words in a window reach.
 _TOP_SAVING = 63
-# Without this after a window, zstandard would skip its last word and store it raw for a small gain.
-_PADDING = bytes(32)
+# What one word saves: its code, less the cost of a match. Repeats within a window save nothing.
+_WORD_SAVING = 5
+# A run that no dictionary holds ends every window. Without it, zstandard would skip the last word,
+# store a window raw for a small gain, and switch to another coding where all words match.
+_WINDOW_END = b"\xff" * 32
+# Zstandard does not index the very ends of a dictionary either.
+_MARGIN = bytes(32)
 # How many times likelier a word must be in one class to be typical of it.
 _TYPICAL_RATIO = 4
 # A count of windows is put down to chance up to this many standard deviations above its mean.
@@ -43,12 +50,12 @@ class Dictionaries:
     window_words: int
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """Per text, how many of its windows the toxic dictionary makes 0, 1, ... bytes shorter."""
+        """Per text, in how many windows the toxic dictionary saves at least 0, 1, ... bytes."""
         codes, bounds = textarrays.lowered_word_codes(texts, textarrays.ALPHANUMERIC)
         coded, step = codes.tobytes(), codes.itemsize * self.window_words
         limits = (bounds * codes.itemsize).tolist()
         windows = [
-            coded[begin : min(begin + step, end)] + _PADDING
+            coded[begin : min(begin + step, end)] + _WINDOW_END
             for first, end in zip(limits, limits[1:])
             for begin in range(first, end, step)
         ]
@@ -56,7 +63,7 @@ class Dictionaries:
         row = np.repeat(np.arange(len(texts)), -(-np.diff(bounds) // self.window_words))
         tally = np.zeros((len(texts), _TOP_SAVING + 1), np.int64)
         np.add.at(tally, (row, saved.clip(0, _TOP_SAVING)), 1)
-        return tally
+        return tally[:, ::-1].cumsum(axis=1)[:, ::-1]
 
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
@@ -69,7 +76,7 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
         min_match=6,
     )
     dictionary = zstandard.ZstdCompressionDict(
-        _PADDING + content + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        _MARGIN + content + _MARGIN, dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
@@ -78,14 +85,14 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the share of ordinary windows with each saving, and logistic weights."""
+    """Dictionaries, the ordinary windows that reached each saving, and logistic weights."""
 
     dictionaries: Dictionaries
-    chance_shares: tuple[float, ...]
+    chance: tuple[float, ...]
     weights: tuple[float, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        evidence = _evidence(self.dictionaries.savings(texts), np.array(self.chance_shares))
+        evidence = _evidence(self.dictionaries.savings(texts), np.array(self.chance))
         return _logistic((evidence * self.weights).sum(axis=1))
 
 
@@ -106,7 +113,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 30_000,
-    window_words: int = 32,
+    window_words: int = 16,
     dictionary_words: int = 1000,
 ) -> ToxicityModel:
     """Train on at most ``max_training_rows`` documents with a ``label`` (1 is toxic) in ``labels``.
@@ -115,39 +122,56 @@ def fit_toxicity(
     copies share the weight of one document. Null labels are ignored. Without a toxic example,
     every text scores close to 0.
     """
-    sample = textarrays.with_fields(
-        labelled_sample(docs, labels, max_training_rows), _families, "family bigint", "text"
-    )
-    sample = materialize(sample.withColumn("fold", F.pmod("family", F.lit(_FOLDS))), "labelled")
-    weights = sample.groupBy("family", "label").agg((1 / F.count("*")).alias("weight"))
-    sample = sample.join(F.broadcast(weights), ["family", "label"])
+    sample = _with_folds_and_weights(labelled_sample(docs, labels, max_training_rows))
     *without_fold, complete = _train_dictionaries(sample, window_words, dictionary_words)
 
-    def unseen_savings(texts: pa.Array, folds: pa.Array) -> list[list[np.ndarray]]:
-        tally = np.zeros((len(texts), _TOP_SAVING + 1), np.int64)
+    def measure(texts: pa.Array, folds: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        unseen = np.zeros((len(texts), _TOP_SAVING + 1), np.int64)
         for fold, dictionaries in enumerate(without_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
-            tally[rows] = dictionaries.savings(texts.take(rows))
-        return [list(tally)]
+            unseen[rows] = dictionaries.savings(texts.take(rows))
+        return list(unseen), list(complete.savings(texts))
 
-    measured = textarrays.with_fields(sample, unseen_savings, "tally array<bigint>", "text", "fold")
-    measured = measured.select("label", "weight", "tally").toArrow()
-    tally = measured["tally"].combine_chunks().flatten().to_numpy().reshape(-1, _TOP_SAVING + 1)
-    toxic, weight = measured["label"].to_numpy(), measured["weight"].to_numpy()
+    fields = "unseen array<int>, seen array<int>"
+    measured = textarrays.with_fields(sample, measure, fields, "text", "fold")
+    alike = measured.groupBy("label", "unseen", "seen").agg(F.sum("weight").alias("weight"))
+    return _calibrate(complete, alike.toArrow())
 
-    ordinary = weight[~toxic] @ tally[~toxic]
-    chance = (ordinary / max(1.0, ordinary.sum())).round(12)
-    fitted = _fit_logistic(_evidence(tally, chance), toxic, weight)
-    return ToxicityModel(complete, tuple(chance.tolist()), fitted)
 
+def _with_folds_and_weights(sample: DataFrame) -> DataFrame:
+    """Let near copies, whose least shingle hashes mostly agree, share a fold and a weight."""
+
+    def sketches(texts: pa.Array) -> list[list[np.ndarray]]:
+        return [[np.resize(hashes, _SKETCH_SIZE) for hashes in shingle_sets(texts, 5)]]
+
+    sample = textarrays.with_fields(sample, sketches, "sketch array<bigint>", "text")
+    fold = F.pmod(F.col("sketch")[0], F.lit(_FOLDS))
+    sample = materialize(sample.withColumns({"fold": fold, "kind": F.xxhash64("sketch")}), "sample")
+    weights = (
+        sample.select("kind", F.explode("sketch").alias("hash"))
+        .withColumn("n_holders", F.count("*").over(Window.partitionBy("hash")))
+        .groupBy("kind")
+        .agg((1 / F.median("n_holders")).alias("weight"))
+    )
+    return sample.join(F.broadcast(weights), "kind")
 
-def _families(texts: pa.Array) -> list[list[int]]:
-    """The least hash of five consecutive words, which near copies mostly share."""
-    codes, bounds = textarrays.lowered_word_codes(texts, textarrays.ALPHANUMERIC)
-    hashes = textarrays.window_hashes(codes, 5).view(np.int64)
-    whole = textarrays.span_hashes(codes, bounds[:-1], bounds[1:]).view(np.int64)
-    spans = zip(bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 4), whole)
-    return [[hashes[begin:end].min(initial=own) for begin, end, own in spans]]
+
+def _calibrate(dictionaries: Dictionaries, measured: pa.Table) -> ToxicityModel:
+    """Fit a model to the savings under dictionaries that have not, and have, ``seen`` a text.
+
+    One more ordinary text is assumed, a window with one stray word. Otherwise a few labels without
+    such a text would make any single word decisive.
+    """
+    toxic, weight = np.append(measured["label"], False), np.append(measured["weight"], 1.0)
+    stray = np.arange(_TOP_SAVING + 1) <= _WORD_SAVING
+    unseen, seen = (
+        np.append(measured[name].combine_chunks().flatten(), stray).reshape(len(toxic), -1)
+        for name in ("unseen", "seen")
+    )
+    # A harmless word may have slipped into the final dictionary and into none of the others.
+    chance = np.maximum(*(weight[~toxic] @ savings[~toxic] for savings in (unseen, seen))).round(6)
+    fitted = _fit_logistic(_evidence(unseen, chance), toxic, weight)
+    return ToxicityModel(dictionaries, tuple(chance.tolist()), fitted)
 
 
 def _distinct_words(texts: pa.Array) -> list[list[np.ndarray]]:
@@ -213,21 +237,18 @@ def _role_and_strength() -> tuple[Column, Column]:
     return role, F.when(role == "common", seen).otherwise(surprise)
 
 
-def _evidence(tally: np.ndarray, chance_shares: np.ndarray) -> np.ndarray:
-    """A constant, and the savings beyond chance: of the worst window, in all, and per window.
+def _evidence(savings: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """A constant, and the savings beyond chance: of the worst window and in all.
 
     The threshold for each saving is the number of windows that reach it in ordinary text of the
-    same length, so that stray savings do not add up in a long text.
+    same length. So in a long text stray savings do not add up, nor is a toxic passage diluted.
     """
-
-    def reaching(counts: np.ndarray) -> np.ndarray:
-        return np.cumsum(counts[..., :0:-1], axis=-1)
-
-    n_windows = tally.sum(axis=1).clip(1)
-    expected = np.outer(n_windows, reaching(chance_shares))
-    surplus = (reaching(tally) - expected - _CHANCE_DEVIATIONS * np.sqrt(expected)).clip(0)
+    scale = savings[:, :1] / chance[0]
+    # The variance has two parts: that of this text's count, and that of the count in training.
+    threshold = scale * chance + _CHANCE_DEVIATIONS * np.sqrt(scale * (1 + scale) * chance)
+    surplus = (savings - threshold)[:, 1:].clip(0)
     peak, total = surplus.clip(max=1).sum(axis=1), surplus.sum(axis=1)
-    return np.column_stack([np.ones(len(tally)), *np.log1p([peak, total, total / n_windows])])
+    return np.column_stack([np.ones(len(savings)), np.log1p(peak), np.log1p(total)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -236,7 +257,7 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
     """Newton's method, pulled gently towards "one text in twenty, whatever it holds"."""
-    prior, pull = np.array([-math.log(19), 0, 0, 0]), 0.3
+    prior, pull = np.array([-math.log(19), 0, 0]), 0.3
     weights = np.zeros(len(prior))
     for _ in range(100):
         chance = _logistic(evidence @ weights)
