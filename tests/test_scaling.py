@@ -30,6 +30,7 @@ SHUFFLES = {
     "position_spikes": 1,
     "smooth_tracks": 1,
     "resample_tracks": 1,
+    "user_profile": 2,
     "trips": 2,
     "trip_motion_profile": 2,
     "grid_heatmap": 3,

@@ -7,11 +7,12 @@ size however many points a user has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import week_start
+from wayfold.functions.clock import week_index, week_start
 from wayfold.functions.columns import first_date_of_lowest, stable_sum
 from wayfold.functions.geo import EARTH_RADIUS_KM, METRES_PER_FOOT
 from wayfold.operators import activity, extremes, movement
 from wayfold.operators.points import USER_DAY
+from wayfold.scale.ordering import so_far
 
 _ROLLUP_COLUMNS = ["user_id", "local_year", "local_month"]
 _ROLLUP_GRAINS = {
@@ -24,14 +25,17 @@ _ROLLUP_GRAINS = {
 }
 
 
+def _with_speeds(points: DataFrame, radius_km: float) -> DataFrame:
+    pairs = movement.pair_points(points.select(*movement.TRACK_COLUMNS, "altitude_ft"))
+    return movement.segment_speeds(movement.segment_distances(pairs, radius_km))
+
+
 def user_day_summary(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Point count, southernmost latitude, altitude span, distance and top speed per user-day.
 
     One shuffle of the points yields every column that the per-user questions need.
     """
-    pairs = movement.pair_points(points.select(*movement.TRACK_COLUMNS, "altitude_ft"))
-    speeds = movement.segment_speeds(movement.segment_distances(pairs, radius_km))
-    return speeds.groupBy(USER_DAY).agg(
+    return _with_speeds(points, radius_km).groupBy(USER_DAY).agg(
         F.count("*").alias("n_points"),
         extremes.min_latitude(),
         extremes.altitude_span(),
@@ -39,18 +43,17 @@ def user_day_summary(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> D
     )
 
 
-def user_profile(days: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Every per-user answer in one row, from :func:`user_day_summary` and weekly point counts."""
+def user_profile(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Every per-user answer in one row, from a single pass over the points."""
     latitude = F.when(F.col("user_id").isNotNull(), F.col("min_latitude"))
     active = (F.col("n_points") >= activity.ACTIVE_DAY_POINTS) & F.col("local_date").isNotNull()
-    busy = weeks.where(F.col("n_points") > activity.BUSY_WEEK_POINTS).drop("n_points")
     return (
-        days.unionByName(busy, allowMissingColumns=True)
+        _days_with_busy_weeks(points, radius_km)
         .groupBy("user_id")
         .agg(
             F.sum("n_points").alias("n_points"),
             F.count_if(active).alias("n_active_days"),
-            F.count("week_index").alias("n_busy_weeks"),
+            F.sum("n_busy_weeks").alias("n_busy_weeks"),
             F.min(latitude).alias("min_latitude"),
             first_date_of_lowest(latitude).alias("southernmost_date"),
             (F.max("span_ft") * METRES_PER_FOOT).alias("max_span_m"),
@@ -59,6 +62,39 @@ def user_profile(days: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
+def _days_with_busy_weeks(points: DataFrame, radius_km: float) -> DataFrame:
+    """Daily summaries, each with the number of weeks that became busy on that day.
+
+    Days and weeks follow different clocks, so the points are first summed up by both.
+    """
+    parts = (
+        _with_speeds(points, radius_km)
+        .groupBy(*USER_DAY, week_index("serial_day").alias("week_index"))
+        .agg(
+            F.count("*").alias("n_points"),
+            extremes.min_latitude(),
+            F.min("altitude_ft").alias("min_ft"),
+            F.max("altitude_ft").alias("max_ft"),
+            *movement.movement_totals(),
+        )
+    )
+    week = so_far(Window.partitionBy("user_id", "week_index").orderBy("local_date"))
+    beyond = F.sum("n_points").over(week) - activity.BUSY_WEEK_POINTS
+    return (
+        parts.repartition("user_id")
+        .withColumn("busy_week", F.when(beyond.between(1, F.col("n_points")), F.col("week_index")))
+        .groupBy(USER_DAY)
+        .agg(
+            F.sum("n_points").alias("n_points"),
+            F.count("busy_week").alias("n_busy_weeks"),
+            F.min("min_latitude").alias("min_latitude"),
+            (F.max("max_ft") - F.min("min_ft")).alias("span_ft"),
+            F.sum("distance_km").alias("distance_km"),
+            F.max("max_speed_kmh").alias("max_speed_kmh"),
+        )
+    )
+
+
 def distance_rollup(days: DataFrame) -> DataFrame:
     """``n_segments`` and ``distance_km`` by user, year and month, subtotalled by ``grain``."""
     months = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.operators import activity, movement, summaries
+from wayfold.operators import movement, summaries
 from wayfold.plans.common_sql import SEGMENTS
 from wayfold.plans.inputs import archive_points
 
@@ -28,9 +28,7 @@ USER_DAY_SUMMARY_SQL = f"WITH {SEGMENTS} FROM days"
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: activity, extremes, distance and top speed."""
-    points = archive_points(spark, data_dir)
-    days, weeks = summaries.user_day_summary(points), activity.weekly_point_counts(points)
-    return summaries.user_profile(days, weeks)
+    return summaries.user_profile(archive_points(spark, data_dir))
 
 
 USER_PROFILE_SQL = f"""
