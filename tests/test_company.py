@@ -30,6 +30,14 @@ def test_a_queue_is_one_group_although_only_neighbours_meet(spark):
     )
 
 
+def test_folding_rests_keeps_every_pair_of_users(spark):
+    resting = [point(user_id, after(NOON, second)) for user_id in (1, 2) for second in range(600)]
+    passing = [point(3 + n, after(NOON, second)) for n, second in enumerate((-61, 330, 659))]
+    points = points_frame(spark, resting + passing)
+    folded = contacts(points, fold_rests=True).select("user_a", "user_b").collect()
+    assert set(folded) == {(1, 2), (1, 4), (2, 4), (1, 5), (2, 5)} and len(folded) < 150
+
+
 def test_copies_of_a_day_pair_with_each_other_and_with_days_on_the_limit(spark, tiny_tasks):
     footprints = [range(12)] * 7 + [range(4, 16)] * 3 + [range(5, 17), range(24), range(9)]
     rows = [

@@ -1,6 +1,6 @@
 """Users who were in the same spot at the same time, and the groups that such meetings link."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import grid
@@ -19,11 +19,16 @@ _BUCKET_REACHES_IN_TIME = 3
 _FIX = [*USER_DAY, "utc_s", *HERE]
 
 
-def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> DataFrame:
+def contacts(
+    points: DataFrame, within_m: float = 50.0, within_s: int = 60, fold_rests: bool = False
+) -> DataFrame:
     """Each pair of close fixes of two users, once, at the time and date of the lower user's fix.
 
     Space and time are cut into buckets. A fix visits the buckets that it can reach, looking only
     forward in time, and meets the fixes that live there. The buckets of a crowd are tiled.
+
+    With ``fold_rests``, a user who rests at one position takes part with two fixes per ``within_s``
+    only. That finds the same pairs of users from far fewer pairs of fixes.
     """
     side_m = _BUCKET_REACHES_IN_SPACE * within_m
     slot_s = _BUCKET_REACHES_IN_TIME * max(within_s, 1)
@@ -33,7 +38,8 @@ def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> D
 
     now, user, other_user = F.col("utc_s"), F.col("user_id"), F.col("other_user_id")
     home = F.xxhash64(grid.cube(grid.space_point(), side_m), slot(now)).alias("bucket")
-    fixes = day_tracks(points).withColumn("point", grid.space_point())
+    fixes = _ends_of_rests(day_tracks(points), within_s) if fold_rests else day_tracks(points)
+    fixes = fixes.withColumn("point", grid.space_point())
     hosts = fixes.select(home, *(F.col(name).alias(f"other_{name}") for name in _FIX))
     visitors = (
         grid.explode_cubes_in_reach(fixes, "point", side_m, within_m)
@@ -64,6 +70,16 @@ def contacts(points: DataFrame, within_m: float = 50.0, within_s: int = 60) -> D
     )
 
 
+def _ends_of_rests(fixes: DataFrame, within_s: int) -> DataFrame:
+    """The first and last fix at each position in each interval of ``within_s``.
+
+    Whoever comes that close in time to a fix between the two comes as close to one of them.
+    """
+    rest = Window.partitionBy(*USER_DAY, F.floor(F.col("utc_s") / max(within_s, 1)), *HERE)
+    is_end = F.col("utc_s").isin(F.min("utc_s").over(rest), F.max("utc_s").over(rest))
+    return fixes.withColumn("is_end", is_end).where("is_end").drop("is_end")
+
+
 def user_encounters(contact_rows: DataFrame) -> DataFrame:
     """Per pair of users and day: the number of contacts, their time span and the closest one."""
     return contact_rows.groupBy("user_a", "user_b", "local_date").agg(

@@ -26,7 +26,7 @@ GROUP BY ALL
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with the group of all those whom encounters link to them, however indirectly."""
     points = archive_points(spark, data_dir)
-    return encounters.encounter_groups(points, encounters.contacts(points))
+    return encounters.encounter_groups(points, encounters.contacts(points, fold_rests=True))
 
 
 ENCOUNTER_GROUPS_SQL = f"""
