@@ -20,8 +20,8 @@ def judge_rows(raw: DataFrame, offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """Every logger row, unchanged, with its ``outcome``.
 
     A row is ``unusable`` without a user, time or position, and ``repeated`` unless it is the fix of
-    its second. A fix is ``copied`` if a lower user has the same day, and ``false_first`` if it opens
-    a recording at a wrong place. Among the fixes then left, spikes are looked for once.
+    its second. A fix is ``copied`` if a lower user has the same day, and ``false_first`` if it
+    opens a recording at a wrong place. Among the fixes then left, spikes are looked for once.
     """
     # Once stored, a row's id is the same on every retry. It also keeps copies of a row apart.
     rows = materialize(raw.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")

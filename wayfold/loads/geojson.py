@@ -37,7 +37,7 @@ def trip_features(points: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
 
 
 def export_trips_geojson(points: DataFrame, root: str, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """Write the features to text files, replacing any earlier export, and describe what they hold."""
+    """Write the features to text files, replacing any earlier export, and describe each."""
     with publishing(points.sparkSession, root) as staged:
         trip_features(points, max_gap_s).write.text(staged)
     written = points.sparkSession.read.text(root).toDF("feature")
@@ -57,7 +57,7 @@ def _instant(seconds: str) -> Column:
 
 
 def _path_text() -> Column:
-    """What a fix adds to the coordinates: itself, after a cut if its step crosses the antimeridian."""
+    """What a fix adds to the coordinates: itself, after a cut if it crossed the antimeridian."""
 
     def position(latitude: Column, longitude: Column) -> Column:
         pair = F.concat_ws(",", longitude.cast("string"), latitude.cast("string"))
@@ -66,7 +66,8 @@ def _path_text() -> Column:
     from_latitude, from_longitude, latitude, longitude = map(F.col, (*PREVIOUS, *HERE))
     before, beyond = 180 - F.abs(from_longitude), 180 - F.abs(longitude)
     share = F.zeroifnull(F.try_divide(before, before + beyond))
-    crossing, edge = from_latitude + (latitude - from_latitude) * share, F.sign(from_longitude) * 180
+    crossing = from_latitude + (latitude - from_latitude) * share
+    edge = F.sign(from_longitude) * 180
     cut = F.concat(position(crossing, edge), F.lit("],["), position(crossing, -edge))
     cut = F.when(F.abs(longitude - from_longitude) > 180, cut)
     return F.concat_ws(",", F.when(~opens_trip(), ""), cut, position(latitude, longitude))

@@ -52,7 +52,7 @@ class PointStore:
         self._points.replace(self._stored(kept, F.lit("kept"), no_arrival))
 
     def merge(self, uploads: DataFrame) -> None:
-        """Merge uploads, comparing with the days they touch and rewriting the months they change."""
+        """Merge uploads into the days that they touch, rewriting only the months that change."""
         self.upload_quarantine.upsert(uploads.where(~_has_identity()))
         latest = _first_per_identity(self.identified(uploads), *map(F.desc, _ARRIVAL))
         with cached(latest):

@@ -31,8 +31,8 @@ def home_work_commutes(
         return epoch_seconds(timestamp).cast("bigint") + offset_s
 
     ends = {"origin": cell(TRIP_START), "destination": cell(TRIP_END)}
-    trips = trips.withColumns(ends).select("user_id", "start_utc", *ends, "distance_km", "duration_s")
-    trips = materialize(trips, "trip-ends")
+    columns = "user_id", "start_utc", "distance_km", "duration_s", *ends
+    trips = materialize(trips.withColumns(ends).select(*columns), "trip-ends")
     outermost = F.array(F.min_by("origin", "start_utc"), F.max_by("destination", "start_utc"))
     votes = (
         trips.groupBy("user_id", date_of(local_s("start_utc")))

@@ -65,9 +65,10 @@ def false_first_fixes(
         F.min_by(first_fix, "utc_s").alias("first"),
     )
     in_order = so_far(Window.partitionBy("user_id").orderBy("start_s"))
+    opened = F.max(F.when(F.col("first.opens"), F.col("start_s")))
     anchors = (
         join_pieces(pieces, F.min_by("first", "start_s").alias("first"))
-        .withColumn("opened_s", F.max(F.when(F.col("first.opens"), F.col("start_s"))).over(in_order))
+        .withColumn("opened_s", opened.over(in_order))
         .where(F.col("start_s") <= F.col("opened_s") + warm_up_s)
         .groupBy("user_id", "opened_s")
         .agg(F.max(F.struct("n_fixes", "start_s", "first.*")).alias("anchor"))

@@ -70,7 +70,7 @@ def day_tracks(
 
     Windows, groups and joins on the user-day need no further shuffle. Each day also receives the
     fixes up to ``lookback_s`` before it and ``lookahead_s`` after it, marked as ``borrowed``. The
-    ``carry`` columns are kept, and decide between readings of one position: lowest first, null last.
+    ``carry`` columns are kept; between readings of one position, their lowest wins, null last.
     """
     local_s = F.col("local_s")
     served_days = F.sequence(day_number(local_s - lookahead_s), day_number(local_s + lookback_s))

@@ -20,7 +20,7 @@ _ALL_ROWS = "(FROM gps_points UNION ALL FROM gps_imports)"
 
 
 def copied_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-days that repeat another user's exactly, and so count twice in the total distance."""
+    """The user-days that repeat another user's exactly, and so count twice in all totals."""
     return curation.copied_user_days(local_points(_all_rows(spark, data_dir)))
 
 
@@ -56,10 +56,11 @@ anchors AS (
            arg_min(latitude, ts) AS anchor_latitude, arg_min(longitude, ts) AS anchor_longitude
     FROM cut WHERE stretch <= opened + INTERVAL 300 SECOND
     GROUP BY user_id, opened, stretch
-    QUALIFY row_number() OVER (PARTITION BY user_id, opened ORDER BY count(*) DESC, stretch DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY user_id, opened ORDER BY count(*) DESC, stretch DESC) = 1
 ),
 false_first AS (
-    SELECT user_id, ts AS utc_ts, latitude, longitude, anchor_utc, {km("", "anchor_")} AS distance_km
+    SELECT user_id, ts AS utc_ts, latitude, longitude, anchor_utc,
+           {km("", "anchor_")} AS distance_km
     FROM cut JOIN anchors USING (user_id, opened) WHERE ts < anchor_utc
     QUALIFY bool_and(distance_km * 3600 / date_diff('second', ts, anchor_utc) > 1200)
             OVER (PARTITION BY user_id, opened ORDER BY ts)
@@ -113,7 +114,8 @@ by_rows AS (
     FROM points GROUP BY user_id
 ),
 uncleaned AS (
-    WITH {segments_of(_ALL_ROWS)} SELECT user_id AS owner, sum(distance_km) AS km FROM days GROUP BY 1
+    WITH {segments_of(_ALL_ROWS)}
+    SELECT user_id AS owner, sum(distance_km) AS km FROM days GROUP BY 1
 )
 SELECT user_id, n_rows - n_usable AS n_unusable, n_usable - coalesce(n_fixes, 0) AS n_repeated,
        coalesce(n['copied'], 0)::BIGINT AS n_copied,

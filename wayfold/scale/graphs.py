@@ -155,8 +155,9 @@ def _walk_block(rows: pa.Table, links: pa.Table) -> pa.Table:
     """Follow the newest walkers through a block. Its ``rows`` stay, each one pass older."""
     age, own_block = rows["age"].to_numpy(), rows["block"][0].as_py()
     newest = rows.filter(age == 0)
-    nodes = np.unique(np.concatenate([newest["node"], links["src"], links["dst"]]))
-    at, src, dst = (np.searchsorted(nodes, ids) for ids in (newest["node"], *links.columns[:2]))
+    mentioned = newest["node"], links["src"], links["dst"]
+    nodes = np.unique(np.concatenate(mentioned))
+    at, src, dst = (np.searchsorted(nodes, ids) for ids in mentioned)
     block, share = np.full(len(nodes), own_block), links["share"].to_numpy()
     block[dst] = links["dst_block"]
     inside = block == own_block
@@ -187,7 +188,8 @@ def _best_state(walk: DataFrame) -> tuple[DataFrame, float, float]:
     gram = np.reshape(history.selectExpr(*products).first(), (len(ages), len(ages)))
     # The weights that sum to 1 and leave the fewest walkers, in the sense of least squares.
     scale = 1 / np.sqrt(gram.diagonal().clip(1e-100))
-    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(ages)), scale)
+    balanced = gram * np.outer(scale, scale) + 1e-14 * np.eye(len(ages))
+    weights = scale * np.linalg.solve(balanced, scale)
 
     def weighted(by: np.ndarray) -> dict[str, Column]:
         terms = list(enumerate(by.tolist()))

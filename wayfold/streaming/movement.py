@@ -65,8 +65,8 @@ class Trips(BatchwiseJob):
         self._points.append(points, batch_id)
 
         def days_within(before_s: int, after_s: int) -> DataFrame:
-            ends = (date_of(F.col("local_s") + shift) for shift in (-before_s, after_s))
-            return points.select("user_id", F.explode(F.array(*ends)).alias("local_date")).distinct()
+            ends = F.array(*(date_of(F.col("local_s") + shift) for shift in (-before_s, after_s)))
+            return points.select("user_id", F.explode(ends).alias("local_date")).distinct()
 
         # A point shortly before midnight also changes how the next day begins.
         with cached(days_within(0, MAX_GAP_S)) as touched:
@@ -99,8 +99,8 @@ class Trips(BatchwiseJob):
         return self._pieces.read_days(days).select(*USER_DAY, F.inline("pieces"))
 
     def _filed_trips(self, pieces: DataFrame) -> DataFrame:
-        trips = trips_from_pieces(pieces)
-        return self._filed(trips.select("user_id", "start_utc", "end_utc", "n_fixes", "distance_km"))
+        columns = "user_id", "start_utc", "end_utc", "n_fixes", "distance_km"
+        return self._filed(trips_from_pieces(pieces).select(*columns))
 
     def _filed(self, trips: DataFrame) -> DataFrame:
         dates = F.sequence(self._date("start_utc"), self._date("end_utc"))
