@@ -43,7 +43,8 @@ def test_odd_texts_and_items(spark, monkeypatch, broadcast_rows):
     items = [(1, ITEM), (1, ITEM), (10, ITEM[:70]), (2, "Naïve"), (3, "la " * 12), (None, "one")]
     items += [(4, None), (5, "?!"), (6, "nul byte absent")]
     words = ITEM.split()
-    texts = [*ODD_TEXTS, "NAÏVE", "la " * 9, "la, " * 40, " ".join(words[:9]), " ".join(words[::-1])]
+    texts = [*ODD_TEXTS, "NAÏVE", "la " * 9, "la, " * 40]
+    texts += [" ".join(words[:9]), " ".join(words[::-1])]
     texts += ["--".join(words[2:12]).upper(), f"{prose(2, 100_000)} {ITEM}"]
     rows = by_id(find_contamination(corpus(spark, texts), benchmark(spark, items)))
     found = [(row.n_words, row.hit_positions, row.item_ids) for row in rows]

@@ -28,7 +28,7 @@ TEXTS = [
     *(f"{prose(seed, seed % 23)}\n{NOTICE}  {prose(-seed, seed % 7)}" for seed in range(10, 90)),
     *(prose(seed, 200, vocabulary=2) for seed in range(5)),
     *(edited(prose(3, 90), seed, 4) for seed in range(6)),
-    "echo " * 400,
+    "echo " * 9000,
     "é" * 300,
     f"{LONG} {LONG[5000:5300]}",
 ]

@@ -14,7 +14,8 @@ from wayfold.llm.html_tokens import read_page
 from wayfold.llm.wrappers import Term, generalise
 
 SCHEMA = "page_id bigint, url string, html string"
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a> <nav> <article> <h1> < > <!-- --> ' = &amp; &#0; x".split()
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a> <nav> <article> <h1> < > <!-- --> ' = &amp; &#0; x"
+TAG_SOUP = st.lists(st.sampled_from(FRAGMENTS.split()), max_size=40).map("".join)
 
 
 def wrapper_of(*pages):
@@ -27,7 +28,8 @@ def unmarked_page(number):
     story = f"<h2>{blocks[0]}</h2><div>Tell your friends</div><p>{'<p>'.join(blocks[1:])}"
     links = "".join(f"<li><a href=/{n}>{prose(n + number, 9)}</a>" for n in range(9))
     about = f"<div><h3>About us</h3><p>{prose(-1, 300)}</div>"
-    return f"<div><ul>{links}</ul></div><div>{story}</div>{about}<div>{number} visits</div>", " ".join(blocks)
+    page = f"<div><ul>{links}</ul></div><div>{story}</div>{about}<div>{number} visits</div>"
+    return page, " ".join(blocks)
 
 
 def test_mismatches_become_slots_options_and_repeated_groups():
@@ -43,13 +45,13 @@ def test_mismatches_become_slots_options_and_repeated_groups():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>un<b>broken</b> &lt;i&gt;\n &#233;&amp;amp;<br>next<p>1 < 2", "unbroken <i> é&amp; next 1 < 2"),
+        ("<p>un<b>cut</b> &lt;i&gt;\n &#233;&amp;amp;<br>a<p>1 < 2", "uncut <i> é&amp; a 1 < 2"),
         ('<script>a="</p><p>no"</script><!-- <p>no --><p title="a>b">yes<style>no', "yes"),
         ("<nav>a</nav><header>b</header><aside>c</aside><form>d</form><footer>e</footer>", ""),
-        ("<article><header><h1>T</h1></header><p>a</p><div class=ad>x</div><p>b</article>y", "T a b"),
+        ("<article><header><h1>T</h1></header><p>a<div class=ad>x</div><p>b</article>y", "T a b"),
         ("<main><p>a</p><section id=comments><article><p>a long reply</article></section>", "a"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>story</p><div class=sidebar>x</div>", "T story"),
-        ("<article><h2>a</h2><p>b<p>c<h2>d</h2><p>e<ul><li>f<li>g</ul><p hidden>x", "a b c d e f g"),
+        ("<form><div class=has-sidebar><h1>T</h1><p>a</p><div class=sidebar>x</div>", "T a"),
+        ("<main><h2>a</h2><p>b<p>c<h2>d</h2><p>e<ul><li>f<li>g</ul><p hidden>x", "a b c d e f g"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=["inline", "raw text", "furniture", "advert", "comments", "frames", "order", "depth"],
@@ -59,7 +61,7 @@ def test_a_page_on_its_own(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=5))
+@given(st.lists(TAG_SOUP, min_size=1, max_size=5))
 def test_any_tag_soup_gives_trimmed_text(pages):
     for text in (main_text(page, wrapper_of(*pages[:3])) for page in pages):
         assert text == " ".join(text.split())
@@ -88,7 +90,8 @@ def test_only_the_wrapper_finds_the_article_in_unmarked_pages(spark, max_broadca
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     rows = [(1, None, None), (2, "::", ""), *[(None, None, "<p>a")] * 2, (3, "x", "<p>b" * 50_000)]
-    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS text", "2 AS host", "3 AS wrapper")
+    clashing = "1 AS text", "2 AS host", "3 AS wrapper"
+    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
     found = sorted(row.text for row in extract_main_text(pages).collect())
     assert found == ["", "", "a", "a", " ".join("b" * 50_000)]
     assert extract_main_text(pages.limit(0)).count() == 0

@@ -23,7 +23,8 @@ NOTICES = {
     "Namensnennung - Nicht-kommerziell 3.0": ["cc-by-nc"],
     "the 3-Clause BSD License. All rights reserved.": ["bsd-3-clause", "all-rights-reserved"],
     "This is free and unencumbered software released into the public domain.": ["unlicense"],
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+    "This Source Code Form is subject to the terms of "
+    "the Mozilla Public License, v. 2.0.": ["mpl-2"],
     "Please submit license plates, cc by Friday. Er kam mit Lizenz.": [],
     "With some artistic license, an Apache helicopter": [],
 }
@@ -41,19 +42,22 @@ def test_no_signature_can_match_without_its_keyword():
         required, n_groups = signature.pattern, 1
         while n_groups:
             required, n_groups = re.subn(r"\([^()]*\)", "#", required)
-        assert "|" not in required and signature.keyword in re.sub(r".[?*]", "#", required), signature
+        assert "|" not in required, signature
+        assert signature.keyword in re.sub(r".[?*]", "#", required), signature
 
 
 def test_fixed_wordings_are_counted_at_every_place(spark, tmp_path, small_texts):
-    tricky = ["cc by nc cc-BY_nc-sa", "occ by nc, cc by ncé", "Apache\nLicense version 2.0, version 20"]
+    tricky = ["cc by nc cc-BY_nc-sa", "occ by nc, cc by ncé"]
+    tricky += ["Apache\nLicense version 2.0, not Apache license version 20"]
     texts = [*small_texts, *ODD_TEXTS, *tricky, f"{prose(1, 200_000)} Under the MIT license"]
     docs = corpus(spark, texts).selectExpr("*", "'' AS lang", "'' AS source", "0 AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
+    phrases = [(own.split(), label) for own, label in queries.LICENSE_PHRASES.items()]
     for row, text in zip(by_id(queries.license_scan(spark, str(tmp_path))), texts, strict=True):
         words = plain_words(text)
         places = {
             start: label
-            for phrase, label in ((own.split(), label) for own, label in queries.LICENSE_PHRASES.items())
+            for phrase, label in phrases
             for start in range(len(words))
             if words[start : start + len(phrase)] == phrase
         }

@@ -13,10 +13,10 @@ SCHEMA = "doc_id bigint, text string, source string"
 
 def plain_targets(sizes, weights, budget):
     targets = {}
-    while open_sources := [source for source in sizes if source not in targets]:
-        level = (budget - sum(targets.values())) / sum(weights[own] for own in open_sources)
-        capped = {own: 2 * sizes[own] for own in open_sources if level * weights[own] > 2 * sizes[own]}
-        targets |= capped or {own: level * weights[own] for own in open_sources}
+    while rest := [source for source in sizes if source not in targets]:
+        level = (budget - sum(targets.values())) / sum(weights[own] for own in rest)
+        capped = {own: 2 * sizes[own] for own in rest if level * weights[own] > 2 * sizes[own]}
+        targets |= capped or {own: level * weights[own] for own in rest}
     return targets
 
 
@@ -44,7 +44,8 @@ def test_targets_follow_the_weights_and_are_met(mix):
     in_order = [*sorted(set(sizes) - {None}), None]
     targets = plain_targets(sizes, dict(zip(in_order, [3, 1, 2] * 3)), 1.5 * sizes.total())
     for row in mix:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies in {math.floor(row.rate), math.ceil(row.rate)} & {0, 1, 2}
     assert dict(expected_words) == pytest.approx(targets, rel=1e-5)
     assert dict(taken) == pytest.approx(targets, rel=0.005)

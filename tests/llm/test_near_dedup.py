@@ -22,7 +22,8 @@ def test_odd_texts_ties_and_chains(spark):
     at_the_limit = ["a b c d e", "A B C D E f", " ".join(words[:401]), " ".join(words[:501])]
     just_below = [" ".join(words[600:1000]), " ".join(words[600:1101])]
     chain = [" ".join(words[start : start + 100]) for start in range(1200, 1400, 10)]
-    texts = [*at_the_limit, *just_below, *chain, *ODD_TEXTS * 2, long, edited(long, 2, 500), "É", "é"]
+    texts = [*at_the_limit, *just_below, *chain, *ODD_TEXTS * 2, "É", "é"]
+    texts += [long, edited(long, 2, 500)]
     found = sizes_and_classes(near_duplicate_classes(corpus(spark, texts), shingle_words=2))
     assert found == similarity_classes(texts, 2)
     assert [component for _, component in found[:26]] == [0, 0, 2, 2, 4, 5, *[6] * 20]

@@ -28,7 +28,8 @@ def write_corpus(spark, folder, texts):
     documents = [(n, text, None, f"s{n % 3}", len(text or "")) for n, text in texts.items()]
     labels = [(n, 1, int(100 <= n < 200)) for n in texts if n % 5]
     for name, rows in {"documents": documents, "labels": labels, "benchmark": [(1, ITEM)]}.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        table = spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2)
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -57,9 +57,11 @@ def test_rules_hold_on_held_out_labels_without_any_python(spark, sample_dir, cap
 
 def test_the_first_rule_names_the_reason_whatever_other_columns_there_are(spark):
     rules = [(Condition("n_words", True, 70),), (Condition("n_words", True, 60),)]
-    rows = [(1, prose(1, 71), "a", "b")] * 2 + [(2, prose(1, 61), None, "c"), (None, prose(1, 60), "d", "e")]
+    rows = [(1, prose(1, 71), "a", "b")] * 2
+    rows += [(2, prose(1, 61), None, "c"), (None, prose(1, 60), "d", "e")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, N_WORDS string, words string")
-    found = [(row.rejected_by, row.kept, row.words) for row in by_id(apply_quality_rules(docs, rules))]
+    judged = by_id(apply_quality_rules(docs, rules))
+    found = [(row.rejected_by, row.kept, row.words) for row in judged]
     too_long = ("n_words > 70", False, "b")
     assert found == [too_long, too_long, ("n_words > 60", False, "c"), (None, True, "e")]
 

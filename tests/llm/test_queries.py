@@ -17,9 +17,11 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create(name)
-        expected = database.sql(getattr(statements, f"{query.__name__.upper()}_SQL")).to_arrow_table()
+        sql = getattr(statements, f"{query.__name__.upper()}_SQL")
+        expected = database.sql(sql).to_arrow_table()
     actual = query(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
 
 

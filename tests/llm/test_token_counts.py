@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
 from wayfold.llm import queries
 from wayfold.llm.token_counts import PrefixCounter, count_tokens, truncate_to_budget
 
-PARTS = [" ", "   ", "▁", "\n", "\r", "the", "ation", "aaaa", "====", "<s>", "<unk>", "é", "日本", "😀"]
+PARTS = [" ", "   ", "▁", "\n", "\r", *"the ation aaaa ==== <s> <unk> é 日本 😀".split()]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -46,7 +46,8 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, counter, n_toke
     assert len(rows) == len(texts)
     for row in rows:
         steps = np.frombuffer(row.token_steps, np.int8)
-        assert row.n_tokens == steps.sum() == n_tokens(row.text) and len(steps) == len(row.text or "")
+        assert row.n_tokens == steps.sum() == n_tokens(row.text)
+        assert len(steps) == len(row.text or "")
 
 
 def test_truncation_keeps_the_longest_prefix_within_the_budget(spark, counter, n_tokens):

@@ -47,7 +47,8 @@ def test_whole_texts_are_judged_and_a_flood_of_copies_taints_no_words(spark, mod
     long = prose(999, 100_000, vocabulary=800)
     harmless = " ".join(word for word in insulting(0).split() if word not in INSULTS)
     clean = [*ODD_TEXTS, long, harmless, *(prose(n, 100, 800) for n in range(500, 520))]
-    toxic = [f"{long} {' '.join(INSULTS)}", insulting(700).upper(), *map(insulting, range(600, 620))]
+    toxic = [f"{long} {' '.join(INSULTS)}", insulting(700).upper()]
+    toxic += map(insulting, range(600, 620))
     rows = by_id(score_toxicity(corpus(spark, clean + toxic), model))
     assert [row.predicted for row in rows] == [0] * len(clean) + [1] * len(toxic)
     assert all(0 <= row.score <= 1 for row in rows)

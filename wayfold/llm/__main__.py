@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="query")
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__)
-        command.add_argument("data_dir", help="the folder of documents.parquet and the other tables")
+        command.add_argument("data_dir", help="the folder of documents.parquet and other tables")
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.set_defaults(query=query)
     arguments = parser.parse_args(argv)

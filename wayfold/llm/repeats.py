@@ -34,6 +34,8 @@ DEFAULT_SHARD_BYTES = 1 << 19
 Span = tuple[int, int]
 
 _POSITION_BITS = np.uint64((1 << 32) - 1)
+# After about this many windows with one anchor, a new piece begins.
+_LONGEST_RUN = 4096
 
 
 class _Runs(NamedTuple):
@@ -79,11 +81,11 @@ class _Cutter:
         first, end, row = (values[end <= bounds[row + 1]] for values in (first, end, row))
         anchor = hashes[least[first] & _POSITION_BITS].view(np.int64)
 
-        # In periodic text the same anchor recurs every few units. One piece holds all of that.
-        head = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])))
+        # In periodic text the same anchor recurs every few units. One piece holds many of those.
+        start = first - bounds[row]
+        head = np.flatnonzero(np.diff([anchor, row, start // _LONGEST_RUN], prepend=-1).any(axis=0))
         tail = np.append(head[1:], len(first)) - 1
-        first, row = first[head], row[head]
-        return _Runs(row, first - bounds[row], anchor[head], tail > head, first, end[tail])
+        return _Runs(row[head], start[head], anchor[head], tail > head, first[head], end[tail])
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per piece. Of an anchor that is ``known`` to repeat, only one has ``salt`` 0."""

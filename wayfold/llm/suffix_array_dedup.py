@@ -25,7 +25,7 @@ from wayfold.llm.repeats import (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = DEFAULT_SHARD_BYTES
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = DEFAULT_SHARD_BYTES // 2
 ) -> DataFrame:
     """Remove every byte inside ``min_bytes`` consecutive UTF-8 bytes that also start elsewhere.
 
@@ -93,16 +93,13 @@ def _triple_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray, base:
 
 def _search_shard(shard: pa.Table, width: int) -> np.ndarray:
     """Rows of piece number, begin and end for the repeated strings of a shard."""
-    anchor, copied = shard["anchor"].to_numpy(), shard["copies"].to_numpy() > 1
-    data, bounds = textarrays.text_bytes(shard["text"])
-    sizes = np.diff(bounds)
-    opens_window = np.zeros(len(data), bool)
-    opens_window[textarrays.ranges(bounds[:-1], sizes - width + 1)] = True
-    repeated = opens_window & np.repeat(copied, sizes)
-
-    # A piece that stands for several copies is sorted only if a single one could match it.
-    positions = np.flatnonzero(np.repeat(np.isin(anchor, anchor[~copied]), sizes))
-    suffixes = positions[suffix_array(data[positions].astype(np.int64) + 1, width)]
+    # Two of a piece's copies prove all that a million would.
+    entered = np.repeat(np.arange(len(shard)), np.minimum(shard["copies"], 2))
+    data, bounds = textarrays.text_bytes(shard["text"].take(entered))
+    opens_window, repeated = np.zeros((2, len(data)), bool)
+    opens_window[textarrays.ranges(bounds[:-1], np.diff(bounds) - width + 1)] = True
+
+    suffixes = suffix_array(data.astype(np.int64) + 1, width)
     suffixes = suffixes[opens_window[suffixes]]
     windows, step = sliding_window_view(data, width), max(1, textarrays.SLICE_BYTES // width)
     for first in range(0, len(suffixes), step):
@@ -112,8 +109,9 @@ def _search_shard(shard: pa.Table, width: int) -> np.ndarray:
         repeated[adjacent[1:][equal]] = repeated[adjacent[:-1][equal]] = True
 
     first, after = textarrays.marked_runs(repeated, bounds)
-    piece = np.searchsorted(bounds, first, "right") - 1
-    return np.column_stack([piece, first - bounds[piece], after - 1 + width - bounds[piece]])
+    row = np.searchsorted(bounds, first, "right") - 1
+    spans = np.column_stack([entered[row], first - bounds[row], after - 1 + width - bounds[row]])
+    return np.unique(spans, axis=0)
 
 
 def _cut_bytes(texts: pa.Array, found: pa.Array) -> tuple:
