@@ -177,7 +177,7 @@ def _csv_lines(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _imports(archive: list[dict]) -> list[dict]:
-    """Some users' rows again, under their own and other ids, and two recordings that open falsely."""
+    """Some users' rows again under several ids, and two recordings that open falsely."""
     again = [row for row in archive if row["user_id"] in (1, 2, 10)]
     copies = [row | {"user_id": row["user_id"] + shift} for row in again for shift in (0, -50, 50)]
     false_starts = [

@@ -23,7 +23,8 @@ def track(user_id, latitudes, start=NOON, step_s=10):
 def test_only_exactly_equal_days_are_copies(spark):
     ride = [0.0, 0.001, 0.002]
     rows = track(7, ride) * 2 + track(3, [-0.0, 0.001, 0.002]) + track(9, ride) + track(9, [5.0])
-    cut_short, swapped, late = track(4, ride[:2]), track(5, ride[::-1]), track(6, ride, after(NOON, 1))
+    cut_short, swapped = track(4, ride[:2]), track(5, ride[::-1])
+    late = track(6, ride, after(NOON, 1))
     found = copied_user_days(points_frame(spark, rows + cut_short + swapped + late * 2))
     assert_rows(found, [(user, NOON.date(), 3, 3, 3, 0.002 * DEGREE_KM) for user in (3, 7, 9)])
 
@@ -47,7 +48,8 @@ def test_false_first_fixes_and_their_near_misses(spark):
 
 def test_curation_stores_every_row_once_and_a_rerun_replaces_them(spark, tmp_path):
     ride = [0, 30, 30.001, 30.002, 40, 30.003]
-    rows = track(1, ride) + track(2, ride) + track(1, [0]) + [point(1, NOON, None), point(None, NOON)]
+    rows = track(1, ride) + track(2, ride) + track(1, [0])
+    rows += [point(1, NOON, None), point(None, NOON)]
     raw = frame(spark, "gps_points", rows)
     curate_archive(frame(spark, "gps_points", track(8, [1, 1])), str(tmp_path))
     raw_km = (40 + 9.997) * DEGREE_KM

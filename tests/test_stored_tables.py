@@ -128,7 +128,8 @@ def test_a_second_export_replaces_the_first(spark, awkward_dir, sample_dir, tmp_
         SELECT * EXCLUDE (utc_date, utc_time) REPLACE (serial_day + 8 / 24 AS serial_day),
                {UTC_TS} + INTERVAL 8 HOUR AS local_ts, local_ts::DATE AS local_date
         FROM gps_points"""
-    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("local_month"), awkward_dir, every_row)
+    exported = spark.read.parquet(str(tmp_path))
+    assert_matches_sql(exported.drop("local_month"), awkward_dir, every_row)
 
 
 def test_uploads_merge_in_any_batches_and_any_number_of_times(spark, awkward_dir, tmp_path):
@@ -158,4 +159,5 @@ def test_a_refresh_stopped_after_the_merge_redoes_only_touched_days(spark, awkwa
     assert_matches_sql(result, awkward_dir, loads.REFRESH_USER_DAY_SUMMARY_SQL)
     written = spark.read.parquet(str(max(tmp_path.glob("summary/layers/*"))))
     assert written.where("refreshed").count() == result.where("refreshed").count() < result.count()
-    assert all(month[1] for month in written.groupBy("local_month").agg(F.max("refreshed")).collect())
+    months = written.groupBy("local_month").agg(F.max("refreshed").alias("touched"))
+    assert all(month.touched for month in months.collect())

@@ -9,7 +9,16 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import DEGREE_KM, DEGREE_M, MIDNIGHT, NOON, after, assert_rows, point, write_tables
+from tests.support import (
+    DEGREE_KM,
+    DEGREE_M,
+    MIDNIGHT,
+    NOON,
+    after,
+    assert_rows,
+    point,
+    write_tables,
+)
 from wayfold.plans import catalog
 
 
@@ -39,8 +48,8 @@ def place(place_id, latitude, longitude, radius_m=None):
 
 
 def test_streaks_need_five_points_a_day_and_the_earliest_longest_wins(run):
-    counts = {-1: 5, 0: 5, 1: 4, 2: 6, 3: 5, 5: 5}
-    rows = [point(user, noon(day), None) for user in (1, None) for day, n in counts.items() for _ in range(n)]
+    days = [-1, 0, 2, 3, 5] * 5 + [1] * 4
+    rows = [point(user, noon(day), None) for user in (1, None) for day in days]
     assert_rows(run("active_day_streaks", rows), [(1, 3, date(2022, 5, 31), on(0), 2)])
 
 
@@ -54,7 +63,8 @@ def test_weekday_hours_are_local_and_complete(run):
 def test_compass_extremes_take_the_earliest_known_date(run):
     rows = [point(1, noon(day), -5, 180) for day in (2, 1)] + [point(1, NOON, -91, 0)]
     rows += [point(1, NOON, -5, -179, utc_date=None), point(1, noon(3), 90, 0)]
-    expected = {"south": (-5.0, on(1)), "north": (90.0, on(3)), "west": (-179.0, None), "east": (180.0, on(1))}
+    expected = {"south": (-5.0, on(1)), "north": (90.0, on(3))}
+    expected |= {"west": (-179.0, None), "east": (180.0, on(1))}
     assert_rows(run("user_compass_extremes", rows), [(1, way, *at) for way, at in expected.items()])
 
 
@@ -69,9 +79,11 @@ def test_a_profile_gathers_every_answer(run):
     def outing(day):
         return [point(1, after(noon(day), 5400 * n), -n, altitude_ft=100 * n) for n in (0, 1, 2)]
 
-    rows = outing(0) + outing(1) + [point(1, noon(2))] * 95 + [point(2, NOON, None, altitude_ft=None)] * 100
+    rows = outing(0) + outing(1) + [point(1, noon(2))] * 95
+    rows += [point(2, NOON, None, altitude_ft=None)] * 100
     found = run("user_profile", rows).orderBy("user_id").collect()
-    assert_rows([found[0][:10]], [(1, 101, 1, 1, -2.0, on(0), 60.96, 4 * DEGREE_KM, 2 * DEGREE_KM, on(0))])
+    assert found[0][:6] == (1, 101, 1, 1, -2.0, on(0))
+    assert_rows([found[0][6:10]], [(60.96, 4 * DEGREE_KM, 2 * DEGREE_KM, on(0))])
     assert found[0][10:] == (pytest.approx(DEGREE_KM / 1.5), on(0))
     assert found[1] == (2, 100, 1, 0, *[None] * 8)
 
@@ -86,9 +98,8 @@ def test_every_grain_of_the_rollup_adds_up(run):
         "year": [(None, 2022, None, 3, 7)],
         "all": [(None, None, None, 3, 7)],
     }
-    assert_rows(
-        found, [(grain, *row[:4], row[4] * DEGREE_KM) for grain in expected for row in expected[grain]]
-    )
+    rows = [(grain, *row[:4], row[4] * DEGREE_KM) for grain in expected for row in expected[grain]]
+    assert_rows(found, rows)
 
 
 def test_weekly_leaders_are_five_with_ties_to_the_lowest_user(run):
@@ -102,20 +113,21 @@ def test_weekly_leaders_are_five_with_ties_to_the_lowest_user(run):
 
 def test_rolling_sums_reach_back_6_and_27_days(run):
     days = {0: (1, 1, 1), 6: (2, 3, 3), 7: (4, 6, 7), 27: (8, 8, 15), 28: (16, 24, 30)}
-    found = run("rolling_distance", [row for day, own in days.items() for row in hop(1, day, own[0])])
+    found = run("rolling_distance", [row for day in days for row in hop(1, day, days[day][0])])
     assert_rows(found, [(1, on(day), *(n * DEGREE_KM for n in own)) for day, own in days.items()])
 
 
 def test_unusual_days_need_seven_days_and_over_five_deviations(run):
     days = {1: [5.1, 9, 10, 10, 11, 11, 15.1], 2: [9, 10, 10, 11, 11, 80], 3: [1] * 6 + [80]}
-    rows = [row for user in days for day, far in enumerate(days[user]) for row in hop(user, day, far)]
-    assert_rows(run("unusual_days", rows), [(1, on(6), 15.1 * DEGREE_KM, 10 * DEGREE_KM, DEGREE_KM)])
+    rows = [row for user in days for day in enumerate(days[user]) for row in hop(user, *day)]
+    expected = (1, on(6), 15.1 * DEGREE_KM, 10 * DEGREE_KM, DEGREE_KM)
+    assert_rows(run("unusual_days", rows), [expected])
 
 
 def test_the_audit_counts_each_fault_in_every_repeat(run):
     rows = [point(1, NOON, 90, -180), point(1, NOON, 90.001), point(1, NOON, math.nan, 999)]
     rows += [point(1, NOON, utc_time="24:00:00", serial_day=None)] * 3
-    rows += [point(None, NOON, utc_date="2022-02-29", altitude_ft=feet) for feet in (None, math.inf)]
+    rows += [point(None, NOON, utc_date="2022-02-29", altitude_ft=ft) for ft in (None, math.inf)]
     expected = [(1, 6, 2, 3, 3, 0, 1, 1), (None, 2, 1, 2, 0, 2, 0, 0)]
     assert_rows(run("point_quality_audit", rows), expected)
 
@@ -136,7 +148,7 @@ def test_steps_across_midnight_are_shared_by_time(run):
     steps = {1: (-900, 300), 2: (-900, 301), 3: (-10, 0)}
     rows = [point(user, after(MIDNIGHT, s), n) for user in steps for n, s in enumerate(steps[user])]
     shares = [(1, on(1), 1200, 0.75), (3, on(1), 10, 1.0)]
-    expected = [(*row, DEGREE_KM, part * DEGREE_KM, (1 - part) * DEGREE_KM) for *row, part in shares]
+    expected = [(*row, DEGREE_KM, eve * DEGREE_KM, (1 - eve) * DEGREE_KM) for *row, eve in shares]
     assert_rows(run("midnight_crossings", rows), expected)
 
 
@@ -153,12 +165,13 @@ def test_a_motion_profile_counts_stops_below_2_kmh_and_turns_above_30_degrees(ru
 
 
 def test_a_step_takes_the_latest_label_that_covers_both_its_ends(run):
-    spans = [(0, 120, " Walk "), (60, 120, "bus"), (60, 120, "CAR"), (121, 180, "bike"), (0, 180, " ")]
+    spans = [(0, 120, " Walk "), (60, 120, "bus"), (60, 120, "CAR"), (121, 180, "bike")]
+    spans += [(0, 180, " "), (180, 9e9, "train"), (-9e9, -8e9, "plane")]
     start = after(MIDNIGHT, -90)
     labels = [
         {"label_id": n, "user_id": 1, "travel_mode": mode}
         | {"start_utc": after(start, first), "end_utc": after(start, last)}
-        for n, (first, last, mode) in enumerate([*spans, (180, 9e9, "train"), (-9e9, -8e9, "plane")])
+        for n, (first, last, mode) in enumerate(spans)
     ]
     rows = [point(1, after(start, 60 * n), n) for n in range(5)]
     found = run("distance_by_travel_mode", rows, mode_labels=labels)
@@ -188,7 +201,8 @@ def test_gyration_at_the_antimeridian_under_a_metre_and_without_a_centre(run):
 
 
 def test_the_nearest_place_lies_within_a_kilometre_with_ties_to_the_lowest_id(run):
-    places = [place(5, 0, 180), place(4, 0, 180), place(3, 0, 180 - 0.5 / DEGREE_M), place(1, None, 180)]
+    places = [place(5, 0, 180), place(4, 0, 180), place(3, 0, 180 - 0.5 / DEGREE_M)]
+    places += [place(1, None, 180)]
     rows = [point(metres, NOON, 0, metres / DEGREE_M - 180) for metres in (999, 1001)]
     expected = [(999, NOON, 4, "place 4", 999.0), (1001, NOON, None, None, None)]
     assert_rows(run("nearest_place", rows, places=places), expected)
