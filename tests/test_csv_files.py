@@ -87,7 +87,7 @@ def test_files_are_judged_by_their_first_line_however_they_are_split(spark, tmp_
         assert_rows(by_name(read.refused_files), [("swapped",), ("late",)])
         numbered = [(name, *row) for name, own in files.items() for row in enumerate(own, start=1)]
         assert_rows(by_name(read_lines(spark, folder)), numbered)
-    assert "swapped" in caplog.text
+    assert "swapped" in caplog.text and "Refused 2 CSV files" in caplog.text
 
 
 @pytest.mark.parametrize("other_time", ["15:00:00", "14:05", "noon"])

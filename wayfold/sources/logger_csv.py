@@ -96,8 +96,9 @@ def refused_files(lines: DataFrame) -> DataFrame:
     if n_refused := refused.count():
         listing = refused.inputFiles()[0].rpartition("/")[0]
         logger.warning(
-            "Refused %d CSV files that do not begin with the header; all are listed in %s",
+            "Refused %d CSV files that do not begin with the header, such as %s. Full list: %s",
             n_refused,
+            refused.agg(F.max("file_id")).first()[0],
             listing,
         )
     return refused
