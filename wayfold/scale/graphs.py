@@ -21,7 +21,7 @@ from wayfold.scale.skew import max_group_rows
 logger = logging.getLogger(__name__)
 
 # PageRank takes this many passes between blocks in one Spark job, and then extrapolates from them.
-_PASSES_PER_ROUND = 8
+_PASSES_PER_JOB = 8
 _WALK_SCHEMA = "block bigint, node bigint, age int, walkers double, visits double"
 
 
@@ -104,8 +104,8 @@ def page_rank(
     the scores. In a pass, each block follows its ``walkers`` until they stop or leave it. Every
     ``region_size`` consecutive node numbers are a block, or several if they have too many links.
 
-    A few walkers circle between blocks for long. So after each round of passes, its states are
-    combined such that their walkers cancel out (reduced rank extrapolation). The rounds end when
+    A few walkers circle between blocks for long. So after every few passes, their states are
+    combined such that their walkers cancel out (reduced rank extrapolation). The passes end when
     those left are at most ``tolerance`` of all visits.
     """
     links = materialize(links, "links")
@@ -122,11 +122,11 @@ def page_rank(
     state, n_passes = nodes.withColumns({"walkers": F.lit(1.0), "visits": F.lit(0.0)}), 0
     while True:
         walk = state.select("block", "node", F.lit(0).alias("age"), "walkers", "visits")
-        for _ in range(_PASSES_PER_ROUND):
+        for _ in range(_PASSES_PER_JOB):
             blocks = walk.repartition(n_tasks, "block").groupBy("block")
             walk = blocks.cogroup(by_block).applyInArrow(_walk_block, _WALK_SCHEMA)
         state, n_walkers, n_visits = _best_state(walk)
-        n_passes += _PASSES_PER_ROUND
+        n_passes += _PASSES_PER_JOB
         if n_walkers <= tolerance * n_visits:
             logger.info("PageRank converged after %d passes", n_passes)
             scores = state.select("node", (F.col("visits") / n_visits).alias("score"))
@@ -174,7 +174,7 @@ def _walk_block(rows: pa.Table, links: pa.Table) -> pa.Table:
 
 def _best_state(walk: DataFrame) -> tuple[DataFrame, float, float]:
     """The latest or the extrapolated state, whichever has fewer walkers, and its two totals."""
-    ages, age = range(_PASSES_PER_ROUND + 1), F.col("age")
+    ages, age = range(_PASSES_PER_JOB + 1), F.col("age")
 
     def total(name: str, among: Column) -> Column:
         return F.sum(F.when(among, F.col(name)).otherwise(0.0))
