@@ -1,7 +1,5 @@
 """The corpus tables, and the table-level steps that the operators share."""
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a corpus table, with the types that they were stored in."""
@@ -36,15 +36,18 @@ def plain_words(text: Column | str) -> Column:
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store the result of a shuffle-heavy step and let Spark drop the shuffle files behind it.
+    """Store the result of a shuffle-heavy step and have Spark release its shuffle files at once.
 
-    Spark releases those only when its JVM collects garbage, which it may not do for half an hour.
-    Until then the shuffles of consecutive steps would pile up on the executors' disks.
+    By default they stay until the JVM happens to collect garbage, so that the shuffles of
+    consecutive steps pile up on the executors' disks. Nothing needs them once the rows are stored.
     """
-    stored = materialize(rows, purpose)
-    gc.collect()
-    stored.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
