@@ -67,6 +67,14 @@ def test_any_tag_soup_gives_trimmed_text(pages):
         assert text == " ".join(text.split())
 
 
+def test_generated_class_names_neither_swell_the_wrapper_nor_lose_text():
+    names = [f"{n:b}".translate(str.maketrans("01", "xz")) for n in range(500)]
+    pages = [f"<article><h1>{name}</h1><div class={name}>in</div><p>{name}" for name in names]
+    wrapper = wrapper_of(*pages)
+    assert len(wrapper.dumps()) < 1.1 * len(wrapper_of(*pages[:100]).dumps())
+    assert [main_text(page, wrapper) for page in pages] == [f"{name} in {name}" for name in names]
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id").to_pylist():

@@ -19,6 +19,9 @@ TEXT = "#text"
 
 # Repeated groups are looked for up to this many terms. Longer ones are simply spelled out.
 _LONGEST_GROUP = 4
+# Generated class names would make a wrapper grow with every page, so beyond this many terms in a
+# sequence it forgets the rarest. No text is lost: a page's unknown terms stand for themselves.
+_MAX_SIBLINGS = 64
 
 
 @dataclass(slots=True, eq=False)
@@ -62,7 +65,8 @@ class Term:
         for child in self.children:
             parts.append(f"({child})?" if child.optional else str(child))
             if child.repeat:
-                parts[-child.repeat] = f"({parts[-child.repeat]}"
+                first = max(0, len(parts) - child.repeat)
+                parts[first] = f"({parts[first]}"
                 parts[-1] += ")+"
         return f"<{self.key}>{''.join(parts)}</>"
 
@@ -113,6 +117,9 @@ def generalise(ours: Term, theirs: Term, same_page: bool = False) -> Term:
                 generalise(one, other, same_page)
             else:
                 children[-1].optional = True
+        if not same_page and len(children) > _MAX_SIBLINGS:
+            commonest = set(sorted(children, key=lambda term: -term.n_pages)[:_MAX_SIBLINGS])
+            children = [term for term in children if term in commonest]
         ours.children = children
     return ours
 
