@@ -57,7 +57,7 @@ def read_page(page: str) -> tuple[Term, list[str]]:
     An element's key is its tag and the words of its class, id and role, joined by dots.
     """
     reader = _Reader()
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.add_text(text)
