@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from wayfold.functions.columns import as_column
+
 SLICE_BYTES = 1 << 19
 
 _BYTES = [bytes([value]) for value in range(256)]
@@ -45,19 +47,19 @@ def with_fields(
     struct = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def computed(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], struct)]
-        for part in text_slices(columns[0]):
-            values = compute(*(column[part] for column in columns))
-            arrays = [pa.array(value, field.type) for value, field in zip(values, struct)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=list(struct)))
-        return pa.concat_arrays(parts)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in text_slices(batch.field(0)):
+                values = compute(*batch[part].flatten())
+                arrays = [pa.array(value, field.type) for value, field in zip(values, struct)]
+                yield pa.StructArray.from_arrays(arrays, fields=list(struct))
 
     holder = "_" * max(map(len, rows.columns)) + "fields"
     # Otherwise a filter on one of the fields would be given its own copy of the computation.
     once = computed.asNondeterministic()
+    given = (as_column(column).alias(f"input_{n}") for n, column in enumerate(inputs))
     return (
-        rows.withColumn(holder, once(*inputs))
+        rows.withColumn(holder, once(F.struct(*given)))
         .withColumns({name: F.col(holder)[name] for name in schema.names})
         .drop(holder)
     )
