@@ -7,6 +7,10 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, and their class loader slows down the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs share most of their generated code, and have more of it than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
