@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.corpus import one_row_per_id, plain_words, settle
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import broadcast_if_small
+from wayfold.scale.skew import broadcast_if_small, lookup_join
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class PositionalIndex:
         lengths = self.postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
         phrase = Window.partitionBy("phrase_id")
         rarest = (
-            terms.join(lengths, "term", "left")
+            lookup_join(terms, lengths, ["term"], "left")
             .withColumn("rank", F.row_number().over(phrase.orderBy("count", "i")))
             .withColumn("n_lists", F.least(F.count("*").over(phrase), F.lit(n_rarest)))
             .withColumn("possible", F.every(F.isnotnull("count")).over(phrase))
