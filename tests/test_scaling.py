@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -140,6 +141,30 @@ def test_the_hot_key_of_a_lookup_is_split(spark):
         assert len({row.task for row in tasks.collect()}) > 1
 
 
+def test_a_summary_too_large_to_broadcast_spreads_identical_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(0, 9000, 1, 10).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "30"),
+    ):
+        joined = skew.with_summary(rows, rows.groupBy("key").count(), "key")
+        found = joined.select("key", "count", F.spark_partition_id()).collect()
+    assert Counter(count for _, count, _ in found) == {1: 6000, 3000: 3000}
+    assert max(Counter(task for key, _, task in found if key == -1).values()) <= 900
+
+
+def test_a_salted_left_join_keeps_every_row_and_column(spark):
+    given = [(key, 7, "own") for key in [*["hot"] * 20, "rare", "unknown", *[None] * 10]]
+    rows = spark.createDataFrame(given, "host string, salt int, row string")
+    summary = spark.createDataFrame([("hot", 1), ("rare", 2), ("x", 3)], "host string, code int")
+    joined = skew.salted_join(rows, summary, "host", "left")
+    assert joined.columns == ["host", "salt", "row", "code"]
+    codes = {"hot": 1, "rare": 2}
+    assert Counter(joined.collect()) == Counter((*row, codes.get(row[0])) for row in given)
+    assert skew.salted_join(rows.limit(0), summary, "host").isEmpty()
+
+
 def test_rows_are_numbered_across_pieces(spark, tiny_tasks):
     rows = spark.range(500).select(-F.col("id"), F.nullif(F.col("id") % 2, F.lit(0)))
     numbered = number_rows(rows.toDF("rank", "key"), ["rank"], "row_no", keys=["key"])

@@ -68,6 +68,38 @@ def lookup_join(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def salted_join(
+    rows: DataFrame, summary: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Shuffle join of rows to one row per ``key``, in which a hot key is spread over tasks.
+
+    A key gets one salt for each task's share of the rows that it holds. A row's salt follows from
+    the partition that it comes from, so that identical rows are spread too.
+    """
+    code = F.xxhash64(key).alias("code")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.ceil(F.count("*") * n_tasks / max(1, rows.count())).alias("shares")
+    # There are fewer keys with more than one share than there are tasks.
+    hot = F.broadcast(materialize(rows.groupBy(code).agg(shares).where("shares > 1"), "hot-keys"))
+    n_salts = F.coalesce("shares", F.lit(1))
+
+    def salted(side: DataFrame, name: str, salt: Column) -> DataFrame:
+        packed = side.select(code, F.col(key).alias("key"), F.struct("*").alias(name))
+        return packed.join(hot, "code", "left").select("key", name, salt.alias("salt"))
+
+    left = salted(rows, "row", F.pmod(F.spark_partition_id(), n_salts))
+    right = salted(summary, "summary", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    added = (F.col("summary")[name].alias(name) for name in summary.drop(key).columns)
+    return left.join(right.hint("merge"), ["key", "salt"], how).select("row.*", *added)
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to one fixed-width row per ``key``: broadcast if those are few, else salted."""
+    if summary.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), key)
+    return salted_join(rows, summary, key)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame | None:
     """The join keys that :func:`tiled_join` has to split, or None if there are none.
 
