@@ -27,6 +27,15 @@ def plain_search(text, items):
     return len(words), sorted(hit), sorted(found - {None})
 
 
+def plain_proximity(words, phrase, slop):
+    """For each start, the earliest places at which the words of the phrase follow in order."""
+    for start in range(len(words)):
+        ahead = iter(range(start, min(start + len(phrase) + slop, len(words))))
+        places = [next((at for at in ahead if words[at] == word), None) for word in phrase]
+        if places[0] == start and None not in places:
+            yield start, places
+
+
 def test_sample_corpus_matches_a_plain_search(spark, small_dir, small_texts):
     items = list(zip(*pq.read_table(f"{small_dir}/benchmark.parquet").to_pydict().values()))
     rows = by_id(queries.benchmark_decontamination(spark, small_dir))
@@ -58,6 +67,31 @@ def test_proximity_matches_allow_as_many_inserted_words_as_the_slop(spark):
     assert found == [(0, 0, [0, 1, 2]), (1, 1, [1, 3, 5])]
 
 
+@pytest.mark.parametrize("slop", [1, 3])
+def test_proximity_matches_among_repeated_words_equal_a_plain_search(spark, slop):
+    texts = [prose(seed, 30, vocabulary=5) for seed in range(30)]
+    phrases = {tuple(prose(-seed, 1 + seed % 4, vocabulary=5).split()) for seed in range(1, 25)}
+    asked = spark.createDataFrame([(list(own),) for own in phrases], "phrase array<string>")
+    found = PositionalIndex.build(corpus(spark, texts)).search(asked, slop).collect()
+    expected = [
+        (list(phrase), doc_id, *match)
+        for phrase in phrases
+        for doc_id, text in enumerate(texts)
+        for match in plain_proximity(text.split(), phrase, slop)
+    ]
+    assert len(found) == len(expected) and sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_rows_without_an_id_are_searched_too(spark):
+    rows = [(1, "clean"), (None, "clean too"), (None, None), *[(None, f"see {ITEM}")] * 2]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    items = benchmark(spark, [(1, ITEM)])
+    found = find_contamination(docs, items).select("n_words", "n_hit", "doc_id")
+    assert sorted(found.collect()) == [(0, 0, None), (1, 0, 1), (2, 0, None), (15, 14, None)]
+    kept = drop_contaminated(docs, items)
+    assert kept.dtypes == docs.dtypes and set(kept.collect()) == set(rows[:3])
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(1, "clean", 7), (1, "clean", 7), (2, ITEM, 8), (2, ITEM, 8), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, contaminated int")

@@ -1,8 +1,9 @@
 """Finding benchmark text in a corpus through a positional inverted index, all in Spark SQL."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.llm.corpus import one_row_per_id, plain_words, settle
@@ -31,29 +32,27 @@ class PositionalIndex:
     def search(self, phrases: DataFrame, slop: int = 0, n_rarest: int = 2) -> DataFrame:
         """All matches of each ``phrase`` (an array of words): with ``doc_id, start, positions``.
 
-        Word ``i`` of a match stands at ``start + i`` or, in a proximity match, up to ``slop`` words
-        later. The lists of a phrase's ``n_rarest`` terms, moved back by the terms' offsets, are
-        intersected; only where they agree are the other words looked at.
+        From ``start`` on, the words of a match follow in order, each as early as it can, with at
+        most ``slop`` other words among them. The lists of a phrase's ``n_rarest`` terms, moved back
+        by the terms' offsets, are intersected; only where they agree are the other words looked at.
         """
+        if slop < 0 or n_rarest < 1:
+            raise ValueError("The slop cannot be negative, and one list at least must be read")
         phrases = phrases.select("phrase", F.xxhash64("phrase").alias("phrase_id")).distinct()
         terms = materialize(phrases.select("*", F.posexplode("phrase").alias("i", "word")), "terms")
         candidates = settle(self._intersect(terms, slop, n_rarest), "candidates")
 
         suspects = broadcast_if_small(candidates.select("doc_id").distinct())
         present = _words(self.texts.join(suspects, "doc_id", "left_semi"))
+        found = F.sort_array(F.collect_list(F.struct("i", "position")))
         return (
             candidates.join(terms, "phrase_id")
             .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(slop))))
             .withColumn("position", F.col("start") + F.col("i") + F.col("delay"))
             .join(present, ["doc_id", "position", "word"])
             .groupBy("phrase", "doc_id", "start")
-            .agg(
-                F.sort_array(F.collect_set("position")).alias("positions"),
-                F.size(F.collect_set("i")).alias("n_found"),
-                F.min("delay").alias("least_delay"),
-            )
-            .where("n_found = size(phrase) AND least_delay = 0")
-            .drop("n_found", "least_delay")
+            .agg(_earliest_in_order(found).alias("positions"))
+            .where("size(positions) = size(phrase) AND get(positions, 0) = start")
         )
 
     def _intersect(self, terms: DataFrame, slop: int, n_rarest: int) -> DataFrame:
@@ -75,7 +74,8 @@ class PositionalIndex:
             .withColumn("start", F.col("position") - F.col("i") - F.col("delay"))
             .groupBy("phrase_id", "doc_id", "start", "n_lists")
             .count()
-            .where("count = n_lists")
+            # Within the slop, one term can occur several times.
+            .where("count >= n_lists")
             .select("phrase_id", "doc_id", "start")
         )
 
@@ -84,6 +84,17 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(plain_words("text")).alias("position", "word"))
 
 
+def _earliest_in_order(found: Column) -> Column:
+    """From sorted pairs of ``i`` and ``position``: rising positions of words 0, 1, 2, ..."""
+
+    def extend(taken: Column, word: Column) -> Column:
+        follows = word["position"] > F.coalesce(F.array_max(taken), F.lit(-1))
+        is_next = (word["i"] == F.size(taken)) & follows
+        return F.when(is_next, F.array_append(taken, word["position"])).otherwise(taken)
+
+    return F.aggregate(found, F.array().cast("array<int>"), extend)
+
+
 def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``item_id`` and ``phrase`` for each run of that many words, or a shorter item as a whole."""
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
@@ -103,15 +114,43 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word
     is hit if it lies in a match of ``window_words`` consecutive words of a benchmark item
-    (``item_id``, ``text``), or of a whole shorter item. Both lists are sorted and distinct.
+    (``item_id``, ``text``), or of a whole shorter item. Up to ``slop`` other words may interrupt a
+    match, and are not hit. Both lists are sorted and distinct.
 
     Null and empty texts have no words on either side, and texts of any length are read whole.
     Repeated items count once; an item without an id hits words but is not listed. Documents that
-    share an id are one, the one with the greatest text. Rows without an id cannot be indexed and
-    show no words or hits. Other columns are ignored. Without items nothing is hit.
+    share an id are one, the one with the greatest text. Rows without an id are searched too, and
+    are one where their texts are equal. Other columns are ignored. Without items nothing is hit.
     """
-    texts = one_row_per_id(docs.select("doc_id", "text"))
-    index, windows = PositionalIndex.build(texts), item_windows(benchmark, window_words)
+    windows = item_windows(benchmark, window_words)
+    return _under_ids(docs.select("doc_id", "text"), lambda texts: _report(texts, windows, slop))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
+) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds nothing, with their columns unchanged."""
+
+    def clean(rows: DataFrame) -> DataFrame:
+        matches = PositionalIndex.build(rows).search(item_windows(benchmark, window_words), slop)
+        found = settle(matches.select("doc_id").distinct(), "contaminated")
+        return rows.join(broadcast_if_small(found), "doc_id", "left_anti")
+
+    return _under_ids(docs, clean)
+
+
+def _under_ids(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``judge``, which needs unique ids. Rows without one borrow a hash of their text."""
+    judged = judge(one_row_per_id(docs.where(F.isnotnull("doc_id"))))
+    nameless = docs.where(F.isnull("doc_id"))
+    if nameless.isEmpty():
+        return judged
+    borrowing = judge(one_row_per_id(nameless.withColumn("doc_id", F.xxhash64("text"))))
+    return judged.unionByName(borrowing.withColumn("doc_id", F.lit(None)))
+
+
+def _report(texts: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
+    index = PositionalIndex.build(texts)
     matches = settle(index.search(windows, slop), "matches")
 
     sizes = index.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
@@ -134,10 +173,3 @@ def find_contamination(
         item_ids,
         F.isnotnull("hit_positions").alias("contaminated"),
     )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, with their columns unchanged."""
-    found = find_contamination(docs, benchmark, **options).where("contaminated").select("doc_id")
-    found = broadcast_if_small(materialize(found, "contaminated"))
-    return one_row_per_id(docs).join(found, "doc_id", "left_anti")
