@@ -60,6 +60,11 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == main_text(page, wrapper_of(*[page] * 4)) == text
 
 
+def test_character_references_with_thousands_of_digits():
+    page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'0' * 5000}42;"
+    assert main_text(page) == "A \N{REPLACEMENT CHARACTER} B"
+
+
 @settings(deadline=None)
 @given(st.lists(TAG_SOUP, min_size=1, max_size=5))
 def test_any_tag_soup_gives_trimmed_text(pages):

@@ -49,6 +49,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses numbers of thousands of digits. Eight are already beyond every code point.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def read_page(page: str) -> tuple[Term, list[str]]:
@@ -89,9 +91,11 @@ class _Reader:
         self._in_link, self._n_link_chars = False, 0
 
     def add_text(self, text: str) -> None:
-        self._text.append(html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+        self._text.append(text)
         if self._in_link:
-            self._n_link_chars += len(self._text[-1].strip())
+            self._n_link_chars += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
