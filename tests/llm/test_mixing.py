@@ -63,6 +63,11 @@ def test_partitioning_and_splitting_a_hot_source_change_nothing(docs, mix, tiny_
     assert [row.copies for row in again] == [row.copies for row in mix]
 
 
+def test_sources_too_many_to_broadcast_give_the_same_mix(docs, mix, monkeypatch):
+    monkeypatch.setattr("wayfold.scale.skew.MAX_BROADCAST_ROWS", 0)
+    assert by_id(queries.standard_mix(docs)) == mix
+
+
 def test_repeated_rows_missing_ids_unweighted_sources_and_clashing_columns(spark):
     rows = [(1, "a b", "s", "x"), (1, "a b", "s", "x"), (None, "a", "s", "y"), (2, "a b", "t", "z")]
     docs = spark.createDataFrame(rows, f"{SCHEMA}, size string")

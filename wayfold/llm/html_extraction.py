@@ -19,6 +19,7 @@ from wayfold.llm.html_tokens import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, r
 from wayfold.llm.textarrays import with_fields
 from wayfold.llm.wrappers import TEXT, Term, align, generalise
 from wayfold.scale.scratch import materialize
+from wayfold.scale.skew import salted_join
 
 _SCHEMA = "host string, wrapper string"
 # The partial wrappers of a host are merged by this many tasks at a time, level by level.
@@ -59,6 +60,7 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by one space. ``wrappers`` defaults to those inferred from ``pages``; a page whose host
     has none is its own wrapper. Of regions that tie for the most text, the first is the article.
+    Wrappers beyond ``max_broadcast_bytes`` are shuffled, with large hosts spread over tasks.
 
     Null or empty html, and a page of nothing but furniture, give an empty text. Pages without a
     host form one host. Repeated rows each get their text. Input columns named ``host``, ``text`` or
@@ -67,9 +69,11 @@ def extract_main_text(
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages), "wrappers")
     size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0
-    wrappers = wrappers.hint("broadcast" if size <= max_broadcast_bytes else "merge")
     hosted = pages.drop("wrapper").withColumn("host", host_of("url"))
-    matched = hosted.join(wrappers, "host", "left")
+    if size <= max_broadcast_bytes:
+        matched = hosted.join(F.broadcast(wrappers), "host", "left")
+    else:
+        matched = salted_join(hosted, wrappers, "host", "left")
     return with_fields(matched, _extract, "text string", "html", "wrapper").drop("wrapper")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayfold.llm.corpus import one_row_per_id, spaced_words
 from wayfold.scale.ordering import running_total
 from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import broadcast_if_small
+from wayfold.scale.skew import broadcast_if_small, with_summary
 
 _TOLERANCE = 1e-6
 # A document with more than this share of its source is rounded by lot alone.
@@ -52,7 +52,7 @@ def mix_sources(
     weights = weights.groupBy(key).agg(F.max("weight").alias("weight"))
     sources = _solve_tilts(cells, _targets(cells, weights, scale, max_copies), max_copies)
     rate = F.round(_rate(max_copies), 9).alias("rate")
-    rated = sized.join(broadcast_if_small(sources), "key")
+    rated = with_summary(sized, sources, "key")
     rounded = _round_rates(rated.select(*sized.columns, "source_size", "target", rate), seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rounded.select(
@@ -150,14 +150,14 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
         "key", "doc_id", "size", tier.alias("tier"), odds.alias("odds")
     )
     queue = running_total(queue, ["tier", "odds", "doc_id"], size, "filled", ["key"])
-    queue = materialize(queue.join(broadcast_if_small(room), "key"), "queue")
+    queue = materialize(with_summary(queue, room, "key"), "queue")
 
     fits = F.col("filled") <= F.col("room")
     gaps = queue.groupBy("key").agg(
         (F.max("room") - F.sum(F.when(fits, size).otherwise(0))).alias("gap")
     )
     closing = (
-        queue.join(broadcast_if_small(gaps), "key")
+        with_summary(queue, gaps, "key")
         .where(~fits & (size < 2 * F.col("gap")))
         .groupBy("key")
         .agg(F.min_by("doc_id", F.struct(F.abs(size - F.col("gap")), "filled")).alias("doc_id"))
