@@ -1,7 +1,10 @@
+from itertools import accumulate
+from unittest.mock import Mock
+
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, similarity_classes
-from wayfold.llm import queries
+from wayfold.llm import near_dedup, queries
 from wayfold.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 
 
@@ -39,6 +42,19 @@ def test_a_flood_around_the_threshold_loses_no_link_across_blocks(spark):
     assert sizes_and_classes(result) == similarity_classes(texts, 5)
 
 
+def test_a_chain_of_overlaps_is_compared_along_its_lists_only(spark, monkeypatch):
+    words = [f"u{number}" for number in range(3000)]
+    starts = accumulate(5 if number % 7 == 0 else 15 for number in range(200))
+    texts = [" ".join(words[start : start + 100]) for start in starts]
+    tiles = Mock(wraps=near_dedup._tiles)
+    monkeypatch.setattr(near_dedup, "_tiles", tiles)
+    result = near_duplicate_classes(corpus(spark, texts), shingle_words=2, block_load=4400)
+    assert sizes_and_classes(result) == similarity_classes(texts, 2)
+    # The chain fills 50 blocks, but no text overlaps more than 14 others.
+    _, second_pass = tiles.call_args_list
+    assert second_pass.args[0].count() <= 14 * len(texts)
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     text = prose(5, 60)
     rows = [(1, text, "a"), (1, text, "a"), (1, None, "b"), (2, text, "c"), (None, text, "d")]

@@ -8,7 +8,8 @@
    overlaps give candidates, the sketch of the union filters them and the full sets verify them.
    A tile emits only links that join components, never all pairs.
 4. A large neighbourhood is first compared against one of its blocks, which in linear time settles
-   a flood of near copies. Only those outside its largest component then meet everyone else.
+   a flood of near copies. After that, a document meets only the blocks with which it shares a list
+   across components, so a long chain of overlaps costs its length and not the square of it.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -60,7 +61,8 @@ def near_duplicate_classes(
     )
     members = settle(texts.join(members, "doc_id"), "neighbourhoods")
 
-    components = connected_components(_verified_links(members, method, block_load).union(copies))
+    links = _verified_links(members, lists, method, block_load)
+    components = connected_components(links.union(copies))
     least = components.groupBy("root").agg(F.min("node").alias("least"))
     classes = lookup_join(components, least, ["root"]).withColumnRenamed("node", "doc_id")
     return (
@@ -107,23 +109,25 @@ def _inverted_lists(sketches: DataFrame, method: BottomK) -> DataFrame:
     )
 
 
-def _verified_links(members: DataFrame, method: BottomK, block_load: int) -> DataFrame:
+def _verified_links(
+    members: DataFrame, lists: DataFrame, method: BottomK, block_load: int
+) -> DataFrame:
     """Links with the same components as all similar pairs within the neighbourhoods."""
 
     def n_blocks(among: Column) -> Column:
         load = F.when(among, F.col("n_shingles") + _DOCUMENT_LOAD).otherwise(0)
         return F.least(F.ceil(F.sum(load) / block_load), F.count_if(among))
 
-    def compare(blocked: DataFrame) -> DataFrame:
-        tiles = _tiles(members.select("doc_id", "text").join(blocked, "doc_id"))
+    def compare(meetings: DataFrame) -> DataFrame:
+        tiles = _tiles(members.select("doc_id", "text").join(meetings, "doc_id"))
         schema = "src bigint, dst bigint"
         return settle(tiles.applyInArrow(lambda tile: method.spanning_links(tile), schema), "links")
 
     lot, ids = F.xxhash64("doc_id"), members.drop("text")
     sizes = ids.groupBy("neighbourhood").agg(n_blocks(F.lit(True)).alias("n_blocks"))
     ids = materialize(lookup_join(ids, sizes, ["neighbourhood"]), "blocks")
-    first_pass = {"block": F.pmod(lot, "n_blocks"), "n_open": F.lit(1), "component": ids.doc_id}
-    links = compare(ids.withColumns(first_pass))
+    first_pass = {"block": F.pmod(lot, "n_blocks"), "component": ids.doc_id}
+    links = compare(_meet_first_block(ids.withColumns(first_pass)))
     # Up to two blocks make a single tile, in which everyone has met.
     large = ids.where("n_blocks > 2").drop("n_blocks")
     if large.isEmpty():
@@ -143,29 +147,45 @@ def _verified_links(members: DataFrame, method: BottomK, block_load: int) -> Dat
         n_blocks(~in_core).alias("n_open"), n_blocks(in_core).alias("n_core")
     )
     core_block = F.col("n_open") + F.pmod(lot, "n_core")
-    second_pass = {
-        "block": F.when(in_core, core_block).otherwise(F.pmod(lot, "n_open")),
-        "n_blocks": F.col("n_open") + F.col("n_core"),
-    }
-    unsettled = lookup_join(large, sizes.where("n_open > 0"), ["neighbourhood"])
-    return links.union(compare(unsettled.withColumns(second_pass)))
-
-
-def _tiles(blocked: DataFrame) -> GroupedData:
-    """Group rows so that each of the first ``n_open`` of ``n_blocks`` meets every other block."""
-    n_partners = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(
-        F.col("n_open")
+    block = F.when(in_core, core_block).otherwise(F.pmod(lot, "n_open"))
+    unsettled = lookup_join(large, sizes.where("n_open > 0"), ["neighbourhood"]).select(
+        "doc_id", "neighbourhood", "component", block.alias("block"), in_core.alias("in_core")
+    )
+    meetings = _meet_on_lists(materialize(unsettled, "unsettled"), lists)
+    return links.union(compare(settle(meetings, "meetings")))
+
+
+def _meet_first_block(blocked: DataFrame) -> DataFrame:
+    """Each document once per ``partner``, such that block 0 meets every other block."""
+    n_partners = F.when(F.col("block") == 0, F.col("n_blocks")).otherwise(1)
+    meetings = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    return meetings.where("partner != block OR n_blocks = 1")
+
+
+def _meet_on_lists(blocked: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each document once per ``partner``: a block with another component on one of its lists.
+
+    Blocks of the core are offered only to documents outside it, so a flood never meets itself.
+    """
+    postings = lists.join(broadcast_if_small(blocked), "doc_id")
+    offered_to = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
+    partners = (
+        postings.groupBy("entry", "in_core", F.col("block").alias("partner"))
+        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .withColumn("in_core", F.explode(offered_to))
     )
     return (
-        blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .where("partner != block OR n_blocks = 1")
-        .select(
-            "neighbourhood",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            "doc_id",
-            "component",
-            "text",
-        )
-        .groupBy("neighbourhood", "low", "high")
+        lookup_join(postings, partners, ["entry", "in_core"])
+        .where("component != least OR component != greatest")
+        .select("doc_id", "neighbourhood", "component", "block", "partner")
+        .distinct()
+    )
+
+
+def _tiles(meetings: DataFrame) -> GroupedData:
+    """Group the documents of a ``block`` with those that its ``partner`` sends to meet it."""
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tiled = meetings.select(
+        "neighbourhood", low.alias("low"), high.alias("high"), "doc_id", "component", "text"
     )
+    return tiled.groupBy("neighbourhood", "low", "high")
