@@ -60,6 +60,12 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == main_text(page, wrapper_of(*[page] * 4)) == text
 
 
+def test_furniture_is_recognised_by_names_in_camel_case():
+    names = "cookieNotice", "sideBar", "AdSlot", "readerComments", "leadText"
+    boxes = "".join(f"<div CLASS={name}>{name}</div>" for name in names)
+    assert main_text(f"<article><h1>T</h1>{boxes}</article>") == "T leadText"
+
+
 def test_character_references_with_thousands_of_digits():
     page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'0' * 5000}42;"
     assert main_text(page) == "A \N{REPLACEMENT CHARACTER} B"

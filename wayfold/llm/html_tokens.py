@@ -73,9 +73,14 @@ def read_page(page: str) -> tuple[Term, list[str]]:
 
 def _naming_words(attributes: str) -> list[str]:
     words = []
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
+    for name, spelled in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), spelled.lower()
         if name in ("class", "id", "role"):
             words += re.findall("[a-z]+", value)
+            # "sideBar" is one word and "cookieNotice" is two, so both readings are kept.
+            if spelled != value:
+                humps = map(str.lower, re.findall("[A-Z]?[a-z]+", spelled))
+                words += [hump for hump in humps if hump not in words]
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             words.append("hidden")
     return words
