@@ -6,8 +6,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 
 In every stage an empty table gives an empty table, texts of any length are read whole, and further
 columns pass through whatever their names. From the second stage on, rows that share an id are one
-document, the one with the greatest text. Rows without an id or without words are nobody's duplicate,
-and the last stage takes no copy of them.
+document, the one with the greatest text. Rows without an id or without words are nobody's
+duplicate, and the last stage takes no copy of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
