@@ -22,6 +22,19 @@ def wrapper_of(*pages):
     return reduce(generalise, (read_page(page)[0] for page in pages))
 
 
+def one_host(spark, htmls):
+    rows = [(n, f"https://site.example/{n}", page) for n, page in enumerate(htmls)]
+    return spark.createDataFrame(rows, SCHEMA).coalesce(1)
+
+
+def inferred_wrapper(spark, htmls):
+    return Term.loads(infer_wrappers(one_host(spark, htmls)).first().wrapper)
+
+
+def class_name(number):
+    return f"{number:b}".translate(str.maketrans("01", "xz"))
+
+
 def unmarked_page(number):
     """A made-up page whose markup names nothing, and the text of its article."""
     blocks = [prose(number, 4), *(prose(number * 9 + n, 12) for n in range(1, 3 + number % 3))]
@@ -78,14 +91,25 @@ def test_any_tag_soup_gives_trimmed_text(pages):
         assert text == " ".join(text.split())
 
 
-def test_generated_class_names_neither_swell_the_wrapper_nor_lose_text():
-    names = [f"{n:b}".translate(str.maketrans("01", "xz")) for n in range(500)]
+def test_generated_class_names_neither_swell_the_wrapper_nor_lose_text(spark):
+    names = [class_name(n) for n in range(500)]
     pages = [f"<article><h1>{name}</h1><div class={name}>in</div><p>{name}" for name in names]
-    wrapper = wrapper_of(*pages)
-    assert len(wrapper.dumps()) < 1.1 * len(wrapper_of(*pages[:100]).dumps())
+    wrapper = inferred_wrapper(spark, pages)
+    assert len(wrapper.dumps()) < 1.1 * len(inferred_wrapper(spark, pages[:100]).dumps())
     assert [main_text(page, wrapper) for page in pages] == [f"{name} in {name}" for name in names]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_the_template_of_every_layout_is_learned_however_many_precede_it(spark, n_partitions):
+    htmls = [
+        f"<article><h1>T{n}</h1><div class={class_name(n // 3)}>Tell your friends</div><p>story {n}"
+        for n in range(300)
+    ]
+    found = extract_main_text(one_host(spark, htmls).repartition(n_partitions, "page_id"))
+    texts = [row.text for row in sorted(found.collect())]
+    assert sum(text != f"T{n} story {n}" for n, text in zip(range(300), texts, strict=True)) == 0
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id").to_pylist():

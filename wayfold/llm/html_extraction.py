@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.html_tokens import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, read_page
 from wayfold.llm.textarrays import with_fields
-from wayfold.llm.wrappers import TEXT, Term, align, generalise
+from wayfold.llm.wrappers import TEXT, Term, align, generalise, leave_out, paths_of
 from wayfold.scale.scratch import materialize
 from wayfold.scale.skew import salted_join
 
 _SCHEMA = "host string, wrapper string"
+_LAYOUT_SCHEMA = f"{_SCHEMA}, paths array<bigint>, n_pages bigint"
 # The partial wrappers of a host are merged by this many tasks at a time, level by level.
 _MERGE_WIDTHS = (256, 1)
 # Text is template once it has stood unchanged on this many pages.
@@ -41,8 +42,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (for :meth:`Term.loads`) from the ``url`` and ``html`` of all pages.
 
     Pages are folded where they are read, so only wrappers are shuffled, however large a host is.
+    Terms are counted over all pages of their host. Only those on too few pages to be template, such
+    as generated names, are left out; on their pages they stand for themselves.
     """
-    wrappers = pages.select(host_of("url").alias("host"), "html").mapInArrow(_fold_pages, _SCHEMA)
+    hosted = pages.select(host_of("url").alias("host"), "html")
+    layouts = hosted.mapInArrow(_fold_pages, _LAYOUT_SCHEMA)
+    layouts = materialize(layouts.withColumn("layout", F.xxhash64("paths")), "layouts")
+    wrappers = (
+        layouts.join(_rare_paths(layouts).hint("merge"), ["host", "layout"], "left")
+        .select("host", "wrapper", "rare")
+        .mapInArrow(_without_rare_terms, _SCHEMA)
+    )
     for width in _MERGE_WIDTHS:
         wrappers = (
             wrappers.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(width)))
@@ -52,6 +62,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers
 
 
+def _rare_paths(layouts: DataFrame) -> DataFrame:
+    """Per ``host`` and ``layout``, the ``rare`` paths: those on too few pages to be template."""
+    # Such a path is on two pages at most, so its least and greatest layout are all that have it.
+    holders = F.array_distinct(F.array(F.min("layout"), F.max("layout")))
+    return (
+        layouts.withColumn("path", F.explode("paths"))
+        .groupBy("host", "path")
+        .agg(F.sum("n_pages").alias("n_pages"), holders.alias("holders"))
+        .where(F.col("n_pages") < _TEMPLATE_PAGES)
+        .withColumn("layout", F.explode("holders"))
+        .groupBy("host", "layout")
+        .agg(F.collect_list("path").alias("rare"))
+    )
+
+
 def extract_main_text(
     pages: DataFrame, wrappers: DataFrame | None = None, max_broadcast_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -82,20 +107,37 @@ def _batches_of(wrappers: Iterator[tuple[str, Term]]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(map(list, zip(*some))), names=["host", "wrapper"])
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for the pages of a batch that have the same host and the same paths."""
     for batch in batches:
-        wrappers: dict[str, Term] = {}
+        wrappers: dict[tuple[str, frozenset[int]], Term] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page, _ = read_page(html.as_py() or "")
-            wrappers[host] = generalise(wrappers[host], page) if host in wrappers else page
-        yield from _batches_of(iter(wrappers.items()))
+            layout = host, paths_of(page)
+            wrappers[layout] = generalise(wrappers[layout], page) if layout in wrappers else page
+        rows = (
+            {"host": host, "wrapper": own.dumps(), "paths": sorted(paths), "n_pages": own.n_pages}
+            for (host, paths), own in wrappers.items()
+        )
+        while some := list(islice(rows, 1000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+
+def _without_rare_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batches_of(
+        (host, leave_out(Term.loads(stored), set(rare or ())))
+        for host, stored, rare in _rows_of(batches)
+    )
 
 
 def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     return _batches_of(
         (host, reduce(generalise, (Term.loads(stored) for _, stored in own)))
-        for host, own in groupby(rows, itemgetter(0))
+        for host, own in groupby(_rows_of(batches), itemgetter(0))
     )
 
 

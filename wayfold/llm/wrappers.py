@@ -8,20 +8,21 @@ token stream of one page is already such an expression. Aligning it with another
 - a mismatch where the same terms follow once more turns them into a repeated group;
 - any other mismatch makes the terms optional that only one side has.
 
+A term that merely stands elsewhere among its siblings is still the same term, and is kept once.
 Wrappers generalise each other in the same way, so the pages of a host can be folded in any tasks.
 """
 
 import json
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
+import xxhash
+
 TEXT = "#text"
 
 # Repeated groups are looked for up to this many terms. Longer ones are simply spelled out.
 _LONGEST_GROUP = 4
-# Generated class names would make a wrapper grow with every page, so beyond this many terms in a
-# sequence it forgets the rarest. No text is lost: a page's unknown terms stand for themselves.
-_MAX_SIBLINGS = 64
 
 
 @dataclass(slots=True, eq=False)
@@ -71,8 +72,48 @@ class Term:
         return f"<{self.key}>{''.join(parts)}</>"
 
 
-def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair up two sequences by key. At a mismatch, skip as few terms as it takes to agree again."""
+def paths_of(wrapper: Term) -> frozenset[int]:
+    """For every term, a hash of the keys that lead to it."""
+    return frozenset(path for _, path in _with_paths(wrapper))
+
+
+def leave_out(wrapper: Term, paths: Container[int]) -> Term:
+    """Remove the terms at these ``paths`` (see :func:`paths_of`) from a wrapper."""
+    for term, path in _with_paths(wrapper):
+        term.children = [child for child in term.children if _path_to(child, path) not in paths]
+    return wrapper
+
+
+def _with_paths(wrapper: Term) -> Iterator[tuple[Term, int]]:
+    waiting = [(wrapper, 0)]
+    while waiting:
+        term, path = waiting.pop()
+        yield term, path
+        waiting += [(child, _path_to(child, path)) for child in term.children]
+
+
+def _path_to(term: Term, parent_path: int) -> int:
+    return xxhash.xxh64_intdigest(term.key.encode(), parent_path) >> 1
+
+
+def align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term | None]]:
+    """Pair up two sequences by key: in order where they agree, and then the terms that moved."""
+    pairs = list(_in_order(ours, theirs))
+    if len(pairs) == max(len(ours), len(theirs)):
+        return pairs
+    unpaired = defaultdict(deque)
+    for place, (one, other) in enumerate(pairs):
+        if not one:
+            unpaired[other.key].append(place)
+    for place, (one, other) in enumerate(pairs):
+        if one and not other and unpaired.get(one.key):
+            moved = unpaired[one.key].popleft()
+            pairs[place], pairs[moved] = (one, pairs[moved][1]), (None, None)
+    return [pair for pair in pairs if any(pair)]
+
+
+def _in_order(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+    """At a mismatch, skip as few terms as it takes to agree again."""
     i = j = 0
     while i < len(ours) or j < len(theirs):
         if i < len(ours) and j < len(theirs) and ours[i].key == theirs[j].key:
@@ -117,9 +158,6 @@ def generalise(ours: Term, theirs: Term, same_page: bool = False) -> Term:
                 generalise(one, other, same_page)
             else:
                 children[-1].optional = True
-        if not same_page and len(children) > _MAX_SIBLINGS:
-            commonest = set(sorted(children, key=lambda term: -term.n_pages)[:_MAX_SIBLINGS])
-            children = [term for term in children if term in commonest]
         ours.children = children
     return ours
 
