@@ -73,6 +73,21 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == main_text(page, wrapper_of(*[page] * 4)) == text
 
 
+@pytest.mark.parametrize("n_body_words", [70, 2000])
+@pytest.mark.parametrize("frame", ["<main><h1>{}</h1>{}</main>", "<h1>{}</h1><div>{}</div><div>7"])
+def test_a_lead_beside_a_longer_body_is_kept(frame, n_body_words):
+    stories = [(f"T{n}", prose(n, 30), prose(n + 9, n_body_words)) for n in range(4)]
+    boxes = "<div class=lead>{}</div><div class=body>{}</div>"
+    pages = [frame.format(title, boxes.format(*rest)) for title, *rest in stories]
+    for wrapper in (None, wrapper_of(*pages)):
+        assert main_text(pages[0], wrapper) == " ".join(stories[0])
+
+
+def test_lines_in_boxes_that_are_never_closed_are_all_kept():
+    lines = [prose(n, 8) for n in range(50)]
+    assert main_text("".join(f"<div>{line}" for line in lines)) == " ".join(lines)
+
+
 def test_furniture_is_recognised_by_names_in_camel_case():
     names = "cookieNotice", "sideBar", "AdSlot", "readerComments", "leadText"
     boxes = "".join(f"<div CLASS={name}>{name}</div>" for name in names)

@@ -6,9 +6,9 @@ text other than links across the host. Markup that names menus, adverts or comme
 which is all there is to go on for a host with a single page.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,6 +29,10 @@ _MERGE_WIDTHS = (256, 1)
 _TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.8
 _DOMINANT_SHARE = 0.6
+# Varying text beside the dominant box is article rather than a counter or a date if it has this
+# share of all, or is as long as a short sentence and stands in <main> or under the title.
+_ARTICLE_SHARE = 0.1
+_SENTENCE_CHARS = 30
 _BOXES = frozenset("article center div form main section table tbody td tr".split())
 
 
@@ -221,12 +225,32 @@ class _Region:
             region = max(marked, key=lambda own: (bool(own.find("h1")), own.n_varying))
         else:
             region = self
-        while region.tag != "article" and (inner := region._dominant_box()):
-            region = inner
+        region = region._narrowed()
         if region.find("h1"):
             return [region]
         return [region, *[title for title in self.find("h1") if title.n_varying][:1]]
 
+    def _narrowed(self) -> "_Region":
+        """The innermost box that leaves no part of the article outside."""
+        boxes, in_story = [self], self.tag == "main"
+        while (outer := boxes[-1]).tag != "article" and (inner := outer._dominant_box()):
+            titles = (title for own in outer.parts if own is not inner for title in own.find("h1"))
+            in_story |= any(title.n_varying for title in titles)
+            beside = outer._n_beside(inner)
+            is_lead = in_story and beside >= _SENTENCE_CHARS
+            if is_lead or beside >= _ARTICLE_SHARE * outer.n_varying:
+                break
+            boxes.append(inner)
+        region, left_out, is_spread = boxes[-1], 0, False
+        for outer, inner in reversed(list(pairwise(boxes))):
+            beside = outer._n_beside(inner)
+            left_out += beside
+            # Scraps that add up over the levels are an article in boxes that were never closed.
+            is_spread |= left_out >= _ARTICLE_SHARE * outer.n_varying
+            if beside and is_spread:
+                region = outer
+        return region
+
     def _dominant_box(self) -> "_Region | None":
         """The box with most of the varying text, unless paragraphs of the article lie beside it."""
         if any(part.tag == "p" and part.n_varying for part in self.parts):
@@ -235,12 +259,30 @@ class _Region:
         best = max(boxes, key=lambda box: box.n_varying, default=None)
         return best if best and best.n_varying > _DOMINANT_SHARE * self.n_varying else None
 
+    def _n_beside(self, box: "_Region") -> float:
+        """The varying text that would be lost with the siblings of a part. The title never is."""
+        siblings = (own for own in self.parts if own is not box and not own._is_boilerplate())
+        return sum(
+            part.n_varying
+            for sibling in siblings
+            for part in sibling._walk(lambda own: own.tag != "h1" and not own._is_boilerplate())
+            if part.tag == TEXT
+        )
+
+    def _walk(self, enters: Callable[["_Region"], bool]) -> Iterator["_Region"]:
+        """This region and, in the order of the page, the parts of all that are to be entered."""
+        waiting = [self]
+        while waiting:
+            yield (region := waiting.pop())
+            if region.parts and enters(region):
+                waiting += reversed(region.parts)
+
+    def _is_boilerplate(self) -> bool:
+        """Whether this is a link list or a template box."""
+        is_box = self.tag in ("div", "section", "ul", "ol") or (self.tag == "p" and any(self.words))
+        return is_box and (self.is_template or self.n_link_chars > _MENU_LINK_SHARE * self.n_chars)
+
     def content_blocks(self) -> list[int]:
         """The numbers of the text blocks, without those of link lists and template boxes."""
-        numbers = list(self.blocks)
-        for part in self.parts:
-            is_menu = part.n_link_chars > _MENU_LINK_SHARE * part.n_chars
-            is_box = part.tag in ("div", "section", "ul", "ol") or (part.tag == "p" and part.words)
-            if not (is_box and (is_menu or part.is_template)):
-                numbers += part.content_blocks()
-        return numbers
+        parts = self._walk(lambda own: own is self or not own._is_boilerplate())
+        return [number for part in parts for number in part.blocks]
