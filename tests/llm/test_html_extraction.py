@@ -88,6 +88,17 @@ def test_lines_in_boxes_that_are_never_closed_are_all_kept():
     assert main_text("".join(f"<div>{line}" for line in lines)) == " ".join(lines)
 
 
+@pytest.mark.parametrize("depth", [200, 5000])
+def test_furniture_and_end_tags_count_at_any_depth(depth):
+    # Deliberately malformed for the test: the boxes are never closed.
+    furniture = "<nav>x</nav><div class=ad><div>x</div>x</div><p>b</p><footer>x</footer>"
+    page = f"<article><h1>T</h1>{'<div>' * depth}<p>a</p>{furniture}{'<div class=reply>x' * depth}"
+    wrapper = Term.loads(wrapper_of(page, page).dumps())
+    assert main_text(page) == main_text(page, wrapper) == "T a b"
+    nested = f"<article><div class=ad>{'<div>' * depth}x{'</div>' * depth}x</div><p>a"
+    assert main_text(nested) == "a"
+
+
 def test_furniture_is_recognised_by_names_in_camel_case():
     names = "cookieNotice", "sideBar", "AdSlot", "readerComments", "leadText"
     boxes = "".join(f"<div CLASS={name}>{name}</div>" for name in names)

@@ -155,8 +155,8 @@ def _extract(htmls: pa.Array, wrappers: pa.Array) -> list[list[str]]:
 def main_text(html: str, wrapper: Term | None = None) -> str:
     """The article of one page, given the wrapper of its host."""
     page, blocks = read_page(html)
-    region = _Region(page, wrapper or page)
-    region.drop_furniture(region.n_varying)
+    region = _Region.matched(page, wrapper or page)
+    region.drop_furniture()
     if wrapper and not region.n_varying:
         # All pages of the host say the same, so its wrapper cannot tell template from article.
         return main_text(html)
@@ -178,12 +178,25 @@ class _Region:
             self.is_template = known.literal is not None and known.n_pages >= _TEMPLATE_PAGES
             plain = (known.n_chars - known.n_link_chars) / known.n_pages
             self.n_varying = 0 if self.is_template else plain
-        else:
-            pairs = align(known.children, term.children)
-            self.parts = [_Region(own, theirs or own) for theirs, own in pairs if own]
-            self._sum_up()
+
+    @classmethod
+    def matched(cls, page: Term, wrapper: Term) -> "_Region":
+        """The region of a whole page."""
+        matches = [(cls(page, wrapper), page, wrapper)]
+        for region, term, known in matches:
+            if term.children:
+                for theirs, own in align(known.children, term.children):
+                    if own:
+                        region.parts.append(cls(own, theirs or own))
+                        matches.append((region.parts[-1], own, theirs or own))
+        for region, _, _ in reversed(matches):
+            region._sum_up()
+        return matches[0][0]
 
     def _sum_up(self) -> None:
+        self.has_main, self.has_title = self.tag == "main", self.tag == "h1"
+        if self.tag == TEXT:
+            return
         self.n_chars = self.n_link_chars = self.n_varying = 0
         self.is_template = True
         for part in self.parts:
@@ -191,21 +204,23 @@ class _Region:
             self.n_link_chars += part.n_link_chars
             self.n_varying += part.n_varying
             self.is_template &= part.is_template
+            self.has_main |= part.has_main
+            self.has_title |= part.has_title
 
     def find(self, tag: str) -> list["_Region"]:
         """The outermost regions with that tag."""
-        if self.tag == tag:
-            return [self]
-        return [found for part in self.parts for found in part.find(tag)]
+        return [part for part in self._walk(lambda own: own.tag != tag) if part.tag == tag]
 
-    def drop_furniture(self, page_varying: float, in_article: bool = False) -> None:
+    def drop_furniture(self) -> None:
         """Remove the parts that their markup names as something other than the article."""
-        in_article |= self.tag == "article"
-        self.parts = [own for own in self.parts if not own._is_furniture(page_varying, in_article)]
-        for part in self.parts:
-            if part.parts:
-                part.drop_furniture(page_varying, in_article)
-        self._sum_up()
+        regions, varying = [(self, False)], self.n_varying
+        for region, in_article in regions:
+            in_article |= region.tag == "article"
+            kept = [own for own in region.parts if not own._is_furniture(varying, in_article)]
+            regions += [(part, in_article) for part in kept if part.parts]
+            region.parts = kept
+        for region, _ in reversed(regions):
+            region._sum_up()
 
     def _is_furniture(self, page_varying: float, in_article: bool) -> bool:
         if not self.words and self.tag not in FURNITURE_TAGS:
@@ -216,7 +231,7 @@ class _Region:
         if self.tag in HEADINGS:
             return "hidden" in marks
         # A box such as "has-sidebar", or a form around the whole page, holds the article itself.
-        holds_story = self.find("main") or (self.find("h1") and 2 * self.n_varying > page_varying)
+        holds_story = self.has_main or (self.has_title and 2 * self.n_varying > page_varying)
         return not (self.tag in _BOXES and holds_story)
 
     def article(self) -> list["_Region"]:

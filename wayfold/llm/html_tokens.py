@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import defaultdict
 
 from wayfold.llm.wrappers import TEXT, Term, fold_repeats
 
@@ -37,9 +38,6 @@ FURNITURE_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 
-# Elements nested deeper than this count as part of their ancestor. Their text is kept.
-_MAX_DEPTH = 120
-
 _ATTRIBUTES = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -92,6 +90,7 @@ class _Reader:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self._tags, self._open = [""], [Term("page")]
+        self._n_open: dict[str, int] = defaultdict(int)
         self._text: list[str] = []
         self._in_link, self._n_link_chars = False, 0
 
@@ -111,7 +110,7 @@ class _Reader:
             return
         words = _naming_words(attributes) if attributes else []
         # Highlighted source code marks its comments like those of readers.
-        if tag in INLINE and (FURNITURE_WORDS.isdisjoint(words) or "pre" in self._tags):
+        if tag in INLINE and (FURNITURE_WORDS.isdisjoint(words) or self._n_open["pre"]):
             self._in_link |= tag == "a"
             return
         self._end_block()
@@ -120,7 +119,8 @@ class _Reader:
         ):
             self._pop()
         is_empty_drawing = tag == "svg" and attributes.endswith("/")
-        if len(self._open) < _MAX_DEPTH and not is_empty_drawing:
+        if not is_empty_drawing:
+            self._n_open[tag] += 1
             self._tags.append(tag)
             self._open.append(Term(".".join([tag, *words])))
 
@@ -130,7 +130,7 @@ class _Reader:
         if tag in INLINE and tag != self._tags[-1]:
             return
         self._end_block()
-        if tag in self._tags:
+        if self._n_open[tag]:
             while self._pop() != tag:
                 pass
 
@@ -152,6 +152,7 @@ class _Reader:
             if element.key in ("div", "section", "article", "td"):
                 element.key += f".>{element.children[0].key.partition('.')[0]}"
             self._open[-1].children.append(element)
+        self._n_open[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _end_block(self) -> None:

@@ -10,6 +10,7 @@ token stream of one page is already such an expression. Aligning it with another
 
 A term that merely stands elsewhere among its siblings is still the same term, and is kept once.
 Wrappers generalise each other in the same way, so the pages of a host can be folded in any tasks.
+Unclosed elements nest to any depth, so terms are walked without recursion.
 """
 
 import json
@@ -44,27 +45,42 @@ class Term:
     n_link_chars: int = 0
     blocks: list[int] = field(default_factory=list)
 
+    def walk(self) -> list["Term"]:
+        """This term and all within it, level by level."""
+        terms = [self]
+        for term in terms:
+            terms += term.children
+        return terms
+
     def dumps(self) -> str:
-        """The wrapper as JSON, without the blocks of any page."""
-        return json.dumps(self, default=Term._stored, separators=(",", ":"))
+        """The wrapper as a flat JSON list, without the blocks of any page."""
+        return json.dumps([term._stored() for term in self.walk()], separators=(",", ":"))
 
     def _stored(self) -> list:
-        shape = self.key, self.children, self.optional, self.repeat, self.literal
+        shape = self.key, len(self.children), self.optional, self.repeat, self.literal
         return [*shape, self.n_pages, self.n_chars, self.n_link_chars]
 
     @classmethod
     def loads(cls, stored: str) -> "Term":
-        def build(key: str, children: list, *rest) -> Term:
-            return cls(key, [build(*child) for child in children], *rest)
-
-        return build(*json.loads(stored))
+        rows = json.loads(stored)
+        terms, first = [cls(key, [], *rest) for key, _, *rest in rows], 1
+        for term, (_, n_children, *_) in zip(terms, rows):
+            term.children = terms[first : first + n_children]
+            first += n_children
+        return terms[0]
 
     def __str__(self) -> str:
+        spelled: dict[Term, str] = {}
+        for term in reversed(self.walk()):
+            spelled[term] = term._spelled([spelled.pop(child) for child in term.children])
+        return spelled[self]
+
+    def _spelled(self, children: list[str]) -> str:
         if self.key == TEXT:
             return "#slot" if self.literal is None else "#literal"
         parts = []
-        for child in self.children:
-            parts.append(f"({child})?" if child.optional else str(child))
+        for child, text in zip(self.children, children):
+            parts.append(f"({text})?" if child.optional else text)
             if child.repeat:
                 first = max(0, len(parts) - child.repeat)
                 parts[first] = f"({parts[first]}"
@@ -140,25 +156,27 @@ def _next_agreement(ours: list[Term], theirs: list[Term], i: int, j: int) -> tup
 
 def generalise(ours: Term, theirs: Term, same_page: bool = False) -> Term:
     """Widen ``ours`` so that it also matches ``theirs``, which is used up."""
-    ours.optional |= theirs.optional
-    ours.repeat = max(ours.repeat, theirs.repeat)
-    if ours.literal != theirs.literal:
-        ours.literal = None
-    ours.n_chars += theirs.n_chars
-    ours.n_link_chars += theirs.n_link_chars
-    if same_page:
-        ours.blocks += theirs.blocks
-    else:
-        ours.n_pages += theirs.n_pages
-    if ours.children or theirs.children:
-        children = []
-        for one, other in align(ours.children, theirs.children):
-            children.append(one or other)
-            if one and other:
-                generalise(one, other, same_page)
-            else:
-                children[-1].optional = True
-        ours.children = children
+    waiting = [(ours, theirs)]
+    while waiting:
+        kept, added = waiting.pop()
+        kept.optional |= added.optional
+        kept.repeat = max(kept.repeat, added.repeat)
+        if kept.literal != added.literal:
+            kept.literal = None
+        kept.n_chars += added.n_chars
+        kept.n_link_chars += added.n_link_chars
+        if same_page:
+            kept.blocks += added.blocks
+        else:
+            kept.n_pages += added.n_pages
+        if kept.children or added.children:
+            pairs, kept.children = align(kept.children, added.children), []
+            for one, other in pairs:
+                kept.children.append(one or other)
+                if one and other:
+                    waiting.append((one, other))
+                else:
+                    kept.children[-1].optional = True
     return ours
 
 
