@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,28 @@ def test_whole_texts_are_judged_and_a_flood_of_copies_taints_no_words(spark, mod
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_toxic_passage_stands_out_in_a_long_text_where_strays_do_not(spark):
+    def with_insults(seed, n_words, places):
+        words = prose(seed, n_words, vocabulary=800).split()
+        for turn, place in enumerate(places, seed):
+            words[place] = INSULTS[turn % len(INSULTS)]
+        return " ".join(words)
+
+    ordinary = [with_insults(n, 100, [50] if n % 51 == 0 else []) for n in range(100, 600)]
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(560)], LABELS)
+    model = fit_toxicity(corpus(spark, [*map(insulting, range(60)), *ordinary]), labels)
+
+    long, passage = with_insults(999, 20_000, []), with_insults(700, 100, [5, 45, 90])
+    strays = with_insults(999, 20_000, range(1000, 20_000, 4000))
+    texts = [long, strays, passage, f"{long} {passage}", f"{passage} {long}"]
+    rows = by_id(score_toxicity(corpus(spark, texts), model))
+    assert [row.predicted for row in rows] == [0, 0, 1, 1, 1]
+
+    pairs = pa.array([with_insults(999, 100, places) for places in ([15], [15, 16], [19, 20])])
+    single, on_boundary, within_window = (model.dictionaries.savings(pairs) > 0).argmin(axis=1)
+    assert on_boundary == pytest.approx(within_window, abs=1) and on_boundary >= single + 4
+
+
 def test_repeated_rows_missing_ids_ties_and_clashing_columns(spark, model):
     rows = [(1, "same", "x"), (1, "same", "x"), (None, "same", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string")

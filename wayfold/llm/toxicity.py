@@ -6,6 +6,7 @@ insults share with harmless words drown the signal.
 
 One zstandard dictionary is trained per class. It holds the words that are typical of the class,
 after the words common to both, which cancel out. Every window of a text is compressed with each.
+Windows overlap by half, and are tallied over the whole text and over its densest stretch.
 How often ordinary windows reach each saving by chance, and the curve from the savings beyond that
 to a probability, are calibrated on texts that the dictionaries in question have not seen.
 """
@@ -39,6 +40,8 @@ _MARGIN = bytes(32)
 _TYPICAL_RATIO = 4
 # A count of windows is put down to chance up to this many standard deviations above its mean.
 _CHANCE_DEVIATIONS = 3
+# A stretch is this many windows end to end, about a paragraph.
+_STRETCH_WINDOWS = 8
 
 
 @dataclass(frozen=True)
@@ -50,20 +53,37 @@ class Dictionaries:
     window_words: int
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """Per text, in how many windows the toxic dictionary saves at least 0, 1, ... bytes."""
+        """Per text, in how many windows the toxic dictionary saves at least 0, 1, ... bytes.
+
+        The counts of the whole text are followed by those of its densest stretch. The text is cut
+        twice, half a window apart, and the higher count is taken, so that no word counts twice.
+        """
         codes, bounds = textarrays.lowered_word_codes(texts, textarrays.ALPHANUMERIC)
+        shifts = 0, self.window_words // 2
+        return np.maximum(*(self._tallies(codes, bounds, shift) for shift in shifts))
+
+    def _tallies(self, codes: np.ndarray, bounds: np.ndarray, shift: int) -> np.ndarray:
+        """The counts for one cut into windows, of which the first is ``shift`` words short."""
         coded, step = codes.tobytes(), codes.itemsize * self.window_words
         limits = (bounds * codes.itemsize).tolist()
         windows = [
-            coded[begin : min(begin + step, end)] + _WINDOW_END
+            coded[max(begin, first) : min(begin + step, end)] + _WINDOW_END
             for first, end in zip(limits, limits[1:])
-            for begin in range(first, end, step)
+            for begin in range(first - shift * codes.itemsize, end, step)
         ]
         saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        row = np.repeat(np.arange(len(texts)), -(-np.diff(bounds) // self.window_words))
-        tally = np.zeros((len(texts), _TOP_SAVING + 1), np.int64)
-        np.add.at(tally, (row, saved.clip(0, _TOP_SAVING)), 1)
-        return tally[:, ::-1].cumsum(axis=1)[:, ::-1]
+        reached = saved.clip(0)[:, None] >= np.arange(_TOP_SAVING + 1)
+        running = np.zeros((len(windows) + 1, _TOP_SAVING + 1), np.int32)
+        np.cumsum(reached, axis=0, dtype=np.int32, out=running[1:])
+
+        n_windows = -(-(np.diff(bounds) + shift) // self.window_words)
+        ends = n_windows.cumsum()
+        starts, worded = ends - n_windows, n_windows > 0
+        whole = running[ends] - running[starts]
+        stops = np.minimum(np.arange(len(windows)) + _STRETCH_WINDOWS, ends.repeat(n_windows))
+        densest = np.zeros_like(whole)
+        densest[worded] = np.maximum.reduceat(running[stops] - running[:-1], starts[worded])
+        return np.hstack([whole, densest])
 
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
@@ -126,7 +146,7 @@ def fit_toxicity(
     *without_fold, complete = _train_dictionaries(sample, window_words, dictionary_words)
 
     def measure(texts: pa.Array, folds: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        unseen = np.zeros((len(texts), _TOP_SAVING + 1), np.int64)
+        unseen = np.zeros((len(texts), 2 * (_TOP_SAVING + 1)), np.int64)
         for fold, dictionaries in enumerate(without_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
             unseen[rows] = dictionaries.savings(texts.take(rows))
@@ -163,13 +183,14 @@ def _calibrate(dictionaries: Dictionaries, measured: pa.Table) -> ToxicityModel:
     such a text would make any single word decisive.
     """
     toxic, weight = np.append(measured["label"], False), np.append(measured["weight"], 1.0)
-    stray = np.arange(_TOP_SAVING + 1) <= _WORD_SAVING
+    stray = np.tile(np.arange(_TOP_SAVING + 1) <= _WORD_SAVING, 2)
     unseen, seen = (
         np.append(measured[name].combine_chunks().flatten(), stray).reshape(len(toxic), -1)
         for name in ("unseen", "seen")
     )
     # A harmless word may have slipped into the final dictionary and into none of the others.
     chance = np.maximum(*(weight[~toxic] @ savings[~toxic] for savings in (unseen, seen))).round(6)
+    chance = chance[: _TOP_SAVING + 1]
     fitted = _fit_logistic(_evidence(unseen, chance), toxic, weight)
     return ToxicityModel(dictionaries, tuple(chance.tolist()), fitted)
 
@@ -241,16 +262,33 @@ def _evidence(savings: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """A constant, and the savings beyond chance: of the worst window and in all.
 
     The threshold for each saving is the number of windows that reach it in ordinary text of the
-    same length. So in a long text stray savings do not add up, nor is a toxic passage diluted.
+    same length, so in a long text stray savings do not add up. The densest stretch is compared with
+    the densest stretch of such a text, so a toxic passage is not lost among the strays allowed.
     """
-    scale = savings[:, :1] / chance[0]
+    whole, densest = np.hsplit(savings, 2)
+    scale = whole[:, :1] / chance[0]
     # The variance has two parts: that of this text's count, and that of the count in training.
     threshold = scale * chance + _CHANCE_DEVIATIONS * np.sqrt(scale * (1 + scale) * chance)
-    surplus = (savings - threshold)[:, 1:].clip(0)
+    in_stretch = densest - _stretch_threshold(whole[:, :1], chance / chance[0])
+    # A text of one stretch has been judged as a whole.
+    in_stretch[whole[:, 0] <= _STRETCH_WINDOWS] = 0
+    surplus = np.maximum(whole - threshold, in_stretch)[:, 1:].clip(0)
     peak, total = surplus.clip(max=1).sum(axis=1), surplus.sum(axis=1)
     return np.column_stack([np.ones(len(savings)), np.log1p(peak), np.log1p(total)])
 
 
+def _stretch_threshold(n_windows: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """How many windows of the densest stretch are put down to chance, at ``rate`` a window.
+
+    The first, second, ... window is excused as far as a text is likely to have such a cluster.
+    """
+    threshold = np.zeros((len(n_windows), len(rate)))
+    for n_more in range(_STRETCH_WINDOWS):
+        clusters = n_windows * (math.comb(_STRETCH_WINDOWS - 1, n_more) * rate ** (n_more + 1))
+        threshold += (clusters + _CHANCE_DEVIATIONS * np.sqrt(clusters)).clip(max=1)
+    return threshold
+
+
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2
 
