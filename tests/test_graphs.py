@@ -32,6 +32,21 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, blocks):
     assert sorted(({row.node for row in rows} for rows in found.values()), key=min) == expected
 
 
+def test_a_small_graph_is_contracted_on_all_cores_before_one_task_ends_it(spark, monkeypatch):
+    chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
+    map_in_arrow, passes = type(chain).mapInArrow, []
+
+    def recorded(blocks, *arguments):
+        passes.append((blocks.rdd.getNumPartitions(), blocks.count()))
+        return map_in_arrow(blocks, *arguments)
+
+    monkeypatch.setattr(type(chain), "mapInArrow", recorded)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    roots = Counter(row.root for row in connected_components(chain).collect())
+    assert list(roots.values()) == [2001]
+    assert passes == [(4, 2000), (1, 3)]
+
+
 def test_page_rank_with_cycles_and_dead_ends(spark, blocks):
     rng = random.Random(6)
     links = Counter((src, src + rng.choice([-2, -1, 1, 3])) for src in list(range(30)) * 3)

@@ -35,12 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A root is some node of the component. Each pass merges every node with the best-ranked node it
     reaches inside a block. Ranks are hashed afresh, so the graph shrinks by a constant factor per
-    pass even along a chain.
+    pass even along a chain. The first pass is spread over all cores however small the graph is;
+    only what remains after it may be finished in one block.
     """
-    merges = []
+    merges, n_cores = [], edges.sparkSession.sparkContext.defaultParallelism
     while True:
         edges = materialize(_undirected(edges), "edges")
-        n_blocks = max(1, math.ceil(edges.count() / _block_size(edges)))
+        n_blocks = max(1 if merges else n_cores, math.ceil(edges.count() / _block_size(edges)))
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
         if n_blocks == 1:
             blocks = edges.coalesce(1)
