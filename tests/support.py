@@ -2,8 +2,9 @@
 
 import itertools
 import math
+import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -11,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators.points import local_points
@@ -130,6 +132,27 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """Give a list that, after the block, holds the metrics of the stages that ran inside it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    for number in numbers:
+        # A long session forgets skipped stages at once. They moved no rows.
+        with suppress(Py4JJavaError):
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(number))
+    assert any(stage.shuffleWriteRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

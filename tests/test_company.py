@@ -51,3 +51,12 @@ def test_copies_of_a_day_pair_with_each_other_and_with_days_on_the_limit(spark,
         if 2 * n_shared >= n_union:
             expected.append((user_a, DAY, user_b, DAY, n_shared, n_union, n_shared / n_union))
     assert_rows(similar_day_tracks(points_frame(spark, rows)), expected)
+
+
+def test_days_with_more_cells_than_a_bitmap_has_bits_match_on_the_limit(spark):
+    rows = [
+        point(user_id, after(NOON, cell), (first + cell + 0.5) / 500)
+        for user_id, first in enumerate([0, 300, 601])
+        for cell in range(900)
+    ]
+    assert_rows(similar_day_tracks(points_frame(spark, rows)), [(0, DAY, 1, DAY, 600, 1200, 0.5)])

@@ -5,6 +5,10 @@ copies are compared only once. With cells ordered from rare to common, two simil
 share one of their rarer cells, early enough for the overlap to be completed (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those cells are joined, which
 keeps busy junctions out of the join, and every candidate is then checked on all of its cells.
+
+Most shapes that meet in a cell merely cross. A small *bitmap* of each shape rules those pairs out
+inside the join, so they are never shuffled (Sandes et al., "Bitmap Filter", 2020). Each cell flips
+one bit, so two bitmaps differ in no more bits than their shapes do in cells, and no match is lost.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +23,9 @@ from wayfold.scale.skew import crowded_keys, lookup_join, tiled_join
 # Keeps floating-point error from raising a bound that is exactly a whole number of cells.
 _SLACK = 1e-9
 
+# The 64-bit words of a bitmap.
+_BITMAP = [f"bits_{number}" for number in range(8)]
+
 
 def similar_day_tracks(
     points: DataFrame, min_jaccard: float = 0.5, min_cells: int = 10, cells_per_degree: int = 500
@@ -72,6 +79,17 @@ def _similar_shapes(shapes: DataFrame, min_jaccard: float) -> DataFrame:
     return different.union(shapes.select("shape", "shape", size, size))
 
 
+def _bitmap() -> dict[str, Column]:
+    """The words of the bitmap of a ``shape``, over its rows of one ``cell`` each."""
+    place = F.pmod(F.hash("cell"), 64 * len(_BITMAP))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    word, shape = F.shiftright(place, 6), Window.partitionBy("shape")
+    return {
+        name: F.bit_xor(F.when(word == number, bit).otherwise(0)).over(shape)
+        for number, name in enumerate(_BITMAP)
+    }
+
+
 def _candidates(shapes: DataFrame, min_jaccard: float) -> DataFrame:
     size, other_size, remaining = F.col("size"), F.col("other_size"), F.col("remaining")
     cells = shapes.select("shape", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
@@ -80,18 +98,22 @@ def _candidates(shapes: DataFrame, min_jaccard: float) -> DataFrame:
     larger = (
         lookup_join(cells, cells.groupBy("cell").count(), ["cell"])
         .withColumn("remaining", F.row_number().over(commonest_first))
+        .withColumns(_bitmap())
         .where(remaining >= size * min_jaccard - _SLACK)
-        .select("cell", "shape", "size", "remaining")
+        .select("cell", "shape", "size", "remaining", *_BITMAP)
     )
     larger = materialize(larger, "rare-cells")
     smaller = larger.where(remaining >= _needed(size, size, min_jaccard))
-    smaller = smaller.toDF("cell", "other_shape", "other_size", "other_remaining")
+    smaller = smaller.toDF("cell", *(f"other_{name}" for name in larger.columns[1:]))
 
     same_size_and_earlier = (other_size == size) & (F.col("other_shape") < F.col("shape"))
-    can_match = F.least(remaining, "other_remaining") >= _needed(size, other_size, min_jaccard)
+    needed = _needed(size, other_size, min_jaccard)
+    can_match = F.least(remaining, "other_remaining") >= needed
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+    look_alike = size + other_size - differing >= 2 * needed
     return (
-        tiled_join(larger, smaller, ["cell"], crowded_keys(larger, ["cell"]))
-        .where(((other_size < size) | same_size_and_earlier) & can_match)
+        tiled_join(larger, smaller, ["cell"], crowded_keys(larger, ["cell"], stripes_per_group=20))
+        .where(((other_size < size) | same_size_and_earlier) & can_match & look_alike)
         .select("shape", "other_shape")
         .distinct()
     )
