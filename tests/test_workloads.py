@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import NOON, after, assert_rows, point, points_frame, recording_stages
+from wayfold.models.motion import _training_sample
 from wayfold.operators.similarity import similar_day_tracks
 
 
@@ -19,3 +20,11 @@ def test_days_that_merely_cross_are_not_shuffled_as_pairs(spark):
         found = similar_day_tracks(points_frame(spark, rows[:-1])).collect()
     assert_rows(found, [(0, NOON.date(), side**2, NOON.date(), 22, 23, 22 / 23)])
     assert max(stage.shuffleWriteRecords() for stage in stages) <= len(rows)
+
+
+def test_drawing_a_training_sample_moves_little_more_than_the_sample(spark):
+    examples = spark.range(0, 40_000, 1, 40).selectExpr("id AS example", "string(id % 2) AS mode")
+    with recording_stages(spark) as stages:
+        found = _training_sample(examples, 1000).collect()
+    assert_rows(found, examples.orderBy(F.xxhash64("example")).limit(1000))
+    assert max(stage.shuffleReadRecords() for stage in stages) < 4000
