@@ -11,7 +11,7 @@ from tests.support import (
     points_frame,
     rows_of,
 )
-from wayfold.loads.curated import curate_archive
+from wayfold.loads.curated import curate_archive, judge_rows
 from wayfold.operators.altitudes import repair_altitudes
 from wayfold.operators.curation import copied_user_days, false_first_fixes
 
@@ -77,3 +77,13 @@ def test_altitudes_are_repaired_within_their_recording_across_days(spark):
     assert [row[2] for row in found[:10]] == [100, 100, 200, 300, 400, 500, 3600, 600, None, None]
     assert "".join(row[3][0] for row in found[:10]) == "mggrrgggmr"
     assert [round(row[2], 6) for row in found[10:]] == list(range(401))
+
+
+def test_ordinary_and_oversized_days_keep_the_same_row_of_a_second(spark, tiny_tasks):
+    rows, expected = [], []
+    for user_id, n_copies in [(1, 1), (2, 30)]:
+        altitudes = [5.0, *[None, float("-inf"), 7.0, 5.0] * n_copies]
+        rows += [point(user_id, NOON, user_id, altitude_ft=feet) for feet in altitudes[::-1]]
+        expected += [(user_id, 5.0, "kept"), *((user_id, ft, "repeated") for ft in altitudes[1:])]
+    judged = judge_rows(frame(spark, "gps_points", rows))
+    assert_rows(judged.select("user_id", "altitude_ft", "outcome"), expected)

@@ -2,11 +2,25 @@
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, after, assert_rows, point, points_frame, recording_stages
+from tests.support import NOON, after, assert_rows, frame, point, points_frame, recording_stages
+from wayfold.loads.curated import curate_archive
 from wayfold.models.motion import _training_sample
 from wayfold.operators.similarity import similar_day_tracks
 
 
+def rides(n_users=10, n_fixes=400):
+    """Logger rows of users who take the same road north, a second after one another."""
+    return [
+        point(user_id, after(NOON, user_id + 10 * n), n / 10_000, 0.001)
+        for user_id in range(n_users)
+        for n in range(n_fixes)
+    ]
+
+
+def rows_moved(stages):
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def test_days_that_merely_cross_are_not_shuffled_as_pairs(spark):
     # Straight lines on a torus of prime size share one cell at most.
     side = 23
@@ -28,3 +42,12 @@ def test_drawing_a_training_sample_moves_little_more_than_the_sample(spark):
         found = _training_sample(examples, 1000).collect()
     assert_rows(found, examples.orderBy(F.xxhash64("example")).limit(1000))
     assert max(stage.shuffleReadRecords() for stage in stages) < 4000
+
+
+def test_curation_brings_the_verdicts_to_the_rows(spark, tmp_path):
+    rows, tables = rides(), spark.catalog.listTables()
+    with recording_stages(spark) as stages:
+        report = curate_archive(frame(spark, "gps_points", rows), str(tmp_path)).collect()
+    assert [user.n_kept for user in report] == [400] * 10
+    assert rows_moved(stages) < 6.5 * len(rows)
+    assert spark.catalog.listTables() == tables

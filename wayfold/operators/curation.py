@@ -18,7 +18,7 @@ from wayfold.scale.skew import lookup_join
 WARM_UP_S = 300
 
 
-def copied_user_days(points: DataFrame) -> DataFrame:
+def copied_user_days(points: DataFrame, bucketed: bool = False) -> DataFrame:
     """The user-days whose fixes equal another user's in every time and position.
 
     Each has the lowest user and the size of its group, and its own fixes and distance. Days are
@@ -28,7 +28,7 @@ def copied_user_days(points: DataFrame) -> DataFrame:
     fix = [F.col("utc_s"), *(F.col(name) + 0.0 for name in HERE)]
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *fix)) for seed in range(2)))
     days = (
-        with_steps(day_tracks(points))
+        with_steps(day_tracks(points, bucketed=bucketed))
         .groupBy(USER_DAY)
         .agg(
             digest.alias("digest"),
