@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, after, assert_rows, frame, point, points_frame, recording_stages
 from wayfold.loads.curated import curate_archive
 from wayfold.models.motion import _training_sample
+from wayfold.operators.corridors import common_route_corridors
 from wayfold.operators.similarity import similar_day_tracks
 
 
@@ -51,3 +52,11 @@ def test_curation_brings_the_verdicts_to_the_rows(spark, tmp_path):
     assert [user.n_kept for user in report] == [400] * 10
     assert rows_moved(stages) < 6.5 * len(rows)
     assert spark.catalog.listTables() == tables
+
+
+def test_corridors_shuffle_and_store_the_fixes_once(spark):
+    rows = rides(n_users=20)
+    with recording_stages(spark) as stages:
+        found = common_route_corridors(points_frame(spark, rows)).collect()
+    assert_rows(found, [(1, 20, 20, 1, 0.0, 0.001), (1, 20, 20, 2, 0.0399, 0.001)])
+    assert rows_moved(stages) < 2.75 * len(rows)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from wayfold.functions import grid
 from wayfold.functions.geo import HERE, position_between
-from wayfold.operators.fixes import MAX_GAP_S, along_track, fix_steps
+from wayfold.operators.fixes import MAX_GAP_S, along_track, day_tracks, own_fixes, with_steps
 from wayfold.operators.points import USER_DAY
 from wayfold.operators.quality import MAX_PLAUSIBLE_KMH
 from wayfold.operators.runs import with_opening_fix
 from wayfold.operators.simplify import METRES_PER_DEGREE, simplify_runs
 from wayfold.operators.trips import opens_trip
 from wayfold.scale.ordering import number_rows
-from wayfold.scale.scratch import materialize
-from wayfold.scale.skew import lookup_join
+from wayfold.scale.scratch import materialize, materialize_in_buckets
+from wayfold.scale.skew import lookup_join, tasks_for
 
 _BANDS = 16
 _HASHES_PER_BAND = 3
@@ -43,29 +43,47 @@ def common_route_corridors(
     ``min_cells`` cells and whose cells overlap those of the drawn trip by about ``min_overlap``.
     The path leaves out position spikes and is thinned to ``tolerance_m``.
     """
-    fixes = with_opening_fix(fix_steps(points, max_gap_s), opens_trip(), *HERE)
-    # A spike is both reached and left impossibly fast.
-    slower_kmh = F.least("speed_kmh", F.lead("speed_kmh").over(along_track()))
-    fixes = fixes.withColumns({"slower_kmh": slower_kmh, "start_s": F.col("opening.utc_s")})
-    fixes = fixes.where(F.col("slower_kmh") <= MAX_PLAUSIBLE_KMH)
-    fixes = materialize(fixes.drop("slower_kmh"), "route-fixes")
-
+    fixes = _route_fixes(points, max_gap_s)
     signatures = materialize(_signatures(fixes, cells_per_degree, min_cells), "trip-signatures")
     corridors = (
-        _follow_leaders(signatures, min_overlap)
+        _follow_leaders(signatures.select("trip", "signature"), min_overlap)
         .groupBy("leader.user_id", "leader.start_s")
         .agg(F.count("*").alias("n_trips"), F.count_distinct("trip.user_id").alias("n_users"))
         .where(F.col("n_trips") >= min_trips)
         .withColumn("rank", -F.col("n_trips"))
     )
     corridors = materialize(number_rows(corridors, ["rank", *_TRIP], "corridor_no"), "corridors")
-    paths = simplify_runs(fixes.join(corridors, _TRIP, "semi"), tolerance_m).join(corridors, _TRIP)
+    drawn = signatures.select("trip.*", "dates").join(corridors, _TRIP, "semi")
+    paths = simplify_runs(_fixes_of(drawn, fixes), tolerance_m).join(corridors, _TRIP)
     numbered = number_rows(paths, ["utc_s"], "point_no", keys=["corridor_no"])
     return numbered.select("corridor_no", "n_trips", "n_users", "point_no", *HERE)
 
 
+def _route_fixes(points: DataFrame, max_gap_s: int) -> DataFrame:
+    """The fixes other than spikes, with their steps and the ``start_s`` of their trips.
+
+    Only times and positions are stored, by user-day. The rest follows without moving them again.
+    """
+    n_tasks = tasks_for(points)
+    tracks = day_tracks(points, lookback_s=max_gap_s, n_tasks=n_tasks).drop("local_s")
+    tracks = materialize_in_buckets(tracks, "route-fixes", n_tasks, USER_DAY, ["utc_s"])
+    fixes = with_opening_fix(own_fixes(with_steps(tracks, max_gap_s)), opens_trip(), *HERE)
+    # A spike is both reached and left impossibly fast.
+    slower_kmh = F.least("speed_kmh", F.lead("speed_kmh").over(along_track()))
+    fixes = fixes.withColumns({"slower_kmh": slower_kmh, "start_s": F.col("opening.utc_s")})
+    return fixes.where(F.col("slower_kmh") <= MAX_PLAUSIBLE_KMH).drop("slower_kmh")
+
+
+def _fixes_of(trips: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The fixes of some trips, found by the trips' ``dates`` so that the others stay in place."""
+    days = trips.withColumn("local_date", F.explode("dates")).groupBy(USER_DAY)
+    starts = days.agg(F.collect_list("start_s").alias("starts"))
+    wanted = F.array_contains("starts", F.col("start_s"))
+    return lookup_join(fixes, starts, USER_DAY).where(wanted).drop("starts")
+
+
 def _signatures(fixes: DataFrame, cells_per_degree: int, min_cells: int) -> DataFrame:
-    """Each ``trip`` and its ``signature``.
+    """Each ``trip`` with its ``signature`` and its local ``dates``.
 
     Every step of plausible speed is filled in, to even out logging rates. A fix that no such step
     leads to adds its own cell.
@@ -76,14 +94,15 @@ def _signatures(fixes: DataFrame, cells_per_degree: int, min_cells: int) -> Data
     on_the_way = grid.cell_number(cells_per_degree, position_between(F.col("part") / n_parts))
     passed = F.when(travelled, on_the_way).otherwise(grid.cell_number(cells_per_degree))
     lowest = (F.min(F.xxhash64("cell", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND))
+    dates = F.sequence(F.min("local_date"), F.max("local_date")).alias("dates")
     return (
         fixes.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
         .select(*USER_DAY, "start_s", passed.alias("cell"))
         .distinct()
         .groupBy(_TRIP)
-        .agg(F.count("*").alias("n_cells"), F.array(*lowest).alias("signature"))
+        .agg(F.count("*").alias("n_cells"), F.array(*lowest).alias("signature"), dates)
         .where(F.col("n_cells") >= min_cells)
-        .select(F.struct(*_TRIP).alias("trip"), "signature")
+        .select(F.struct(*_TRIP).alias("trip"), "signature", "dates")
     )
 
 
