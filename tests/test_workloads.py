@@ -1,12 +1,25 @@
 """How many rows the jobs shuffle, write and hold at once when no join side is broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, after, assert_rows, frame, point, points_frame, recording_stages
+from tests.support import (
+    NOON,
+    after,
+    assert_rows,
+    frame,
+    point,
+    points_frame,
+    recording_stages,
+    setting,
+    write_tables,
+)
 from wayfold.loads.curated import curate_archive
 from wayfold.models.motion import _training_sample
+from wayfold.operators import stays
 from wayfold.operators.corridors import common_route_corridors
 from wayfold.operators.similarity import similar_day_tracks
+from wayfold.plans import places
 
 
 def rides(n_users=10, n_fixes=400):
@@ -60,3 +73,29 @@ def test_corridors_shuffle_and_store_the_fixes_once(spark):
         found = common_route_corridors(points_frame(spark, rows)).collect()
     assert_rows(found, [(1, 20, 20, 1, 0.0, 0.001), (1, 20, 20, 2, 0.0399, 0.001)])
     assert rows_moved(stages) < 2.75 * len(rows)
+
+
+@pytest.fixture
+def resting_dir(spark, tmp_path, monkeypatch):
+    """Users who rest on two days, and a scan that refuses more than one batch and one day."""
+    scan, batch_rows, day_rows = stays._scan, 20, 31
+
+    def bounded_scan(vectors, *others):
+        if len(vectors) > batch_rows + day_rows:
+            raise MemoryError(f"{len(vectors)} fixes at once")
+        return scan(vectors, *others)
+
+    monkeypatch.setattr(stays, "_scan", bounded_scan)
+    rows = [
+        point(user_id, after(NOON, 86_400 * day + 60 * minute))
+        for user_id in range(12)
+        for day in range(2)
+        for minute in range(day_rows)
+    ]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        yield write_tables(tmp_path, gps_points=rows * 2)
+
+
+def test_commutes_hold_few_fixes_in_python(spark, resting_dir):
+    expected = [(user_id, 0, 0, None, None, 0, None, None) for user_id in range(12)]
+    assert_rows(places.home_work_commutes(spark, resting_dir), expected)

@@ -12,7 +12,7 @@ from wayfold.functions import grid
 from wayfold.functions.clock import DAY_S, from_epoch_seconds, seconds_between
 from wayfold.functions.geo import EARTH_RADIUS_M, HERE
 from wayfold.operators.density import density_clusters
-from wayfold.operators.fixes import readings
+from wayfold.operators.fixes import day_tracks
 from wayfold.operators.points import USER_DAY
 
 _STAY_SCHEMA = (
@@ -27,15 +27,14 @@ def stay_points(points: DataFrame, radius_m: float = 200.0, min_stay_s: int = 12
     Each user-day is scanned in time order. The current fix and those after it, up to the first
     that is more than ``radius_m`` away, are a stay if they span ``min_stay_s``; the scan then
     continues behind them. Otherwise it advances by one fix. Every decision depends on the one
-    before, so the scan itself runs in NumPy, on whole days, whose size is bounded.
+    before, so the scan itself runs in NumPy, on whole days, whose size is bounded. The fixes are
+    streamed to it, and it holds one batch of them and one unfinished day at a time.
     """
     scan = partial(_scan_days, radius_m=radius_m, min_stay_s=min_stay_s)
-    timed = F.when(F.isnotnull("utc_s"), F.struct("utc_s", *HERE))
     return (
-        readings(points)
-        .groupBy(USER_DAY)
-        .agg(F.collect_list(timed).alias("readings"))
-        .select("user_id", "readings")
+        day_tracks(points)
+        .sortWithinPartitions(*USER_DAY, "utc_s")
+        .select("user_id", F.unix_date("local_date").alias("date"), "utc_s", *HERE)
         .mapInArrow(scan, _STAY_SCHEMA)
         .select(
             "user_id",
@@ -47,22 +46,28 @@ def stay_points(points: DataFrame, radius_m: float = 200.0, min_stay_s: int = 12
     )
 
 
-def _fixes_in_order(days: pa.ListArray) -> list[np.ndarray]:
-    """Day number, second, latitude and longitude of the lowest reading of each day and second."""
-    day = np.repeat(np.arange(len(days)), days.value_lengths())
-    columns = [day, *(field.to_numpy() for field in days.flatten().flatten())]
-    order = np.lexsort(columns[::-1])
-    moments = np.column_stack(columns[:2])[order]
-    first = order[np.diff(moments, axis=0, prepend=-1).any(axis=1)]
-    return [column[first] for column in columns]
+def _whole_days(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Ordered fixes in blocks that end with a day: the day's number from 0, then the columns."""
+    unfinished: list[np.ndarray] = []
+    for batch in filter(len, batches):
+        columns = [column.to_numpy() for column in batch.columns]
+        if unfinished:
+            columns = [np.concatenate(parts) for parts in zip(unfinished, columns)]
+        user, date = columns[:2]
+        day = np.append(0, np.cumsum((user[1:] != user[:-1]) | (date[1:] != date[:-1])))
+        last_day = np.searchsorted(day, day[-1])
+        if last_day:
+            yield [column[:last_day] for column in (day, *columns)]
+        unfinished = [column[last_day:] for column in columns]
+    if unfinished:
+        yield [np.zeros(len(unfinished[0]), dtype=np.int64), *unfinished]
 
 
 def _scan_days(
     batches: Iterator[pa.RecordBatch], radius_m: float, min_stay_s: int
 ) -> Iterator[pa.RecordBatch]:
     chord = 2 * np.sin(radius_m / EARTH_RADIUS_M / 2)
-    for batch in batches:
-        day, seconds, latitude, longitude = _fixes_in_order(batch["readings"])
+    for day, user, _, seconds, latitude, longitude in _whole_days(batches):
         sizes = np.bincount(day)
         north, east = np.radians(latitude), np.radians(longitude)
         vectors = np.column_stack(
@@ -77,7 +82,7 @@ def _scan_days(
         first, stop = found.reshape(-1, 2).T
         yield pa.record_batch(
             {
-                "user_id": batch["user_id"].take(day[first]),
+                "user_id": user[first],
                 "arrival_s": seconds[first],
                 "departure_s": seconds[stop - 1],
                 "latitude": latitude[first],
