@@ -99,3 +99,9 @@ def resting_dir(spark, tmp_path, monkeypatch):
 def test_commutes_hold_few_fixes_in_python(spark, resting_dir):
     expected = [(user_id, 0, 0, None, None, 0, None, None) for user_id in range(12)]
     assert_rows(places.home_work_commutes(spark, resting_dir), expected)
+
+
+def test_stays_are_whole_although_batches_cut_their_days(spark, resting_dir):
+    noons = [NOON, after(NOON, 86_400)]
+    expected = [(user, at, after(at, 1800), 0.0, 0.0, 31) for user in range(12) for at in noons]
+    assert_rows(places.stay_points(spark, resting_dir), expected)
