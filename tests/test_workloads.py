@@ -105,3 +105,8 @@ def test_stays_are_whole_although_batches_cut_their_days(spark, resting_dir):
     noons = [NOON, after(NOON, 86_400)]
     expected = [(user, at, after(at, 1800), 0.0, 0.0, 31) for user in range(12) for at in noons]
     assert_rows(places.stay_points(spark, resting_dir), expected)
+
+
+def test_stay_clusters_hold_few_fixes_in_python(spark, resting_dir):
+    expected = [(user, after(NOON, 86_400 * day), True, 1) for user in range(12) for day in (0, 1)]
+    assert_rows(places.stay_clusters(spark, resting_dir), expected)
