@@ -1,5 +1,7 @@
 """How many rows the jobs shuffle, write and hold at once when no join side is broadcast."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from wayfold.loads.curated import curate_archive
 from wayfold.models.motion import _training_sample
 from wayfold.operators import stays
 from wayfold.operators.corridors import common_route_corridors
+from wayfold.operators.labels import distance_by_travel_mode
 from wayfold.operators.similarity import similar_day_tracks
 from wayfold.plans import places
+from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 
 
 def rides(n_users=10, n_fixes=400):
@@ -110,3 +114,20 @@ def test_stays_are_whole_although_batches_cut_their_days(spark, resting_dir):
 def test_stay_clusters_hold_few_fixes_in_python(spark, resting_dir):
     expected = [(user, after(NOON, 86_400 * day), True, 1) for user in range(12) for day in (0, 1)]
     assert_rows(places.stay_clusters(spark, resting_dir), expected)
+
+
+def fixes_per_task(spark, job, n_users):
+    """The job's rows, and the mean share of a task in the first stage that reads all fixes."""
+    rows = rides(n_users, n_fixes=40)
+    with setting(spark, MAX_GROUP_ROWS_SETTING, "200"), recording_stages(spark) as stages:
+        found = job(points_frame(spark, rows)).collect()
+    stage = next(stage for stage in stages if stage.shuffleReadRecords() >= len(rows))
+    return found, len(rows) / stage.numTasks()
+
+
+def test_more_steps_to_label_make_more_tasks_and_not_larger_ones(spark):
+    span = {"user_id": 0, "start_utc": NOON, "end_utc": after(NOON, 100)}
+    labels = frame(spark, "mode_labels", [span | {"label_id": 1, "travel_mode": "walk"}])
+    found, share = fixes_per_task(spark, partial(distance_by_travel_mode, labels=labels), 300)
+    assert [row.n_steps for row in found if row.travel_mode] == [10]
+    assert sum(row.n_steps for row in found) == 300 * 39 and share <= 800
