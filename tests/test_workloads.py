@@ -17,6 +17,7 @@ from tests.support import (
     write_tables,
 )
 from wayfold.loads.curated import curate_archive
+from wayfold.loads.point_store import DailySummaryStore
 from wayfold.models.motion import _training_sample
 from wayfold.operators import stays
 from wayfold.operators.corridors import common_route_corridors
@@ -131,3 +132,14 @@ def test_more_steps_to_label_make_more_tasks_and_not_larger_ones(spark):
     found, share = fixes_per_task(spark, partial(distance_by_travel_mode, labels=labels), 300)
     assert [row.n_steps for row in found if row.travel_mode] == [10]
     assert sum(row.n_steps for row in found) == 300 * 39 and share <= 800
+
+
+def test_a_refresh_shuffles_and_writes_the_points_of_other_days_once(spark, tmp_path):
+    rows, store = rides(n_users=40, n_fixes=100), DailySummaryStore(spark, str(tmp_path))
+    store.build(frame(spark, "gps_points", rows))
+    upload = point(3, after(NOON, -1), upload_id=1, received_at=NOON)
+    with recording_stages(spark) as stages:
+        store.refresh(frame(spark, "gps_uploads", [upload]))
+    expected = [(user_id, 100 + (user_id == 3), user_id == 3) for user_id in range(40)]
+    assert_rows(store.read().select("user_id", "n_points", "refreshed"), expected)
+    assert rows_moved(stages) < 2.5 * len(rows)

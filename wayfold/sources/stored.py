@@ -16,20 +16,27 @@ from collections.abc import Collection, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayfold.functions.clock import month_text
 from wayfold.scale.scratch import cached
+from wayfold.scale.skew import tasks_for
 
 # The layers of every 16 appends are folded into one, those of every 256 again, and so on. Both the
 # number of layers and the number of times that a row is rewritten grow only logarithmically.
 FOLD_EVERY = 16
 
+# Wanted keys are hashed into this many slots, which bounds their broadcast however many they are.
+_KEY_SLOTS = 2**22
+
 _MONTH = "local_month"
 _NO_MONTH = "none"
 
+# What an upsert knows of a key, in the order of precedence.
+_NEW, _REMOVED, _STORED = range(3)
+
 # The names of layers, oldest first, each with its months.
 _Layers = dict[str, list[str]]
 
@@ -82,6 +89,11 @@ class StoredTable:
         months, dates = days.agg(F.collect_set(self._month()), F.collect_set(literal)).first()
         wanted = f"{date} IS NULL OR {date} IN ({', '.join(dates) or 'NULL'})"
         rows = self._scan(_split(self._manifest().layers, months)[0]).where(wanted)
+        # Most rows of other keys are dropped here, before the exact join shuffles the rest.
+        typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        slot = F.pmod(F.xxhash64(*typed), _KEY_SLOTS)
+        slots = F.broadcast(days.select(slot.alias("_slot")).distinct())
+        rows = rows.join(slots, slot == F.col("_slot"), "semi")
         return matching(rows, days.select(*keys).distinct(), keys, "semi")
 
     def replace(self, rows: DataFrame) -> None:
@@ -103,11 +115,16 @@ class StoredTable:
         if not self.exists():
             return self._commit(rows, {}, batch_id)
         with cached(rows):
-            changed = rows if removed is None else rows.unionByName(removed, True)
+            changed = rows.withColumn("_age", F.lit(_NEW))
+            if removed is not None:
+                changed = changed.unionByName(removed.withColumn("_age", F.lit(_REMOVED)), True)
             months = changed.agg(F.collect_set(self._month())).first()[0]
             touched, untouched = _split(self._manifest().layers, months)
-            unchanged = matching(self._scan(touched), changed, self._keys, "anti")
-            self._commit(unchanged.unionByName(rows), untouched, batch_id)
+            stored = self._scan(touched).withColumn("_age", F.lit(_STORED))
+            both = stored.unionByName(changed.select(*rows.columns, "_age"))
+            latest = self._first_per_key(both, F.rank(), [F.col("_age")], tasks_for(both))
+            live = latest.where(F.col("_age") != _REMOVED).drop("_age")
+            self._commit(live, untouched, batch_id, laid_out=True)
 
     def retired_folders(self) -> list[str]:
         """Month folders that are no longer live, for a retention job to remove between writes."""
@@ -119,6 +136,18 @@ class StoredTable:
         month = month_text(self._filed_by or F.lit(None))
         return F.coalesce(month, F.lit(_NO_MONTH))
 
+    def _first_per_key(
+        self, rows: DataFrame, rank: Column, order: Sequence[Column], n_tasks: int
+    ) -> DataFrame:
+        """The rows that rank first for their key, with their month and laid out for writing.
+
+        One shuffle into ranges brings a key's rows together and gives each task few months.
+        """
+        place = [_MONTH, *self._keys]
+        ranged = rows.withColumn(_MONTH, self._month()).repartitionByRange(n_tasks, *place)
+        ranked = ranged.withColumn("_rank", rank.over(Window.partitionBy(place).orderBy(*order)))
+        return ranked.where("_rank = 1").drop("_rank")
+
     def _scan(self, layers: _Layers) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been stored under {self._root}")
@@ -137,17 +166,20 @@ class StoredTable:
         kept = {name: months for name, months in manifest.layers.items() if name not in due}
         return kept | self._write_layer(self._scan(due), manifest.version)
 
-    def _commit(self, rows: DataFrame, kept: _Layers, batch_id: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, kept: _Layers, batch_id: int | None, laid_out: bool = False
+    ) -> None:
         version = self._manifest().version + 1
-        layers = kept | self._write_layer(rows, version)
-        self._publish(_Manifest(version, rows.schema.jsonValue(), layers, batch_id))
+        layers = kept | self._write_layer(rows, version, laid_out)
+        self._publish(_Manifest(version, rows.drop(_MONTH).schema.jsonValue(), layers, batch_id))
 
-    def _write_layer(self, rows: DataFrame, version: int) -> _Layers:
+    def _write_layer(self, rows: DataFrame, version: int, laid_out: bool = False) -> _Layers:
         layer = _layer_prefix(version) + uuid.uuid4().hex
-        # Rebalancing gives few files per month and still spreads a busy month over many tasks.
-        spread_by = [_MONTH] if self._filed_by else self._keys
-        filed = rows.withColumn(_MONTH, self._month()).hint("rebalance", *spread_by)
-        in_order = filed.sortWithinPartitions(_MONTH, self._filed_by or _MONTH)
+        if not laid_out:
+            # Rebalancing gives few files per month and still spreads a busy month over many tasks.
+            spread_by = [_MONTH] if self._filed_by else self._keys
+            rows = rows.withColumn(_MONTH, self._month()).hint("rebalance", *spread_by)
+        in_order = rows.sortWithinPartitions(_MONTH, self._filed_by or _MONTH)
         in_order.write.partitionBy(_MONTH).parquet(f"{self._root}/layers/{layer}")
         written = self._list(f"layers/{layer}/{_MONTH}=*")
         return {layer: [status.getPath().getName().partition("=")[2] for status in written]}
