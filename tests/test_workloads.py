@@ -17,7 +17,7 @@ from tests.support import (
     write_tables,
 )
 from wayfold.loads.curated import curate_archive
-from wayfold.loads.point_store import DailySummaryStore
+from wayfold.loads.point_store import DailySummaryStore, PointStore
 from wayfold.models.motion import _training_sample
 from wayfold.operators import stays
 from wayfold.operators.corridors import common_route_corridors
@@ -143,3 +143,12 @@ def test_a_refresh_shuffles_and_writes_the_points_of_other_days_once(spark, tmp_
     expected = [(user_id, 100 + (user_id == 3), user_id == 3) for user_id in range(40)]
     assert_rows(store.read().select("user_id", "n_points", "refreshed"), expected)
     assert rows_moved(stages) < 2.5 * len(rows)
+
+
+def test_the_archive_is_stored_in_one_shuffle_that_a_flood_of_copies_stays_out_of(spark, tmp_path):
+    rows, store = rides(), PointStore(spark, str(tmp_path))
+    flood = [point(0, NOON, 5.0), point(0, NOON, -5.0, utc_date="2022-06-01 00:00:00")] * 2000
+    with setting(spark, MAX_GROUP_ROWS_SETTING, "1000"), recording_stages(spark) as stages:
+        store.build(frame(spark, "gps_points", rows + flood))
+    assert_rows(store.read().agg(F.count("*"), F.min("latitude")), [(len(rows), -5.0)])
+    assert rows_moved(stages) < 2.5 * len(rows)

@@ -7,6 +7,7 @@ from wayfold.functions.clock import LOCAL_OFFSET_S, date_of, from_epoch_seconds,
 from wayfold.operators.points import USER_DAY, blank_non_finite, shift_timezone
 from wayfold.operators.summaries import user_day_summary
 from wayfold.scale.scratch import cached
+from wayfold.scale.skew import split_oversized, tasks_for
 from wayfold.sources.stored import StoredTable
 
 _IDENTITY = ["utc_s", "user_id"]
@@ -47,9 +48,16 @@ class PointStore:
         if self._points.exists():
             return
         self.archive_quarantine.replace(archive.where(~_has_identity()))
-        kept = _first_per_identity(self.identified(archive), *map(F.asc_nulls_last, _ARCHIVE_ORDER))
+        order = [F.asc_nulls_last(name) for name in _ARCHIVE_ORDER]
+        # A valid time has one spelling, so oversized identities are found without parsing it.
+        dated = archive.withColumn("utc_date", F.substring("utc_date", 1, 10))
+        ordinary, oversized = split_oversized(dated, ["user_id", "utc_date", "utc_time"])
+        rows = self.identified(ordinary)
+        if oversized is not None:
+            rows = rows.unionByName(_first_per_identity(self.identified(oversized), *order))
         no_arrival = F.lit(None).cast("struct<received_at: timestamp_ntz, upload_id: bigint>")
-        self._points.replace(self._stored(kept, F.lit("kept"), no_arrival))
+        rows = self._stored(rows, F.lit("kept"), no_arrival)
+        self._points.replace_with_first(rows, order, tasks_for(archive))
 
     def merge(self, uploads: DataFrame) -> None:
         """Merge uploads into the days that they touch, rewriting only the months that change."""

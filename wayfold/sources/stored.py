@@ -100,6 +100,11 @@ class StoredTable:
         """Make ``rows`` the whole content."""
         self._commit(rows, {}, None)
 
+    def replace_with_first(self, rows: DataFrame, order: Sequence[Column], n_tasks: int) -> None:
+        """Make each key's first row in ``order`` the whole content, in one shuffle."""
+        first = self._first_per_key(rows, F.row_number(), order, n_tasks)
+        self._commit(first, {}, None, laid_out=True)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows. Repeating the latest batch replaces what it added before."""
         manifest = self._manifest()
