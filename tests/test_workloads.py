@@ -23,6 +23,7 @@ from wayfold.operators import stays
 from wayfold.operators.corridors import common_route_corridors
 from wayfold.operators.labels import distance_by_travel_mode
 from wayfold.operators.similarity import similar_day_tracks
+from wayfold.operators.spatial import grid_heatmap
 from wayfold.plans import places
 from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 
@@ -152,3 +153,9 @@ def test_the_archive_is_stored_in_one_shuffle_that_a_flood_of_copies_stays_out_o
         store.build(frame(spark, "gps_points", rows + flood))
     assert_rows(store.read().agg(F.count("*"), F.min("latitude")), [(len(rows), -5.0)])
     assert rows_moved(stages) < 2.5 * len(rows)
+
+
+def test_more_fixes_on_the_map_make_more_tasks_and_not_larger_ones(spark):
+    found, share = fixes_per_task(spark, grid_heatmap, 300)
+    assert [row for row in found if row.cells_per_degree == 1] == [(1, 0, 0, 12_000, 300, 300)]
+    assert share <= 800

@@ -11,6 +11,7 @@ from wayfold.operators.fixes import day_tracks
 from wayfold.operators.points import USER_DAY
 from wayfold.operators.trips import TRIP_END, TRIP_START
 from wayfold.scale.graphs import page_rank
+from wayfold.scale.skew import tasks_for
 
 # Cells are ranked in square tiles with this many on a side, which hold whole towns.
 _TILE_SIDE = 256
@@ -20,11 +21,12 @@ def grid_heatmap(points: DataFrame, levels: Sequence[int] = (1, 10, 100, 1000))
     """Exact ``n_fixes``, ``n_users`` and ``n_user_days`` per map cell, at several zoom levels.
 
     Distinct counts come from successive aggregates, so no task gathers the users of a busy cell.
+    A task holds every level's cells of its fixes, so the number of tasks follows that of points.
     """
     cell = ["cells_per_degree", "cell_row", "cell_col"]
     cells = [F.struct(F.lit(level).alias(cell[0]), *grid.cell(level)) for level in levels]
     return (
-        day_tracks(points)
+        day_tracks(points, n_tasks=tasks_for(points))
         .select(*USER_DAY, F.inline(F.array(*cells)))
         .groupBy(*cell, *USER_DAY)
         .agg(F.count("*").alias("n_fixes"))
