@@ -24,7 +24,7 @@ from wayfold.operators.corridors import common_route_corridors
 from wayfold.operators.labels import distance_by_travel_mode
 from wayfold.operators.similarity import similar_day_tracks
 from wayfold.operators.spatial import grid_heatmap
-from wayfold.plans import places
+from wayfold.plans import curation, places
 from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 
 
@@ -41,6 +41,10 @@ def rows_moved(stages):
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
+def rows_read(stages):
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def test_days_that_merely_cross_are_not_shuffled_as_pairs(spark):
     # Straight lines on a torus of prime size share one cell at most.
     side = 23
@@ -73,6 +77,18 @@ def test_curation_brings_the_verdicts_to_the_rows(spark, tmp_path):
     assert spark.catalog.listTables() == tables
 
 
+def test_curation_works_from_the_rows_that_it_has_stored_by_day(spark, tmp_path):
+    rows = rides() + [point(0, NOON, None)]
+    folder = write_tables(tmp_path, gps_points=rows)
+    with recording_stages(spark) as stages:
+        report = curation.curate_archive(spark, folder, f"{tmp_path}/store")
+        found = report.collect()
+    assert sorted((user.n_unusable, user.n_kept) for user in found) == [(0, 400)] * 9 + [(1, 400)]
+    assert rows_read(stages) < 10.5 * len(rows)
+    assert rows_moved(stages) < 5.5 * len(rows)
+    assert not any("gps_points" in file for file in report.inputFiles())
+
+
 def test_corridors_shuffle_and_store_the_fixes_once(spark):
     rows = rides(n_users=20)
     with recording_stages(spark) as stages:

curate_archive: work from the rows stored by day

Symptom: curate_archive made 17 full passes over its rows, six of them over the input, and parsed the date and time text again in five of those six.
Evidence: On 5.0 million input rows it read 84.5 million rows in 43 stages. Six passes only looked for oversized days, and the unusable rows and the raw distance each went back to the input, the latter through a shuffle of its own.
Fix: Unusable rows are stored in the user-day buckets too, so later steps reuse those and one search for oversized days. The raw distance is measured in the buckets, and one read of the stored points gives their count and distance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1982 -> 1480 s, shuffle 5.02 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 9.57 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8093 -> 5612 s, shuffle 30.17 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 73.50 -> 57.67 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2156 -> 1605 s, shuffle 5.30 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 12.38 -> 9.69 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -49,6 +49,7 @@ def false_first_fixes(
     max_kmh: float = MAX_PLAUSIBLE_KMH,
     warm_up_s: int = WARM_UP_S,
     max_gap_s: int = MAX_GAP_S,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The fixes that open a recording impossibly far from where it really began.
 
@@ -57,7 +58,7 @@ def false_first_fixes(
     the true one, the latest on ties; its first fix is the *anchor*. An earlier fix is false if
     neither it nor any before it could have reached the anchor.
     """
-    steps = fix_steps(points, max_gap_s)
+    steps = fix_steps(points, max_gap_s, bucketed=bucketed)
     first_fix = F.struct("local_date", *HERE, opens_trip().alias("opens"))
     pieces = run_pieces(
         steps,

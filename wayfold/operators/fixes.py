@@ -52,9 +52,13 @@ def clean_fixes(points: DataFrame) -> DataFrame:
     )
 
 
-def readings(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Located points. Those of oversized days are reduced to one per second before any shuffle."""
-    ordinary, oversized = split_oversized(points.select(*FIX_COLUMNS, *carry), USER_DAY)
+def readings(points: DataFrame, carry: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """Located points. Those of oversized days are reduced to one per second before any shuffle.
+
+    Days that are known to be ``bounded``, such as days of fixes, are not scanned for their size.
+    """
+    points = points.select(*FIX_COLUMNS, *carry)
+    ordinary, oversized = (points, None) if bounded else split_oversized(points, USER_DAY)
     if oversized is None:
         return ordinary.where(is_located())
     nulls_last = (part for name in carry for part in (F.isnull(name), name))
@@ -70,6 +74,7 @@ def day_tracks(
     carry: Sequence[str] = (),
     n_tasks: int | None = None,
     bucketed: bool = False,
+    bounded: bool = False,
 ) -> DataFrame:
     """The fixes, partitioned by user-day and in time order; ``utc_s`` and ``local_s`` are seconds.
 
@@ -77,7 +82,8 @@ def day_tracks(
     fixes up to ``lookback_s`` before it and ``lookahead_s`` after it, marked as ``borrowed``. The
     ``carry`` columns are kept; between readings of one position, their lowest wins, null last.
     The days are dealt to ``n_tasks`` partitions, or else to as many as Spark chooses.
-    Points that are stored ``bucketed`` by user-day stay in place if nothing is borrowed.
+    Points that are stored ``bucketed`` by user-day stay in place if nothing is borrowed. Their
+    days already lie in one task each, so they count as ``bounded``; see :func:`readings`.
     """
     local_s = F.col("local_s")
     served_days = F.sequence(day_number(local_s - lookahead_s), day_number(local_s + lookback_s))
@@ -86,7 +92,7 @@ def day_tracks(
     in_place = bucketed and not (lookback_s or lookahead_s)
     date = F.col("local_date") if in_place else F.date_from_unix_date("day")
     served = (
-        readings(points, carry)
+        readings(points, carry, bounded or bucketed)
         .withColumn("day", F.explode(served_days))
         .select(
             "user_id",
@@ -140,7 +146,8 @@ def fix_steps(
     max_gap_s: int = MAX_GAP_S,
     carry: Sequence[str] = (),
     n_tasks: int | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Every fix once, with the step that leads to it, across midnight too."""
-    tracks = day_tracks(points, lookback_s=max_gap_s, carry=carry, n_tasks=n_tasks)
+    tracks = day_tracks(points, max_gap_s, carry=carry, n_tasks=n_tasks, bucketed=bucketed)
     return own_fixes(with_steps(tracks, max_gap_s))

@@ -24,11 +24,14 @@ TIE_BREAKERS = ("latitude", "longitude")
 TRACK_COLUMNS = [*USER_DAY, "serial_day", *HERE]
 
 
-def pair_points(points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS) -> DataFrame:
+def pair_points(
+    points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS, bounded: bool = False
+) -> DataFrame:
     """Every point with the position and serial day of the one before it on its user-day.
 
     ``paired`` marks the rows that are segments, those with a whole position at both ends, and
     ``segment_no`` counts them. ``tie_breakers`` order the points that share a serial day.
+    ``bounded`` says that no day is too large for a task, which saves the scan for such days.
     """
     has_position = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     had_position = F.col("prev_latitude").isNotNull() & F.col("prev_longitude").isNotNull()
@@ -38,13 +41,16 @@ def pair_points(points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS) -
         order=["serial_day", *tie_breakers],
         carry=["latitude", "longitude", "serial_day"],
         keep=has_position & had_position,
+        bounded=bounded,
     )
     return pairs.withColumnRenamed("pair_no", "segment_no")
 
 
-def segments(points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS) -> DataFrame:
+def segments(
+    points: DataFrame, tie_breakers: Sequence[str] = TIE_BREAKERS, bounded: bool = False
+) -> DataFrame:
     """One row per segment. A point without a position breaks the track; it is not bridged."""
-    return pair_points(points, tie_breakers).where("paired").drop("paired")
+    return pair_points(points, tie_breakers, bounded).where("paired").drop("paired")
 
 
 def segment_distances(pairs: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -78,10 +84,14 @@ def movement_totals() -> list[Column]:
 
 
 def daily_movement(
-    points: DataFrame, radius_km: float = EARTH_RADIUS_KM, first_segment: FirstSegment = "zero"
+    points: DataFrame,
+    radius_km: float = EARTH_RADIUS_KM,
+    first_segment: FirstSegment = "zero",
+    bounded: bool = False,
 ) -> DataFrame:
     """``n_segments``, ``distance_km`` and ``max_speed_kmh`` per user-day with a segment."""
-    distances = segment_distances(segments(points.select(TRACK_COLUMNS)), radius_km)
+    pairs = segments(points.select(TRACK_COLUMNS), bounded=bounded)
+    distances = segment_distances(pairs, radius_km)
     return segment_speeds(distances, first_segment).groupBy(USER_DAY).agg(*movement_totals())
 
 

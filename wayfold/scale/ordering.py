@@ -86,15 +86,21 @@ def number_rows(
 
 
 def pair_consecutive(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], keep: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    keep: Column,
+    bounded: bool = False,
 ) -> DataFrame:
     """Give every row the ``carry`` columns of the row before it in its group, as ``prev_*``.
 
     Also adds ``paired``, the value of the non-null condition ``keep`` on the two rows, and
     ``pair_no``, which counts the group's paired rows so far. Ordinary groups take one shuffle;
-    only oversized ones are cut into pieces.
+    only oversized ones are cut into pieces. Groups that are known to be ``bounded`` are not scanned
+    for their size.
     """
-    ordinary, oversized = split_oversized(rows, keys)
+    ordinary, oversized = (rows, None) if bounded else split_oversized(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     pairs = (
         ordinary.withColumns({f"prev_{name}": F.lag(name).over(window) for name in carry})

@@ -48,7 +48,9 @@ def _groups_above(
     return rows.sample(fraction, seed=0).groupBy(*keys).agg(load.alias("load")).where("load > 1")
 
 
-def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_oversized(
+    rows: DataFrame, keys: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of ordinary groups and those of oversized ones, if there are any.
 
     This scans the keys once, right away. With too many oversized groups to list, all rows count
