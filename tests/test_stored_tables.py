@@ -90,6 +90,23 @@ def test_a_removal_from_a_dated_table_shows_when_its_day_is_read(spark, tmp_path
     assert_rows(table.read_days(rows), [(2, date(2024, 1, 5))])
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "day"]])
+def test_an_upsert_keeps_undated_and_repeated_rows_and_may_be_empty(spark, tmp_path, keys):
+    def rows(*values):
+        return spark.createDataFrame(values, "key int, day date, value string")
+
+    first, last, epoch = date(2024, 1, 1), date(2024, 1, 31), date(1970, 1, 1)
+    table = StoredTable(spark, str(tmp_path), keys, filed_by="day")
+    table.replace(rows())
+    table.upsert(rows())
+    table.upsert(rows((None, None, "a"), (None, epoch, "a"), (1, first, "a"), (2, first, "a")))
+    changed = [(None, None, "b"), (1, first, "b"), (1, first, "b"), (2, last, "b")]
+    table.upsert(rows(*changed))
+    table.upsert(rows())
+    unchanged = [(None, epoch, "a")] + [(2, first, "a")] * ("day" in keys)
+    assert_rows(table.read(), changed + unchanged)
+
+
 def test_reading_days_opens_only_their_months(spark, tmp_path):
     schema = "user_id bigint, local_date date"
     wanted = [(1, date(2024, 1, 5)), (None, date(2024, 1, 6)), (2, None)]

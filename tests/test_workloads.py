@@ -24,7 +24,7 @@ from wayfold.operators.corridors import common_route_corridors
 from wayfold.operators.labels import distance_by_travel_mode
 from wayfold.operators.similarity import similar_day_tracks
 from wayfold.operators.spatial import grid_heatmap
-from wayfold.plans import curation, places
+from wayfold.plans import curation, loads, places
 from wayfold.scale.skew import MAX_GROUP_ROWS_SETTING
 
 
@@ -171,6 +171,33 @@ def test_the_archive_is_stored_in_one_shuffle_that_a_flood_of_copies_stays_out_o
     assert rows_moved(stages) < 2.5 * len(rows)
 
 
+@pytest.fixture
+def uploaded_dir(tmp_path):
+    """An archive of 4,000 points, and one late upload."""
+    upload = point(3, after(NOON, -1), upload_id=1, received_at=NOON)
+    return write_tables(tmp_path, gps_points=rides(), gps_uploads=[upload])
+
+
+def test_stored_points_are_laid_out_from_one_count_of_their_days(spark, uploaded_dir, tmp_path):
+    with recording_stages(spark) as stages:
+        points = loads.upsert_uploaded_points(spark, uploaded_dir, f"{tmp_path}/store")
+    assert_rows(points.groupBy("origin").count(), [("kept", 4000), ("inserted", 1)])
+    assert rows_read(stages) < 7.5 * 4000
+
+
+def test_a_busy_day_is_stored_by_many_tasks_of_bounded_size(spark, tmp_path):
+    quiet = [point(0, after(NOON, 86_400 * day)) for day in range(1, 100)]
+    rows = [point(user_id, NOON) for user_id in range(8000)] + quiet
+    store, upload = PointStore(spark, str(tmp_path)), point(3, NOON, upload_id=1, received_at=NOON)
+    with setting(spark, MAX_GROUP_ROWS_SETTING, "200"):
+        store.build(frame(spark, "gps_points", rows))
+        built = store.read()
+        store.merge(frame(spark, "gps_uploads", [upload]))
+    for stored in (built, store.read()):
+        sizes = [file["count"] for file in stored.groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == len(rows) and max(sizes) < 900
+
+
 def test_more_fixes_on_the_map_make_more_tasks_and_not_larger_ones(spark):
     found, share = fixes_per_task(spark, grid_heatmap, 300)
     assert [row for row in found if row.cells_per_degree == 1] == [(1, 0, 0, 12_000, 300, 300)]

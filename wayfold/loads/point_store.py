upsert_uploaded_points: lay out stored rows from their day counts

Symptom: upsert_uploaded_points read the archive five times and the stored points five times.
Evidence: Each of its two large writes counted the rows, computed them whole to sample range bounds, and computed them again to shuffle them. On 5.1 million input rows it read 46.3 million, and the two sampling passes took 16% of the tasks' CPU.
Fix: One count per day, from a single column, now gives both the number of tasks and their ranges, and a busy day is split by key. Ranking and filing the points then share one sort. Every stored table that takes upserts uses this layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1444 s, shuffle 3.72 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 8.21 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 7080 -> 5751 s, shuffle 22.65 -> 23.06 GB, spill 7.96 -> 8.36 GB, read 68.43 -> 47.52 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 1590 -> 1384 s, shuffle 3.71 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 8.23 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import LOCAL_OFFSET_S, date_of, from_epoch_seconds, parse_seconds
+from wayfold.functions.clock import (
+    LOCAL_OFFSET_S,
+    date_of,
+    from_epoch_seconds,
+    parse_date,
+    parse_seconds,
+)
 from wayfold.operators.points import USER_DAY, blank_non_finite, shift_timezone
 from wayfold.operators.summaries import user_day_summary
 from wayfold.scale.scratch import cached
-from wayfold.scale.skew import split_oversized, tasks_for
+from wayfold.scale.skew import split_oversized
 from wayfold.sources.stored import StoredTable
 
 _IDENTITY = ["utc_s", "user_id"]
@@ -37,7 +43,9 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, root: str, offset_s: int = LOCAL_OFFSET_S) -> None:
         self._offset_s = offset_s
-        self._points = StoredTable(spark, f"{root}/points", _IDENTITY, filed_by="local_date")
+        # The date follows from the identity. As the first key, it lets one sort rank and file rows.
+        keys = ["local_date", *_IDENTITY]
+        self._points = StoredTable(spark, f"{root}/points", keys, filed_by="local_date")
         self.archive_quarantine = StoredTable(spark, f"{root}/archive_quarantine")
         self.upload_quarantine = StoredTable(
             spark, f"{root}/upload_quarantine", ["upload_id"], filed_by="received_at"
@@ -57,7 +65,9 @@ class PointStore:
             rows = rows.unionByName(_first_per_identity(self.identified(oversized), *order))
         no_arrival = F.lit(None).cast("struct<received_at: timestamp_ntz, upload_id: bigint>")
         rows = self._stored(rows, F.lit("kept"), no_arrival)
-        self._points.replace_with_first(rows, order, tasks_for(archive))
+        # Unlike local days, UTC days are counted from the date text alone.
+        days = archive.select(parse_date("utc_date"))
+        self._points.replace_with_first(rows, order, date_of("utc_s"), days)
 
     def merge(self, uploads: DataFrame) -> None:
         """Merge uploads into the days that they touch, rewriting only the months that change."""

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +29,45 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count the rows, and give a number of tasks at which each one's share has a fixed bound."""
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
+    """A number of tasks at which each one's share of the rows has a fixed bound.
+
+    The rows are counted unless ``n_rows`` is known.
+    """
     spark = rows.sparkSession
-    n_groups = math.ceil(rows.count() / max_group_rows(spark))
+    n_groups = math.ceil((rows.count() if n_rows is None else n_rows) / max_group_rows(spark))
     n_cores = spark.sparkContext.defaultParallelism
     return max(2, min(n_groups, n_cores), math.ceil(n_groups / _FULL_GROUPS_PER_TASK))
 
 
+def repartition_by_day(
+    rows: DataFrame, day: Column, keys: Sequence[str], days: DataFrame
+) -> DataFrame:
+    """Deal rows to tasks of equal, bounded size in the order of ``day``, and add their ``_task``.
+
+    A busy day is split by ``keys``. The sizes come from one scan of ``days``, whose only column
+    holds each row's date, whereas ``repartitionByRange`` would compute whole rows to sample them.
+    """
+
+    def number(date: Column) -> Column:
+        return F.zeroifnull(F.unix_date(date))
+
+    # The calendar bounds this table, however many rows there are.
+    by_day = days.toDF("date").groupBy(number(F.col("date")).alias("_day"))
+    sizes = by_day.agg(F.count("*").alias("_size")).toArrow().sort_by("_day")
+    sizes = sizes.append_column("_end", pc.cumulative_sum(sizes["_size"]))
+    n_rows = pc.sum(sizes["_size"]).as_py() or 1
+    n_tasks = tasks_for(rows, n_rows)
+
+    place = F.col("_end") - F.col("_size") + F.pmod(F.xxhash64(*keys), "_size")
+    return (
+        rows.withColumn("_day", number(day))
+        .join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "_day", "left")
+        .select(*rows.columns, F.zeroifnull(place * n_tasks / n_rows).cast("int").alias("_task"))
+        .repartitionById(n_tasks, "_task")
+    )
+
+
 def _groups_above(
     rows: DataFrame, keys: Sequence[Column | str], limit: int, error: float
 ) -> DataFrame:

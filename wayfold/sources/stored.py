@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from wayfold.functions.clock import month_text
 from wayfold.scale.scratch import cached
-from wayfold.scale.skew import tasks_for
+from wayfold.scale.skew import repartition_by_day
 
 # The layers of every 16 appends are folded into one, those of every 256 again, and so on. Both the
 # number of layers and the number of times that a row is rewritten grow only logarithmically.
@@ -100,9 +100,14 @@ class StoredTable:
         """Make ``rows`` the whole content."""
         self._commit(rows, {}, None)
 
-    def replace_with_first(self, rows: DataFrame, order: Sequence[Column], n_tasks: int) -> None:
-        """Make each key's first row in ``order`` the whole content, in one shuffle."""
-        first = self._first_per_key(rows, F.row_number(), order, n_tasks)
+    def replace_with_first(
+        self, rows: DataFrame, order: Sequence[Column], day: Column, days: DataFrame
+    ) -> None:
+        """Make each key's first row in ``order`` the whole content, in one shuffle.
+
+        ``day`` and ``days`` are those of :func:`repartition_by_day`. The keys determine the day.
+        """
+        first = self._first_per_key(rows, F.row_number(), order, day, days)
         self._commit(first, {}, None, laid_out=True)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -127,7 +132,8 @@ class StoredTable:
             touched, untouched = _split(self._manifest().layers, months)
             stored = self._scan(touched).withColumn("_age", F.lit(_STORED))
             both = stored.unionByName(changed.select(*rows.columns, "_age"))
-            latest = self._first_per_key(both, F.rank(), [F.col("_age")], tasks_for(both))
+            day = self._day_of_key()
+            latest = self._first_per_key(both, F.rank(), [F.col("_age")], day, both.select(day))
             live = latest.where(F.col("_age") != _REMOVED).drop("_age")
             self._commit(live, untouched, batch_id, laid_out=True)
 
@@ -141,17 +147,22 @@ class StoredTable:
         month = month_text(self._filed_by or F.lit(None))
         return F.coalesce(month, F.lit(_NO_MONTH))
 
+    def _day_of_key(self) -> Column:
+        """The row's date if that is part of the key, or else the first day of its month."""
+        date = F.to_date(self._filed_by or F.lit(None))
+        return date if self._filed_by in self._keys else F.trunc(date, "month")
+
     def _first_per_key(
-        self, rows: DataFrame, rank: Column, order: Sequence[Column], n_tasks: int
+        self, rows: DataFrame, rank: Column, order: Sequence[Column], day: Column, days: DataFrame
     ) -> DataFrame:
         """The rows that rank first for their key, with their month and laid out for writing.
 
-        One shuffle into ranges brings a key's rows together and gives each task few months.
+        One shuffle into ranges of days brings a key's rows together and gives each task few months.
         """
-        place = [_MONTH, *self._keys]
-        ranged = rows.withColumn(_MONTH, self._month()).repartitionByRange(n_tasks, *place)
+        place = [_MONTH, *self._keys, "_task"]
+        ranged = repartition_by_day(rows, day, self._keys, days).withColumn(_MONTH, self._month())
         ranked = ranged.withColumn("_rank", rank.over(Window.partitionBy(place).orderBy(*order)))
-        return ranked.where("_rank = 1").drop("_rank")
+        return ranked.where("_rank = 1").drop("_rank", "_task")
 
     def _scan(self, layers: _Layers) -> DataFrame:
         if not self.exists():
