@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    NOON,
     Stopped,
+    after,
     assert_matches_sql,
     assert_rows,
+    point,
     run_sql,
     setting,
     stopping_at_write,
+    write_tables,
 )
 from wayfold.loads.csv_load import CsvLoad
 from wayfold.loads.point_store import DailySummaryStore, PointStore
@@ -178,3 +182,18 @@ def test_a_refresh_stopped_after_the_merge_redoes_only_touched_days(spark, awkwa
     assert written.where("refreshed").count() == result.where("refreshed").count() < result.count()
     months = written.groupBy("local_month").agg(F.max("refreshed").alias("touched"))
     assert all(month.touched for month in months.collect())
+
+
+def test_long_days_with_repeated_and_empty_rows_are_summarized_whole(spark, tiny_tasks, tmp_path):
+    # Made up for the test: every row twice, some without a position, a user, a date or any value.
+    rows = [
+        point(user_id, after(NOON, second), second / 1000 if second % 7 else None)
+        for user_id in (1, 2, None)
+        for second in range(100)
+    ]
+    rows += [point(1, NOON, utc_date=None), dict.fromkeys(rows[0])] * 50
+    uploads = [row | {"upload_id": n, "received_at": NOON} for n, row in enumerate(rows[150:])]
+    folder = write_tables(tmp_path, gps_points=rows * 2, gps_uploads=uploads)
+    result = loads.refresh_user_day_summary(spark, folder, f"{tmp_path}/store")
+    assert_matches_sql(result, folder, loads.REFRESH_USER_DAY_SUMMARY_SQL)
+    assert_rows(result.select("n_points", "refreshed"), [(100, False), (100, True)])

@@ -185,6 +185,16 @@ def test_stored_points_are_laid_out_from_one_count_of_their_days(spark, uploaded
     assert rows_read(stages) < 7.5 * 4000
 
 
+def test_a_summary_reads_the_stored_points_once(spark, tmp_path):
+    rows, store = rides(), DailySummaryStore(spark, str(tmp_path))
+    archive = frame(spark, "gps_points", rows)
+    store.points.build(archive)
+    with recording_stages(spark) as stages:
+        store.build(archive)
+    assert_rows(store.read().select("user_id", "n_points"), [(user, 400) for user in range(10)])
+    assert rows_read(stages) == len(rows)
+
+
 def test_a_busy_day_is_stored_by_many_tasks_of_bounded_size(spark, tmp_path):
     quiet = [point(0, after(NOON, 86_400 * day)) for day in range(1, 100)]
     rows = [point(user_id, NOON) for user_id in range(8000)] + quiet

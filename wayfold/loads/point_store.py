refresh_user_day_summary: read the stored points once per summary

Symptom: refresh_user_day_summary went over the stored points twice for each of its two summaries, and cached all points of the touched days to do so.
Evidence: The extra passes, over 4.4 million stored and 2.4 million cached points, only looked for oversized days. The store holds one point per user and second, so no day can exceed 86,400 points.
Fix: The summary is told that these days are bounded and skips the search. The touched points then have one reader and are no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1818 -> 1520 s, shuffle 5.73 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 15.69 -> 9.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 7891 -> 6280 s, shuffle 39.50 -> 40.08 GB, spill 8.00 -> 6.13 GB, read 88.94 -> 54.78 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 908 -> 975 MB; with hot keys, at 1 GB of input CPU 1765 -> 1544 s, shuffle 5.56 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 15.46 -> 9.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -129,10 +129,8 @@ class DailySummaryStore:
         stopped between the two steps is completed by repeating it.
         """
         self.points.merge(uploads)
-        with (
-            cached(self.points.identified(uploads).select(USER_DAY).distinct()) as touched,
-            cached(self.points.local_points(touched)) as points,
-        ):
+        with cached(self.points.identified(uploads).select(USER_DAY).distinct()) as touched:
+            points = self.points.local_points(touched)
             self._summary.upsert(self._summarize(points, refreshed=True))
 
     def read(self) -> DataFrame:
@@ -141,4 +139,6 @@ class DailySummaryStore:
 
     @staticmethod
     def _summarize(points: DataFrame, refreshed: bool) -> DataFrame:
-        return user_day_summary(points).drop("n_segments").withColumn("refreshed", F.lit(refreshed))
+        # One stored point per user and second leaves no day too large for a task.
+        days = user_day_summary(points, bounded=True)
+        return days.drop("n_segments").withColumn("refreshed", F.lit(refreshed))

@@ -25,17 +25,21 @@ _ROLLUP_GRAINS = {
 }
 
 
-def _with_speeds(points: DataFrame, radius_km: float) -> DataFrame:
-    pairs = movement.pair_points(points.select(*movement.TRACK_COLUMNS, "altitude_ft"))
+def _with_speeds(points: DataFrame, radius_km: float, bounded: bool = False) -> DataFrame:
+    tracks = points.select(*movement.TRACK_COLUMNS, "altitude_ft")
+    pairs = movement.pair_points(tracks, bounded=bounded)
     return movement.segment_speeds(movement.segment_distances(pairs, radius_km))
 
 
-def user_day_summary(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def user_day_summary(
+    points: DataFrame, radius_km: float = EARTH_RADIUS_KM, bounded: bool = False
+) -> DataFrame:
     """Point count, southernmost latitude, altitude span, distance and top speed per user-day.
 
-    One shuffle of the points yields every column that the per-user questions need.
+    One shuffle of the points yields every column that the per-user questions need. Days that are
+    known to be ``bounded`` are not scanned for their size first.
     """
-    return _with_speeds(points, radius_km).groupBy(USER_DAY).agg(
+    return _with_speeds(points, radius_km, bounded).groupBy(USER_DAY).agg(
         F.count("*").alias("n_points"),
         extremes.min_latitude(),
         extremes.altitude_span(),
